@@ -1,0 +1,61 @@
+"""Looking at paths on whichever file system Spark is configured for."""
+
+import re
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+# Spark writes this file last, once every part of an output is in place.
+SUCCESS_MARKER = "_SUCCESS"
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches only `path`. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getFileStatus(location).isFile()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths below `folder` that match `pattern`."""
+    filesystem, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """`path` if it is a file, else the files in it. Empty and hidden files are left out."""
+    filesystem, location = _resolve(spark, path)
+    return sorted(
+        status.getPath().toString()
+        for status in filesystem.listStatus(location)
+        if status.isFile()
+        and status.getLen() > 0
+        and not status.getPath().getName().startswith(("_", "."))
+    )
+
+
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """Up to `size` bytes from the start of a file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
