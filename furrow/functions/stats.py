@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 # A column whose values span no more than this is constant; what is left is rounding noise.
 CONSTANT_RANGE = 1e-9
 
-# Apache Commons Math ships with every Spark distribution.
-_INCOMPLETE_BETA = ("org.apache.commons.math3.special.Beta", "regularizedBeta")
+_LARGE_SAMPLE = 100_000
 
 
 def varies(column: str) -> Column:
@@ -30,20 +29,28 @@ def pearson(x: str, y: str) -> Column:
     return F.when(varies(x) & varies(y), r)
 
 
-def _incomplete_beta(x: Column, a: Column, b: Column) -> Column:
-    return F.try_reflect(*map(F.lit, _INCOMPLETE_BETA), x, a, b).cast("double")
+def _special(owner: str, function: str, *arguments: Column) -> Column:
+    """A function of Apache Commons Math, which ships with every Spark distribution."""
+    owner = f"org.apache.commons.math3.special.{owner}"
+    return F.try_reflect(F.lit(owner), F.lit(function), *arguments).cast("double")
 
 
-def correlation_p_value(r: Column, degrees_of_freedom: Column) -> Column:
-    """The two-sided p-value of `r` under Student's t; 1 when no degree of freedom is left."""
-    half, half_freedom = F.lit(0.5), degrees_of_freedom / 2.0
-    # With billions of rows a telling r is so small that 1 - r * r would round it away.
-    near_zero = 1 - _incomplete_beta(r * r, half, half_freedom)
-    elsewhere = _incomplete_beta((1 - r) * (1 + r), half_freedom, half)
+def correlation_p_value(r: Column, freedom: Column) -> Column:
+    """The two-sided p-value of `r` under Student's t; 1 when no degree of `freedom` is left.
+
+    It is an incomplete beta function of 1 - r * r. That difference would round a small r away, so
+    weak correlations take the mirrored function, and large samples Wallace's normal form, whose
+    error is then below 1e-11.
+    """
+    half, half_freedom, square = F.lit(0.5), freedom / 2.0, r * r
+    large = _special("Erf", "erfc", F.sqrt((0.25 - half_freedom) * F.log1p(-square)))
+    weak = 1 - _special("Beta", "regularizedBeta", square, half, half_freedom)
+    strong = _special("Beta", "regularizedBeta", (1 - r) * (1 + r), half_freedom, half)
     return F.when(
         r.isNotNull(),
-        F.when(degrees_of_freedom == 0, 1.0)
-        .when(F.abs(r) == 1, 0.0)
-        .when(r * r * degrees_of_freedom < 1, near_zero)
-        .otherwise(elsewhere),
+        F.when(freedom == 0, 1.0)
+        .when(square == 1, 0.0)
+        .when(freedom > _LARGE_SAMPLE, large)
+        .when(square * freedom < 1, weak)
+        .otherwise(strong),
     )

@@ -65,9 +65,9 @@ def _fit(profiles: DataFrame, width: int, k: int, seed: int) -> KMeansModel:
         .sortWithinPartitions("profile")
         .select(_sparse_vector(width).alias("features"), "count")
     )
+    means = KMeans(k=k, weightCol="count", maxIter=100, solver="row")
     for attempt in range(_MAX_ATTEMPTS):
-        means = KMeans(k=k, weightCol="count", maxIter=100, initSteps=2 + attempt * k)
-        model = means.setSeed(seed + attempt).fit(training)
+        model = means.setSeed(seed + attempt).setInitSteps(2 + attempt * k).fit(training)
         sizes = model.summary.clusterSizes
         if sum(size > 0 for size in sizes) == min(k, sum(sizes)):
             return model

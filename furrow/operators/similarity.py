@@ -78,12 +78,10 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     as_smaller = sized.selectExpr(
         "*", f"n - {_share_of('n', share_of_smaller)} AS slack", f"{width('n')} AS width"
     )
+    partner_widths = f"transform(sequence({least_partner}, n), m -> {width('m')})"
     as_larger = sized.selectExpr(
-        "*",
-        f"n - {least_partner} AS slack",
-        f"explode(array_distinct(transform(sequence({least_partner}, n), m -> {width('m')}))) "
-        "AS width",
-    )
+        "*", f"explode(array_distinct({partner_widths})) AS width"
+    ).selectExpr("*", f"n - greatest({least_partner}, width) AS slack")
     return (
         join_many_to_many(
             _prefix_keys(as_larger).toDF("key", "n_b", "set_b"),

@@ -55,9 +55,12 @@ class _DeliveredTable:
 class AppendedTable(_DeliveredTable):
     """A table to which each delivery adds its rows, exactly once."""
 
-    def append(self, delivery: str, rows: DataFrame) -> None:
-        if delivery not in self.deliveries():
+    def append(self, delivery: str, rows: DataFrame) -> bool:
+        """Add the rows, unless the delivery is already in. Returns whether they were added."""
+        is_new = delivery not in self.deliveries()
+        if is_new:
             self._write(delivery, "delta", rows)
+        return is_new
 
     def read(self) -> DataFrame:
         return self._scan(self._entries())
@@ -91,11 +94,14 @@ class MergedTable(_DeliveredTable):
         super().__init__(spark, path, schema)
         self.keys, self.combine, self.max_deltas = keys, combine, max_deltas
 
-    def merge(self, delivery: str, rows: DataFrame) -> None:
-        """Insert the new keys of `rows` and update the others. `rows` may repeat a key."""
+    def merge(self, delivery: str, rows: DataFrame) -> bool:
+        """Insert the new keys of `rows` and update the others; `rows` may repeat a key.
+
+        Returns False, and does nothing, if the delivery is already in.
+        """
         entries = self._entries()
         if any(entry.delivery == delivery for entry in entries):
-            return
+            return False
         live = _since_last_snapshot(entries)
         if 0 < len(live) <= self.max_deltas:
             self._write(delivery, "delta", self._combined(rows))
@@ -103,6 +109,7 @@ class MergedTable(_DeliveredTable):
             stored = self._scan(live)
             everything = stored.unionByName(rows.select(*stored.columns))
             self._write(delivery, "snapshot", self._combined(everything))
+        return True
 
     def read(self) -> DataFrame:
         live = _since_last_snapshot(self._entries())

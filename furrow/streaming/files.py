@@ -22,8 +22,9 @@ def intake_job(files: DataFrame, folder: str) -> StreamJob:
     n_records = F.when(F.col("status") == "ok", count_data_records()).alias("n_records")
     rows = intake.validated(files).select(*intake.VERDICT_COLUMNS, n_records)
 
-    def store(batch_name: str, batch: DataFrame) -> None:
-        ledger.append(batch_name, batch)
+    def store(batch_name: str, batch: DataFrame) -> bool:
+        stored = ledger.append(batch_name, batch)
         rejected.append(batch_name, intake.rejected(ledger.read_delivery(batch_name)))
+        return stored
 
     return StreamJob(folder, rows, store, lambda: ledger.read().drop("missing"))

@@ -22,13 +22,13 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class StreamJob:
     """A stream of `rows`, how to `store` one named batch of them, and how to `read` the result.
 
-    The checkpoint and the tables lie together in `folder` and belong together: batch numbers mean
-    nothing to another checkpoint.
+    `store` returns False if it skipped a batch that it already has. The checkpoint and the tables
+    lie in `folder` and belong together: batch numbers mean nothing to another checkpoint.
     """
 
     folder: str
     rows: DataFrame
-    store: Callable[[str, DataFrame], None]
+    store: Callable[[str, DataFrame], bool]
     read: Callable[[], DataFrame]
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
@@ -36,7 +36,7 @@ class StreamJob:
         writer = (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, number: self.store(f"batch{number}", batch))
+            .foreachBatch(self._process)
         )
         with _state_on_disk(self.rows.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
@@ -46,6 +46,11 @@ class StreamJob:
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
+    def _process(self, batch: DataFrame, number: int) -> None:
+        if not self.store(f"batch{number}", batch):
+            # Spark commits a stream's state only for a batch that has been computed.
+            batch.write.format("noop").mode("append").save()
+
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:

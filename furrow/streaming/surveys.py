@@ -26,10 +26,11 @@ def pairing_job(surveys: Exports, folder: str, scope: Scope = DEFAULT_SCOPE) ->
     figures = AppendedTable(rows.sparkSession, f"{folder}/figures", FIGURES_SCHEMA)
     pairs = AppendedTable(rows.sparkSession, f"{folder}/table", SCHEMAS[ACREAGE_YIELD_STAGE])
 
-    def store(batch_name: str, batch: DataFrame) -> None:
-        figures.append(batch_name, batch)
+    def store(batch_name: str, batch: DataFrame) -> bool:
+        stored = figures.append(batch_name, batch)
         new = _new_pairs(figures.read_before(batch_name), figures.read_delivery(batch_name))
         pairs.append(batch_name, new)
+        return stored
 
     return StreamJob(folder, rows.select(*KEY, "metric", "estimate"), store, pairs.read)
 
