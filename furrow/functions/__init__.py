@@ -1 +1,5 @@
-"""Column expressions, all made of Spark's built-in functions."""
+"""Column expressions, all made of Spark's built-in functions.
+
+An argument typed `str` is a column name or any SQL expression. The cleaning functions are written
+as SQL, because each call of the Column API is a trip to the JVM and a panel would need hundreds.
+"""

@@ -1,11 +1,9 @@
 """Reading numbers and years from text cells. Junk gives null; nothing raises in ANSI mode."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from furrow.functions.text import strip
+from furrow.functions.text import clean_label, quoted, strip_sql
 
 # What statistics offices print in place of a figure that is withheld or too small to show.
 SUPPRESSION_CODES = ("(D)", "(Z)", "D", "Z")
@@ -14,40 +12,48 @@ SUPPRESSION_CODES = ("(D)", "(Z)", "D", "Z")
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 # Most cells are one of these and skip the stripping and the range checks.
 _PLAIN_DECIMAL = r"\A\d{1,30}+(?:\.\d++)?\z"
+_PLAIN_WITH_COMMAS = r"\A\d[\d,]{0,30}+(?:\.\d++)?\z"
 _PLAIN_YEAR = r"\A\d{4}\z"
 
 
-def _decimal(text: Column) -> Column:
-    return F.regexp_extract(text, _DECIMAL, 0).try_cast("double")
+def _decimal(text: str) -> str:
+    return f"try_cast(regexp_extract({text}, {quoted(_DECIMAL)}, 0) AS DOUBLE)"
 
 
-def parse_number(text: Column, allow_commas: bool = True) -> Column:
+def parse_number(text: str, allow_commas: bool = True) -> Column:
     """The finite decimal in a cell, or null. Commas are ignored wherever they stand, if allowed."""
-    bare = F.replace(strip(text), F.lit(",")) if allow_commas else strip(text)
-    value = _decimal(bare)
-    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).when(
-        F.abs(value) < math.inf, value
+    bare = "replace({}, ',')".format if allow_commas else str
+    plain = _PLAIN_WITH_COMMAS if allow_commas else _PLAIN_DECIMAL
+    value = _decimal(bare(strip_sql(text)))
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE {quoted(plain)} THEN try_cast({bare(text)} AS DOUBLE)
+            WHEN abs({value}) < double('inf') THEN {value}
+        END"""
     )
 
 
-def parse_year(text: Column) -> Column:
+def parse_year(text: str) -> Column:
     """The whole number in a cell as an integer, or null: '2005.0' counts, '2005.5' does not."""
-    value = _decimal(strip(text))
-    return F.when(text.rlike(_PLAIN_YEAR), text.try_cast("int")).when(
-        value % 1 == 0, value.try_cast("int")
+    value = _decimal(strip_sql(text))
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE {quoted(_PLAIN_YEAR)} THEN try_cast({text} AS INT)
+            WHEN {value} % 1 = 0 THEN try_cast({value} AS INT)
+        END"""
     )
 
 
-def is_suppressed(text: Column | str) -> Column:
+def is_suppressed(text: str) -> Column:
     """Whether the cell holds a suppression code; null for a null cell."""
-    return strip(text).isin(*SUPPRESSION_CODES)
+    return F.expr(f"{strip_sql(text)} IN ({quoted(*SUPPRESSION_CODES)})")
 
 
-def number_status(text: Column) -> Column:
+def number_status(text: str) -> Column:
     """What a value cell holds: 'number', 'suppressed', 'unparsable' or 'blank'."""
     return (
         F.when(parse_number(text).isNotNull(), "number")
         .when(is_suppressed(text), "suppressed")
-        .when(strip(text) != "", "unparsable")
+        .when(clean_label(text).isNotNull(), "unparsable")
         .otherwise("blank")
     )

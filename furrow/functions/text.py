@@ -1,8 +1,6 @@
 """Cleaning and classifying labels."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,54 +12,66 @@ WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0" + "".join(
 
 _ALREADY_STANDARD = r"\A\p{Lu}\p{Ll}*+(?:(?:\.? \(?|[-'.])\p{Lu}\p{Ll}*+)*+[.)]?\z"
 _PLAIN_WORDS = r"\A\p{LC}++(?:\.? \p{LC}++)*+\z"
+_NOT_BLANK = r"(?U)\S"
 _IRREGULAR_SPACE = r"(?U)\s(?:\s+|(?<! ))"
 _UNCASED = r"\P{LC}(?<![ \p{IsLowercase}\p{IsUppercase}])"
 # A tab cannot occur once white space is collapsed, so it marks a space that is only temporary.
 _WORD_BREAK = "\t "
 
 
-def strip(text: Column | str) -> Column:
-    """Remove Unicode white space from both ends; `trim` removes only the ASCII space."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def quoted(*texts: str) -> str:
+    """The texts as SQL string literals, separated by commas."""
+    escaped = [text.replace("\\", "\\\\").replace("'", "\\'") for text in texts]
+    return ", ".join(f"'{text}'" for text in escaped)
 
 
-def clean_label(text: Column | str) -> Column:
+def strip_sql(text: str) -> str:
+    """SQL that removes Unicode white space from both ends; `trim` takes only the ASCII space."""
+    return f"btrim({text}, {quoted(WHITE_SPACE)})"
+
+
+def clean_label(text: str) -> Column:
     """The stripped label, or null if nothing is left."""
-    return F.nullif(strip(text), F.lit(""))
+    return F.expr(f"nullif({strip_sql(text)}, '')")
 
 
-def fold_label(text: Column | str) -> Column:
+def fold_label(text: str) -> Column:
     """The stripped, lower-cased label, with '' for null, for use as part of a key."""
-    return F.coalesce(F.lower(strip(text)), F.lit(""))
+    return F.expr(f"coalesce(lower({strip_sql(text)}), '')")
 
 
-def standard_name(text: Column) -> Column:
+def standard_name(text: str) -> Column:
     """The spelling that joins use: single spaces, and a capital at the start of every letter run.
 
     " o'pel-MOR  u.s." becomes "O'Pel-Mor U.S." and a blank label becomes null. `initcap` starts
     a word only after a space, so one is lent to every other separator. Most labels need none of
     that and take one of two cheaper branches.
     """
-    spaced = F.trim(F.regexp_replace(text, _IRREGULAR_SPACE, " "))
-    titled = F.initcap(F.regexp_replace(spaced, _UNCASED, "$0" + _WORD_BREAK))
-    return (
-        F.when(text.rlike(_ALREADY_STANDARD), text)
-        .when(text.rlike(_PLAIN_WORDS), F.initcap(text))
-        .when(text.rlike(r"(?U)\S"), F.replace(titled, F.lit(_WORD_BREAK)))
+    spaced = f"trim(regexp_replace({text}, {quoted(_IRREGULAR_SPACE)}, ' '))"
+    broken = f"regexp_replace({spaced}, {quoted(_UNCASED, '$0' + _WORD_BREAK)})"
+    return F.expr(
+        f"""CASE
+            WHEN {text} RLIKE {quoted(_ALREADY_STANDARD)} THEN {text}
+            WHEN {text} RLIKE {quoted(_PLAIN_WORDS)} THEN initcap({text})
+            WHEN {text} RLIKE {quoted(_NOT_BLANK)}
+                THEN replace(initcap({broken}), {quoted(_WORD_BREAK)})
+        END"""
     )
 
 
-def contains_all(text: Column | str, keywords: Iterable[str]) -> Column:
+def contains_all(text: str, keywords: Iterable[str]) -> Column:
     """Whether the lower-cased text holds every keyword; null for a null text."""
-    lowered = F.lower(text)
-    return reduce(and_, [lowered.contains(keyword) for keyword in keywords])
+    return F.expr(" AND ".join(_holds(text, keyword) for keyword in keywords))
 
 
-def first_match(rules: Mapping[str, Iterable[str]], *texts: Column | str) -> Column:
+def first_match(rules: Mapping[str, Iterable[str]], *texts: str) -> Column:
     """The first label of `rules` with a keyword inside any of the lower-cased texts, else null."""
-    lowered = [F.lower(text) for text in texts]
-    matches = [
-        F.when(reduce(or_, [text.contains(word) for word in words for text in lowered]), label)
-        for label, words in rules.items()
-    ]
-    return F.coalesce(*matches)
+    branches = []
+    for label, keywords in rules.items():
+        found = " OR ".join(_holds(text, keyword) for keyword in keywords for text in texts)
+        branches.append(f"WHEN {found} THEN {quoted(label)}")
+    return F.expr(f"CASE {' '.join(branches)} END")
+
+
+def _holds(text: str, keyword: str) -> str:
+    return f"contains(lower({text}), {quoted(keyword)})"

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.jobs import inputs
 from furrow.plans import compounds, panel
-from furrow.sources.exports import read_table
-from furrow.sources.layouts import ADOPTION_RELEASE, PESTICIDE_EXPORT
+from furrow.sources.layouts import ADOPTION_RELEASE
 
 
 def sum_pesticide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +14,7 @@ def sum_pesticide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pesticide_totals_all_crops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilograms per year and state for every crop column, not only corn and soybeans."""
-    return compounds.totals_all_crops(read_table(spark, data_dir, PESTICIDE_EXPORT))
+    return compounds.totals_all_crops(inputs.pesticide_export(spark, data_dir))
 
 
 def top_compounds(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:

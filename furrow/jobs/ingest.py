@@ -11,7 +11,6 @@ from furrow.sources.layouts import (
     ADOPTION_RELEASE,
     EROSION_EXPORT,
     PANEL_INPUTS,
-    PESTICIDE_EXPORT,
     SURVEYS,
     surveys_of,
 )
@@ -32,7 +31,8 @@ def ingest_adoption(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def ingest_pesticides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the wide pesticide export as kilograms by year, state, compound and crop."""
-    return _ingest(spark, data_dir, out_dir, stages.PESTICIDE_STAGE, PESTICIDE_EXPORT)
+    rows = inputs.pesticides(spark, data_dir)
+    return StageFolder.at(spark, out_dir).write(stages.PESTICIDE_STAGE, rows)
 
 
 def ingest_acreage_yield(

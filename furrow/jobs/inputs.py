@@ -44,8 +44,12 @@ def survey_figures(spark: SparkSession, data_dir: str, scope: Scope | None) -> D
     return cleaning.survey_figures(read_exports(spark, data_dir, *SURVEYS), scope)
 
 
+def pesticide_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, PESTICIDE_EXPORT, spread=True)
+
+
 def pesticides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_pesticides(read_table(spark, data_dir, PESTICIDE_EXPORT))
+    return cleaning.clean_pesticides(pesticide_export(spark, data_dir))
 
 
 def registered_erosion(spark: SparkSession, data_dir: str) -> DataFrame:

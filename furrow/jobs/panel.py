@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.jobs import inputs
-from furrow.operators.keys import distinct_values, first_rows
+from furrow.operators.keys import distinct_values
 from furrow.plans import build, cleaning, panel, quality
 from furrow.session import new_run_folder
 from furrow.sources.exports import AREA_REGISTER, read_exports, read_table
@@ -76,7 +76,7 @@ def audit_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def preview_panel(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """The first rows of the full panel in key order."""
-    return first_rows(panel.full_panel(read_exports(spark, data_dir, *PANEL_INPUTS)), rows)
+    return panel.preview(read_exports(spark, data_dir, *PANEL_INPUTS), rows)
 
 
 def distinct_key_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ def _deliveries(cutoff: str) -> dict[str, Column]:
     return {f"before {cutoff}": ~later | F.col("load_time").isNull(), f"from {cutoff}": later}
 
 
+def _releases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    names = revisions.release_names(read_table(spark, data_dir, ADOPTION_EXPORT))
+    return read_table(spark, data_dir, ADOPTION_EXPORT, spread=True), names
+
+
 def upsert_latest_estimates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
 ) -> DataFrame:
@@ -46,16 +51,16 @@ def merge_adoption_releases(
 ) -> DataFrame:
     """Merge each adoption release not yet in a stored table, where the newest figure wins."""
     table = revisions.adoption_table(spark, out_dir or new_run_folder(spark, "adoption"))
-    export = read_table(spark, data_dir, ADOPTION_EXPORT)
+    export, names = _releases(spark, data_dir)
     figures = revisions.release_figures(export)
-    for release in revisions.release_names(export):
+    for release in names:
         table.merge(release, figures.where(F.col("file_name") == release))
     return table.read()
 
 
 def compare_adoption_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The figures that each adoption release added, removed or revised."""
-    return revisions.release_changes(read_table(spark, data_dir, ADOPTION_EXPORT))
+    return revisions.release_changes(*_releases(spark, data_dir))
 
 
 def refresh_panel_incrementally(

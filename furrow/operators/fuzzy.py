@@ -5,7 +5,7 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import join_many_to_many
+from furrow.operators.joins import balanced_join
 
 MAX_EDITS = 2
 
@@ -27,7 +27,7 @@ def nearest_names(labels: DataFrame, names: DataFrame, segments: int = 6) -> Dat
         if abs(early) + abs(late) <= MAX_EDITS and (second > first + 1 or early == 0)
     ]
     intact = [(first, second, 0, 0) for first, second in holes]
-    candidates = join_many_to_many(
+    candidates = balanced_join(
         _keyed(labels, "label", damage, segments), _keyed(names, "name", intact, segments), ["key"]
     )
     return (

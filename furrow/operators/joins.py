@@ -5,67 +5,82 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.session import materialize, task_count
+from furrow.session import map_concurrently, materialize, task_count
 
 MAX_BROADCAST_ROWS = 200_000
-# Up to this many partners per row, output is about as large as input, which adaptive execution
-# balances by itself.
-MAX_PLAIN_FAN_OUT = 32
 TILE_ROWS = 256
 # More bands than this would add copies of the other side without adding parallelism.
 MAX_BANDS = 4096
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow table and mark it for broadcast if it is short; a long one gets shuffled."""
-    keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= max_rows else keys
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow table and mark it for broadcast if it is short, else for a shuffle.
 
+    Spark's own size estimate stems from compressed file sizes and can be far off either way.
+    """
+    table = materialize(table)
+    return F.broadcast(table) if table.count() <= max_rows else table.hint("merge")
 
-def crowded_keys(frame: DataFrame, keys: Sequence[str], max_rows: int) -> DataFrame | None:
-    """The keys with more than `max_rows` rows, counted in `_rows`; None if there are none."""
-    counts = frame.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    crowded = materialize(counts.where(F.col("_rows") > max_rows))
-    return None if crowded.isEmpty() else crowded
 
+def hot_keys(frame: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """The keys with more than about `min_rows` rows, with their estimated size in `_rows`.
 
-def join_many_to_many(
+    Keys are counted on a sample, which spares a shuffle of all of them. The estimate only chooses
+    how rows are spread over tasks and never changes a result.
+    """
+    stride = max(1, min_rows // 32)
+    return (
+        frame.select(*keys)
+        .sample(1 / stride, seed=0)
+        .groupBy(*keys)
+        .agg(F.expr(f"count(*) * {stride} AS _rows"))
+        .where(f"_rows > {min_rows}")
+    )
+
+
+def balanced_join(
     left: DataFrame,
     right: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    max_fan_out: int = MAX_PLAIN_FAN_OUT,
     tile_rows: int = TILE_ROWS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """An inner or left equi-join in which both sides may repeat a key many times.
+    """An inner or left equi-join in which either side, or both, may have hot keys.
 
     Adaptive execution splits partitions by their input size, so it misses a key whose few
-    thousand rows on each side make millions of pairs. Such a key is cut into tiles, each the pairs
-    of one band of left rows with one band of right rows, and the tiles are spread over the
-    cluster. The result is exactly that of a plain join.
+    thousand rows on each side make millions of pairs. Here a hot key is cut into tiles, each the
+    pairs of one band of left rows with one band of right rows, and the tiles are spread over the
+    cluster. A short right side without hot keys is broadcast instead. The result is exactly that
+    of a plain join, and either side is computed only once.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    keys = list(keys)
-    crowded = crowded_keys(right, keys, max_fan_out)
-    if crowded is None:
-        return left.join(right, keys, how)
-
-    bands = f"CAST(least(ceil({{}} / {tile_rows}), {MAX_BANDS}) AS INT)"
-    left_sizes = left.groupBy(*keys).agg(F.count("*").alias("_left_rows"))
-    grid = broadcast_if_small(
-        crowded.join(left_sizes, keys, "left").selectExpr(
-            *keys,
-            f"{bands.format('coalesce(_left_rows, 1)')} AS _left_bands",
-            f"{bands.format('_rows')} AS _right_bands",
-        )
+    keys, right = list(keys), materialize(right)
+    hot_right = hot_keys(right, keys, tile_rows // 2)
+    n_right, n_hot = map_concurrently(right.sparkSession, lambda t: t.count(), [right, hot_right])
+    if n_right <= max_broadcast_rows and n_hot == 0:
+        return left.join(F.broadcast(right), keys, how)
+
+    left = materialize(left)
+    bands = f"int(least(ceil(_rows / {tile_rows}), {MAX_BANDS}))"
+    grid = materialize(
+        hot_keys(left, keys, tile_rows)
+        .selectExpr(*keys, f"{bands} AS _left_bands")
+        .join(hot_right.selectExpr(*keys, f"{bands} AS _right_bands"), keys, "full")
     )
-    tiled = _into_tiles(left, grid, keys, "_left", "_right").join(
-        _into_tiles(right, grid, keys, "_right", "_left").hint("merge"),
-        [*keys, "_left_band", "_right_band"],
+    if grid.isEmpty():
+        return left.join(right.hint("merge"), keys, how)
+
+    grid = broadcast_if_small(grid)
+    left = _into_tiles(left, grid, keys, "_left", "_right")
+    right = _into_tiles(right, grid, keys, "_right", "_left").withColumn("_matched", F.lit(True))
+    return (
+        left.join(right.hint("merge"), [*keys, "_left_band", "_right_band"], how)
+        # A key that is hot on the right has partners, even if one band of them is empty.
+        .where("_matched OR _right_bands IS NULL")
+        .drop("_left_band", "_right_band", "_left_bands", "_right_bands", "_matched")
     )
-    rest = left.join(grid, keys, "left_anti").join(right.join(grid, keys, "left_anti"), keys, how)
-    return rest.unionByName(tiled.drop("_left_band", "_right_band"))
 
 
 def _into_tiles(
@@ -73,28 +88,18 @@ def _into_tiles(
 ) -> DataFrame:
     """Deal one side's rows into its own bands, and copy each to every band of the other side.
 
-    A row's band follows from its content, so a retried task deals the same way. Identical rows
-    travel as counts and are shared out over neighbouring bands.
+    Rows are dealt by their place in the stored side, so identical rows are split too, and a
+    retried task deals the same way. Keys outside the grid have a single tile.
     """
-    columns, tasks = side.columns, task_count(side.sparkSession)
-    banded = (
-        side.join(grid, keys)
-        .groupBy(*columns, "_left_bands", "_right_bands")
-        .agg(F.count("*").alias("_copies"))
-        .selectExpr("*", f"CAST(least(_copies, {own}_bands) AS INT) AS _shares")
-        .selectExpr("*", "explode(sequence(0, _shares - 1)) AS _share")
+    return (
+        side.withColumn("_place", F.monotonically_increasing_id())
+        .join(grid, keys, "left")
         .selectExpr(
-            *columns,
+            *side.columns,
             f"{other}_bands",
-            f"(pmod(hash({', '.join(columns)}), {own}_bands) + _share) % {own}_bands AS {own}_band",
-            "CAST((_copies + _share) DIV _shares AS INT) AS _copies",
+            f"pmod(hash(_place), coalesce({own}_bands, 1)) AS {own}_band",
+            f"explode(sequence(0, coalesce({other}_bands, 1) - 1)) AS {other}_band",
         )
-    )
-    # Explicit task counts keep adaptive execution from merging the small inputs of large outputs.
-    return (
-        banded.repartition(tasks, *keys, f"{own}_band")
-        .selectExpr("*", f"explode(sequence(0, {other}_bands - 1)) AS {other}_band")
-        .repartition(tasks, *keys, "_left_band", "_right_band")
-        .selectExpr("*", "explode(array_repeat(true, _copies)) AS _copy")
-        .select(*columns, "_left_band", "_right_band")
+        # An explicit count keeps adaptive execution from merging the small inputs of large outputs.
+        .repartition(task_count(side.sparkSession), *keys, "_left_band", "_right_band")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from furrow.operators.columns import with_computed
-from furrow.operators.joins import broadcast_if_small, crowded_keys
+from furrow.operators.joins import broadcast_if_small, hot_keys
 from furrow.session import materialize, task_count
 
 MAX_GROUP_ROWS = 50_000
@@ -37,7 +37,7 @@ class OrderedGroups:
         order: Sequence[str],
         max_rows: int = MAX_GROUP_ROWS,
     ) -> "OrderedGroups":
-        """Prepare `frame`, slicing the groups that have more than `max_rows` rows."""
+        """Prepare `frame`, slicing the groups that have more than about `max_rows` rows."""
         small, large = _split_by_size(materialize(frame), keys, max_rows)
         rows = small.withColumn("_slice", F.lit(_WHOLE))
         if large is not None:
@@ -109,11 +109,11 @@ def _split_by_size(
     frame: DataFrame, keys: Sequence[str], max_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the small groups, and those of the large ones if there are any."""
-    crowded = crowded_keys(frame, keys, max_rows)
-    if crowded is None:
+    keys, large = list(keys), hot_keys(frame, keys, max_rows)
+    if large.count() == 0:
         return frame, None
-    crowded = broadcast_if_small(crowded)
-    return frame.join(crowded, list(keys), "left_anti"), frame.join(crowded, list(keys), "left_semi")
+    large = broadcast_if_small(large)
+    return frame.join(large, keys, "left_anti"), frame.join(large, keys, "left_semi")
 
 
 def median_and_mad(
@@ -121,7 +121,7 @@ def median_and_mad(
 ) -> DataFrame:
     """Per group: `n`, the exact `median` and the exact median absolute deviation `mad`.
 
-    Groups of up to `max_rows` values are sorted as arrays; larger ones are ranked across the
+    Groups of up to about `max_rows` values are sorted as arrays; larger ones are ranked across the
     cluster. Nulls are skipped. `frame` is read several times, so it should be cheap to read.
     """
     keys = list(keys)

@@ -7,7 +7,7 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import broadcast_if_small, join_many_to_many
+from furrow.operators.joins import balanced_join, broadcast_if_small
 from furrow.operators.ordered import with_row_number
 from furrow.session import materialize
 
@@ -39,8 +39,8 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
         .selectExpr("*", "size(items_a) + size(items_b) - n_shared AS n_union")
         .where(f"n_shared >= {_share_of('n_union', threshold)}")
     )
-    pairs = join_many_to_many(verified, side(owned, "a"), ["items_a"])
-    pairs = join_many_to_many(pairs, side(owned, "b"), ["items_b"])
+    pairs = balanced_join(verified, side(owned, "a"), ["items_a"])
+    pairs = balanced_join(pairs, side(owned, "b"), ["items_b"])
     return pairs.where("items_a != items_b OR owner_a < owner_b").selectExpr(
         "least(owner_a, owner_b) AS owner_a",
         "greatest(owner_a, owner_b) AS owner_b",
@@ -83,7 +83,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
         "*", f"explode(array_distinct({partner_widths})) AS width"
     ).selectExpr("*", f"n - greatest({least_partner}, width) AS slack")
     return (
-        join_many_to_many(
+        balanced_join(
             _prefix_keys(as_larger).toDF("key", "n_b", "set_b"),
             _prefix_keys(as_smaller).toDF("key", "n_a", "set_a"),
             ["key"],

@@ -9,7 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.operators.keys import collapse, stack
 from furrow.plans import cleaning, panel
 from furrow.session import map_concurrently
-from furrow.sources.layouts import ADOPTION_RELEASE, EROSION_EXPORT, PESTICIDE_EXPORT, Exports
+from furrow.sources.layouts import (
+    ADOPTION_RELEASE,
+    EROSION_EXPORT,
+    PESTICIDE_EXPORT,
+    Exports,
+    check_panel_inputs,
+)
 from furrow.sources.stages import (
     ACREAGE_YIELD_STAGE,
     ADOPTION_STAGE,
@@ -50,9 +56,12 @@ def stage_rows(stage: str, exports: Exports, scope: Scope = DEFAULT_SCOPE) -> Da
 
 def store_stages(exports: Exports, processed: StageFolder, scope: Scope = DEFAULT_SCOPE) -> None:
     """Replace all four stages. All inputs are checked before the first stage is touched."""
-    spark = processed.spark
-    plans = map_concurrently(spark, lambda stage: stage_rows(stage, exports, scope), STAGE_MEASURES)
-    map_concurrently(spark, lambda stage: processed.write(*stage), zip(STAGE_MEASURES, plans))
+
+    def store(stage: str) -> None:
+        processed.write(stage, stage_rows(stage, exports, scope))
+
+    check_panel_inputs(exports)
+    map_concurrently(processed.spark, store, STAGE_MEASURES)
 
 
 def describe_stages(processed: StageFolder) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import parse_number, parse_year
-from furrow.functions.text import clean_label, contains_all, first_match, standard_name, strip
+from furrow.functions.text import clean_label, contains_all, first_match, quoted, standard_name
 from furrow.operators.columns import aggregates, select_by_position, with_computed
 from furrow.operators.joins import broadcast_if_small
 from furrow.operators.keys import stack
@@ -27,9 +27,11 @@ from furrow.study import (
 CROP_KEYWORDS = {"corn": ["corn"], "soybeans": ["soy"]}
 TRAIT_KEYWORDS = {"ht": ["herbicide"], "ir": ["insect", "bt"]}
 
-# Lower-cased labels for the whole country: these words alone, or any text with this pattern.
-NATIONAL_WORDS = ("all", "total")
-NATIONAL_PATTERN = r"united states|(?<![\p{L}\p{N}_])u\.?s(?![\p{L}\p{N}_])"
+# Lower-cased labels for the whole country: "all" or "total" alone, "united states" anywhere, or
+# "us" or "u.s" as a word.
+NATIONAL_PATTERN = (
+    r"(?U)\A\s*(?:all|total)\s*\z|united states|u(?<![\p{L}\p{N}_]u)\.?s(?![\p{L}\p{N}_])"
+)
 
 # Words that each descriptor must hold in a row that gives the total sheet-and-rill rate.
 EROSION_KEYWORDS = {
@@ -41,18 +43,18 @@ EROSION_KEYWORDS = {
 
 def with_year(rows: DataFrame, scope: Scope | None) -> DataFrame:
     """Add `year` and keep the rows inside the study period, or of any year without a scope."""
-    rows = with_computed(rows, year=parse_year(F.col("year_raw")))
+    rows = with_computed(rows, year=parse_year("year_raw"))
     return rows.where(scope.covers_year if scope else "year IS NOT NULL")
 
 
 def with_state(rows: DataFrame) -> DataFrame:
     """Add the standard name `state` and keep the rows that have one."""
-    return with_computed(rows, state=standard_name(F.col("state_raw"))).where("state IS NOT NULL")
+    return with_computed(rows, state=standard_name("state_raw")).where("state IS NOT NULL")
 
 
 def with_number(rows: DataFrame, name: str) -> DataFrame:
     """Add the number in `value_raw` and keep the rows that have one."""
-    rows = with_computed(rows, **{name: parse_number(F.col("value_raw"))})
+    rows = with_computed(rows, **{name: parse_number("value_raw")})
     return rows.where(f"{name} IS NOT NULL")
 
 
@@ -98,10 +100,7 @@ def pesticide_cells(
     row's labels are cleaned once, before it is unpivoted.
     """
     positions = layouts.PESTICIDE_LAYOUT.locate(export)
-    identifiers = {*layouts.PESTICIDE_ID_HEADERS, *layouts.PESTICIDE_ID_COLUMNS}
-    found = {at: name for at, name in enumerate(export.columns) if name not in identifiers}
-    if not found:
-        raise ValueError("the pesticide export has no crop column")
+    found = layouts.crop_columns(export)
     if crops is not None:
         found = {at: crop for at, name in found.items() if (crop := name.strip().lower()) in crops}
 
@@ -114,7 +113,7 @@ def pesticide_cells(
             "*", f"posexplode(CAST(array({', '.join(cells)}) AS ARRAY<STRING>)) AS (at, value_raw)"
         )
         .where("value_raw IS NOT NULL")
-        .withColumn("crop", F.get(F.lit(list(found.values())).cast("array<string>"), "at"))
+        .selectExpr("*", f"CAST(array({quoted(*found.values())})[at] AS STRING) AS crop")
         .drop("at", *cells)
     )
 
@@ -137,13 +136,9 @@ def clean_pesticides(
     )
 
 
-def is_national(label: Column | str) -> Column:
+def is_national(label: str) -> Column:
     """Whether a label means the whole country; false for null."""
-    text = F.lower(strip(label))
-    # Few labels pass the plain substring tests, which spares the rest the pattern.
-    possible = text.contains("us") | text.contains("u.s") | text.contains("united states")
-    national = text.isin(*NATIONAL_WORDS) | (possible & text.rlike(NATIONAL_PATTERN))
-    return F.coalesce(national, F.lit(False))
+    return F.expr(f"lower(coalesce({label}, '')) RLIKE {quoted(NATIONAL_PATTERN)}")
 
 
 def with_crop_and_trait(rows: DataFrame) -> DataFrame:
@@ -184,9 +179,9 @@ def erosion_fields(export: DataFrame) -> DataFrame:
     Unlike in the other exports, labels keep their case and a comma spoils a number.
     """
     return with_computed(
-        layouts.EROSION_LAYOUT.bind(export).withColumn("state", strip("area_raw")),
-        year=parse_year(F.col("year_raw")),
-        **{EROSION: parse_number(F.col("estimate_raw"), allow_commas=False)},
+        layouts.EROSION_LAYOUT.bind(export).withColumn("state", clean_label("area_raw")),
+        year=parse_year("year_raw"),
+        **{EROSION: parse_number("estimate_raw", allow_commas=False)},
     )
 
 
@@ -202,7 +197,7 @@ def erosion_rules(scope: Scope) -> dict[str, Column]:
 def with_allowed(rows: DataFrame, areas: Sequence[str] | DataFrame) -> DataFrame:
     """Add `allowed`, which is true where `state` is exactly one of the areas."""
     if not isinstance(areas, DataFrame):
-        return rows.withColumn("allowed", F.col("state").isin(list(areas)))
+        return rows.selectExpr("*", f"state IN ({quoted(*areas) or 'NULL'}) AS allowed")
     names = areas.selectExpr("area_name AS state", "true AS allowed").distinct()
     return rows.join(broadcast_if_small(names), "state", "left")
 

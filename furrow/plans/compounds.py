@@ -40,7 +40,7 @@ def totals_all_crops(export: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFra
     """Kilograms per year and state for every crop column, with the count of suppressed cells."""
     cells = cleaning.pesticide_cells(export, scope, crops=None)
     return (
-        with_computed(cells, kg=parse_number(F.col("value_raw")))
+        with_computed(cells, kg=parse_number("value_raw"))
         .where(F.col("kg").isNotNull() | is_suppressed("value_raw"))
         .groupBy(*KEY)
         .agg(

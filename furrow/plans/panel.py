@@ -4,12 +4,15 @@ A key with A area rows, Y yield rows and E erosion rows has A * Y * max(E, 1) ro
 panel, and the collapsed panel holds their means.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.columns import aggregates, means
-from furrow.operators.joins import MAX_BROADCAST_ROWS, join_many_to_many
-from furrow.operators.keys import stack
+from furrow.operators.columns import aggregates, literal_table, means
+from furrow.operators.joins import MAX_BROADCAST_ROWS, balanced_join
+from furrow.operators.keys import first_rows, stack
+from furrow.operators.sampling import top_per_group
 from furrow.plans import cleaning
 from furrow.sources.layouts import ADOPTION_RELEASE, EROSION_EXPORT, PESTICIDE_EXPORT, Exports
 from furrow.study import (
@@ -18,6 +21,7 @@ from furrow.study import (
     HECTARES_PER_ACRE,
     INTENSITY,
     KEY,
+    KEY_SCHEMA,
     MEASURES,
     TRAITS,
     YIELD,
@@ -25,17 +29,10 @@ from furrow.study import (
 )
 
 
-def pair_area_with_yield(area: DataFrame, yields: DataFrame) -> DataFrame:
-    """Every pair of an area row and a yield row with the same key."""
-    return join_many_to_many(area, yields, KEY)
-
-
 def acreage_yield(exports: Exports, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
-    """Area and yield of both crops from the four surveys. These rows decide the panel's keys."""
-    return pair_area_with_yield(
-        cleaning.standardize_survey(exports, "area", scope),
-        cleaning.standardize_survey(exports, "yield", scope),
-    )
+    """Every pair of an area and a yield figure with the same key. These decide the panel's keys."""
+    area = cleaning.standardize_survey(exports, "area", scope)
+    return balanced_join(area, cleaning.standardize_survey(exports, "yield", scope), KEY)
 
 
 def pesticide_totals(pesticides: DataFrame) -> DataFrame:
@@ -59,8 +56,8 @@ def join_stages(
     acreage: DataFrame, adoption: DataFrame, erosion: DataFrame, pesticides: DataFrame
 ) -> DataFrame:
     """The full panel from the four cleaned stages. Whatever has no match is null, never zero."""
-    rows = acreage.join(pesticide_totals(pesticides), KEY, "left")
-    rows = join_many_to_many(_with_adoption(rows, adoption), erosion, ["year", "state"], "left")
+    rows = balanced_join(acreage, pesticide_totals(pesticides), KEY, "left")
+    rows = balanced_join(_with_adoption(rows, adoption), erosion, ["year", "state"], "left")
     rows = rows.withColumn(INTENSITY, F.try_divide("pesticide_kg_total", "hectares"))
     return rows.select(*KEY, *MEASURES)
 
@@ -75,6 +72,35 @@ def full_panel(exports: Exports, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     )
 
 
+def preview(exports: Exports, count: int = 5, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The first rows of the full panel in the order of its columns, without building the rest.
+
+    They can only stem from the first `count` keys, and within a key from each source's `count`
+    least rows. So nothing else is joined, and other years are not even cleaned.
+    """
+    keys = collapse_figures(cleaning.survey_figures(exports, scope)).select(*KEY)
+    first = keys.orderBy(*KEY).take(count)
+    keys = F.broadcast(literal_table(keys.sparkSession, first, KEY_SCHEMA))
+    if first:
+        scope = replace(scope, first_year=first[0].year, last_year=first[-1].year)
+
+    def least(rows: DataFrame, on: list[str]) -> DataFrame:
+        wanted = rows.join(keys, on, "left_semi")
+        return top_per_group(wanted, on, rows.columns, count).drop("position")
+
+    area, yields = (
+        least(cleaning.standardize_survey(exports, metric, scope), KEY)
+        for metric in ("area", "yield")
+    )
+    rows = join_stages(
+        area.join(yields, KEY),
+        cleaning.national_adoption(exports[ADOPTION_RELEASE], scope),
+        least(cleaning.clean_erosion(exports[EROSION_EXPORT], scope), ["year", "state"]),
+        cleaning.clean_pesticides(exports[PESTICIDE_EXPORT], scope).join(keys, KEY, "left_semi"),
+    )
+    return first_rows(rows, count)
+
+
 def collapse_figures(figures: DataFrame, pesticides: DataFrame | None = None) -> DataFrame:
     """The collapsed area, yield and pesticide columns, from one shuffle and without any pairs.
 

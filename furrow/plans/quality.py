@@ -32,14 +32,14 @@ def _raw_column(exports: Exports, column: str) -> DataFrame:
 def name_spellings(exports: Exports) -> DataFrame:
     """Every spelling of a state label with its standard name and its number of rows."""
     spellings = _tally(_raw_column(exports, "state_raw").where("state_raw IS NOT NULL"), "state_raw")
-    named = with_computed(spellings, state=standard_name(F.col("state_raw")))
+    named = with_computed(spellings, state=standard_name("state_raw"))
     return named.select("state_raw", "state", "n_rows")
 
 
 def value_spellings(exports: Exports) -> DataFrame:
     """Every distinct value cell with its status, its number and its number of rows."""
     cells = _tally(_raw_column(exports, "value_raw").where("value_raw IS NOT NULL"), "value_raw")
-    cell = F.col("value_raw")
+    cell = "value_raw"
     return cells.select(
         cell, number_status(cell).alias("status"), parse_number(cell).alias("number"), "n_rows"
     )
@@ -49,7 +49,7 @@ def year_spellings(exports: Exports, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every distinct year cell of each export with its year and whether the study covers it."""
     cells = _tally(_raw_column(exports, "year_raw"), "source", "year_raw")
     in_range = F.coalesce(scope.covers_year, F.lit(False)).alias("in_range")
-    return cells.withColumn("year", parse_year(F.col("year_raw"))).select(
+    return cells.withColumn("year", parse_year("year_raw")).select(
         "source", "year_raw", "year", in_range, "n_rows"
     )
 
@@ -74,12 +74,11 @@ def dropped_survey_rows(exports: Exports) -> DataFrame:
     rows = cleaning.survey_rows(exports)
     if "load_time" not in rows.columns:
         rows = rows.selectExpr("*", "CAST(NULL AS TIMESTAMP_NTZ) AS load_time")
-    value = F.col("value_raw")
     reason = (
-        F.when(parse_year(F.col("year_raw")).isNull(), "bad_year")
+        F.when(parse_year("year_raw").isNull(), "bad_year")
         .when(clean_label("state_raw").isNull(), "no_state")
-        .when(parse_number(value).isNotNull(), None)
-        .when(is_suppressed(value), "suppressed")
+        .when(parse_number("value_raw").isNotNull(), None)
+        .when(is_suppressed("value_raw"), "suppressed")
         .otherwise("bad_value")
     )
     return (

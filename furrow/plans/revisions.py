@@ -96,13 +96,13 @@ def adoption_table(spark: SparkSession, path: str) -> MergedTable:
     )
 
 
-def release_changes(export: DataFrame) -> DataFrame:
-    """The cells that each release added, removed or revised, against the release before it.
+def release_changes(export: DataFrame, releases: list[str]) -> DataFrame:
+    """The cells that each of `releases` added, removed or revised, against the one before it.
 
     Every number enters two comparisons, as the new side of its own release and as the old side of
     the next, so all releases are compared in one aggregate.
     """
-    names = F.lit(release_names(export)).cast("array<string>")
+    names = F.lit(releases).cast("array<string>")
     sides = (
         _release_numbers(export)
         .withColumn("own", F.array_position(names, F.col("file_name")).cast("int"))

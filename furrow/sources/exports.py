@@ -8,26 +8,23 @@ from furrow.session import map_concurrently
 from furrow.sources import filesystem, layouts
 from furrow.sources.large_files import read_delimited
 from furrow.sources.layouts import ADOPTION_EXPORT, ADOPTION_RELEASE, FILE_NAMES, PREFERRED_RELEASE
+from furrow.sources.parquet import find_table
 
 AREA_REGISTER = "reporting_areas"
 STATE_REGISTER = "us_states"
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_exports(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     """Several tables by name. Each needs a small job to find its schema; these run together."""
     tables = map_concurrently(spark, lambda name: read_table(spark, data_dir, name), names)
     return dict(zip(names, tables))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """The table `<name>.parquet`, or else the export of that name in its published form."""
     stored = ADOPTION_EXPORT if name == ADOPTION_RELEASE else name
-    if filesystem.exists(spark, table_path(data_dir, stored)):
-        table = spark.read.parquet(filesystem.escape_glob(table_path(data_dir, stored)))
+    table = find_table(spark, data_dir, stored, spread)
+    if table is not None:
         return preferred_release(table) if name == ADOPTION_RELEASE else table
 
     if stored not in FILE_NAMES:

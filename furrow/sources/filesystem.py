@@ -42,6 +42,12 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def count_parts(spark: SparkSession, folder: str) -> int:
+    """The number of entries in a folder that are not hidden."""
+    filesystem, location = _resolve(spark, f"{escape_glob(folder)}/[!_.]*")
+    return len(filesystem.globStatus(location))
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """`path` if it is a file, else the files in it. Empty and hidden files are left out."""
     filesystem, location = _resolve(spark, path)

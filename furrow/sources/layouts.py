@@ -102,6 +102,7 @@ RELEASES_LAYOUT = Layout("adoption", {"file_name": [], **ADOPTION_LAYOUT.headers
 LAYOUTS = (ADOPTION_LAYOUT, PESTICIDE_LAYOUT, SURVEY_LAYOUT, EROSION_LAYOUT)
 LAYOUT_OF = {
     ADOPTION_EXPORT: ADOPTION_LAYOUT,
+    ADOPTION_RELEASE: ADOPTION_LAYOUT,
     PESTICIDE_EXPORT: PESTICIDE_LAYOUT,
     **dict.fromkeys(SURVEYS, SURVEY_LAYOUT),
     EROSION_EXPORT: EROSION_LAYOUT,
@@ -112,6 +113,22 @@ PESTICIDE_ID_HEADERS = ("State_FIPS_code", "State", "Compound", "Year", "Units")
 PESTICIDE_ID_COLUMNS = ("state_fips_code", *PESTICIDE_LAYOUT.headers, "load_time")
 
 
+def crop_columns(pesticide_export: DataFrame) -> dict[int, str]:
+    """The names of the crop columns by position. There must be at least one."""
+    identifiers = {*PESTICIDE_ID_HEADERS, *PESTICIDE_ID_COLUMNS}
+    found = {at: name for at, name in enumerate(pesticide_export.columns) if name not in identifiers}
+    if not found:
+        raise ValueError("the pesticide export has no crop column")
+    return found
+
+
+def check_panel_inputs(exports: Exports) -> None:
+    """Fail if one of the panel's seven inputs lacks a column that it needs."""
+    for name in PANEL_INPUTS:
+        LAYOUT_OF[name].locate(exports[name])
+    crop_columns(exports[PESTICIDE_EXPORT])
+
+
 def surveys_of(metric: str) -> list[str]:
     """The names of the survey exports that report `metric`."""
     names = [name for name, survey in SURVEYS.items() if survey.metric == metric]

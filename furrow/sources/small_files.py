@@ -11,15 +11,16 @@ from furrow.functions import delimited
 from furrow.operators.columns import with_computed
 from furrow.sources import filesystem
 from furrow.sources.layouts import Layout
+from furrow.sources.parquet import find_table
 
 FILE_TABLE = "export_files"
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of files `export_files.parquet`, or else all real files below `data_dir`."""
-    packed = f"{data_dir}/{FILE_TABLE}.parquet"
-    if filesystem.exists(spark, packed):
-        return spark.read.parquet(filesystem.escape_glob(packed))
+    packed = find_table(spark, data_dir, FILE_TABLE, spread=True)
+    if packed is not None:
+        return packed
     return (
         spark.read.format("binaryFile")
         .load(filesystem.escape_glob(data_dir), recursiveFileLookup=True)

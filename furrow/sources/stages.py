@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from furrow.session import new_run_folder
 from furrow.sources import filesystem
-from furrow.study import EROSION, MEASURES
+from furrow.study import EROSION, KEY_SCHEMA, MEASURES
 
 ADOPTION_STAGE = "gmo_adoption"
 PESTICIDE_STAGE = "pesticides_le"
@@ -18,7 +18,7 @@ COLLAPSED_PANEL = "panel_collapsed"
 
 
 def _keyed_schema(measures: list[str]) -> str:
-    return ", ".join(["year INT, state STRING, crop STRING", *[f"{m} DOUBLE" for m in measures]])
+    return ", ".join([KEY_SCHEMA, *[f"{m} DOUBLE" for m in measures]])
 
 
 SCHEMAS = {

@@ -101,7 +101,7 @@ def monitor_job(reports: DataFrame, folder: str) -> StreamJob:
         {name: f"sum({name})" for name in counted},
         max_deltas=0,
     )
-    rows = with_computed(reports, year=parse_year(F.col("year_raw"))).select(
+    rows = with_computed(reports, year=parse_year("year_raw")).select(
         F.trunc(F.col("load_time").cast("date"), "month").alias("load_month"),
         *[F.zeroifnull(condition.cast("long")).alias(name) for name, condition in counted.items()],
     )

@@ -13,7 +13,7 @@ from furrow.operators.columns import require_columns
 from furrow.session import task_count
 from furrow.sources import filesystem
 
-_MIN_PART_BYTES = 256 * 1024
+_MIN_PART_ROWS = 10_000
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -81,9 +81,15 @@ def backfill(spark: SparkSession, table: str, schema: str, landing: str, batches
     require_columns(stored, columns, table)
     if filesystem.is_file(spark, table):
         if not filesystem.exists(spark, f"{landing}/{filesystem.SUCCESS_MARKER}"):
-            tasks = math.ceil(filesystem.size(spark, table) / batches / _MIN_PART_BYTES)
-            parts = batches * min(tasks, task_count(spark))
-            stored.select(*columns).repartition(parts).write.mode("overwrite").parquet(landing)
+            _cut_into_parts(stored.select(*columns), landing, batches)
         table = landing
-    files = len(spark.read.schema(schema).parquet(filesystem.escape_glob(table)).inputFiles())
+    files = filesystem.count_parts(spark, table)
     return watch_folder(spark, table, schema, max(1, math.ceil(files / batches)))
+
+
+def _cut_into_parts(rows: DataFrame, folder: str, batches: int) -> None:
+    """Write the rows, unshuffled, as enough parts to give every batch several tasks."""
+    per_batch = math.ceil(rows.count() / batches)
+    tasks = min(max(1, per_batch // _MIN_PART_ROWS), task_count(rows.sparkSession))
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(per_batch / tasks))
+    writer.mode("overwrite").parquet(folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import broadcast_if_small, join_many_to_many
+from furrow.operators.joins import balanced_join, broadcast_if_small
 from furrow.plans import cleaning
 from furrow.plans.incremental import FIGURES_SCHEMA
 from furrow.sources.deliveries import AppendedTable
@@ -50,4 +50,4 @@ def _new_pairs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
         return old.unionByName(new)
 
     areas, yields = side("area", [False], [True]), side("yield", [True], [True, False])
-    return join_many_to_many(areas, yields, [*KEY, "new_area"]).drop("new_area")
+    return balanced_join(areas, yields, [*KEY, "new_area"]).drop("new_area")

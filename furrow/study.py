@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KEY = ["year", "state", "crop"]
+KEY_SCHEMA = "year INT, state STRING, crop STRING"
 SERIES = ["state", "crop"]
 CROPS = ("corn", "soybeans")
 TRAITS = ("ht", "ir")
@@ -74,7 +75,7 @@ class Scope:
     @property
     def covers_year(self) -> Column:
         """Whether a row's `year` lies in the study period."""
-        return F.col("year").between(self.first_year, self.last_year)
+        return F.expr(f"year >= {self.first_year} AND year <= {self.last_year}")
 
 
 DEFAULT_SCOPE = Scope()

@@ -132,8 +132,8 @@ class _Dirt(random.Random):
                 for _ in range(3 if name in STATES else self.choice([0, 1, 1, 1, 2])):
                     value = self.number(level * self.gauss(1 + (year - 2000) / 100, 0.05))
                     rows.append(row(year, self.year(year), self.label(name), value))
-        rows += [row(2007, HOT_YEAR, HOT_STATE, self.number(self.uniform(90, 99))) for _ in range(25)]
-        rows += [row(2007, HOT_YEAR, HOT_STATE, "95")] * 15
+        rows += [row(2007, HOT_YEAR, HOT_STATE, self.number(self.uniform(90, 99))) for _ in range(45)]
+        rows += [row(2007, HOT_YEAR, HOT_STATE, "95")] * 30
         return self.with_repeats(rows + [row(2003, "2003", "Zero Acres", "0")])
 
     def pesticides(self) -> list[tuple]:
@@ -188,7 +188,7 @@ class _Dirt(random.Random):
             for year in list(range(1997, 2023, 5)) * 4
         ]
         hot = (HOT_STATE, "sheet rill", "erosion rate", "total", "2012", "4.5")
-        return self.with_repeats(rows + [hot] * 40)
+        return self.with_repeats(rows + [hot] * 70)
 
     def file(self, header: list[str], rows: list[tuple]) -> bytes:
         order = self.sample(range(len(header)), len(header))

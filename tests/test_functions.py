@@ -15,7 +15,7 @@ from furrow.plans.cleaning import CROP_KEYWORDS, TRAIT_KEYWORDS, is_national
 
 def apply(spark, function, inputs, kind="STRING") -> dict:
     cells = literal_table(spark, [(cell,) for cell in inputs], f"cell {kind}").repartition(1)
-    return dict(cells.select("cell", function(F.col("cell"))).collect())
+    return dict(cells.select("cell", function("cell")).collect())
 
 
 def random_texts(pieces, longest: int, count: int = 5000) -> list:
@@ -102,7 +102,7 @@ def test_damaged_bytes_decode_as_in_python(spark, encoding):
     # Made-up corrupt content: random bytes, rich in surrogates and cut-off sequences.
     octets = [bytes([byte]) for byte in b"\x00\x00A\n\x85\xd8\xd8\xdc\xdc\xc3\xa9\xe2\xf0\x9f"]
     contents = random_texts(octets, 9)
-    decoded = apply(spark, lambda c: delimited.decode_text(c, F.lit(encoding)), contents, "BINARY")
+    decoded = apply(spark, lambda c: delimited.decode_text(F.col(c), F.lit(encoding)), contents, "BINARY")
     assert decoded == {content: content.decode(encoding, "replace") for content in contents}
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.columns import MissingColumns, literal_table, locate_columns
 from furrow.operators.fuzzy import nearest_names
-from furrow.operators.joins import broadcast_if_small, join_many_to_many
+from furrow.operators.joins import balanced_join, broadcast_if_small
 from furrow.operators.keys import audit_keys, collapse, first_rows
 from furrow.operators.ordered import OrderedGroups, median_and_mad
 from furrow.operators.sampling import stratified_sample
@@ -31,7 +31,8 @@ def test_every_missing_column_is_named():
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_tiled_join_equals_a_plain_join(spark, how):
+@pytest.mark.parametrize("tile_rows, max_broadcast_rows", [(1, 0), (7, 999), (999, 0), (999, 999)])
+def test_balanced_join_equals_a_plain_join(spark, how, tile_rows, max_broadcast_rows):
     draw = random.Random(2)
 
     def side(name, own_key):
@@ -40,22 +41,23 @@ def test_tiled_join_equals_a_plain_join(spark, how):
         return literal_table(spark, rows, f"key STRING, {name} INT")
 
     left, right = side("l", "only left"), side("r", "only right")
-    tiled = join_many_to_many(left, right, ["key"], how, max_fan_out=3, tile_rows=7)
+    tiled = balanced_join(left, right, ["key"], how, tile_rows, max_broadcast_rows)
     assert tiled.columns == ["key", "l", "r"]
     assert_same_rows(tiled, left.join(right, "key", how))
 
 
-def test_tiled_join_spreads_even_identical_copies(spark):
-    copies = spark.range(2000).selectExpr("int(id < 0) AS key")
-    joined = join_many_to_many(copies.withColumn("l", F.lit(1)), copies, ["key"])
+@pytest.mark.parametrize("sizes", [(2000, 2000), (50_000, 1), (1, 50_000)])
+def test_balanced_join_spreads_even_identical_copies(spark, sizes):
+    left, right = (spark.range(size).selectExpr("int(id < 0) AS key") for size in sizes)
+    joined = balanced_join(left, right, ["key"], "left", max_broadcast_rows=0)
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 2000**2
+    assert sum(per_task) == sizes[0] * sizes[1]
     assert max(per_task) < 0.3 * sum(per_task)
 
 
 def test_a_table_over_the_limit_is_not_broadcast(spark):
     big = spark.range(10**9)
-    keys = spark.sparkContext.parallelize([(1,), (2,), (3,)]).toDF("id LONG")
+    keys = spark.range(3)
     assert "BroadcastHashJoin" in physical_plan(big.join(broadcast_if_small(keys, 3), "id"))
     assert "BroadcastHashJoin" not in physical_plan(big.join(broadcast_if_small(keys, 2), "id"))
 
@@ -162,7 +164,7 @@ def test_similar_sets_equal_comparing_all_pairs(spark, threshold):
         for variant in range(8):
             kept = draw.sample(base, size - draw.randint(0, size // 3))
             sets[f"{size}-{variant}"] = {*kept, *draw.sample(range(90), draw.randint(0, 1))}
-    sets |= {f"copy-{number}": sets["8-0"] for number in range(40)}
+    sets |= {f"copy-{number}": sets["8-0"] for number in range(70)}
     rows = [(owner, item) for owner, items in sets.items() for item in [*items, min(items)]]
     assert_same_rows(
         similar_sets(literal_table(spark, rows, "owner STRING, item INT"), threshold),
