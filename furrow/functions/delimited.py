@@ -9,6 +9,8 @@ import codecs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from furrow.functions.text import quoted
+
 BYTE_ORDER_MARKS = {
     "UTF-16LE": codecs.BOM_UTF16_LE,
     "UTF-16BE": codecs.BOM_UTF16_BE,
@@ -33,21 +35,22 @@ _UTF16_UNITS = {
     "UTF-16LE": (r".[^\xD8-\xDF]", r".[\xD8-\xDB]", r".[\xDC-\xDF]", "\xfd\xff"),
     "UTF-16BE": (r"[^\xD8-\xDF].", r"[\xD8-\xDB].", r"[\xDC-\xDF].", "\xff\xfd"),
 }
+_SURROGATE_BYTE = r"[\xD8-\xDF]"
+_LEADING_MARK = r"\A\x{FEFF}"
 
 
-def marked_encoding(content: Column) -> Column:
+def marked_encoding(content: str) -> Column:
     """The encoding that a byte order mark announces, or null without one."""
-    return F.coalesce(
-        *[
-            F.when(F.startswith(content, F.lit(mark)), encoding)
-            for encoding, mark in BYTE_ORDER_MARKS.items()
-        ]
-    )
+    branches = [
+        f"WHEN startswith({content}, X'{mark.hex()}') THEN '{encoding}'"
+        for encoding, mark in BYTE_ORDER_MARKS.items()
+    ]
+    return F.expr(f"CASE {' '.join(branches)} END")
 
 
-def has_zero_byte(content: Column) -> Column:
+def has_zero_byte(content: str) -> Column:
     """Whether any byte is zero, which in a text file gives away UTF-16."""
-    return F.contains(content, F.lit(b"\x00"))
+    return F.expr(f"contains(binary({content}), X'00')")
 
 
 def unmarked_encoding(zero_byte: Column, valid_utf8: Column) -> Column:
@@ -55,73 +58,90 @@ def unmarked_encoding(zero_byte: Column, valid_utf8: Column) -> Column:
     return F.when(zero_byte, "UTF-16LE").when(valid_utf8, "UTF-8").otherwise("ISO-8859-1")
 
 
-def detect_encoding(content: Column) -> Column:
+def detect_encoding(content: str) -> Column:
     """'UTF-8', 'UTF-16LE', 'UTF-16BE' or 'ISO-8859-1'."""
-    guessed = unmarked_encoding(has_zero_byte(content), F.is_valid_utf8(content.cast("string")))
-    return F.coalesce(marked_encoding(content), guessed)
+    valid_utf8 = F.expr(f"is_valid_utf8(string({content}))")
+    unmarked = unmarked_encoding(has_zero_byte(content), valid_utf8)
+    return F.coalesce(marked_encoding(content), unmarked)
 
 
-def _decode_utf16(content: Column, encoding: str) -> Column:
+def _decode_utf16(content: str, encoding: str) -> str:
     """`decode` raises on a lone surrogate or an odd last byte, so those become U+FFFD first."""
     single, lead, trail, replacement = _UTF16_UNITS[encoding]
-    first_damage = rf"(?s)\G((?:{single}|{lead}{trail})*+)(?:{lead}.\z|..?)"
-    octets = F.decode(content, "ISO-8859-1")
-    repaired = F.encode(F.regexp_replace(octets, first_damage, "$1" + replacement), "ISO-8859-1")
-    doubtful = (F.length(content) % 2 == 1) | octets.rlike(r"[\xD8-\xDF]")
-    return F.decode(F.when(doubtful, repaired).otherwise(content), encoding)
+    next_damage = rf"(?s)\G((?:{single}|{lead}{trail})*+)(?:{lead}.\z|..?)"
+    octets = f"decode({content}, 'ISO-8859-1')"
+    repaired = f"regexp_replace({octets}, {quoted(next_damage, '$1' + replacement)})"
+    doubtful = f"length({content}) % 2 = 1 OR {octets} RLIKE {quoted(_SURROGATE_BYTE)}"
+    return f"decode(IF({doubtful}, encode({repaired}, 'ISO-8859-1'), {content}), '{encoding}')"
 
 
-def decode_text(content: Column, encoding: Column) -> Column:
+def decode_text(content: str, encoding: str) -> Column:
     """The text of a file without its byte order mark. Undecodable bytes become U+FFFD."""
-    text = (
-        F.when(encoding == "UTF-8", F.make_valid_utf8(content.cast("string")))
-        .when(encoding == "UTF-16LE", _decode_utf16(content, "UTF-16LE"))
-        .when(encoding == "UTF-16BE", _decode_utf16(content, "UTF-16BE"))
-        .otherwise(F.decode(content, "ISO-8859-1"))
-    )
-    return F.regexp_replace(text, r"\A\x{FEFF}", "")
+    text = f"""CASE {encoding}
+        WHEN 'UTF-8' THEN make_valid_utf8(string({content}))
+        WHEN 'UTF-16LE' THEN {_decode_utf16(content, "UTF-16LE")}
+        WHEN 'UTF-16BE' THEN {_decode_utf16(content, "UTF-16BE")}
+        ELSE decode({content}, 'ISO-8859-1')
+    END"""
+    return F.expr(f"regexp_replace({text}, {quoted(_LEADING_MARK)}, '')")
 
 
-def detect_delimiter(first_line: Column) -> Column:
+def detect_delimiter(first_line: str) -> Column:
     """The delimiter of a header line.
 
     Three tabs decide for tabs, even if a name holds a comma. Otherwise any comma decides for
     commas, and failing that the most frequent other delimiter wins.
     """
-    count = {mark: F.regexp_count(first_line, F.lit(f"[{mark}]")) for mark in DELIMITER_NAMES}
-    most = F.greatest(count["\t"], count[";"], count["|"])
-    return (
-        F.when(count["\t"] >= 3, "\t")
-        .when((count[","] > 0) | (most == 0), ",")
-        .when(count["\t"] == most, "\t")
-        .when(count[";"] == most, ";")
-        .otherwise("|")
+    tabs, semicolons, pipes = (f"regexp_count({first_line}, '[{mark}]')" for mark in "\t;|")
+    most = f"greatest({tabs}, {semicolons}, {pipes})"
+    return F.expr(
+        f"""CASE
+            WHEN {tabs} >= 3 THEN '\t'
+            WHEN contains({first_line}, ',') OR {most} = 0 THEN ','
+            WHEN {tabs} = {most} THEN '\t'
+            WHEN {semicolons} = {most} THEN ';'
+            ELSE '|'
+        END"""
     )
 
 
-def first_record(text: Column, delimiter: Column) -> Column:
+def delimiter_name(delimiter: str) -> Column:
+    """'comma', 'tab', 'semicolon' or 'pipe'."""
+    branches = [f"WHEN '{mark}' THEN '{name}'" for mark, name in DELIMITER_NAMES.items()]
+    return F.expr(f"CASE {delimiter} {' '.join(branches)} END")
+
+
+def _pattern(template: str, delimiter: str) -> str:
+    return f"format_string({quoted(template)}, {delimiter})"
+
+
+def first_record(text: str, delimiter: str) -> Column:
     """The header record, or '' if the text has no record."""
-    return F.call_function("regexp_extract", text, F.format_string(_RECORD, delimiter), F.lit(0))
+    return F.expr(f"regexp_extract({text}, {_pattern(_RECORD, delimiter)}, 0)")
 
 
-def split_records(text: Column, delimiter: Column) -> Column:
+def split_records(text: str, delimiter: str) -> Column:
     """The non-empty records, which end at an LF or CRLF outside quotes."""
-    return F.regexp_extract_all(text, F.format_string(_RECORD, delimiter), 0)
+    return F.expr(f"regexp_extract_all({text}, {_pattern(_RECORD, delimiter)}, 0)")
 
 
-def split_cells(record: Column, delimiter: Column) -> Column:
+def split_cells(record: str, delimiter: str) -> Column:
     """A record's cells as written, quotes included."""
-    quoted = F.regexp_extract_all(F.concat(record, delimiter), F.format_string(_CELL, delimiter), 1)
-    plain = F.split(record, F.concat(F.lit("\\"), delimiter))
-    return F.when(record.contains('"'), quoted).otherwise(plain)
+    return F.expr(
+        rf"""IF(
+            contains({record}, '"'),
+            regexp_extract_all({record} || {delimiter}, {_pattern(_CELL, delimiter)}, 1),
+            split({record}, '\\' || {delimiter})
+        )"""
+    )
 
 
-def unquote(cell: Column) -> Column:
-    """A cell's text without its enclosing quotes, and with doubled quotes made single."""
-    inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
-    return F.when(cell.like('"%"'), inner).otherwise(cell)
+def unquote_sql(cell: str) -> str:
+    """SQL for a cell's text without its enclosing quotes, and with doubled quotes made single."""
+    inner = f"substr({cell}, 2, length({cell}) - 2)"
+    return f"""IF({cell} LIKE '"%"', replace({inner}, '""', '"'), {cell})"""
 
 
-def null_if_missing(text: Column) -> Column:
+def null_if_missing(text: str) -> Column:
     """Null for an empty cell or a missing-value word."""
-    return F.when(~text.isin(*MISSING_WORDS), text)
+    return F.expr(f"IF({text} IN ({quoted(*MISSING_WORDS)}), NULL, {text})")

@@ -16,9 +16,9 @@ def _files_of_kind(
     spark: SparkSession, data_dir: str, out_dir: str | None, layout: Layout
 ) -> DataFrame:
     """The files of one kind, after the invalid ones among them have been listed in `out_dir`."""
-    files = read_files(spark, data_dir).where(intake.is_kind(layout))
-    StageFolder.at(spark, out_dir).write(REJECTED_FILES, intake.rejected(intake.validated(files)))
-    return files
+    checked = intake.of_kind(intake.validated(read_files(spark, data_dir)), layout)
+    StageFolder.at(spark, out_dir).write(REJECTED_FILES, intake.rejected(checked))
+    return checked
 
 
 def detect_file_dialects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,10 @@ def scan_preferred_release(
 ) -> DataFrame:
     """Read one adoption release from each folder, and list the folders without a usable one."""
     files = read_files(spark, data_dir)
-    unusable = intake.folders_without_release(files)
+    chosen, checked = intake.chosen_releases(files), intake.validated(files)
+    unusable = intake.folders_without_release(chosen, checked)
     StageFolder.at(spark, out_dir).write(FOLDERS_WITHOUT_RELEASE, unusable)
-    return intake.adoption_records(files)
+    return intake.adoption_records(chosen, checked)
 
 
 def scan_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,11 +82,12 @@ def build_panel_from_files(
     file_format: str = "csv",
 ) -> DataFrame:
     """Build the stages and panels from all folders' valid files, and return the collapsed panel."""
-    files, out_dir = read_files(spark, data_dir), out_dir or new_run_folder(spark, "panel")
-    StageFolder(spark, out_dir).write(REJECTED_FILES, intake.rejected(intake.validated(files)))
+    out_dir = out_dir or new_run_folder(spark, "panel")
+    checked = intake.stored_by_kind(intake.validated(read_files(spark, data_dir)))
+    StageFolder(spark, out_dir).write(REJECTED_FILES, intake.rejected(checked))
     return build.build_panels(
         spark,
-        lambda: intake.pooled_exports(files),
+        lambda: intake.pooled_exports(checked),
         out_dir,
         refresh=refresh,
         file_format=file_format,

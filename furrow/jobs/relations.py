@@ -53,3 +53,8 @@ def bootstrap_correlation_intervals(
     """95% intervals for the nine correlations, from resampling whole states."""
     panel = inputs.collapsed(spark, data_dir, *ALL_SOURCES)
     return relations.bootstrap_report(panel, resamples, seed)
+
+
+def influential_states(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """The states that each of the nine correlations depends on most, with its value without them."""
+    return relations.influential_states(inputs.collapsed(spark, data_dir, *ALL_SOURCES), count)

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.jobs import inputs
-from furrow.plans import revisions
+from furrow.plans import cleaning, panel, revisions
 from furrow.plans.incremental import IncrementalPanel
 from furrow.session import new_run_folder
 from furrow.sources.exports import read_exports, read_table
 from furrow.sources.layouts import ADOPTION_EXPORT, PANEL_INPUTS, PESTICIDE_EXPORT, SURVEYS
 from furrow.sources.stages import StageFolder
+from furrow.study import DEFAULT_SCOPE
 
 HISTORY = "estimate_history"
 DEFAULT_CUTOFF = "2015-01-01"
@@ -46,6 +47,22 @@ def estimate_history(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return StageFolder.at(spark, out_dir, "parquet").write(HISTORY, history)
 
 
+def panel_as_of(spark: SparkSession, data_dir: str, moment: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Area, yield and pesticide use per key as they were known at a past date.
+
+    Only the latest area and yield figure counts, where the collapsed panel averages them all.
+    """
+    exports = read_exports(spark, data_dir, PESTICIDE_EXPORT, *SURVEYS)
+    reports = exports[PESTICIDE_EXPORT].where(revisions.published_by(moment))
+    figures = revisions.figures_as_of(cleaning.survey_figures(exports), moment)
+    return panel.collapse_figures(figures, cleaning.clean_pesticides(reports))
+
+
+def in_season_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the in-season estimates, which the panel averages in, lie from the final figures."""
+    return revisions.forecast_errors(inputs.survey_figures(spark, data_dir, DEFAULT_SCOPE))
+
+
 def merge_adoption_releases(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -11,15 +11,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.stats import correlation_from_moments, pearson
 from furrow.operators.columns import aggregates
-from furrow.operators.correlation import complete
-from furrow.session import materialize
+from furrow.operators.correlation import SUMS, cluster_sums, correlation_from_sums
 
 # Executors then need only NumPy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_SUMS = {"n": "1D", "sx": "dx", "sy": "dy", "sxx": "dx * dx", "syy": "dy * dy", "sxy": "dx * dy"}
 _CLUSTERS_PER_BLOCK = 512
 
 
@@ -37,39 +34,25 @@ def bootstrap_intervals(
     the sums of all resamples with one matrix product. Weights follow from the cluster's name and
     the seed, so neither partitioning nor a retried task changes them. `points` is read twice.
     """
-    points = complete(points)
-    overall = materialize(
-        points.groupBy("pair").agg(
-            pearson("x_value", "y_value").alias("r"),
-            *aggregates(n="count(*)", x_mean="avg(x_value)", y_mean="avg(y_value)"),
-        )
-    )
-    clusters = (
-        points.join(F.broadcast(overall), "pair")
-        .selectExpr("pair", cluster, "x_value - x_mean AS dx", "y_value - y_mean AS dy")
-        .groupBy("pair", cluster)
-        .agg(*aggregates(**{name: f"sum({term})" for name, term in _SUMS.items()}))
-        .select("pair", F.xxhash64(cluster, F.lit(seed)).alias("stream"), *_SUMS)
-    )
-    schema = "pair INT, resample INT, n_clusters BIGINT, " + ", ".join(f"{s} DOUBLE" for s in _SUMS)
+    overall, clusters = cluster_sums(points, cluster)
+    sums = ", ".join(f"{name} DOUBLE" for name in SUMS)
     totals = (
-        clusters.mapInPandas(partial(_resampled_sums, resamples=resamples), schema)
+        clusters.select("pair", F.xxhash64(cluster, F.lit(seed)).alias("stream"), *SUMS)
+        .mapInPandas(
+            partial(_resampled_sums, resamples=resamples),
+            f"pair INT, resample INT, n_clusters BIGINT, {sums}",
+        )
         .groupBy("pair", "resample")
-        .agg(*aggregates(**{name: f"sum({name})" for name in ["n_clusters", *_SUMS]}))
-        .where("n > 0")
+        .agg(*aggregates(**{name: f"sum({name})" for name in ["n_clusters", *SUMS]}))
     )
-    sxx, syy = F.expr("sxx - sx * sx / n"), F.expr("syy - sy * sy / n")
-    # A resample with a constant side leaves only rounding noise after the subtraction.
-    varied = (sxx > 1e-12 * F.col("sxx")) & (syy > 1e-12 * F.col("syy"))
-    r = F.when(varied, correlation_from_moments(F.expr("sxy - sx * sy / n"), sxx, syy))
     tail = (1 - confidence) / 2
     intervals = totals.groupBy("pair", "n_clusters").agg(
-        F.percentile(r, [tail, 1 - tail]).alias("ends")
+        F.percentile(correlation_from_sums(), [tail, 1 - tail]).alias("ends")
     )
     usable = f"r IS NOT NULL AND n_clusters >= {min_clusters}"
     return intervals.join(F.broadcast(overall), "pair").selectExpr(
         "pair",
-        "n",
+        "total_n AS n",
         "n_clusters",
         "round(r, 12) AS r",
         f"IF({usable}, round(ends[0], 12), NULL) AS r_low",
@@ -83,14 +66,14 @@ def _resampled_sums(batches: Iterator[pd.DataFrame], resamples: int) -> Iterator
     for batch in batches:
         for pair, clusters in batch.groupby("pair"):
             counts[pair] = counts.get(pair, 0) + len(clusters)
-            streams, terms = clusters["stream"].to_numpy(), clusters[list(_SUMS)].to_numpy()
+            streams, terms = clusters["stream"].to_numpy(), clusters[list(SUMS)].to_numpy()
             for start in range(0, len(clusters), _CLUSTERS_PER_BLOCK):
                 block = slice(start, start + _CLUSTERS_PER_BLOCK)
                 weights = quantiles[random_words(streams[block], resamples)]
                 sums[pair] = sums.get(pair, 0) + weights.T @ terms[block]
     for pair, total in sums.items():
-        labels = pd.DataFrame({"pair": pair, "resample": range(resamples), "n_clusters": counts[pair]})
-        yield labels.join(pd.DataFrame(total, columns=list(_SUMS)))
+        labels = {"pair": pair, "resample": range(resamples), "n_clusters": counts[pair]}
+        yield pd.DataFrame(labels | dict(zip(SUMS, total.T)))
 
 
 def poisson_quantiles() -> np.ndarray:

@@ -1,7 +1,5 @@
 """Repeatable k-means over sparse profiles given in long form."""
 
-import math
-
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
@@ -16,6 +14,7 @@ from furrow.session import materialize
 # Cluster centres are dense and are sent to every task.
 MAX_FEATURES = MAX_BROADCAST_ROWS
 _PROFILES_PER_TASK = 100_000
+_MIN_TASKS = 4
 _MAX_ATTEMPTS = 10
 
 
@@ -57,7 +56,7 @@ def _fit(profiles: DataFrame, width: int, k: int, seed: int) -> KMeansModel:
 
     The seeding draws by partition and position, so both are made to follow from the data alone.
     """
-    tasks = math.ceil(profiles.count() / _PROFILES_PER_TASK)
+    tasks = max(_MIN_TASKS, profiles.count() // _PROFILES_PER_TASK)
     training = materialize(
         profiles.groupBy("profile")
         .count()

@@ -6,7 +6,7 @@ such points to one row per `pair`, so every pair drops its own incomplete rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.stats import (
@@ -18,9 +18,12 @@ from furrow.functions.stats import (
 from furrow.operators.columns import aggregates
 from furrow.operators.joins import broadcast_if_small
 from furrow.operators.ordered import MAX_GROUP_ROWS, value_ranks
+from furrow.session import materialize
 
 # Below this root mean square, what a trend leaves over is too small to correlate.
 MIN_RESIDUAL = 1e-4
+# The sums that determine a correlation, each with its term in the deviations dx and dy.
+SUMS = {"n": "1D", "sx": "dx", "sy": "dy", "sxx": "dx * dx", "syy": "dy * dy", "sxy": "dx * dy"}
 
 
 def pair_points(frame: DataFrame, pairs: Sequence[tuple[str, str]], *keep: str) -> DataFrame:
@@ -80,6 +83,58 @@ def spearman(points: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFra
     return y_ranks.groupBy("pair", "n").agg(rho.alias("rho"))
 
 
+def cluster_sums(points: DataFrame, cluster: str) -> tuple[DataFrame, DataFrame]:
+    """Each pair's `r`, and the `SUMS` of each of its clusters. `points` is read twice.
+
+    The sums are taken around the pair's means, so they can be added, weighted or subtracted
+    without losing digits. The first table has one row per pair, and its own sums as `total_*`.
+    """
+    points = complete(points)
+    overall = materialize(
+        points.groupBy("pair").agg(
+            pearson("x_value", "y_value").alias("r"),
+            *aggregates(
+                x_mean="avg(x_value)",
+                y_mean="avg(y_value)",
+                total_n="count(*)",
+                total_sx="0D",
+                total_sy="0D",
+                total_sxx="regr_sxx(y_value, x_value)",
+                total_syy="regr_syy(y_value, x_value)",
+                total_sxy="regr_sxy(y_value, x_value)",
+            ),
+        )
+    )
+    clusters = (
+        points.join(F.broadcast(overall), "pair")
+        .selectExpr("pair", cluster, "x_value - x_mean AS dx", "y_value - y_mean AS dy")
+        .groupBy("pair", cluster)
+        .agg(*aggregates(**{name: f"sum({term})" for name, term in SUMS.items()}))
+    )
+    return overall, clusters
+
+
+def correlation_from_sums(x_scale: str = "sxx", y_scale: str = "syy") -> Column:
+    """Pearson's r from the `SUMS`; null if a side's spread is mere rounding noise of its scale."""
+    sxx, syy = F.expr("sxx - try_divide(sx * sx, n)"), F.expr("syy - try_divide(sy * sy, n)")
+    varied = (sxx > 1e-12 * F.col(x_scale)) & (syy > 1e-12 * F.col(y_scale))
+    sxy = F.expr("sxy - try_divide(sx * sy, n)")
+    return F.when(varied, correlation_from_moments(sxy, sxx, syy))
+
+
+def leave_one_out(points: DataFrame, cluster: str) -> DataFrame:
+    """For each cluster: its `n_rows`, the pair's `r`, and `r_without` the cluster where defined."""
+    overall, clusters = cluster_sums(points, cluster)
+    rest = [f"total_{name} - {name} AS {name}" for name in SUMS]
+    r_without = correlation_from_sums("total_sxx", "total_syy").alias("r_without")
+    return (
+        clusters.join(F.broadcast(overall), "pair")
+        .selectExpr("pair", cluster, "bigint(n) AS n_rows", "r", "total_sxx", "total_syy", *rest)
+        .select("pair", cluster, "n_rows", "r", r_without)
+        .dropna()
+    )
+
+
 def _period_moments(points: DataFrame, period: str) -> DataFrame:
     """Per pair and period, sums of the deviations of x and y from the pair's overall means.
 

@@ -1,6 +1,6 @@
 """Raw exports to typed tables. Only the adoption pivot needs a shuffle."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,20 +12,7 @@ from furrow.operators.joins import broadcast_if_small
 from furrow.operators.keys import stack
 from furrow.sources import layouts
 from furrow.sources.layouts import Exports
-from furrow.study import (
-    CROPS,
-    DEFAULT_SCOPE,
-    EROSION,
-    HECTARES_PER_ACRE,
-    KEY,
-    TRAITS,
-    YIELD,
-    Scope,
-)
-
-# Keywords that name a crop or a trait in an adoption export. The first match wins.
-CROP_KEYWORDS = {"corn": ["corn"], "soybeans": ["soy"]}
-TRAIT_KEYWORDS = {"ht": ["herbicide"], "ir": ["insect", "bt"]}
+from furrow.study import DEFAULT_SCOPE, EROSION, HECTARES_PER_ACRE, KEY, TRAITS, YIELD, Scope
 
 # Lower-cased labels for the whole country: "all" or "total" alone, "united states" anywhere, or
 # "us" or "u.s" as a word.
@@ -33,13 +20,6 @@ NATIONAL_PATTERN = (
     r"(?U)\A\s*(?:all|total)\s*\z|united states|u(?<![\p{L}\p{N}_]u)\.?s(?![\p{L}\p{N}_])"
 )
 
-# Words that each descriptor must hold in a row that gives the total sheet-and-rill rate.
-EROSION_KEYWORDS = {
-    "erosion_type": ["sheet", "rill"],
-    "estimate_type": ["erosion", "rate"],
-    "rate_category": ["total"],
-}
-
 
 def with_year(rows: DataFrame, scope: Scope | None) -> DataFrame:
     """Add `year` and keep the rows inside the study period, or of any year without a scope."""
@@ -64,8 +44,7 @@ def survey_rows(exports: Exports) -> DataFrame:
         layouts.SURVEY_LAYOUT.bind(exports[name]).selectExpr(
             "*", f"'{name}' AS source", f"'{crop}' AS crop", f"'{metric}' AS metric"
         )
-        for name, (crop, metric) in layouts.SURVEYS.items()
-        if name in exports
+        for name, (crop, metric) in layouts.surveys_in(exports).items()
     )
 
 
@@ -75,8 +54,8 @@ def survey_figures(exports: Exports, scope: Scope | None = DEFAULT_SCOPE) -> Dat
 
 
 def standardize_survey(exports: Exports, metric: str, scope: Scope | None = None) -> DataFrame:
-    """Both crops' 'area' or 'yield' figures, in acres and in hectares. Repeats all stay."""
-    surveys = {name: exports[name] for name in layouts.surveys_of(metric)}
+    """All crops' 'area' or 'yield' figures, in acres and in hectares. Repeats all stay."""
+    surveys = {name: exports[name] for name in layouts.surveys_of(metric, exports)}
     return in_both_units(survey_figures(surveys, scope), metric)
 
 
@@ -91,18 +70,19 @@ def in_both_units(figures: DataFrame, metric: str) -> DataFrame:
 
 
 def pesticide_cells(
-    export: DataFrame, scope: Scope = DEFAULT_SCOPE, crops: Iterable[str] | None = CROPS
+    export: DataFrame, scope: Scope = DEFAULT_SCOPE, all_crops: bool = False
 ) -> DataFrame:
     """The wide export as one row per filled crop cell, with `year`, `state`, `crop`, `value_raw`.
 
-    Every column that is not an identifier is a crop. A column is one of `crops` if its stripped,
-    lower-cased name is; None takes all columns as they are named. Only these are read, and a
-    row's labels are cleaned once, before it is unpivoted.
+    A column counts if its stripped, lower-cased name is a crop of the study; with `all_crops`,
+    every column besides the identifiers does. Only these are read, and a row's labels are cleaned
+    once, before it is unpivoted.
     """
     positions = layouts.PESTICIDE_LAYOUT.locate(export)
     found = layouts.crop_columns(export)
-    if crops is not None:
-        found = {at: crop for at, name in found.items() if (crop := name.strip().lower()) in crops}
+    if not all_crops:
+        found = {at: name.strip().lower() for at, name in found.items()}
+        found = {at: crop for at, crop in found.items() if crop in scope.crop_keywords}
 
     cells = {f"cell_{at}": at for at in found}
     filled = " OR ".join([f"{cell} IS NOT NULL" for cell in cells] or ["false"])
@@ -141,12 +121,12 @@ def is_national(label: str) -> Column:
     return F.expr(f"lower(coalesce({label}, '')) RLIKE {quoted(NATIONAL_PATTERN)}")
 
 
-def with_crop_and_trait(rows: DataFrame) -> DataFrame:
+def with_crop_and_trait(rows: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Add the `crop` and `trait` that an adoption row's wording names, or nulls."""
     return with_computed(
         rows,
-        crop=first_match(CROP_KEYWORDS, "table_title", "attribute_raw"),
-        trait=first_match(TRAIT_KEYWORDS, "attribute_raw"),
+        crop=first_match(scope.crop_keywords, "table_title", "attribute_raw"),
+        trait=first_match(scope.trait_keywords, "attribute_raw"),
     )
 
 
@@ -163,7 +143,7 @@ def local_adoption(release: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFram
 
 
 def _trait_figures(rows: DataFrame, scope: Scope) -> DataFrame:
-    named = with_crop_and_trait(with_year(rows, scope))
+    named = with_crop_and_trait(with_year(rows, scope), scope)
     return with_number(named.where("crop IS NOT NULL AND trait IS NOT NULL"), "pct")
 
 
@@ -187,11 +167,8 @@ def erosion_fields(export: DataFrame) -> DataFrame:
 
 def erosion_rules(scope: Scope) -> dict[str, Column]:
     """What a row of `erosion_fields` must satisfy besides being for an allowed area."""
-    return {
-        "year": scope.covers_year,
-        **{column: contains_all(column, words) for column, words in EROSION_KEYWORDS.items()},
-        "estimate": F.col(EROSION).isNotNull(),
-    }
+    wordings = {name: contains_all(name, words) for name, words in scope.erosion_keywords.items()}
+    return {"year": scope.covers_year, **wordings, "estimate": F.col(EROSION).isNotNull()}
 
 
 def with_allowed(rows: DataFrame, areas: Sequence[str] | DataFrame) -> DataFrame:

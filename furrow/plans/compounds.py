@@ -38,7 +38,7 @@ def _kilograms(use: DataFrame, *by: str) -> DataFrame:
 
 def totals_all_crops(export: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Kilograms per year and state for every crop column, with the count of suppressed cells."""
-    cells = cleaning.pesticide_cells(export, scope, crops=None)
+    cells = cleaning.pesticide_cells(export, scope, all_crops=True)
     return (
         with_computed(cells, kg=parse_number("value_raw"))
         .where(F.col("kg").isNotNull() | is_suppressed("value_raw"))

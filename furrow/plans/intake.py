@@ -1,13 +1,17 @@
-"""Checking delivered files against their layouts, and reading the valid ones into raw exports."""
+"""Checking delivered files against their layouts, and reading the valid ones into raw exports.
+
+An argument named `checked` is the result of `validated`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions import delimited
-from furrow.functions.text import fold_label
+from furrow.functions.text import fold_label, quoted
 from furrow.operators.columns import aggregates, with_computed
 from furrow.operators.joins import broadcast_if_small
-from furrow.sources import layouts, small_files
+from furrow.session import new_run_folder
+from furrow.sources import filesystem, layouts, small_files
 from furrow.sources.layouts import FILE_NAMES, SURVEYS, Layout
 from furrow.study import CROPS
 
@@ -19,18 +23,33 @@ def is_kind(layout: Layout) -> Column:
     if layout is layouts.ADOPTION_LAYOUT:
         return layouts.is_release()
     names = [FILE_NAMES[export] for export, its in layouts.LAYOUT_OF.items() if its is layout]
-    return F.col("file_name").isin(names)
+    return F.expr(f"file_name IN ({quoted(*names)})")
 
 
 def dialects(files: DataFrame) -> DataFrame:
     """Each file's length, byte order mark, encoding and delimiter."""
-    marks, names = zip(*delimited.DELIMITER_NAMES.items())
     return small_files.with_delimiter(small_files.with_encoding(files)).select(
         "file_id",
         F.length("file_bytes").cast("long").alias("n_bytes"),
-        delimited.marked_encoding(F.col("file_bytes")).isNotNull().alias("has_bom"),
+        delimited.marked_encoding("file_bytes").isNotNull().alias("has_bom"),
         "encoding",
-        F.map_from_arrays(F.lit([*marks]), F.lit([*names]))[F.col("delimiter")].alias("delimiter"),
+        delimited.delimiter_name("delimiter").alias("delimiter"),
+    )
+
+
+def column_profile(files: DataFrame) -> DataFrame:
+    """For each file and header cell, the data records and how many of them lack a value there."""
+    opened = small_files.with_header(small_files.with_encoding(files))
+    records = small_files.explode_records(opened, "file_id", "header")
+    is_data = F.col("record_number") > 0
+    return (
+        records.selectExpr("file_id", "record_number", "cells", "posexplode(header) AS (at, name)")
+        .groupBy("file_id", "at", "name")
+        .agg(
+            F.count_if(is_data).alias("n_records"),
+            F.count_if(is_data & small_files.cell_at("at").isNull()).alias("n_missing"),
+        )
+        .selectExpr("file_id", "at + 1 AS position", "name AS header", "n_records", "n_missing")
     )
 
 
@@ -38,47 +57,43 @@ def validated(files: DataFrame) -> DataFrame:
     """The decoded files with their `kind`, their `status` and the `missing` required headers."""
     files = small_files.with_header(small_files.with_encoding(files))
     kinds = [F.when(is_kind(layout), layout.kind) for layout in layouts.LAYOUTS]
-    unmet = [F.when(is_kind(layout), _unmet_headers(layout)) for layout in layouts.LAYOUTS]
-    files = with_computed(
-        files, kind=F.coalesce(*kinds, F.lit("other")), missing=F.coalesce(*unmet, F.lit(""))
-    )
-    crop_headers = F.array_except("header", F.lit(list(layouts.PESTICIDE_ID_HEADERS)))
-    status = (
-        F.when(F.col("kind") == "other", "ignored")
-        .when(F.col("missing") != "", "missing_columns")
-        .when((F.col("kind") == "pesticide") & (F.size(crop_headers) == 0), "no_crop_columns")
-        .otherwise("ok")
+    files = with_computed(files, kind=F.coalesce(*kinds, F.lit("other")))
+    unmet = [f"WHEN '{layout.kind}' THEN {_unmet_headers(layout)}" for layout in layouts.LAYOUTS]
+    crop_headers = f"array_except(header, array({quoted(*layouts.PESTICIDE_ID_HEADERS)}))"
+    return files.selectExpr("*", f"CASE kind {' '.join(unmet)} ELSE '' END AS missing").selectExpr(
+        "*",
+        f"""CASE
+            WHEN kind = 'other' THEN 'ignored'
+            WHEN missing != '' THEN 'missing_columns'
+            WHEN kind = 'pesticide' AND size({crop_headers}) = 0 THEN 'no_crop_columns'
+            ELSE 'ok'
+        END AS status""",
     )
-    return files.withColumn("status", status)
 
 
-def _unmet_headers(layout: Layout) -> Column:
+def _unmet_headers(layout: Layout) -> str:
     unmet = [
-        f"IF(arrays_overlap(header, array({', '.join(map(repr, aliases))})), NULL, '{aliases[0]}')"
+        f"IF(arrays_overlap(header, array({quoted(*aliases)})), NULL, {quoted(aliases[0])})"
         for aliases in sorted(layout.headers.values())
     ]
-    return F.expr(f"concat_ws(',', {', '.join(unmet)})")
+    return f"concat_ws(',', {', '.join(unmet)})"
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    """The validated files that no job can use, with the reasons. Strays are merely ignored."""
+    """The files that no job can use, with the reasons. Strays are merely ignored."""
     return checked.where("status NOT IN ('ok', 'ignored')").select(*VERDICT_COLUMNS)
 
 
-def column_profile(files: DataFrame) -> DataFrame:
-    """For each file and header cell, the data records and how many of them lack a value there."""
-    opened = small_files.with_header(small_files.with_encoding(files))
-    records = small_files.explode_records(opened, "file_id", "header")
-    is_data = F.col("record_number") > 0
-    return (
-        records.selectExpr("file_id", "record_number", "cells", "posexplode(header) AS (at, name)")
-        .groupBy("file_id", "at", "name")
-        .agg(
-            F.count_if(is_data).alias("n_records"),
-            F.count_if(is_data & small_files.cell_at("at").isNull()).alias("n_missing"),
-        )
-        .selectExpr("file_id", "at + 1 AS position", "name AS header", "n_records", "n_missing")
-    )
+def stored_by_kind(checked: DataFrame) -> DataFrame:
+    """The same files, kept in the shared folder with one partition per kind.
+
+    Deliveries mix all kinds, so without this every reader of one kind would scan them all.
+    """
+    spark = checked.sparkSession
+    folder = new_run_folder(spark, "decoded")
+    decoded = checked.select(*VERDICT_COLUMNS, "delimiter", "header", "text")
+    decoded.where("kind != 'other'").write.partitionBy("kind").parquet(folder)
+    return spark.read.schema(decoded.schema).parquet(filesystem.escape_glob(folder))
 
 
 def chosen_releases(files: DataFrame) -> DataFrame:
@@ -86,12 +101,6 @@ def chosen_releases(files: DataFrame) -> DataFrame:
     return files.groupBy("folder").agg(layouts.best_release().alias("file_name"))
 
 
-def _chosen_release_files(files: DataFrame) -> DataFrame:
-    releases = files.where(layouts.is_release())
-    chosen = broadcast_if_small(chosen_releases(releases))
-    return releases.join(chosen, ["folder", "file_name"], "left_semi")
-
-
 def folder_readiness(files: DataFrame) -> DataFrame:
     """Per folder: its chosen release, and how many of the seven inputs are absent or invalid."""
     inputs = (
@@ -103,85 +112,87 @@ def folder_readiness(files: DataFrame) -> DataFrame:
     rank = f"IF(kind = 'adoption', (file_name = '{layouts.PREFERRED_RELEASE}', file_name), NULL)"
     present = f"count_if({fixed_name}) + int(bool_or(kind = 'adoption'))"
     invalid = f"count_if({fixed_name} AND invalid = 1) + zeroifnull(max_by(invalid, {rank}))"
+    counts = aggregates(
+        n_absent=f"int({len(FILE_NAMES)} - ({present}))", n_invalid=f"int({invalid})"
+    )
     return (
         inputs.groupBy("folder")
-        .agg(
-            layouts.best_release().alias("chosen_release"),
-            *aggregates(n_absent=f"int({len(FILE_NAMES)} - ({present}))", n_invalid=f"int({invalid})"),
-        )
+        .agg(layouts.best_release().alias("chosen_release"), *counts)
         .selectExpr("*", "n_absent = 0 AND n_invalid = 0 AS ready")
     )
 
 
-def folders_without_release(files: DataFrame) -> DataFrame:
-    """The folders whose adoption release is absent or invalid, with the reason."""
-    verdicts = validated(files.where(layouts.is_release())).select(
-        "folder", "file_name", "status", "missing"
-    )
+def folders_without_release(chosen: DataFrame, checked: DataFrame) -> DataFrame:
+    """The folders of `chosen_releases` whose release is absent or invalid, with the reason."""
+    verdicts = of_kind(checked, layouts.ADOPTION_LAYOUT)
     return (
-        chosen_releases(files)
-        .join(verdicts, ["folder", "file_name"], "left")
-        .fillna({"status": "absent"})
+        chosen.join(verdicts, ["folder", "file_name"], "left")
+        .selectExpr("folder", "file_name", "coalesce(status, 'absent') AS status", "missing")
         .where("status != 'ok'")
     )
 
 
-def _valid_files(files: DataFrame, layout: Layout) -> DataFrame:
-    return validated(files.where(is_kind(layout))).where("status = 'ok'")
+def of_kind(checked: DataFrame, layout: Layout) -> DataFrame:
+    """One kind's files. The name spares decoding the others, and the kind prunes partitions."""
+    return checked.where(is_kind(layout)).where(f"kind = '{layout.kind}'")
+
 
+def _valid(checked: DataFrame, layout: Layout) -> DataFrame:
+    return of_kind(checked, layout).where("status = 'ok'")
 
-def adoption_records(files: DataFrame) -> DataFrame:
-    """The records of each folder's chosen release. No other release steps in for a bad one."""
-    layout = layouts.ADOPTION_LAYOUT
-    chosen = _valid_files(_chosen_release_files(files), layout)
-    return small_files.read_columns(chosen, layout, "folder", "file_name").drop("cells")
 
+def adoption_records(chosen: DataFrame, checked: DataFrame) -> DataFrame:
+    """The records of the `chosen_releases`. No other release steps in for an invalid one."""
+    layout, name = layouts.ADOPTION_LAYOUT, ["folder", "file_name"]
+    releases = _valid(checked, layout).join(broadcast_if_small(chosen), name, "left_semi")
+    return small_files.read_columns(releases, layout, *name).drop("cells")
 
-def survey_records(files: DataFrame) -> DataFrame:
+
+def survey_records(checked: DataFrame) -> DataFrame:
     """The records of all valid survey files, with the crop and metric that their names give."""
     layout = layouts.SURVEY_LAYOUT
     tags = " ".join(
         f"WHEN '{FILE_NAMES[name]}' THEN struct('{crop}' AS crop, '{metric}' AS metric)"
         for name, (crop, metric) in SURVEYS.items()
     )
-    tagged = _valid_files(files, layout).selectExpr("*", f"inline(array(CASE file_name {tags} END))")
+    tagged = _valid(checked, layout).selectExpr("*", f"inline(array(CASE file_name {tags} END))")
     return small_files.read_columns(tagged, layout, "file_id", "crop", "metric").drop("cells")
 
 
-def erosion_records(files: DataFrame) -> DataFrame:
+def erosion_records(checked: DataFrame) -> DataFrame:
     """The records of all valid erosion files."""
     layout = layouts.EROSION_LAYOUT
-    return small_files.read_columns(_valid_files(files, layout), layout, "file_id").drop("cells")
+    return small_files.read_columns(_valid(checked, layout), layout, "file_id").drop("cells")
 
 
-def pesticide_records(files: DataFrame) -> DataFrame:
+def pesticide_records(checked: DataFrame) -> DataFrame:
     """One row per filled crop cell of the valid pesticide files, whatever crops each file has."""
     layout = layouts.PESTICIDE_LAYOUT
-    identifiers = ", ".join(map(repr, layouts.PESTICIDE_ID_HEADERS))
     crop_columns = F.expr(
         "filter(transform(header, (name, at) -> struct(name AS crop_raw, at AS at)), "
-        f"column -> column.crop_raw NOT IN ({identifiers}))"
+        f"column -> column.crop_raw NOT IN ({quoted(*layouts.PESTICIDE_ID_HEADERS)}))"
     )
-    valid = with_computed(_valid_files(files, layout), crop_columns=crop_columns)
-    cells = small_files.read_columns(valid, layout, "file_id", "crop_columns").select(
-        "file_id", *layout.headers, "cells", F.inline("crop_columns")
+    valid = with_computed(_valid(checked, layout), crop_columns=crop_columns)
+    return (
+        small_files.read_columns(valid, layout, "file_id", "crop_columns")
+        .select("file_id", *layout.headers, "cells", F.inline("crop_columns"))
+        .withColumn("value_raw", small_files.cell_at("at"))
+        .where("value_raw IS NOT NULL")
+        .drop("cells", "at")
     )
-    values = cells.withColumn("value_raw", small_files.cell_at("at"))
-    return values.where("value_raw IS NOT NULL").drop("cells", "at")
 
 
-def pooled_exports(files: DataFrame) -> dict[str, DataFrame]:
-    """The valid files of all folders as the seven raw exports, releases already chosen."""
-    crop = fold_label("crop_raw")
-    pesticides = pesticide_records(files).where(crop.isin(*CROPS))
-    amounts = [F.when(crop == name, F.col("value_raw")).alias(name) for name in CROPS]
+def pooled_exports(checked: DataFrame) -> dict[str, DataFrame]:
+    """The valid files of all folders as the panel's seven inputs."""
+    cells = with_computed(pesticide_records(checked), crop=fold_label("crop_raw"))
+    amounts = [f"IF(crop = '{crop}', value_raw, NULL) AS {crop}" for crop in CROPS]
     surveys = {
-        name: survey_records(files.where(F.col("file_name") == FILE_NAMES[name]))
+        name: survey_records(checked.where(F.col("file_name") == FILE_NAMES[name]))
         for name in SURVEYS
     }
     return {
-        layouts.ADOPTION_RELEASE: adoption_records(files),
-        layouts.PESTICIDE_EXPORT: pesticides.select(*layouts.PESTICIDE_LAYOUT.headers, *amounts),
+        layouts.ADOPTION_RELEASE: adoption_records(chosen_releases(checked), checked),
+        layouts.PESTICIDE_EXPORT: cells.selectExpr(*layouts.PESTICIDE_LAYOUT.headers, *amounts),
         **surveys,
-        layouts.EROSION_EXPORT: erosion_records(files),
+        layouts.EROSION_EXPORT: erosion_records(checked),
     }

@@ -16,6 +16,7 @@ from furrow.operators import correlation
 from furrow.operators.bootstrap import bootstrap_intervals
 from furrow.operators.columns import literal_table
 from furrow.operators.huber import huber_lines
+from furrow.operators.sampling import top_per_group
 from furrow.plans.series import years_earlier
 from furrow.session import materialize
 from furrow.study import EROSION, INTENSITY, MEASURES, YIELD
@@ -129,3 +130,14 @@ def bootstrap_report(panel: DataFrame, resamples: int = 2000, seed: int = 0) ->
     points = relation_points(materialize(panel), "state")
     intervals = bootstrap_intervals(points, "state", resamples, seed=seed)
     return _report(intervals, "n", "n_clusters AS n_states", "r", "r_low", "r_high")
+
+
+def influential_states(panel: DataFrame, count: int = 5) -> DataFrame:
+    """For each relation, the states whose removal moves its correlation the most."""
+    without = correlation.leave_one_out(relation_points(materialize(panel), "state"), "state")
+    ranking = [F.expr("round(abs(r_without - r), 9)").desc(), "state"]
+    return (
+        top_per_group(without, ["pair"], ranking, count)
+        .join(F.broadcast(pair_labels(panel)), "pair")
+        .select("crop", "x", "y", "position", "state", "n_rows", "r", "r_without")
+    )

@@ -1,13 +1,14 @@
 """Figures that are published more than once: survey revisions and adoption releases."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.stats import CONSTANT_RANGE
-from furrow.functions.text import fold_label
+from furrow.functions.text import clean_label, fold_label
 from furrow.operators.columns import aggregates
 from furrow.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
 from furrow.plans import cleaning
+from furrow.session import materialize
 from furrow.sources import layouts
 from furrow.sources.deliveries import MergedTable
 from furrow.study import KEY
@@ -16,6 +17,10 @@ ESTIMATE_KEY = [*KEY, "metric"]
 CELL = ["table_title", "attribute", "state", "year"]
 # Releases appear about once a year, so far more than this means that `file_name` is broken.
 MAX_RELEASES = 10_000
+# The reference period of a figure for the whole season; all others are in-season estimates.
+FINAL_PERIOD = "YEAR"
+
+_LATEST = "max(struct(load_time, estimate))"
 
 
 def latest_estimates_table(spark: SparkSession, path: str) -> MergedTable:
@@ -24,14 +29,13 @@ def latest_estimates_table(spark: SparkSession, path: str) -> MergedTable:
     The latest `load_time` wins, a null one being the oldest, and then the greatest estimate. So
     neither the order of deliveries nor a replay under a new name changes the table.
     """
-    newest = "max(struct(load_time, estimate))"
     return MergedTable(
         spark,
         path,
         "year INT, state STRING, crop STRING, metric STRING, estimate DOUBLE, "
         "load_time TIMESTAMP_NTZ",
         ESTIMATE_KEY,
-        {"estimate": f"{newest}.estimate", "load_time": f"{newest}.load_time"},
+        {"estimate": f"{_LATEST}.estimate", "load_time": f"{_LATEST}.load_time"},
     )
 
 
@@ -54,6 +58,47 @@ def estimate_history(figures: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -
     )
 
 
+def figures_as_of(figures: DataFrame, moment: str) -> DataFrame:
+    """Each key's latest area and yield figure among those published up to `moment`."""
+    return (
+        figures.where(published_by(moment))
+        .groupBy(*ESTIMATE_KEY)
+        .agg(*aggregates(estimate=f"{_LATEST}.estimate"))
+    )
+
+
+def published_by(moment: str) -> Column:
+    """Whether a row is known to have been published at or before a date or time."""
+    return F.col("load_time") <= F.lit(moment).cast("timestamp_ntz")
+
+
+def forecast_errors(figures: DataFrame) -> DataFrame:
+    """How far each kind of in-season estimate lay from the final figure, in percent of that.
+
+    `figures` needs `ref_period`. Of several figures for one key and period the latest counts.
+    Medians and the tail come from a sketch, since a few slipped digits would swamp a mean.
+    """
+    latest = materialize(
+        figures.groupBy(*ESTIMATE_KEY, F.upper(clean_label("ref_period")).alias("ref_period"))
+        .agg(*aggregates(estimate=f"{_LATEST}.estimate"))
+    )
+    finals = latest.where(f"ref_period = '{FINAL_PERIOD}' AND estimate > 0")
+    error = "100 * (estimate - final) / final"
+    return (
+        latest.where(f"ref_period != '{FINAL_PERIOD}'")
+        .join(finals.selectExpr(*ESTIMATE_KEY, "estimate AS final"), ESTIMATE_KEY)
+        .groupBy("crop", "metric", "ref_period")
+        .agg(
+            *aggregates(
+                n="count(*)",
+                share_too_high="avg(int(estimate > final))",
+                median_error_pct=f"percentile_approx({error}, 0.5)",
+                p90_abs_error_pct=f"percentile_approx(abs({error}), 0.9)",
+            )
+        )
+    )
+
+
 def release_names(export: DataFrame) -> list[str]:
     """The names of the adoption releases, oldest first."""
     names = export.select("file_name").where(layouts.is_release()).distinct().take(MAX_RELEASES + 1)

@@ -57,16 +57,15 @@ def detect_dialects(spark: SparkSession, parts: list[str]) -> dict[str, Dialect]
     """
     if not parts:
         return {}
-    line = F.col("value")
     facts = (
         spark.read.text([filesystem.escape_glob(part) for part in parts])
         .groupBy(F.col("_metadata.file_name").alias("name"))
         .agg(
             delimited.unmarked_encoding(
-                F.bool_or(delimited.has_zero_byte(line.cast("binary"))),
-                F.bool_and(F.is_valid_utf8(line)),
+                F.bool_or(delimited.has_zero_byte("value")),
+                F.bool_and(F.is_valid_utf8("value")),
             ),
-            F.bool_or(F.regexp_count(line, F.lit('"')) % 2 == 1),
+            F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1),
         )
     )
     by_name = {unquote(name): rest for name, *rest in facts.collect()}
@@ -79,7 +78,7 @@ def detect_dialects(spark: SparkSession, parts: list[str]) -> dict[str, Dialect]
         ],
         "path STRING, file_bytes BINARY, unmarked STRING, open_quote BOOLEAN",
     )
-    encoding = F.coalesce(delimited.marked_encoding(F.col("file_bytes")), "unmarked")
+    encoding = F.coalesce(delimited.marked_encoding("file_bytes"), "unmarked")
     found = with_header(with_computed(heads, encoding=encoding))
     return {
         row.path: Dialect(
@@ -108,7 +107,7 @@ def _scan(spark: SparkSession, paths: list[str], dialect: Dialect, names: list[s
         rows = rows.hint("rebalance")
     return rows.select(
         *[
-            delimited.null_if_missing(F.col(f"_{dialect.header.index(name)}")).alias(f"c{place}")
+            delimited.null_if_missing(f"_{dialect.header.index(name)}").alias(f"c{place}")
             for place, name in enumerate(names)
             if name in dialect.header
         ]

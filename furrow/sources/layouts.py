@@ -1,6 +1,6 @@
 """What the seven raw exports are called and which columns each must have."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -49,14 +49,13 @@ class Layout:
 
     kind: str
     headers: Mapping[str, Sequence[str]]
+    optional: Sequence[str] = ()
 
     def locate(self, export: DataFrame) -> dict[str, int]:
-        """Where the required columns stand, and `load_time` too if the export has it."""
+        """Where the required columns stand, and the optional ones that the export has."""
         columns = export.columns
         positions = locate_columns(columns, self.headers, f"the {self.kind} export")
-        if "load_time" in columns:
-            positions["load_time"] = columns.index("load_time")
-        return positions
+        return positions | {name: columns.index(name) for name in self.optional if name in columns}
 
     def bind(self, export: DataFrame) -> DataFrame:
         """The located columns under their standard names."""
@@ -77,6 +76,7 @@ ADOPTION_LAYOUT = Layout(
 PESTICIDE_LAYOUT = Layout(
     "pesticide",
     {"state_raw": ["State"], "compound": ["Compound"], "year_raw": ["Year"], "units": ["Units"]},
+    optional=["load_time"],
 )
 SURVEY_LAYOUT = Layout(
     "survey",
@@ -85,6 +85,7 @@ SURVEY_LAYOUT = Layout(
         "state_raw": ["State", "state", "STATE", "State Name", "state_name"],
         "value_raw": ["Value", "value", "VALUE"],
     },
+    optional=["ref_period", "load_time"],
 )
 EROSION_LAYOUT = Layout(
     "erosion",
@@ -129,12 +130,20 @@ def check_panel_inputs(exports: Exports) -> None:
     crop_columns(exports[PESTICIDE_EXPORT])
 
 
-def surveys_of(metric: str) -> list[str]:
-    """The names of the survey exports that report `metric`."""
-    names = [name for name, survey in SURVEYS.items() if survey.metric == metric]
-    if not names:
+def surveys_in(names: Iterable[str]) -> dict[str, Survey]:
+    """The surveys among the export names. A further crop's are `<crop>_area` and `<crop>_yield`."""
+    return {
+        name: SURVEYS.get(name) or Survey(*name.rsplit("_", 1))
+        for name in names
+        if name.endswith(("_area", "_yield"))
+    }
+
+
+def surveys_of(metric: str, names: Iterable[str] = SURVEYS) -> list[str]:
+    """The names of the surveys that report `metric`."""
+    if metric not in ("area", "yield"):
         raise ValueError(f"surveys report 'area' or 'yield', not {metric!r}")
-    return names
+    return [name for name, survey in surveys_in(names).items() if survey.metric == metric]
 
 
 def is_release() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions import delimited
+from furrow.functions.text import quoted
 from furrow.operators.columns import with_computed
 from furrow.sources import filesystem
 from furrow.sources.layouts import Layout
@@ -17,7 +18,10 @@ FILE_TABLE = "export_files"
 
 
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of files `export_files.parquet`, or else all real files below `data_dir`."""
+    """The table of files `export_files.parquet`, or else all real files below `data_dir`.
+
+    Spark does not list real files that are empty or hidden, so those count as absent.
+    """
     packed = find_table(spark, data_dir, FILE_TABLE, spread=True)
     if packed is not None:
         return packed
@@ -35,46 +39,41 @@ def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_encoding(files: DataFrame) -> DataFrame:
-    return with_computed(files, encoding=delimited.detect_encoding(F.col("file_bytes")))
+    """Add each file's `encoding`."""
+    return with_computed(files, encoding=delimited.detect_encoding("file_bytes"))
 
 
 def with_delimiter(files: DataFrame) -> DataFrame:
     """Add `text` and `delimiter` to files of known `encoding`."""
-    files = with_computed(files, text=delimited.decode_text(F.col("file_bytes"), F.col("encoding")))
-    files = with_computed(files, first_line=F.substring_index("text", "\n", 1))
-    return with_computed(files, delimiter=delimited.detect_delimiter(F.col("first_line")))
+    files = with_computed(files, text=delimited.decode_text("file_bytes", "encoding"))
+    first_line = "substring_index(text, '\n', 1)"
+    return with_computed(files, delimiter=delimited.detect_delimiter(first_line))
 
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add `text`, `delimiter` and the array `header` to files of known `encoding`."""
-    delimiter, record = F.col("delimiter"), F.col("header_record")
-    files = with_computed(
-        with_delimiter(files), header_record=delimited.first_record(F.col("text"), delimiter)
-    )
-    names = F.transform(delimited.split_cells(record, delimiter), delimited.unquote)
-    return with_computed(files, header=F.when(record != "", names).otherwise(F.array()))
+    files = with_computed(with_delimiter(files), first=delimited.first_record("text", "delimiter"))
+    files = files.withColumn("names", delimited.split_cells("first", "delimiter"))
+    header = f"IF(first = '', array(), transform(names, name -> {delimited.unquote_sql('name')}))"
+    return with_computed(files, header=F.expr(header)).drop("first", "names")
 
 
 def count_data_records() -> Column:
     """The number of records below the header, for files with a header."""
-    return F.size(delimited.split_records(F.col("text"), F.col("delimiter"))) - 1
+    return F.size(delimited.split_records("text", "delimiter")) - 1
 
 
-def explode_records(files: DataFrame, *keep: Column | str) -> DataFrame:
+def explode_records(files: DataFrame, *keep: str) -> DataFrame:
     """One row per record, with its raw `cells` and its `record_number`; the header is number 0."""
-    delimiter = F.col("delimiter")
-    records = (
-        files.select(*keep, "text", "delimiter")
-        .select("*", F.posexplode(delimited.split_records(F.col("text"), delimiter)))
-        .withColumnRenamed("pos", "record_number")
-    )
-    cells = with_computed(records, cells=delimited.split_cells(F.col("col"), delimiter))
-    return cells.drop("text", "delimiter", "col")
+    numbered = F.posexplode(delimited.split_records("text", "delimiter"))
+    records = files.select(*keep, "delimiter", numbered.alias("record_number", "record"))
+    cells = with_computed(records, cells=delimited.split_cells("record", "delimiter"))
+    return cells.drop("delimiter", "record")
 
 
-def cell_at(index: Column | str) -> Column:
+def cell_at(index: str) -> Column:
     """The value of a record's cell, counted from 0; null if it is absent or says 'missing'."""
-    return delimited.null_if_missing(delimited.unquote(F.get("cells", index)))
+    return delimited.null_if_missing(delimited.unquote_sql(f"get(cells, {index})"))
 
 
 def read_columns(files: DataFrame, layout: Layout, *keep: str) -> DataFrame:
@@ -84,8 +83,8 @@ def read_columns(files: DataFrame, layout: Layout, *keep: str) -> DataFrame:
     """
     places = {}
     for name, headers in layout.headers.items():
-        found = [F.nullifzero(F.array_position("header", header)) for header in headers]
-        places[f"{name}_at"] = F.coalesce(*found).cast("int") - 1
+        found = [f"nullifzero(array_position(header, {quoted(header)}))" for header in headers]
+        places[f"{name}_at"] = F.expr(f"int(coalesce({', '.join(found)})) - 1")
     records = explode_records(with_computed(files, **places), *keep, *places)
     values = [cell_at(f"{name}_at").alias(name) for name in layout.headers]
     return records.where("record_number > 0").select(*keep, *values, "cells")

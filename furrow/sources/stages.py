@@ -1,5 +1,6 @@
 """Stages: cleaned tables that are stored whole, replaced whole and reloaded with their types."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from furrow.session import new_run_folder
 from furrow.sources import filesystem
 from furrow.study import EROSION, KEY_SCHEMA, MEASURES
 
+log = logging.getLogger(__name__)
+
 ADOPTION_STAGE = "gmo_adoption"
 PESTICIDE_STAGE = "pesticides_le"
 ACREAGE_YIELD_STAGE = "acreage_yield"
@@ -87,6 +90,7 @@ class StageFolder:
             .mode("overwrite")
             .save(self.location(name))
         )
+        log.info("Stored %s", self.location(name))
         return self._scan(name, rows.schema)
 
     def read(self, name: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The vocabulary of the study: its keys, measures, units and default scope."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,21 +45,37 @@ US_STATES = (
     "Utah", "Vermont", "Virginia", "Washington", "West Virginia", "Wisconsin", "Wyoming",
 )
 
+# Keywords that name a crop or a trait in an adoption export. The first match wins.
+CROP_KEYWORDS = {"corn": ["corn"], "soybeans": ["soy"]}
+TRAIT_KEYWORDS = {"ht": ["herbicide"], "ir": ["insect", "bt"]}
+
+# Words that each descriptor must hold in a row that gives the total sheet-and-rill rate.
+EROSION_KEYWORDS = {
+    "erosion_type": ["sheet", "rill"],
+    "estimate_type": ["erosion", "rate"],
+    "rate_category": ["total"],
+}
+
+Keywords = Mapping[str, Sequence[str]]
+
 # Jobs hold one series in a task and broadcast per-year tables, so the span must stay bounded.
 MAX_STUDY_YEARS = 200
 
 
 @dataclass(frozen=True)
 class Scope:
-    """The years that a study covers, both ends included, and the areas it takes erosion from.
+    """What a study takes from the exports: its years, both ends included, areas and wordings.
 
     `erosion_areas` is a list of names, or a table with an `area_name` column when the list is
-    too long to write down.
+    too long to write down. The keys of `crop_keywords` are the crops of the study.
     """
 
     first_year: int = 2000
     last_year: int = 2019
     erosion_areas: Sequence[str] | DataFrame = US_STATES
+    crop_keywords: Keywords = field(default_factory=CROP_KEYWORDS.copy)
+    trait_keywords: Keywords = field(default_factory=TRAIT_KEYWORDS.copy)
+    erosion_keywords: Keywords = field(default_factory=EROSION_KEYWORDS.copy)
 
     def __post_init__(self) -> None:
         if not 1 <= len(self.years) <= MAX_STUDY_YEARS:

@@ -10,7 +10,8 @@ from furrow.functions.numbers import number_status, parse_number, parse_year
 from furrow.functions.stats import correlation_p_value, pearson
 from furrow.functions.text import WHITE_SPACE, clean_label, first_match, standard_name
 from furrow.operators.columns import literal_table
-from furrow.plans.cleaning import CROP_KEYWORDS, TRAIT_KEYWORDS, is_national
+from furrow.plans.cleaning import is_national
+from furrow.study import CROP_KEYWORDS, TRAIT_KEYWORDS
 
 
 def apply(spark, function, inputs, kind="STRING") -> dict:
@@ -102,7 +103,7 @@ def test_damaged_bytes_decode_as_in_python(spark, encoding):
     # Made-up corrupt content: random bytes, rich in surrogates and cut-off sequences.
     octets = [bytes([byte]) for byte in b"\x00\x00A\n\x85\xd8\xd8\xdc\xdc\xc3\xa9\xe2\xf0\x9f"]
     contents = random_texts(octets, 9)
-    decoded = apply(spark, lambda c: delimited.decode_text(F.col(c), F.lit(encoding)), contents, "BINARY")
+    decoded = apply(spark, lambda c: delimited.decode_text(c, repr(encoding)), contents, "BINARY")
     assert decoded == {content: content.decode(encoding, "replace") for content in contents}
 
 
@@ -113,7 +114,7 @@ def test_delimiters(spark):
 
 def test_only_lf_and_crlf_outside_quotes_end_a_record(spark):
     cases = {'a\rb,c\r\n\r\n"d\ne",5" f\n"g': ["a\rb,c", '"d\ne",5" f', '"g']}
-    assert apply(spark, lambda text: delimited.split_records(text, F.lit(",")), cases) == cases
+    assert apply(spark, lambda text: delimited.split_records(text, "','"), cases) == cases
 
 
 @pytest.mark.parametrize(

@@ -141,6 +141,25 @@ def test_approx_compound_reach(spark, data_dir):
     assert np.allclose(both.n_states, both["nunique"], rtol=0.05)
 
 
+def test_in_season_forecast_errors(spark, data_dir):
+    key = [*KEY, "metric"]
+    figures = table(data_dir, "survey_figures").query("2000 <= year <= 2019")
+    figures = figures.sort_values(["load_time", "estimate"], na_position="first")
+    latest = figures.groupby([*key, "ref_period"], as_index=False).estimate.last()
+    finals = latest.query("ref_period == 'YEAR' and estimate > 0")
+    pairs = latest.query("ref_period != 'YEAR'").merge(finals, on=key, suffixes=("", "_final"))
+    pairs["error"] = 100 * (pairs.estimate / pairs.estimate_final - 1)
+
+    def summary(errors):
+        median = np.quantile(errors, 0.5, method="inverted_cdf")
+        tail = np.quantile(errors.abs(), 0.9, method="inverted_cdf")
+        return len(errors), (errors > 0).mean(), median, tail
+
+    groups = pairs.groupby(["crop", "metric", "ref_period"]).error
+    expected = [(*group, *summary(errors)) for group, errors in groups]
+    assert_same_rows(JOBS["in_season_forecast_errors"](spark, data_dir), expected)
+
+
 def test_sample_scatter_points(spark, medium_data):
     points = table(medium_data, "collapse_panel").dropna(subset=["ht_pct", INTENSITY])
     sample = run(spark, "sample_scatter_points", medium_data)
