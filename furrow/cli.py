@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from furrow.session import build_session
+from furrow.session import build_session, size_shuffles
+from furrow.sources import filesystem
 
 JOB_MODULES = (
     "ingest",
@@ -64,11 +65,16 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+    parser = _parser()
+    options = vars(parser.parse_args(arguments))
     job, save, save_format, show = map(options.pop, ["job", "save", "save_format", "show"])
     logging.basicConfig(format="%(message)s")
     logging.getLogger("furrow").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    spark = build_session()
+    if not filesystem.exists(spark, options["data_dir"]):
+        parser.error(f"there is no folder {options['data_dir']}")
+    size_shuffles(spark, options["data_dir"])
+    result = job(spark, **options)
     if save:
         result.write.save(save, save_format, header=True, escape='"')
     else:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.jobs import inputs
-from furrow.plans import cleaning, effects, panel, predictions
+from furrow.plans import cleaning, effects, panel, predictions, suspects
 from furrow.sources.exports import AREA_REGISTER, read_exports, read_table
 from furrow.sources.layouts import ADOPTION_RELEASE, PANEL_INPUTS, PESTICIDE_EXPORT, SURVEYS
 from furrow.study import Scope
@@ -52,6 +52,6 @@ def score_suspect_pesticide_reports(
     spark: SparkSession, data_dir: str, threshold: float = 3.5
 ) -> DataFrame:
     """Rank the pesticide reports that look like unit or digit errors, the worst first."""
-    return predictions.suspect_reports(
+    return suspects.suspect_reports(
         inputs.pesticides(spark, data_dir), inputs.collapsed(spark, data_dir), threshold
     )

@@ -56,5 +56,5 @@ def bootstrap_correlation_intervals(
 
 
 def influential_states(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """The states that each of the nine correlations depends on most, with its value without them."""
+    """The states on which each of the nine correlations depends most."""
     return relations.influential_states(inputs.collapsed(spark, data_dir, *ALL_SOURCES), count)

@@ -1,5 +1,6 @@
 -- The collapsed panel for 1998 to 2022, with erosion for all registered areas.
--- uses: parsed_erosion_rows, pesticide_cells, preferred_release, standardize_area_survey, standardize_yield_survey
+-- uses: parsed_erosion_rows, pesticide_cells, preferred_release
+-- uses: standardize_area_survey, standardize_yield_survey
 WITH adoption AS (
     SELECT year, crop,
         avg(pct) FILTER (trait = 'ht') AS ht_pct, avg(pct) FILTER (trait = 'ir') AS ir_pct

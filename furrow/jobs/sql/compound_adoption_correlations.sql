@@ -16,6 +16,7 @@ doses AS (
     LEFT JOIN amounts USING (year, state, crop, compound)
 )
 SELECT crop, compound, count(dose) AS n, avg(dose) AS mean_kg_per_ha,
-    if(least(max(ht_pct) - min(ht_pct), max(dose) - min(dose)) > 1e-9, corr(ht_pct, dose), NULL) AS r
+    if(least(max(ht_pct) - min(ht_pct), max(dose) - min(dose)) > 1e-9, corr(ht_pct, dose), NULL)
+        AS r
 FROM doses
 GROUP BY crop, compound

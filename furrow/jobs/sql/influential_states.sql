@@ -13,5 +13,7 @@ SELECT crop, x, y, (row_number() OVER by_change)::INTEGER AS position, refits.st
 FROM refits
 JOIN pearson_fits USING (crop, x, y)
 WHERE variant = 'pooled'
-WINDOW by_change AS (PARTITION BY crop, x, y ORDER BY round(abs(r_without - r), 9) DESC, refits.state)
+WINDOW by_change AS (
+    PARTITION BY crop, x, y ORDER BY round(abs(r_without - r), 9) DESC, refits.state
+)
 QUALIFY position <= 5

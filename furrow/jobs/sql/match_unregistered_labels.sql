@@ -13,7 +13,7 @@ compared AS (
     FROM (
         SELECT state, area_name,
             array_to_string(list_distinct(string_split(state || area_name, '')), '') AS used,
-            array_to_string(list_transform(range(1, 128), lambda code: chr(code::INTEGER)), '') AS bytes
+            array_to_string(list_transform(range(1, 128), lambda n: chr(n::INTEGER)), '') AS bytes
         FROM unknown
         JOIN reporting_areas ON abs(length(state) - length(area_name)) <= 2
         WHERE levenshtein(state, area_name) <= 8

@@ -3,8 +3,10 @@
 SELECT y.year, n.state, nullif(c.stripped, '') AS compound, nullif(u.stripped, '') AS units,
     v.number AS pesticide_kg, p.crop, v.status, p.load_time, p.arrival
 FROM (
-    UNPIVOT (SELECT *, row_number() OVER (PARTITION BY report) AS arrival FROM pesticide_export report)
-    ON COLUMNS(* EXCLUDE (state_fips_code, state_raw, compound, year_raw, units, load_time, arrival))
+    UNPIVOT (SELECT *, row_number() OVER (PARTITION BY raw) AS arrival FROM pesticide_export raw)
+    ON COLUMNS(
+        * EXCLUDE (state_fips_code, state_raw, compound, year_raw, units, load_time, arrival)
+    )
     INTO NAME crop VALUE value_raw
 ) p
 JOIN cell_years y ON y.raw = p.year_raw

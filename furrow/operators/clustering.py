@@ -41,7 +41,7 @@ def cluster_profiles(entries: DataFrame, k: int, seed: int = 0) -> DataFrame:
     )
     model = _fit(profiles, width, k, seed)
     assigned = model.transform(profiles.withColumn("features", _sparse_vector(width)))
-    return _with_distances(materialize(assigned.selectExpr("owner", "profile", "prediction AS cluster")))
+    return _with_distances(materialize(assigned.select("owner", "profile", "cluster")))
 
 
 def _sparse_vector(width: int) -> Column:
@@ -64,7 +64,7 @@ def _fit(profiles: DataFrame, width: int, k: int, seed: int) -> KMeansModel:
         .sortWithinPartitions("profile")
         .select(_sparse_vector(width).alias("features"), "count")
     )
-    means = KMeans(k=k, weightCol="count", maxIter=100, solver="row")
+    means = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=100, solver="row")
     for attempt in range(_MAX_ATTEMPTS):
         model = means.setSeed(seed + attempt).setInitSteps(2 + attempt * k).fit(training)
         sizes = model.summary.clusterSizes

@@ -65,14 +65,9 @@ def fit_block(
     The loss can have several valleys. The best slow, medium and steep curve on a grid are each
     refined, and the best of the three is kept.
     """
-    seen, values = ~np.isnan(table), np.nan_to_num(table)
     rates = lower[1] + (upper[1] - lower[1]) * np.linspace(0.02, 1, _GRID_RATES) ** 2
-    fits = np.stack(
-        [
-            _refine(_grid_start(times, values, seen, band, lower, upper), times, values, seen, lower, upper)
-            for band in np.split(rates, _STARTS)
-        ]
-    )
+    starts = [_grid_start(band, times, table, lower, upper) for band in np.split(rates, _STARTS)]
+    fits = np.stack([_refine(start, times, table, lower, upper) for start in starts])
     return fits[fits[:, :, 3].argmin(axis=0), np.arange(len(table))]
 
 
@@ -80,8 +75,11 @@ def _shape(times: np.ndarray, rate: np.ndarray, midpoint: np.ndarray) -> np.ndar
     return 0.5 + 0.5 * np.tanh(0.5 * rate[:, None] * (times - midpoint[:, None]))
 
 
-def _grid_start(times, values, seen, rates, lower, upper) -> np.ndarray:
+def _grid_start(
+    rates: np.ndarray, times: np.ndarray, table: np.ndarray, lower: np.ndarray, upper: np.ndarray
+) -> np.ndarray:
     """Each series' best curve on a grid. For a given shape the best ceiling has a closed form."""
+    seen, values = ~np.isnan(table), np.nan_to_num(table)
     midpoints = np.linspace(lower[2], upper[2], _GRID_MIDPOINTS)
     rate, midpoint = (axis.ravel() for axis in np.meshgrid(rates, midpoints))
     shapes = _shape(times, rate, midpoint).T
@@ -91,8 +89,11 @@ def _grid_start(times, values, seen, rates, lower, upper) -> np.ndarray:
     return np.column_stack([ceiling[np.arange(len(best)), best], rate[best], midpoint[best]])
 
 
-def _refine(params, times, values, seen, lower, upper) -> np.ndarray:
+def _refine(
+    params: np.ndarray, times: np.ndarray, table: np.ndarray, lower: np.ndarray, upper: np.ndarray
+) -> np.ndarray:
     """Levenberg-Marquardt steps in which a parameter pressing on its bound is held there."""
+    seen, values = ~np.isnan(table), np.nan_to_num(table)
 
     def errors(curve: np.ndarray) -> np.ndarray:
         return seen * (values - curve[:, :1] * _shape(times, curve[:, 1], curve[:, 2]))

@@ -65,16 +65,16 @@ class TwoWayModel:
 
     def _period_effects(self, summarized: DataFrame, groups: list[str]) -> DataFrame:
         """One row per group, with arrays over the periods: each one's component and effects."""
-        links = [
+        links = ", ".join(
             f"sum(IF(array_contains(_seen, {other}), _weight, 0D))"
             for other in range(len(self.periods))
-        ]
-        excess = [f"sum({column} - _{column}_mean)" for column in self.columns]
+        )
+        excess = ", ".join(f"sum({column} - _{column}_mean)" for column in self.columns)
         equations = (
             summarized.where("array_contains(_seen, _at)")
             .selectExpr("*", "1 / size(_seen) AS _weight")
             .groupBy(*groups, "_at")
-            .agg(*aggregates(links=f"array({', '.join(links)})", excess=f"array({', '.join(excess)})"))
+            .agg(*aggregates(links=f"array({links})", excess=f"array({excess})"))
             .orderBy(*groups)
             .take(MAX_EQUATIONS + 1)
         )

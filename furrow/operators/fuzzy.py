@@ -1,37 +1,59 @@
-"""Exact nearest names within two edits, found by an equi-join."""
+"""Exact nearest names within two edits, found by equi-joins."""
 
+from collections.abc import Iterator
 from itertools import combinations, product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import balanced_join
+from furrow.operators.joins import balanced_join, broadcast_if_small, hot_keys
+from furrow.operators.keys import stack
+from furrow.session import materialize
 
 MAX_EDITS = 2
+PIECES = 6
+# Comparing a label with more names than this costs more than keying both again.
+MAX_NAMES_PER_KEY = 200
 
 
-def nearest_names(labels: DataFrame, names: DataFrame, segments: int = 6) -> DataFrame:
+class _Damage(NamedTuple):
+    """A guess at which two pieces of a name were edited, and how much longer each became."""
+
+    first: int
+    second: int
+    early: int = 0
+    late: int = 0
+
+
+_INTACT = [_Damage(*pieces) for pieces in combinations(range(PIECES), 2)]
+_DAMAGED = [
+    _Damage(first, second, early, late)
+    for first, second in combinations(range(PIECES), 2)
+    for early, late in product(range(-MAX_EDITS, MAX_EDITS + 1), repeat=2)
+    # Nothing lies between neighbouring pieces, so only their joint growth matters.
+    if abs(early) + abs(late) <= MAX_EDITS and (second > first + 1 or early == 0)
+]
+
+
+def nearest_names(
+    labels: DataFrame, names: DataFrame, max_names_per_key: int = MAX_NAMES_PER_KEY
+) -> DataFrame:
     """For each `label` with a `name` at most two edits away: the nearest one and its `distance`.
 
-    Ties go to the least name. Cut a name into `segments` pieces: two edits can damage only two of
-    them, and the rest reappears in the label, shifted by what the edits added or removed. So both
-    sides are keyed by the text around every two pieces and meet on equal keys. Most of the text is
-    in each key, which keeps a common word such as 'County' from pairing everything.
+    Ties go to the least name. Cut a name into six pieces: two edits can damage only two of them,
+    and the rest reappears in the label, shifted by what the edits added or removed. So both sides
+    are keyed by the text around every two pieces and meet on equal keys. Most of the text is in
+    each key, which keeps a common word such as 'County' from pairing everything.
     """
-    holes = list(combinations(range(segments), 2))
-    growth = range(-MAX_EDITS, MAX_EDITS + 1)
-    damage = [
-        (first, second, early, late)
-        for (first, second), early, late in product(holes, growth, growth)
-        # Nothing lies between neighbouring pieces, so only their joint growth matters.
-        if abs(early) + abs(late) <= MAX_EDITS and (second > first + 1 or early == 0)
-    ]
-    intact = [(first, second, 0, 0) for first, second in holes]
-    candidates = balanced_join(
-        _keyed(labels, "label", damage, segments), _keyed(names, "name", intact, segments), ["key"]
+    candidates = _candidates(
+        labels.selectExpr("label", "label AS text", "0L AS key"),
+        names.selectExpr("name", "name AS text", "0L AS key"),
+        max_names_per_key,
     )
     return (
-        candidates.withColumn("distance", F.levenshtein("label", "name", MAX_EDITS))
+        stack(candidates)
+        .withColumn("distance", F.levenshtein("label", "name", MAX_EDITS))
         .where("distance >= 0")
         .groupBy("label")
         .agg(F.min(F.struct("distance", "name")).alias("nearest"))
@@ -39,21 +61,43 @@ def nearest_names(labels: DataFrame, names: DataFrame, segments: int = 6) -> Dat
     )
 
 
-def _keyed(texts: DataFrame, text: str, damage: list[tuple], segments: int) -> DataFrame:
-    """One key per text and guess that pieces `first` and `second` grew by `early` and `late`."""
-    guesses = ", ".join(map(str, damage))
-    cut = f"CAST(({{}}) * original_length DIV {segments} AS INT)".format
+def _candidates(labels: DataFrame, names: DataFrame, max_names: int) -> Iterator[DataFrame]:
+    """Tables of labels and names that share a key.
+
+    Many names can share a key if they differ only in one place, such as a serial number. The edits
+    must then lie in the two pieces left out of that key, so those are cut and keyed in turn. The
+    text shrinks to a third each time.
+    """
+    labels, names = _keyed(labels, "label", _DAMAGED), materialize(_keyed(names, "name", _INTACT))
+    crowded = hot_keys(names.where(f"length(text) > {MAX_EDITS}"), ["key"], max_names)
+    if crowded.count() > 0:
+        crowded = broadcast_if_small(crowded)
+        inside = [side.join(crowded, "key", "left_semi") for side in (labels, names)]
+        yield from _candidates(materialize(inside[0]), inside[1], max_names)
+        labels, names = (side.join(crowded, "key", "left_anti") for side in (labels, names))
+    yield balanced_join(labels.drop("text"), names, ["key"]).select("label", "name")
+
+
+def _keyed(rows: DataFrame, owner: str, guesses: list[_Damage]) -> DataFrame:
+    """One row per guess: `key` takes in the undamaged text, and the two pieces become the text."""
+    guess_list = ", ".join(str(tuple(guess)) for guess in guesses)
+    cut = f"int(({{}}) * original_length DIV {PIECES})".format
     return (
-        texts.selectExpr(text, f"length({text}) AS text_length")
-        .selectExpr("*", f"inline(array({guesses})) AS (first, second, early, late)")
+        rows.selectExpr("*", "length(text) AS text_length")
+        .selectExpr("*", f"inline(array({guess_list})) AS (first, second, early, late)")
         .selectExpr("*", "text_length - early - late AS original_length")
         .selectExpr(
-            text,
-            f"""xxhash64(
-                original_length, first, second,
-                left({text}, {cut("first")}),
-                substr({text}, {cut("first + 1")} + early + 1, {cut("second")} - {cut("first + 1")}),
-                right({text}, original_length - {cut("second + 1")})
-            ) AS key""",
+            "*",
+            f"{cut('first')} AS a",
+            f"{cut('first + 1')} + early AS b",
+            f"{cut('second')} + early AS c",
+            f"{cut('second + 1')} + early + late AS d",
+        )
+        .selectExpr(
+            owner,
+            "IF(b = c, substr(text, a + 1, d - a), "
+            "substr(text, a + 1, b - a) || substr(text, c + 1, d - c)) AS text",
+            "xxhash64(key, original_length, first, second, "
+            "left(text, a), substr(text, b + 1, c - b), substr(text, d + 1)) AS key",
         )
     )

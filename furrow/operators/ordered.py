@@ -43,7 +43,8 @@ class OrderedGroups:
         if large is not None:
             # Range bounds come from a sample, so slice numbers hold only once they are stored.
             ranges = large.repartitionByRange(task_count(frame.sparkSession), *keys, *order)
-            rows = rows.unionByName(materialize(ranges.withColumn("_slice", F.spark_partition_id())))
+            slices = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+            rows = rows.unionByName(slices)
         return cls(rows, list(keys), list(order), sliced=large is not None)
 
     def rows(self) -> DataFrame:
@@ -77,7 +78,8 @@ class OrderedGroups:
     def _neighbour(self, name: str, column: str, offset: int, edge: Column) -> "OrderedGroups":
         rows = self.frame.withColumn(name, F.lag(column, offset).over(self._in_slice()))
         if self.sliced:
-            rows = self._with_carry(rows, edge, F.lag("_summary", offset).over(self._across_slices()))
+            next_door = F.lag("_summary", offset).over(self._across_slices())
+            rows = self._with_carry(rows, edge, next_door)
             rows = rows.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
         return replace(self, frame=rows)
 
@@ -130,7 +132,8 @@ def median_and_mad(
 
     arrays = small.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("sorted"))
     arrays = with_computed(arrays, median=_middle("sorted"))
-    arrays = with_computed(arrays, gaps=F.expr("sort_array(transform(sorted, v -> abs(v - median)))"))
+    sorted_gaps = F.expr("sort_array(transform(sorted, value -> abs(value - median)))")
+    arrays = with_computed(arrays, gaps=sorted_gaps)
     result = arrays.select(
         *keys, F.size("sorted").cast("long").alias("n"), "median", _middle("gaps").alias("mad")
     )
@@ -170,5 +173,5 @@ def value_ranks(
     """
     counts = frame.groupBy(*keys, column).agg(F.count("*").alias("ties"), *extra)
     ordered = OrderedGroups.of(counts, keys, [column], max_rows)
-    totals = ordered.rows().groupBy(*keys).agg(F.sum("ties").alias("n"))
+    totals = broadcast_if_small(ordered.rows().groupBy(*keys).agg(F.sum("ties").alias("n")))
     return ordered.running_sum("through", F.col("ties")).rows().join(totals, list(keys))

@@ -62,7 +62,8 @@ def top_compounds(pesticides: DataFrame, count: int = 5) -> DataFrame:
     return (
         top_per_group(used, SERIES, ranking, count)
         .join(totals, SERIES)
-        .selectExpr(*SERIES, "position", "compound", "pesticide_kg", "pesticide_kg / total AS share")
+        .withColumn("share", F.expr("pesticide_kg / total"))
+        .select(*SERIES, "position", "compound", "pesticide_kg", "share")
     )
 
 

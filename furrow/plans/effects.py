@@ -13,7 +13,9 @@ from furrow.study import CROPS, DEFAULT_SCOPE, INTENSITY, KEY, SERIES, TRAITS, Y
 # If state and year effects leave less of adoption than this (RMS), its effect cannot be told.
 MIN_FREE_ADOPTION = 1e-3
 JACKKNIFE_GROUPS = 20
+LEAD_YEARS = 3
 _ALL_AREAS = -1
+_NEVER = 9999
 
 
 def expected_yields(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -73,61 +75,60 @@ def adoption_causal_effect(
     never seen before adopting, and years in which all have adopted.
 
     There is one row per relation and number of years since adoption, and one with a null number
-    for all years. `std_error` comes from refitting with one twentieth of the areas left out.
+    for all years since. The three years before adoption are listed too: an `effect` there speaks
+    against parallel trends. `std_error` comes from refitting without each twentieth of the areas.
     """
-    adoption_years = (
-        local.join(areas.selectExpr("area_name AS state"), "state", "left_semi")
-        .groupBy(*SERIES)
-        .agg(
-            *[
-                F.expr(
-                    f"min(IF({trait}_pct >= {adoption_pct}, year, {scope.last_year + 1})) "
-                    f"FILTER (WHERE {trait}_pct IS NOT NULL) AS {trait}_pct_reached"
-                )
-                for trait in TRAITS
-            ]
-        )
-    )
+    registered = local.join(areas.selectExpr("area_name AS state"), "state", "left_semi")
+    rows = panel.where(scope.covers_year).join(_adoption_years(registered, adoption_pct), SERIES)
     relations = [Relation(crop, f"year - {x}_reached", y) for crop, x, y in RELATIONS]
-    rows = panel.where(scope.covers_year).join(adoption_years, SERIES)
     points = complete(relation_points(rows, "state", "year", relations=relations)).selectExpr(
         "pair", "state", "year", "int(x_value) AS since", "y_value AS outcome"
     )
-
     model = TwoWayModel("state", "year", scope.years, ["outcome"])
     replicates = (
         model.summarize(points, ["pair"], train="since < 0")
         .selectExpr("*", f"explode(sequence({_ALL_AREAS}, {JACKKNIFE_GROUPS - 1})) AS left_out")
         .where(f"left_out != pmod(xxhash64(state), {JACKKNIFE_GROUPS})")
     )
-    estimates = (
-        model.predict(replicates, ["pair", "left_out"])
-        .where("since >= 0 AND outcome_fit IS NOT NULL")
-        .selectExpr("*", "explode(array(since, NULL)) AS years_since_adoption")
-        .groupBy("pair", "years_since_adoption", "left_out")
-        .agg(
-            *aggregates(
-                n_areas=f"count(DISTINCT IF(left_out = {_ALL_AREAS}, state, NULL))",
-                n="count(*)",
-                observed="avg(outcome)",
-                without_adoption="avg(outcome_fit)",
-                effect="avg(outcome) - avg(outcome_fit)",
-            )
-        )
-    )
-    reported = ["n_areas", "n", "observed", "without_adoption", "effect"]
+    effects = _jackknifed_effects(model.predict(replicates, ["pair", "left_out"]))
+    labelled = effects.join(F.broadcast(pair_labels(panel)), "pair")
+    return labelled.select("crop", "x", "y", *effects.drop("pair").columns)
+
+
+def _adoption_years(local: DataFrame, adoption_pct: float) -> DataFrame:
+    """The year in which each series reached the rate of each trait; null if it reports none."""
+    reached = {
+        f"{trait}_pct_reached": f"min(IF({trait}_pct >= {adoption_pct}, year, {_NEVER})) "
+        f"FILTER (WHERE {trait}_pct IS NOT NULL)"
+        for trait in TRAITS
+    }
+    return local.groupBy(*SERIES).agg(*aggregates(**reached))
+
+
+def _jackknifed_effects(predicted: DataFrame) -> DataFrame:
+    """The estimates of the fit on all areas, with their spread over the other replicates."""
+    estimates = {
+        "n_areas": f"count(DISTINCT IF(left_out = {_ALL_AREAS}, state, NULL))",
+        "n": "count(*)",
+        "observed": "avg(outcome)",
+        "without_adoption": "avg(outcome_fit)",
+        "effect": "avg(outcome) - avg(outcome_fit)",
+    }
+    horizons = "IF(since < 0, array(since), array(since, NULL))"
     full, partial = (f"FILTER (WHERE left_out {test} {_ALL_AREAS})" for test in ("=", "!="))
-    jackknife = f"sqrt({JACKKNIFE_GROUPS - 1} * var_pop(effect) {partial})"
+    spread = f"sqrt({JACKKNIFE_GROUPS - 1} * var_pop(effect) {partial})"
     return (
-        estimates.groupBy("pair", "years_since_adoption")
+        predicted.where(f"since >= -{LEAD_YEARS} AND outcome_fit IS NOT NULL")
+        .selectExpr("*", f"explode({horizons}) AS years_since_adoption")
+        .groupBy("pair", "years_since_adoption", "left_out")
+        .agg(*aggregates(**estimates))
+        .groupBy("pair", "years_since_adoption")
         .agg(
             *aggregates(
-                **{column: f"max({column}) {full}" for column in reported},
-                std_error=f"IF(count(*) {partial} = {JACKKNIFE_GROUPS}, {jackknife}, NULL)",
+                **{column: f"max({column}) {full}" for column in estimates},
+                std_error=f"IF(count(*) {partial} = {JACKKNIFE_GROUPS}, {spread}, NULL)",
             )
         )
-        .join(F.broadcast(pair_labels(panel)), "pair")
-        .select("crop", "x", "y", "years_since_adoption", *reported, "std_error")
     )
 
 

@@ -10,7 +10,6 @@ from furrow.functions import delimited
 from furrow.functions.text import fold_label, quoted
 from furrow.operators.columns import aggregates, with_computed
 from furrow.operators.joins import broadcast_if_small
-from furrow.session import new_run_folder
 from furrow.sources import filesystem, layouts, small_files
 from furrow.sources.layouts import FILE_NAMES, SURVEYS, Layout
 from furrow.study import CROPS
@@ -84,16 +83,14 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("status NOT IN ('ok', 'ignored')").select(*VERDICT_COLUMNS)
 
 
-def stored_by_kind(checked: DataFrame) -> DataFrame:
-    """The same files, kept in the shared folder with one partition per kind.
+def stored_by_kind(checked: DataFrame, folder: str) -> DataFrame:
+    """The same files without the strays, written to a new folder with one partition per kind.
 
     Deliveries mix all kinds, so without this every reader of one kind would scan them all.
     """
-    spark = checked.sparkSession
-    folder = new_run_folder(spark, "decoded")
     decoded = checked.select(*VERDICT_COLUMNS, "delimiter", "header", "text")
     decoded.where("kind != 'other'").write.partitionBy("kind").parquet(folder)
-    return spark.read.schema(decoded.schema).parquet(filesystem.escape_glob(folder))
+    return checked.sparkSession.read.schema(decoded.schema).parquet(filesystem.escape_glob(folder))
 
 
 def chosen_releases(files: DataFrame) -> DataFrame:

@@ -175,5 +175,5 @@ def adopted_area_local(panel: DataFrame, local: DataFrame) -> DataFrame:
             f"nvl2(own_{trait}, 'local', nvl2({trait}_pct, 'national', 'none')) AS {trait}_source",
         ]
     rows = with_adopted_hectares(panel.join(own, KEY, "left").selectExpr(*KEY, "hectares", *rates))
-    per_trait = [f"{trait}_{part}" for trait in TRAITS for part in ("pct", "source", "hectares_est")]
-    return rows.select(*KEY, "hectares", *per_trait)
+    parts = ("pct", "source", "hectares_est")
+    return rows.select(*KEY, "hectares", *[f"{trait}_{part}" for trait in TRAITS for part in parts])

@@ -1,22 +1,18 @@
-"""Learning what is usual for a series, to forecast it, fill it in or doubt a report.
+"""Learning what is usual for a series, to forecast it or to fill it in.
 
 Each model pairs a pattern that all states share with a level of the state's own, so training is
 one aggregate and one window over short series. Results are rounded, so that the order in which
 tasks add numbers cannot show in a rerun.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.columns import aggregates
-from furrow.operators.ordered import with_row_number
 from furrow.operators.sampling import top_per_group
-from furrow.plans.compounds import compound_use
-from furrow.plans.series import NORMAL_MAD, WHOLE_SERIES
+from furrow.plans.series import WHOLE_SERIES
 from furrow.session import materialize
-from furrow.study import INTENSITY, KEY, SERIES, YIELD
+from furrow.study import INTENSITY, KEY, YIELD
 
 # A year further than this share from its series' median is pulled in before fitting.
 _YIELD_CLIP = 0.2
@@ -31,21 +27,6 @@ _YEARLY_DECAY = 0.8
 # The weight of the belief that a state is ordinary.
 _PRIOR_WEIGHT = 0.2
 
-# Mistakes that turn a true amount into a reported one, as factors.
-ERROR_FACTORS = {
-    "tonnes_for_kg": 0.001,
-    "two_digits_lost": 0.01,
-    "digit_lost": 0.1,
-    "pounds_for_kg": 2.20462,
-    "digit_added": 10,
-    "two_digits_added": 100,
-    "grams_for_kg": 1000,
-}
-# A short series borrows its compound's spread with the weight of this many years.
-_BORROWED_YEARS = 10
-# Doses are never taken to be steadier than this, as the spread of their natural logarithm.
-_MIN_SPREAD = 0.05
-
 
 def forecast_yield(panel: DataFrame, last_training_year: int = 2016) -> DataFrame:
     """Forecasts for the rows after `last_training_year`, beside their series' earlier mean.
@@ -115,17 +96,19 @@ def impute_intensity(panel: DataFrame) -> DataFrame:
     rows = rows.join(F.broadcast(_out_of_fold_levels(rows)), ["crop", "year", "fold"])
     rows = rows.join(F.broadcast(_stand_ins(rows)), "crop", "left")
 
-    weight = f"pow({_YEARLY_DECAY}, abs(other.year - year))"
-    total = "aggregate(others, 0D, (total, other) -> total + {})".format
-    weights = total(weight)
-    modelled = f"level + {total(f'{weight} * (other.known - other.level)')} / ({weights} + {_PRIOR_WEIGHT})"
+    series = f"collect_list(nvl2(known, struct(year, known, level), NULL)) {WHOLE_SERIES}"
+    weighted_sum = (
+        "aggregate(others, 0D, (total, other) -> "
+        f"total + pow({_YEARLY_DECAY}, abs(other.year - year)) * ({{}}))"
+    ).format
+    modelled = f"level + {weighted_sum('other.known - other.level')} / (weight + {_PRIOR_WEIGHT})"
     # Without other folds there is no level; then the series or any other row has to do.
-    own_series = f"try_divide({total(f'{weight} * other.known')}, {weights})"
+    own_series = f"try_divide({weighted_sum('other.known')}, weight)"
     any_other = "get(filter(stand_ins, s -> s.state != state OR s.year != year), 0).known"
-    series = f"collect_list(nvl2(known, struct(year, known, level), NULL)) {WHOLE_SERIES}"
     return (
         rows.selectExpr("*", f"{series} AS series")
         .selectExpr("*", "filter(series, other -> other.year != year) AS others")
+        .selectExpr("*", f"{weighted_sum(1)} AS weight")
         .selectExpr("*", f"exp(coalesce({modelled}, {own_series}, {any_other})) AS lifted")
         .selectExpr(
             *KEY,
@@ -166,68 +149,3 @@ def _stand_ins(rows: DataFrame) -> DataFrame:
     return first_two.groupBy("crop").agg(
         F.expr("sort_array(collect_list(struct(year, state, known))) AS stand_ins")
     )
-
-
-def suspect_reports(
-    pesticides: DataFrame, panel: DataFrame, threshold: float = 3.5, min_years: int = 5
-) -> DataFrame:
-    """The reports whose dose per hectare is far from the usual one, ranked by a robust z-score.
-
-    The usual dose is the median of the state, crop and compound, moved by the compound's
-    nationwide level in that year. Of several reports for one year, the largest is judged, since
-    supplements are small by nature. `likely_error` is the mistake that best explains the `ratio`
-    of reported to expected kilograms.
-    """
-    reports = (
-        compound_use(pesticides)
-        .groupBy(*KEY, "compound")
-        .agg(*aggregates(pesticide_kg="max(pesticide_kg)", n_reports="count(*)"))
-    )
-    # An area figure with a slipped digit of its own must not put every compound under suspicion.
-    areas = (
-        panel.where("hectares > 0")
-        .selectExpr(*KEY, "hectares", f"median(hectares) {WHOLE_SERIES} AS usual")
-        .selectExpr(*KEY, "IF(hectares / usual BETWEEN 0.5 AND 2, hectares, usual) AS hectares")
-    )
-    own = "OVER (PARTITION BY state, crop, compound)"
-    doses = materialize(
-        reports.join(areas, KEY)
-        .selectExpr("*", "ln(pesticide_kg / hectares) AS dose")
-        .selectExpr("*", f"dose - median(dose) {own} AS excess", f"count(*) {own} AS n_years")
-        .where(F.col("n_years") >= min_years)
-        .selectExpr("*", f"median(abs(excess)) {own} / {NORMAL_MAD} AS own_spread")
-    )
-
-    limit = f"2 * greatest(own_spread, {_MIN_SPREAD})"
-    yearly = doses.groupBy("year", "crop", "compound").agg(
-        *aggregates(
-            shift=f"sum(least(greatest(excess, -{limit}), {limit})) / (count(*) + 2)",
-            shared_spread="avg(own_spread)",
-        )
-    )
-    spread = (
-        f"greatest((n_years * own_spread + {_BORROWED_YEARS} * shared_spread)"
-        f" / (n_years + {_BORROWED_YEARS}), own_spread, {_MIN_SPREAD})"
-    )
-    misfits = ", ".join(
-        f"struct(abs(error - {math.log(factor)}) AS misfit, '{name}' AS name)"
-        for name, factor in ERROR_FACTORS.items()
-    )
-    suspects = (
-        doses.join(yearly, ["year", "crop", "compound"])
-        .selectExpr("*", "excess - shift AS error")
-        .selectExpr(
-            *KEY,
-            "compound",
-            "n_reports",
-            "pesticide_kg",
-            "round(pesticide_kg / exp(error), 3) AS expected_kg",
-            "round(exp(error), 6) AS ratio",
-            f"round(abs(error) / {spread}, 4) AS score",
-            f"least({misfits}).name AS likely_error",
-        )
-        .where(F.col("score") >= threshold)
-    )
-    order = ["calm", *KEY, "compound"]
-    ranked = with_row_number(suspects.selectExpr("*", "-score AS calm"), "position", order)
-    return ranked.select("position", *suspects.columns)

@@ -31,14 +31,14 @@ def _raw_column(exports: Exports, column: str) -> DataFrame:
 
 def name_spellings(exports: Exports) -> DataFrame:
     """Every spelling of a state label with its standard name and its number of rows."""
-    spellings = _tally(_raw_column(exports, "state_raw").where("state_raw IS NOT NULL"), "state_raw")
+    spellings = _tally(_raw_column(exports, "state_raw").dropna(), "state_raw")
     named = with_computed(spellings, state=standard_name("state_raw"))
     return named.select("state_raw", "state", "n_rows")
 
 
 def value_spellings(exports: Exports) -> DataFrame:
     """Every distinct value cell with its status, its number and its number of rows."""
-    cells = _tally(_raw_column(exports, "value_raw").where("value_raw IS NOT NULL"), "value_raw")
+    cells = _tally(_raw_column(exports, "value_raw").dropna(), "value_raw")
     cell = "value_raw"
     return cells.select(
         cell, number_status(cell).alias("status"), parse_number(cell).alias("number"), "n_rows"

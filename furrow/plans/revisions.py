@@ -17,7 +17,7 @@ ESTIMATE_KEY = [*KEY, "metric"]
 CELL = ["table_title", "attribute", "state", "year"]
 # Releases appear about once a year, so far more than this means that `file_name` is broken.
 MAX_RELEASES = 10_000
-# The reference period of a figure for the whole season; all others are in-season estimates.
+# The `ref_period` of a figure for the whole season; all others are in-season estimates.
 FINAL_PERIOD = "YEAR"
 
 _LATEST = "max(struct(load_time, estimate))"

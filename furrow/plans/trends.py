@@ -120,7 +120,9 @@ def district_rollup(panel: DataFrame, areas: DataFrame, states: DataFrame) -> Da
         .groupBy("state_id", "year", "crop")
         .agg(
             *aggregates(
-                n="count(*)", acres="sum(acres_harvested)", bushels=f"sum(acres_harvested * {YIELD})"
+                n="count(*)",
+                acres="sum(acres_harvested)",
+                bushels=f"sum(acres_harvested * {YIELD})",
             )
         )
     )

@@ -2,15 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
+from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from furrow.sources import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
+# A job shuffles up to about four times the size of its compressed input.
+INPUT_BYTES_PER_SHUFFLE_TASK = 128 * 2**20
+MAX_SHUFFLE_TASKS = 100_000
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,6 +35,8 @@ SETTINGS = {
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_checkpoints: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,6 +46,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, data_dir: str) -> None:
+    """Fit the number of shuffle tasks to the input and the cores, unless the session sets it."""
+    if spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        for_input = filesystem.size(spark, data_dir) // INPUT_BYTES_PER_SHUFFLE_TASK
+        tasks = max(spark.sparkContext.defaultParallelism, min(for_input, MAX_SHUFFLE_TASKS))
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
 
@@ -58,10 +75,24 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/furrow/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder inside the shared folder, which is removed again at the end of the block."""
+    folder = new_run_folder(spark, purpose)
+    files, location = filesystem.resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        files.delete(location, True)
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, where it survives the loss of an executor."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    if frame not in _checkpoints:
+        shared_folder(frame.sparkSession)
+        frame = frame.checkpoint()
+        _checkpoints.add(frame)
+    return frame
 
 
 def task_count(spark: SparkSession) -> int:

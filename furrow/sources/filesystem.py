@@ -10,7 +10,8 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -21,36 +22,36 @@ def escape_glob(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.getFileStatus(location).isFile()
 
 
 def size(spark: SparkSession, path: str) -> int:
     """The bytes in a file, or in all files below a folder."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return filesystem.getContentSummary(location).getLength()
 
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below `folder` that match `pattern`."""
-    filesystem, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    filesystem, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
 def count_parts(spark: SparkSession, folder: str) -> int:
     """The number of entries in a folder that are not hidden."""
-    filesystem, location = _resolve(spark, f"{escape_glob(folder)}/[!_.]*")
+    filesystem, location = resolve(spark, f"{escape_glob(folder)}/[!_.]*")
     return len(filesystem.globStatus(location))
 
 
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """`path` if it is a file, else the files in it. Empty and hidden files are left out."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     return sorted(
         status.getPath().toString()
         for status in filesystem.listStatus(location)
@@ -62,6 +63,6 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
 
 def read_head(spark: SparkSession, path: str, size: int) -> bytes:
     """Up to `size` bytes from the start of a file."""
-    filesystem, location = _resolve(spark, path)
+    filesystem, location = resolve(spark, path)
     with closing(filesystem.open(location)) as stream:
         return bytes(stream.readNBytes(size))

@@ -114,10 +114,10 @@ PESTICIDE_ID_HEADERS = ("State_FIPS_code", "State", "Compound", "Year", "Units")
 PESTICIDE_ID_COLUMNS = ("state_fips_code", *PESTICIDE_LAYOUT.headers, "load_time")
 
 
-def crop_columns(pesticide_export: DataFrame) -> dict[int, str]:
-    """The names of the crop columns by position. There must be at least one."""
+def crop_columns(export: DataFrame) -> dict[int, str]:
+    """A pesticide export's crop columns by position. There must be at least one."""
     identifiers = {*PESTICIDE_ID_HEADERS, *PESTICIDE_ID_COLUMNS}
-    found = {at: name for at, name in enumerate(pesticide_export.columns) if name not in identifiers}
+    found = {at: name for at, name in enumerate(export.columns) if name not in identifiers}
     if not found:
         raise ValueError("the pesticide export has no crop column")
     return found

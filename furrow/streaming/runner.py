@@ -1,6 +1,7 @@
 """Running a stream into a stored table, and feeding a stream from a table that already exists."""
 
 import math
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -80,16 +81,19 @@ def backfill(spark: SparkSession, table: str, schema: str, landing: str, batches
     columns = StructType.fromDDL(schema).names
     require_columns(stored, columns, table)
     if filesystem.is_file(spark, table):
-        if not filesystem.exists(spark, f"{landing}/{filesystem.SUCCESS_MARKER}"):
-            _cut_into_parts(stored.select(*columns), landing, batches)
-        table = landing
+        table = _cut_into_parts(stored.select(*columns), landing, batches)
     files = filesystem.count_parts(spark, table)
     return watch_folder(spark, table, schema, max(1, math.ceil(files / batches)))
 
 
-def _cut_into_parts(rows: DataFrame, folder: str, batches: int) -> None:
-    """Write the rows, unshuffled, as enough parts to give every batch several tasks."""
+def _cut_into_parts(rows: DataFrame, landing: str, batches: int) -> str:
+    """The folder with the rows in enough parts to give every batch several tasks; written once."""
+    spark = rows.sparkSession
+    complete = filesystem.glob(spark, landing, f"*/{filesystem.SUCCESS_MARKER}")
+    if complete:
+        return complete[0].rpartition("/")[0]
     per_batch = math.ceil(rows.count() / batches)
-    tasks = min(max(1, per_batch // _MIN_PART_ROWS), task_count(rows.sparkSession))
-    writer = rows.write.option("maxRecordsPerFile", math.ceil(per_batch / tasks))
-    writer.mode("overwrite").parquet(folder)
+    tasks = min(max(1, per_batch // _MIN_PART_ROWS), task_count(spark))
+    folder = f"{landing}/{uuid.uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(folder)
+    return folder

@@ -88,10 +88,10 @@ def release_name(year: int) -> str:
 
 
 def delimited_bytes(
-    rows: list, encoding: str = "utf-8", delimiter: str = ",", line_end: str = "\n", bom: bool = False
+    rows: list, encoding: str = "utf-8", delimiter: str = ",", ending: str = "\n", bom: bool = False
 ) -> bytes:
     text = io.StringIO()
-    csv.writer(text, delimiter=delimiter, lineterminator=line_end).writerows(rows)
+    csv.writer(text, delimiter=delimiter, lineterminator=ending).writerows(rows)
     return ("\N{BYTE ORDER MARK}" * bom + text.getvalue()).encode(encoding, errors="replace")
 
 
@@ -108,7 +108,8 @@ class _Dirt(random.Random):
         return self.sometimes(self.choice(["{}", "{}.0", " {}\t"]).format(year), ODD_YEARS, 0.03)
 
     def number(self, value: float) -> str | None:
-        return self.sometimes(self.choice(["{:.1f}", "{:,.2f}", " {:.3e}"]).format(value), ODD_NUMBERS)
+        style = self.choice(["{:.1f}", "{:,.2f}", " {:.3e}"])
+        return self.sometimes(style.format(value), ODD_NUMBERS)
 
     def moment(self, year: int) -> datetime | None:
         delay = timedelta(days=self.choice([0, 200, 400, 3000]), microseconds=self.randrange(2))
@@ -122,7 +123,7 @@ class _Dirt(random.Random):
     def survey(self, metric: str) -> list[tuple]:
         def row(year: int, year_raw: str | None, label: str | None, value: str | None) -> tuple:
             program = self.sometimes("SURVEY", ["CENSUS", " census", None], 0.2)
-            period = self.sometimes("YEAR", ["YEAR - AUG FORECAST", "YEAR - OCT FORECAST", None], 0.4)
+            period = self.sometimes("YEAR", ["AUG FORECAST", "OCT FORECAST", None], 0.4)
             return program, year_raw, period, label, value, self.moment(year)
 
         rows = []
@@ -132,8 +133,9 @@ class _Dirt(random.Random):
                 for _ in range(3 if name in STATES else self.choice([0, 1, 1, 1, 2])):
                     value = self.number(level * self.gauss(1 + (year - 2000) / 100, 0.05))
                     rows.append(row(year, self.year(year), self.label(name), value))
-        rows += [row(2007, HOT_YEAR, HOT_STATE, self.number(self.uniform(90, 99))) for _ in range(45)]
-        rows += [row(2007, HOT_YEAR, HOT_STATE, "95")] * 30
+        for _ in range(100):
+            rows.append(row(2007, HOT_YEAR, HOT_STATE, self.number(self.uniform(90, 99))))
+        rows += [row(2007, HOT_YEAR, HOT_STATE, "95")] * 60
         return self.with_repeats(rows + [row(2003, "2003", "Zero Acres", "0")])
 
     def pesticides(self) -> list[tuple]:
@@ -148,7 +150,7 @@ class _Dirt(random.Random):
                     ]
                     labels = self.label(name), compound, self.year(year), units
                     rows.append(("19", *labels, *cells, self.moment(year)))
-        hot = ("19", HOT_STATE, "ATRAZINE", HOT_YEAR, "kg", "1.5", *[None] * 9, datetime(2016, 1, 1))
+        hot = ("19", HOT_STATE, "2,4-D", HOT_YEAR, "kg", "1.5", *[None] * 9, datetime(2016, 1, 1))
         return self.with_repeats(rows + [hot] * (len(rows) // 2))
 
     def adoption(self) -> list[tuple]:
@@ -170,9 +172,9 @@ class _Dirt(random.Random):
                         label = self.label(name) if name else self.choice(nation)
                         value = self.number(share) if scale else "0"
                         rows.append((release, attribute, label, self.year(year), value, title))
-        return [(release_name(release or 2022), *cells) for release, *cells in self.with_repeats(rows)] + [
-            ("zz-notes.csv", "Herbicide", "U.S.", "2005", "1", "Corn")
-        ]
+        # The row of nulls becomes a release without any figure.
+        rows = [(release_name(year or 2022), *cells) for year, *cells in self.with_repeats(rows)]
+        return [*rows, ("zz-notes.csv", "Herbicide", "U.S.", "2005", "1", "Corn")]
 
     def erosion(self) -> list[tuple]:
         rows = [
@@ -188,7 +190,7 @@ class _Dirt(random.Random):
             for year in list(range(1997, 2023, 5)) * 4
         ]
         hot = (HOT_STATE, "sheet rill", "erosion rate", "total", "2012", "4.5")
-        return self.with_repeats(rows + [hot] * 70)
+        return self.with_repeats(rows + [hot] * 160)
 
     def file(self, header: list[str], rows: list[tuple]) -> bytes:
         order = self.sample(range(len(header)), len(header))
@@ -199,7 +201,8 @@ class _Dirt(random.Random):
             + [("utf-16le", False), ("utf-16le", True), ("utf-16be", True)]
         )
         table = [[cell and cell.replace("\x00", "") for cell in row] for row in table]
-        return delimited_bytes(table, encoding, self.choice(",\t;|"), self.choice(["\n", "\r\n"]), bom)
+        delimiter, ending = self.choice(",\t;|"), self.choice(["\n", "\r\n"])
+        return delimited_bytes(table, encoding, delimiter, ending, bom)
 
     def files(self) -> list[tuple]:
         pesticide, erosion = FILE_NAMES["pesticide_export"], FILE_NAMES["erosion_export"]

@@ -61,7 +61,7 @@ def test_bootstrap_weights_are_independent_poisson_counts():
 
 def test_bootstrap_needs_five_clusters_and_ignores_partitioning(spark):
     draw = np.random.default_rng(2)
-    rows = [(pair, *draw.normal(size=2), n % k) for pair, k in enumerate([4, 30]) for n in range(90)]
+    rows = [(p, *draw.normal(size=2), n % k) for p, k in enumerate([4, 30]) for n in range(90)]
     points = literal_table(spark, rows, f"{POINTS}, farm INT")
     few, many = sorted(rows_of(bootstrap_intervals(points, "farm")))
     assert few[1:3] == (90, 4) and few[4:] == (None, None)
@@ -72,7 +72,7 @@ def test_bootstrap_needs_five_clusters_and_ignores_partitioning(spark):
 def test_two_way_fit_on_a_disconnected_and_chained_panel(spark):
     draw = np.random.default_rng(3)
     cells = [(f"chain{year}", year + step) for year in range(8) for step in (0, 1)]
-    cells += [(f"block{unit}", year) for unit in range(6) for year in (10, 11, 13) if unit + year != 13]
+    cells += [(f"block{n}", year) for n in range(6) for year in (10, 11, 13) if n + year != 13]
     cells += [("single", 15), ("lone", 11)]
     rows = [(g, unit, year, draw.normal(100, 20)) for g in "ab" for unit, year in cells]
     frame = literal_table(spark, rows, "g STRING, state STRING, year INT, y DOUBLE")
@@ -92,7 +92,8 @@ def test_two_way_prediction_is_null_where_nothing_links_unit_and_period(spark):
     ]
     frame = literal_table(spark, rows, "u STRING, t INT, y DOUBLE, train BOOLEAN")
     model = TwoWayModel("u", "t", range(3), ["y"])
-    predicted = model.predict(model.summarize(frame.selectExpr("*", "0 AS g"), ["g"], "train"), ["g"])
+    summarized = model.summarize(frame.selectExpr("*", "0 AS g"), ["g"], "train")
+    predicted = model.predict(summarized, ["g"])
     assert_same_rows(
         predicted.where("NOT train").select("u", "t", "y_fit"),
         [("b", 1, 12.0), ("b", 2, None), ("c", 0, None)],
@@ -126,7 +127,8 @@ def test_clustering_recovers_planted_groups_whatever_the_partitioning(spark):
     clusters = cluster_profiles(entries, 3).toPandas()
     assert clusters.groupby(clusters.owner % 3).cluster.nunique().tolist() == [1, 1, 1]
     assert set(clusters.cluster) == {0, 1, 2}
-    assert_same_rows(cluster_profiles(entries.repartition(7), 3), clusters.itertuples(index=False), 0)
+    again = cluster_profiles(entries.repartition(7), 3)
+    assert_same_rows(again, clusters.itertuples(index=False), 0)
 
 
 @pytest.mark.parametrize("distinct", [1, 4, 7])

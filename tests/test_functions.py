@@ -47,7 +47,8 @@ def test_standard_names_agree_with_python_title_case(spark):
 
 
 def test_labels_lose_all_unicode_white_space_at_their_ends_only(spark):
-    cases = {f"{space}a{space}B{space}": f"a{space}B" for space in WHITE_SPACE} | {WHITE_SPACE: None}
+    cases = {f"{space}a{space}B{space}": f"a{space}B" for space in WHITE_SPACE}
+    cases[WHITE_SPACE] = None
     assert apply(spark, clean_label, cases) == cases
 
 
@@ -108,7 +109,8 @@ def test_damaged_bytes_decode_as_in_python(spark, encoding):
 
 
 def test_delimiters(spark):
-    cases = {"a,b\tc\td\te": "\t", "a,b\tc\td": ",", "a;b|c": ";", "a\tb;c": "\t", "a|b": "|", "": ","}
+    cases = {"a,b\tc\td\te": "\t", "a,b\tc\td": ",", "a;b|c": ";", "a\tb;c": "\t"}
+    cases |= {"a|b": "|", "": ","}
     assert apply(spark, delimited.detect_delimiter, cases) == cases
 
 

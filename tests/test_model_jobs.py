@@ -7,12 +7,12 @@ import pytest
 from furrow.cli import all_jobs
 from furrow.operators.columns import literal_table
 from furrow.plans import effects, predictions
-from furrow.study import EROSION, INTENSITY, KEY, YIELD
+from furrow.plans.suspects import ERROR_FACTORS, suspect_reports
+from furrow.study import EROSION, INTENSITY, KEY, KEY_SCHEMA, YIELD
 from tests import dense
 from tests.support import assert_same_rows, rows_of, stated
 
 JOBS = all_jobs()
-KEY_SCHEMA = "year INT, state STRING, crop STRING"
 
 
 @pytest.fixture(params=["awkward_data", "small_data"])
@@ -28,6 +28,10 @@ def table(data_dir: str, name: str) -> pd.DataFrame:
     return stated(data_dir, name).to_pandas()
 
 
+def keyed_table(spark, rows, *measures):
+    return literal_table(spark, rows, KEY_SCHEMA + "".join(f", {name} DOUBLE" for name in measures))
+
+
 @pytest.mark.parametrize(
     "job, rows",
     {
@@ -66,7 +70,7 @@ def test_adoption_fixed_effects(spark, data_dir):
 
 def test_adoption_that_only_follows_the_year_has_no_coefficient(spark):
     rows = [(2000 + t, s, "corn", 1.0 * t * t, 9.0 * t, 5.0 * t) for t in range(4) for s in "ab"]
-    panel = literal_table(spark, rows, f"{KEY_SCHEMA}, {INTENSITY} DOUBLE, {YIELD} DOUBLE, ht_pct DOUBLE")
+    panel = keyed_table(spark, rows, INTENSITY, YIELD, "ht_pct")
     fits = effects.adoption_fixed_effects(panel.drop("ht_pct"), panel).where("crop = 'corn'")
     assert rows_of(fits.select("n", "n_states", "coefficient")) == [(8, 2, None)] * 2
 
@@ -183,15 +187,16 @@ def test_forecasts_beat_the_series_mean_on_held_out_years(spark, medium_data):
 
 
 def test_forecasts_ignore_later_yields_and_cover_unseen_states(spark):
+    cases = [("old", "corn"), ("new", "corn"), ("old", "rye"), ("old", "oats")]
+
     def forecast(later_yield):
         rows = [(year, "old", "corn", year - 1900.0) for year in (2010, 2012, 2016)]
         rows += [(2016, "old", "rye", 0.0)]
-        cases = [("old", "corn"), ("new", "corn"), ("old", "rye"), ("old", "oats")]
         rows += [(2018, state, crop, later_yield) for state, crop in cases]
-        panel = literal_table(spark, rows, f"{KEY_SCHEMA}, {YIELD} DOUBLE")
+        panel = keyed_table(spark, rows, YIELD)
         return predictions.forecast_yield(panel).select("state", "crop", "predicted_yield")
 
-    expected = [("old", "corn", 118), ("new", "corn", 118), ("old", "rye", 0), ("old", "oats", None)]
+    expected = [(*case, value) for case, value in zip(cases, [118, 118, 0, None])]
     assert_same_rows(forecast(1.0), expected)
     assert_same_rows(forecast(9e9), expected)
 
@@ -202,18 +207,19 @@ def test_imputation_beats_the_yearly_median_on_held_out_rows(spark, medium_data)
     assert (result.estimate >= 0).all() and (result.imputed == result[INTENSITY].isna()).all()
     for _, rows in result[~result.imputed].groupby("crop"):
         usual = rows.groupby("year")[INTENSITY].transform("median")
-        error, baseline = ((guess - rows[INTENSITY]).abs().mean() for guess in (rows.estimate, usual))
-        assert error < 0.7 * baseline
+        baseline = (usual - rows[INTENSITY]).abs().mean()
+        assert (rows.estimate - rows[INTENSITY]).abs().mean() < 0.7 * baseline
 
 
 def imputed(spark, rows) -> dict:
-    panel = literal_table(spark, rows, f"{KEY_SCHEMA}, {INTENSITY} DOUBLE")
+    panel = keyed_table(spark, rows, INTENSITY)
     return {row[:3]: row.estimate for row in predictions.impute_intensity(panel).collect()}
 
 
 def test_a_row_has_no_part_in_its_own_estimate(spark):
     own = (2003, "s0", "corn")
-    others = [(2000 + t, f"s{n}", "corn", 1.0 + n + t) for n in range(9) for t in range(3 + (n > 0))]
+    rows = [(2000 + t, f"s{n}", "corn", 1.0 + n + t) for n in range(9) for t in range(4)]
+    others = [row for row in rows if row[:3] != own]
     low, high = (imputed(spark, [(*own, value), *others]) for value in (-2.0, 1e6))
     assert low[own] == high[own]
     assert low != high
@@ -234,16 +240,24 @@ def test_planted_unit_and_digit_errors_rank_first(spark):
     reports = []
     for key in keys:
         usual = 100 * len(key[1]) * 1.01 ** (key[0] - 2000) * draw.uniform(0.95, 1.05)
-        reports.append((*key, "a", usual * predictions.ERROR_FACTORS.get(planted.get(key), 1)))
+        reports.append((*key, "a", usual * ERROR_FACTORS.get(planted.get(key), 1)))
+    reports += [reports[5], (*keys[5], "A", 2500.0), (*keys[5], "A", 2.0)]
     reports += [(*keys[9], "A", 3.0), (*keys[10], None, 1e9), (*keys[11], "A", -4.0)]
+    reports = literal_table(spark, reports, f"{KEY_SCHEMA}, compound STRING, pesticide_kg DOUBLE")
     areas = [(*key, 500.0 if key == keys[20] else 50.0) for key in keys]
-    suspects = predictions.suspect_reports(
-        literal_table(spark, reports, f"{KEY_SCHEMA}, compound STRING, pesticide_kg DOUBLE"),
-        literal_table(spark, areas, f"{KEY_SCHEMA}, hectares DOUBLE"),
-    ).orderBy("position").collect()
-    assert {(row.year, row.state, row.crop): row.likely_error for row in suspects} == planted
-    assert [row.position for row in suspects] == [1, 2, 3, 4]
-    assert suspects[0].likely_error == "grams_for_kg"
+    suspects = suspect_reports(
+        reports.selectExpr("*", "'kg' AS units"), keyed_table(spark, areas, "hectares")
+    )
+    assert_same_rows(
+        suspects.select("position", *KEY, "likely_error", "n_copies"),
+        [
+            (1, *keys[5], "grams_for_kg", 2),
+            (2, *keys[77], "two_digits_lost", 1),
+            (3, *keys[5], "digit_added", 1),
+            (4, *keys[40], "digit_added", 1),
+            (5, *keys[120], "pounds_for_kg", 1),
+        ],
+    )
 
 
 def test_causal_estimate_recovers_a_planted_effect_despite_selection_and_trend(spark):
@@ -254,9 +268,9 @@ def test_causal_estimate_recovers_a_planted_effect_despite_selection_and_trend(s
             since = year - start
             level = 3000 - start + 3 * (year - 2000) + draw.normal(0, 1)
             effect = (5 + since) * (since >= 0) + 1000 * (area == 1) * year
-            rows.append((year, f"a{area}", "corn", level + effect, 2.0, None, 90.0 * (since >= 0), None))
-    measures = ", ".join(f"{m} DOUBLE" for m in [YIELD, INTENSITY, EROSION, "ht_pct", "ir_pct"])
-    panel = literal_table(spark, rows, f"{KEY_SCHEMA}, {measures}")
+            rate = 90.0 * (since >= 0)
+            rows.append((year, f"a{area}", "corn", level + effect, 2.0, None, rate, None))
+    panel = keyed_table(spark, rows, YIELD, INTENSITY, EROSION, "ht_pct", "ir_pct")
     register = panel.selectExpr("state AS area_name").where("area_name != 'a1'")
     found = effects.adoption_causal_effect(panel, panel, register).toPandas()
 
@@ -264,7 +278,11 @@ def test_causal_estimate_recovers_a_planted_effect_despite_selection_and_trend(s
     assert np.allclose(found[found.y == INTENSITY].effect, 0)
     yields = found[found.y == YIELD]
     by_year, overall = yields.dropna(), yields[yields.years_since_adoption.isna()]
-    assert sorted(by_year.years_since_adoption) == list(range(9))
-    assert ((by_year.effect - 5 - by_year.years_since_adoption).abs() < 3.5 * by_year.std_error).all()
-    assert by_year.std_error.between(0.05, 0.4).all()
+    assert sorted(by_year.years_since_adoption) == list(range(-3, 9))
+    truth = (5 + by_year.years_since_adoption) * (by_year.years_since_adoption >= 0)
+    assert ((by_year.effect - truth).abs() < 3.5 * by_year.std_error).all()
+    after = by_year.years_since_adoption >= 0
+    assert by_year.std_error[after].between(0.05, 0.4).all()
+    # The years before adoption are fitted rather than predicted, so they vary less.
+    assert by_year.std_error[~after].max() < by_year.std_error[after].mean()
     assert overall[["n_areas", "n"]].values.tolist() == [[143, 47 * 9 + 48 * 6 + 48 * 3]]

@@ -86,7 +86,7 @@ def test_ordered_groups_equal_plain_windows(spark, max_rows):
 @pytest.mark.parametrize("max_rows", [4, 1000])
 def test_median_and_mad_are_exact(spark, max_rows):
     draw = random.Random(4)
-    groups = {size: [draw.choice([1.0, draw.gauss(0, 9)]) for _ in range(size)] for size in range(1, 14)}
+    groups = {n: [draw.choice([1.0, draw.gauss(0, 9)]) for _ in range(n)] for n in range(1, 14)}
     groups |= {100: [draw.random() for _ in range(100)], 101: [2.0] * 5 + [7.0] * 5}
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     assert_same_rows(
@@ -99,7 +99,8 @@ def test_median_and_mad_are_exact(spark, max_rows):
 
 
 def test_audit_counts_null_keys_as_equal(spark):
-    frame = literal_table(spark, [(1, None, "x"), (1, None, "y"), (1, 2, "z")], "a INT, b INT, c STRING")
+    rows = [(1, None, "x"), (1, None, "y"), (1, 2, "z")]
+    frame = literal_table(spark, rows, "a INT, b INT, c STRING")
     assert rows_of(audit_keys(frame, ["a", "b"])) == [(3, 3, 0, 2, 1)]
 
 
@@ -118,7 +119,8 @@ def test_first_rows_put_nulls_last_and_keep_repeats(spark):
 def test_sample_is_even_weighted_and_repeatable(spark):
     frame = spark.range(8002).selectExpr("id DIV 20 AS g", "string(id % 20) AS member")
     sample = stratified_sample(frame, ["g"], "member", 5).toPandas()
-    assert sample.groupby("g").weight.agg(["size", "sum"]).values.tolist() == [[5, 20]] * 400 + [[2, 2]]
+    weights = sample.groupby("g").weight.agg(["size", "sum"])
+    assert weights.values.tolist() == [[5, 20]] * 400 + [[2, 2]]
     assert sample.member.value_counts().between(70, 130).sum() == 20
     again = stratified_sample(frame.repartition(3), ["g"], "member", 5)
     assert_same_rows(again, sample.itertuples(index=False))
@@ -133,15 +135,17 @@ def edit_distance(a: str, b: str) -> int:
     return row[-1]
 
 
-@pytest.mark.parametrize("segments", [3, 6])
-def test_nearest_names_equal_comparing_all_pairs(spark, segments):
+@pytest.mark.parametrize("max_names_per_key", [0, 5, 200])
+def test_nearest_names_equal_comparing_all_pairs(spark, max_names_per_key):
     draw, letters = random.Random(5), "abAé \N{EAR OF MAIZE}"
     names = {"".join(draw.choices(letters, k=draw.randint(0, 18))) for _ in range(80)}
+    names |= {f"District no. {draw.randrange(10**5)}" for _ in range(20)}
 
     def misspell(text):
         for _ in range(draw.randint(1, 3)):
             at = draw.randint(0, len(text))
-            text = text[:at] + draw.choice(["", draw.choice(letters)]) + text[at + draw.randint(0, 1) :]
+            added, removed = draw.choice(["", draw.choice(letters)]), draw.randint(0, 1)
+            text = text[:at] + added + text[at + removed :]
         return text
 
     labels = {misspell(name) for name in sorted(names) for _ in range(8)}
@@ -150,7 +154,7 @@ def test_nearest_names_equal_comparing_all_pairs(spark, segments):
         nearest_names(
             literal_table(spark, zip(labels), "label STRING"),
             literal_table(spark, zip(names), "name STRING"),
-            segments,
+            max_names_per_key,
         ),
         [(label, name, distance) for label, (distance, name) in nearest.items() if distance <= 2],
     )

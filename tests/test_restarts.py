@@ -111,10 +111,11 @@ def test_a_stream_resumes_after_stopping_between_write_and_commit(
     schemas, make_job = STREAMS[result]
 
     def job_after_landing(*parts):
-        for name in schemas:
+        inputs = {}
+        for name, schema in schemas.items():
             for part in parts:
                 land(awkward_data, name, tmp_path / name, part)
-        inputs = {name: watch_folder(spark, f"{tmp_path}/{name}", schemas[name], 1) for name in schemas}
+            inputs[name] = watch_folder(spark, f"{tmp_path}/{name}", schema, 1)
         return make_job(inputs, f"{tmp_path}/job")
 
     first = job_after_landing(0, 1)
@@ -139,3 +140,10 @@ def test_a_table_of_parts_is_streamed_in_place_and_followed(spark, awkward_data,
     assert_same_rows(ledger, expected_results(awkward_data)["stream_file_intake"])
     assert not (tmp_path / "job/landing").exists()
     assert spark.read.parquet(f"{tmp_path}/job/rejected/*").count() == 3
+
+
+def test_a_second_run_over_a_single_file_adds_nothing(spark, awkward_data, tmp_path):
+    for _ in range(2):
+        totals = streams.stream_pesticide_totals(spark, awkward_data, str(tmp_path))
+    assert_same_rows(totals, stated(awkward_data, "stream_pesticide_totals"))
+    assert len(list(tmp_path.glob("table/*"))) == streams.BATCHES

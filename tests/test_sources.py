@@ -16,6 +16,7 @@ from tests.awkward_tables import COMPOUNDS, delimited_bytes, release_name, write
 from tests.plain_files import expected_results
 from tests.support import assert_same_rows, rows_of, stated
 
+COUNTS = "k STRING, n BIGINT"
 ENCODINGS = [
     ("utf-8", False),
     ("utf-8", True),
@@ -28,7 +29,8 @@ ENCODINGS = [
 
 @pytest.mark.parametrize("note", ['say "a,b;c|d\te"', "two\nlines"])
 def test_large_files_give_the_same_cells_in_every_dialect(spark, tmp_path, note):
-    table = [["Year", "year", "a.b `c`", "Note"], ["1", "NA", " Peña ", note], [], ["2", "", "\\", "n/a"]]
+    header = ["Year", "year", "a.b `c`", "Note"]
+    table = [header, ["1", "NA", " Peña ", note], [], ["2", "", "\\", "n/a"]]
     dialects = [(e, bom, d, end) for e, bom in ENCODINGS for d in ",\t;|" for end in ("\n", "\r\n")]
     for number, (encoding, bom, delimiter, line_end) in enumerate(dialects):
         rows = [row[::-1] for row in table] if number % 3 == 1 else table
@@ -36,7 +38,7 @@ def test_large_files_give_the_same_cells_in_every_dialect(spark, tmp_path, note)
         (tmp_path / f"part {number:02} é%20.csv").write_bytes(content)
     (tmp_path / "empty.csv").touch()
     result = read_delimited(spark, str(tmp_path))
-    assert result.columns == table[0]
+    assert result.columns == header
     assert_same_rows(result, [("1", None, " Peña ", note), ("2", None, "\\", None)] * len(dialects))
 
 
@@ -82,10 +84,10 @@ def test_panel_from_files_equals_the_panel_of_their_rows(spark, awkward_data, tm
         cells = [value if crop.strip().lower() == name else None for name in ("corn", "soybeans")]
         return None, state, compound, year, units, *cells, *[None] * 9
 
-    surveys = {
-        name: [(None, r[3], None, *r[4:], None) for r in read["scan_survey_files"] if r[1:3] == tags]
-        for name, tags in SURVEYS.items()
-    }
+    surveys = {name: [] for name in SURVEYS}
+    for _, crop, metric, year, state, value in read["scan_survey_files"]:
+        name = f"{crop.removesuffix('beans')}_{metric}"
+        surveys[name].append((None, year, None, state, value, None))
     tables = write_tables(
         tmp_path / "tables",
         adoption_export=[(release_name(2024), *row[2:]) for row in read["scan_preferred_release"]],
@@ -99,7 +101,11 @@ def test_panel_from_files_equals_the_panel_of_their_rows(spark, awkward_data, tm
     rejected = spark.read.csv(f"{tmp_path}/out/{files.REJECTED_FILES}", header=True)
     assert_same_rows(
         rejected.select("kind", "status"),
-        [("adoption", "missing_columns"), ("erosion", "missing_columns"), ("pesticide", "no_crop_columns")],
+        [
+            ("adoption", "missing_columns"),
+            ("erosion", "missing_columns"),
+            ("pesticide", "no_crop_columns"),
+        ],
     )
 
 
@@ -126,7 +132,7 @@ def failing(spark):
 
 
 def counts(spark, **rows):
-    return literal_table(spark, rows.items(), "k STRING, n BIGINT")
+    return literal_table(spark, rows.items(), COUNTS)
 
 
 def test_a_half_written_stage_is_not_read(spark, tmp_path):
@@ -138,7 +144,7 @@ def test_a_half_written_stage_is_not_read(spark, tmp_path):
 
 
 def test_each_delivery_is_appended_once(spark, tmp_path):
-    table = AppendedTable(spark, str(tmp_path), "k STRING, n BIGINT")
+    table = AppendedTable(spark, str(tmp_path), COUNTS)
     for delivery, n in [("1/2 [é]*", 1), ("second", 2), ("1/2 [é]*", 3)]:
         table.append(delivery, counts(spark, a=n))
     assert table.deliveries() == ["1/2 [é]*", "second"]
@@ -148,7 +154,7 @@ def test_each_delivery_is_appended_once(spark, tmp_path):
 
 @pytest.mark.parametrize("max_deltas, superseded", [(0, 3), (1, 2), (9, 0)])
 def test_a_merged_table_survives_stops_and_replays(spark, tmp_path, max_deltas, superseded):
-    table = MergedTable(spark, str(tmp_path), "k STRING, n BIGINT", ["k"], {"n": "sum(n)"}, max_deltas)
+    table = MergedTable(spark, str(tmp_path), COUNTS, ["k"], {"n": "sum(n)"}, max_deltas)
     assert rows_of(table.read()) == []
     table.merge("one", counts(spark, a=1, b=1))
     with pytest.raises(Exception, match="stopped"):

@@ -1,4 +1,4 @@
-"""Seven small published files, taken through the whole study and checked against hand-worked values.
+"""Seven small published files, taken through the study and checked against hand-worked values.
 
 The figures are made up for the test.
 """
@@ -135,7 +135,8 @@ def test_other_ways_to_the_collapsed_panel(spark, raw, job):
 
 
 def test_audit(spark, built):
-    assert rows_of(panel.audit_panel(spark, f"{built}/processed")) == [(9, 14, 0, 0, 0, 1, 8, 14, 0)]
+    audit = panel.audit_panel(spark, f"{built}/processed")
+    assert rows_of(audit) == [(9, 14, 0, 0, 0, 1, 8, 14, 0)]
 
 
 def test_trends_come_in_chart_order(spark, built):
@@ -148,7 +149,8 @@ def test_trends_come_in_chart_order(spark, built):
         (2007, "soybeans", 91, None, pytest.approx(1.729738), 52, 4),
     ]
     assert rows_of(trends.erosion_by_year(spark, analysis)) == [(2002, 3.5), (2007, 3)]
-    assert rows_of(trends.adoption_erosion_path(spark, analysis)) == [(2002, 20, 3.5), (2007, 40, 2.5)]
+    path = trends.adoption_erosion_path(spark, analysis)
+    assert rows_of(path) == [(2002, 20, 3.5), (2007, 40, 2.5)]
 
 
 def test_correlations(spark, built):
