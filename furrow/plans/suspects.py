@@ -39,14 +39,18 @@ def suspect_reports(
 ) -> DataFrame:
     """The reports whose dose is far from the usual one, ranked by a robust z-score.
 
-    A small amount is suspect only if it is its year's largest, since supplements are small by
-    nature. `likely_error` is the mistake that best explains the `ratio` of reported to expected
-    kilograms. Identical reports share a row and are counted in `n_copies`.
+    A small amount is suspect only if its year has no other, since supplements are small by nature.
+    `likely_error` is the mistake that best explains the `ratio` of reported to expected kilograms.
+    Identical reports share a row and are counted in `n_copies`.
     """
     reports = materialize(compound_use(pesticides).select(*_USE, "units", "pesticide_kg"))
-    largest = reports.groupBy(*_USE).agg(F.max("pesticide_kg").alias("largest_kg"))
-    doubted = _expected_amounts(largest, panel, min_years).where(
-        f"abs(ln(largest_kg / expected_kg)) / spread >= {threshold}"
+    largest = reports.groupBy(*_USE).agg(
+        *aggregates(largest_kg="max(pesticide_kg)", alone="min(pesticide_kg) = max(pesticide_kg)")
+    )
+    doubted = (
+        _expected_amounts(largest, panel, min_years)
+        .where(f"abs(ln(largest_kg / expected_kg)) / spread >= {threshold}")
+        .where("alone OR largest_kg > expected_kg")
     )
     misfits = ", ".join(
         f"struct(abs(ln(ratio) - {math.log(factor)}) AS misfit, '{name}' AS name)"

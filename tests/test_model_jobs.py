@@ -242,6 +242,7 @@ def test_planted_unit_and_digit_errors_rank_first(spark):
         usual = 100 * len(key[1]) * 1.01 ** (key[0] - 2000) * draw.uniform(0.95, 1.05)
         reports.append((*key, "a", usual * ERROR_FACTORS.get(planted.get(key), 1)))
     reports += [reports[5], (*keys[5], "A", 2500.0), (*keys[5], "A", 2.0)]
+    reports[30:31] = [(*keys[30], "A", 1.0), (*keys[30], "A", 2.0)]
     reports += [(*keys[9], "A", 3.0), (*keys[10], None, 1e9), (*keys[11], "A", -4.0)]
     reports = literal_table(spark, reports, f"{KEY_SCHEMA}, compound STRING, pesticide_kg DOUBLE")
     areas = [(*key, 500.0 if key == keys[20] else 50.0) for key in keys]
