@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from furrow.operators.columns import MissingColumns
 from furrow.session import build_session, size_shuffles
 from furrow.sources import filesystem
 
@@ -74,7 +75,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if not filesystem.exists(spark, options["data_dir"]):
         parser.error(f"there is no folder {options['data_dir']}")
     size_shuffles(spark, options["data_dir"])
-    result = job(spark, **options)
+    try:
+        result = job(spark, **options)
+    except (FileNotFoundError, MissingColumns) as bad_input:
+        parser.error(str(bad_input))
     if save:
         result.write.save(save, save_format, header=True, escape='"')
     else:

@@ -1,5 +1,7 @@
 """Reading numbers and years from text cells. Junk gives null; nothing raises in ANSI mode."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from furrow.functions.text import clean_label, quoted, strip_sql
 
 # What statistics offices print in place of a figure that is withheld or too small to show.
 SUPPRESSION_CODES = ("(D)", "(Z)", "D", "Z")
+_SUPPRESSED = rf"(?U)\A\s*+(?:{'|'.join(map(re.escape, SUPPRESSION_CODES))})\s*+\z"
 
 # A bare cast also accepts '7d', '0x1p4' and 'NaN', so the text must match this first.
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
@@ -46,7 +49,7 @@ def parse_year(text: str) -> Column:
 
 def is_suppressed(text: str) -> Column:
     """Whether the cell holds a suppression code; null for a null cell."""
-    return F.expr(f"{strip_sql(text)} IN ({quoted(*SUPPRESSION_CODES)})")
+    return F.expr(f"{text} RLIKE {quoted(_SUPPRESSED)}")
 
 
 def number_status(text: str) -> Column:

@@ -5,11 +5,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode property White_Space.
-WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0" + "".join(
-    map(chr, [0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
-)
-
+# With (?U), \s is every code point with the Unicode property White_Space.
+_OUTER_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
 _ALREADY_STANDARD = r"\A\p{Lu}\p{Ll}*+(?:(?:\.? \(?|[-'.])\p{Lu}\p{Ll}*+)*+[.)]?\z"
 _PLAIN_WORDS = r"\A\p{LC}++(?:\.? \p{LC}++)*+\z"
 _NOT_BLANK = r"(?U)\S"
@@ -27,17 +24,23 @@ def quoted(*texts: str) -> str:
 
 def strip_sql(text: str) -> str:
     """SQL that removes Unicode white space from both ends; `trim` takes only the ASCII space."""
-    return f"btrim({text}, {quoted(WHITE_SPACE)})"
+    return f"regexp_replace({text}, {quoted(_OUTER_SPACE)}, '')"
+
+
+def _has_clean_ends(text: str) -> str:
+    """SQL for a cheap test that spares most labels the pattern: both ends are visible ASCII."""
+    ends = [f"ascii({text})", f"ascii(substr({text}, -1))"]
+    return " AND ".join(f"{end} BETWEEN 33 AND 126" for end in ends)
 
 
 def clean_label(text: str) -> Column:
     """The stripped label, or null if nothing is left."""
-    return F.expr(f"nullif({strip_sql(text)}, '')")
+    return F.expr(f"IF({_has_clean_ends(text)}, {text}, nullif({strip_sql(text)}, ''))")
 
 
 def fold_label(text: str) -> Column:
     """The stripped, lower-cased label, with '' for null, for use as part of a key."""
-    return F.expr(f"coalesce(lower({strip_sql(text)}), '')")
+    return F.expr(f"lower(IF({_has_clean_ends(text)}, {text}, coalesce({strip_sql(text)}, '')))")
 
 
 def standard_name(text: str) -> Column:

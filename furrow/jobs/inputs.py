@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans import cleaning, panel
 from furrow.sources.exports import AREA_REGISTER, read_exports, read_table
-from furrow.sources.layouts import (
-    ADOPTION_RELEASE,
-    EROSION_EXPORT,
-    PESTICIDE_EXPORT,
-    SURVEYS,
-)
+from furrow.sources.layouts import ADOPTION_RELEASE, EROSION_EXPORT, PESTICIDE_EXPORT, SURVEYS
 from furrow.sources.stages import COLLAPSED_PANEL, StageFolder
 from furrow.study import DEFAULT_SCOPE, Scope
 
@@ -40,10 +35,6 @@ def published(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFr
     return folder.read(COLLAPSED_PANEL)
 
 
-def survey_figures(spark: SparkSession, data_dir: str, scope: Scope | None) -> DataFrame:
-    return cleaning.survey_figures(read_exports(spark, data_dir, *SURVEYS), scope)
-
-
 def pesticide_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PESTICIDE_EXPORT, spread=True)
 

@@ -7,7 +7,6 @@ from furrow.plans import cleaning, quality
 from furrow.sources.exports import AREA_REGISTER, read_exports, read_table
 from furrow.sources.layouts import ADOPTION_EXPORT, EROSION_EXPORT, PESTICIDE_EXPORT, SURVEYS
 from furrow.sources.stages import StageFolder
-from furrow.study import DEFAULT_SCOPE
 
 QUARANTINE = "survey_quarantine"
 
@@ -51,7 +50,8 @@ def erosion_filter_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_survey_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that the panel loses because they have area but no yield, or the reverse."""
-    return quality.unmatched_survey_keys(inputs.survey_figures(spark, data_dir, DEFAULT_SCOPE))
+    figures = cleaning.survey_figures(read_exports(spark, data_dir, *SURVEYS))
+    return quality.unmatched_survey_keys(figures)
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.jobs import inputs
+from furrow.operators.columns import require_columns
 from furrow.plans import cleaning, panel, revisions
 from furrow.plans.incremental import IncrementalPanel
 from furrow.session import new_run_folder
 from furrow.sources.exports import read_exports, read_table
-from furrow.sources.layouts import ADOPTION_EXPORT, PANEL_INPUTS, PESTICIDE_EXPORT, SURVEYS
+from furrow.sources.layouts import (
+    ADOPTION_EXPORT,
+    ADOPTION_RELEASE,
+    EROSION_EXPORT,
+    PESTICIDE_EXPORT,
+    SURVEYS,
+)
 from furrow.sources.stages import StageFolder
-from furrow.study import DEFAULT_SCOPE
 
 HISTORY = "estimate_history"
 DEFAULT_CUTOFF = "2015-01-01"
 
 
+def _dated(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Exports that must say when each row was published."""
+    exports = read_exports(spark, data_dir, *names)
+    for name, export in exports.items():
+        require_columns(export, ["load_time"], name)
+    return exports
+
+
 def _deliveries(cutoff: str) -> dict[str, Column]:
     """The rows published before a date or at no known time, and then the rest."""
     later = F.col("load_time") >= F.lit(cutoff).cast("timestamp_ntz")
@@ -35,7 +48,7 @@ def upsert_latest_estimates(
     The rows published before `cutoff` are merged first and the rest second.
     """
     table = revisions.latest_estimates_table(spark, out_dir or new_run_folder(spark, "estimates"))
-    figures = inputs.survey_figures(spark, data_dir, scope=None)
+    figures = cleaning.survey_figures(_dated(spark, data_dir, *SURVEYS), scope=None)
     for delivery, its_rows in _deliveries(cutoff).items():
         table.merge(delivery, figures.where(its_rows))
     return table.read()
@@ -43,7 +56,8 @@ def upsert_latest_estimates(
 
 def estimate_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store every published version of each area and yield figure, with when it was valid."""
-    history = revisions.estimate_history(inputs.survey_figures(spark, data_dir, scope=None))
+    figures = cleaning.survey_figures(_dated(spark, data_dir, *SURVEYS), scope=None)
+    history = revisions.estimate_history(figures)
     return StageFolder.at(spark, out_dir, "parquet").write(HISTORY, history)
 
 
@@ -52,7 +66,7 @@ def panel_as_of(spark: SparkSession, data_dir: str, moment: str = DEFAULT_CUTOFF
 
     Only the latest area and yield figure counts, where the collapsed panel averages them all.
     """
-    exports = read_exports(spark, data_dir, PESTICIDE_EXPORT, *SURVEYS)
+    exports = _dated(spark, data_dir, PESTICIDE_EXPORT, *SURVEYS)
     reports = exports[PESTICIDE_EXPORT].where(revisions.published_by(moment))
     figures = revisions.figures_as_of(cleaning.survey_figures(exports), moment)
     return panel.collapse_figures(figures, cleaning.clean_pesticides(reports))
@@ -60,7 +74,7 @@ def panel_as_of(spark: SparkSession, data_dir: str, moment: str = DEFAULT_CUTOFF
 
 def in_season_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the in-season estimates, which the panel averages in, lie from the final figures."""
-    return revisions.forecast_errors(inputs.survey_figures(spark, data_dir, DEFAULT_SCOPE))
+    return revisions.forecast_errors(cleaning.survey_figures(_dated(spark, data_dir, *SURVEYS)))
 
 
 def merge_adoption_releases(
@@ -88,8 +102,8 @@ def refresh_panel_incrementally(
     Returns the collapsed panel with each row marked as inserted, updated or kept.
     """
     stored = IncrementalPanel(spark, out_dir or new_run_folder(spark, "incremental"))
-    exports = read_exports(spark, data_dir, *PANEL_INPUTS)
+    whole = read_exports(spark, data_dir, ADOPTION_RELEASE, EROSION_EXPORT)
+    dated = _dated(spark, data_dir, PESTICIDE_EXPORT, *SURVEYS)
     for delivery, its_rows in _deliveries(cutoff).items():
-        dated = {name: exports[name].where(its_rows) for name in (PESTICIDE_EXPORT, *SURVEYS)}
-        stored.apply(delivery, exports | dated)
+        stored.apply(delivery, whole | {name: dated[name].where(its_rows) for name in dated})
     return stored.read()

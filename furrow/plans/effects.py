@@ -7,7 +7,13 @@ from furrow.operators.columns import aggregates
 from furrow.operators.correlation import complete
 from furrow.operators.curves import logistic_curves
 from furrow.operators.fixed_effects import TwoWayModel
-from furrow.plans.relations import RELATIONS, Relation, pair_labels, relation_points
+from furrow.plans.relations import (
+    RELATIONS,
+    Relation,
+    one_row_per_label,
+    pair_labels,
+    relation_points,
+)
 from furrow.study import CROPS, DEFAULT_SCOPE, INTENSITY, KEY, SERIES, TRAITS, YIELD, Scope
 
 # If state and year effects leave less of adoption than this (RMS), its effect cannot be told.
@@ -50,12 +56,8 @@ def adoption_fixed_effects(
             )
         )
     )
-    return (
-        pair_labels(panel, relations)
-        .join(F.broadcast(slopes), "pair", "left")
-        .fillna(0, ["n", "n_states"])
-        .select("crop", "y", "n", "n_states", "coefficient")
-    )
+    report = one_row_per_label(pair_labels(panel.sparkSession, relations), slopes)
+    return report.select("crop", "y", "n", "n_states", "coefficient")
 
 
 def adoption_causal_effect(
@@ -91,7 +93,7 @@ def adoption_causal_effect(
         .where(f"left_out != pmod(xxhash64(state), {JACKKNIFE_GROUPS})")
     )
     effects = _jackknifed_effects(model.predict(replicates, ["pair", "left_out"]))
-    labelled = effects.join(F.broadcast(pair_labels(panel)), "pair")
+    labelled = effects.join(F.broadcast(pair_labels(panel.sparkSession)), "pair")
     return labelled.select("crop", "x", "y", *effects.drop("pair").columns)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from itertools import combinations
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import correlation
@@ -47,18 +47,22 @@ def relation_points(
 
 
 def pair_labels(
-    like: DataFrame, labels: Sequence[tuple] = RELATIONS, schema: str = RELATION_SCHEMA
+    spark: SparkSession, labels: Sequence[tuple] = RELATIONS, schema: str = RELATION_SCHEMA
 ) -> DataFrame:
     """The small table that turns a `pair` number back into its label."""
     numbered = [(number, *label) for number, label in enumerate(labels)]
-    return literal_table(like.sparkSession, numbered, f"pair INT, {schema}")
+    return literal_table(spark, numbered, f"pair INT, {schema}")
 
 
-def _report(results: DataFrame, *columns: str) -> DataFrame:
-    """One labelled row per relation, even for a relation without points."""
-    labelled = pair_labels(results).join(F.broadcast(results), "pair", "left")
+def one_row_per_label(labels: DataFrame, results: DataFrame) -> DataFrame:
+    """The labels in order, each with its pair's result. A pair without points gets counts of 0."""
     counts = [name for name, kind in results.dtypes if kind == "bigint"]
-    return labelled.fillna(0, counts).selectExpr("crop", "x", "y", *columns)
+    return labels.coalesce(1).join(F.broadcast(results), "pair", "left").fillna(0, counts)
+
+
+def _report(results: DataFrame, *columns: str) -> DataFrame:
+    labelled = one_row_per_label(pair_labels(results.sparkSession), results)
+    return labelled.selectExpr("crop", "x", "y", *columns)
 
 
 def pearson_report(panel: DataFrame) -> DataFrame:
@@ -69,18 +73,17 @@ def pearson_report(panel: DataFrame) -> DataFrame:
 
 def pearson_by_area(panel: DataFrame) -> DataFrame:
     """The same tests within each state, for the crops that it grows."""
-    points = relation_points(panel, "state", "crop")
-    own_crop = points.join(F.broadcast(pair_labels(panel)), ["pair", "crop"], "left_semi")
+    labels = F.broadcast(pair_labels(panel.sparkSession))
+    own_crop = relation_points(panel, "state", "crop").join(labels, ["pair", "crop"], "left_semi")
     tests = correlation.pearson_tests(own_crop, "state")
-    labelled = tests.join(F.broadcast(pair_labels(panel)), "pair")
-    return labelled.select("state", "crop", "x", "y", "r", "p", "n")
+    return tests.join(labels, "pair").select("state", "crop", "x", "y", "r", "p", "n")
 
 
 def correlation_matrix(panel: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """Pearson's r for every two measures, per crop."""
     pairs = list(combinations(sorted(measures), 2))
     tests = correlation.pearson_tests(correlation.pair_points(panel, pairs, "crop"), "crop")
-    labels = pair_labels(panel, pairs, "x STRING, y STRING")
+    labels = pair_labels(panel.sparkSession, pairs, "x STRING, y STRING")
     return tests.join(F.broadcast(labels), "pair").select("crop", "x", "y", "r", "n")
 
 
@@ -101,11 +104,8 @@ def lagged_report(panel: DataFrame, max_lag: int = 3) -> DataFrame:
         relations=[Relation(crop, f"{x}_{lag}", y) for crop, x, y, lag in labels],
     )
     tests = correlation.pearson_tests(correlation.complete(points))
-    return (
-        pair_labels(panel, labels, f"{RELATION_SCHEMA}, lag_years INT")
-        .join(F.broadcast(tests.drop("p")), "pair", "left")
-        .selectExpr("crop", "x", "y", "lag_years", "r", "zeroifnull(n) AS n")
-    )
+    table = pair_labels(panel.sparkSession, labels, f"{RELATION_SCHEMA}, lag_years INT")
+    return one_row_per_label(table, tests).select("crop", "x", "y", "lag_years", "r", "n")
 
 
 def detrended_report(panel: DataFrame) -> DataFrame:
@@ -138,6 +138,6 @@ def influential_states(panel: DataFrame, count: int = 5) -> DataFrame:
     ranking = [F.expr("round(abs(r_without - r), 9)").desc(), "state"]
     return (
         top_per_group(without, ["pair"], ranking, count)
-        .join(F.broadcast(pair_labels(panel)), "pair")
+        .join(F.broadcast(pair_labels(panel.sparkSession)), "pair")
         .select("crop", "x", "y", "position", "state", "n_rows", "r", "r_without")
     )

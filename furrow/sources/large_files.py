@@ -10,6 +10,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from furrow.functions import delimited
 from furrow.operators.columns import literal_table, with_computed
@@ -93,15 +94,19 @@ def detect_dialects(spark: SparkSession, parts: list[str]) -> dict[str, Dialect]
 
 def _scan(spark: SparkSession, paths: list[str], dialect: Dialect, names: list[str]) -> DataFrame:
     """One dialect's rows, with each column named for its header's place in `names`."""
+    positions = [f"_{position}" for position in range(len(dialect.header))]
+    # Spark warns about a schema that differs from the header, but refuses `Year` beside `year`.
+    distinct = len({name.lower() for name in dialect.header}) == len(positions)
+    fields = dialect.header if distinct else positions
     rows = spark.read.csv(
         paths,
-        schema=", ".join(f"_{position} STRING" for position in range(len(dialect.header))),
+        schema=StructType([StructField(name, StringType()) for name in fields]),
         header=True,
         sep=dialect.delimiter,
         encoding=dialect.encoding,
         escape='"',
         multiLine=dialect.spans_lines,
-    )
+    ).toDF(*positions)
     if dialect.spans_lines:
         # Such a file is read by one task, so share out the cleaning that follows.
         rows = rows.hint("rebalance")

@@ -46,8 +46,8 @@ def with_encoding(files: DataFrame) -> DataFrame:
 def with_delimiter(files: DataFrame) -> DataFrame:
     """Add `text` and `delimiter` to files of known `encoding`."""
     files = with_computed(files, text=delimited.decode_text("file_bytes", "encoding"))
-    first_line = "substring_index(text, '\n', 1)"
-    return with_computed(files, delimiter=delimited.detect_delimiter(first_line))
+    files = with_computed(files, line=F.regexp_extract("text", r"[^\n]*+", 0))
+    return with_computed(files, delimiter=delimited.detect_delimiter("line")).drop("line")
 
 
 def with_header(files: DataFrame) -> DataFrame:

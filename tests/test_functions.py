@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from furrow.functions import delimited
 from furrow.functions.numbers import number_status, parse_number, parse_year
 from furrow.functions.stats import correlation_p_value, pearson
-from furrow.functions.text import WHITE_SPACE, clean_label, first_match, standard_name
+from furrow.functions.text import clean_label, first_match, standard_name
 from furrow.operators.columns import literal_table
 from furrow.plans.cleaning import is_national
 from furrow.study import CROP_KEYWORDS, TRAIT_KEYWORDS
 
+# Python also counts four separator controls as white space; Unicode does not.
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c < " ")
+
 
 def apply(spark, function, inputs, kind="STRING") -> dict:
     cells = literal_table(spark, [(cell,) for cell in inputs], f"cell {kind}").repartition(1)

@@ -188,6 +188,12 @@ def test_command_line(spark, raw, tmp_path, capsys):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(2007, 4.0)]
 
 
+def test_command_line_says_what_an_input_lacks(spark, raw, capsys):
+    with pytest.raises(SystemExit):
+        main(["estimate_history", raw])
+    assert "corn_area lacks required columns: load_time" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize(
     "name, header, message",
     [
