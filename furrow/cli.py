@@ -8,9 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from furrow import filesystem
 from furrow.operators.columns import MissingColumns
 from furrow.session import build_session, size_shuffles
-from furrow.sources import filesystem
 
 JOB_MODULES = (
     "ingest",

@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the Spark write that made a folder ran to its end."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     filesystem, location = resolve(spark, path)
     return filesystem.getFileStatus(location).isFile()

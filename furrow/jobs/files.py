@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans import build, intake
-from furrow.session import materialize, new_run_folder, scratch_folder
 from furrow.sources.layouts import EROSION_LAYOUT, PESTICIDE_LAYOUT, SURVEY_LAYOUT, Layout
 from furrow.sources.small_files import read_files
 from furrow.sources.stages import StageFolder
+from furrow.workspace import materialize, new_run_folder, scratch_folder
 
 REJECTED_FILES = "rejected_files"
 FOLDERS_WITHOUT_RELEASE = "folders_without_release"

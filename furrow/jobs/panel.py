@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.jobs import inputs
 from furrow.operators.keys import distinct_values
 from furrow.plans import build, cleaning, panel, quality
-from furrow.session import new_run_folder
 from furrow.sources.exports import AREA_REGISTER, read_exports, read_table
 from furrow.sources.layouts import ADOPTION_RELEASE, PANEL_INPUTS, SURVEYS
 from furrow.sources.stages import COLLAPSED_PANEL, PANEL, StageFolder
 from furrow.study import KEY, Scope
+from furrow.workspace import new_run_folder
 
 
 def build_panel(

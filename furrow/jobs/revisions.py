@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from furrow.operators.columns import require_columns
 from furrow.plans import cleaning, panel, revisions
 from furrow.plans.incremental import IncrementalPanel
-from furrow.session import new_run_folder
 from furrow.sources.exports import read_exports, read_table
 from furrow.sources.layouts import (
     ADOPTION_EXPORT,
@@ -16,6 +15,7 @@ from furrow.sources.layouts import (
     SURVEYS,
 )
 from furrow.sources.stages import StageFolder
+from furrow.workspace import new_run_folder
 
 HISTORY = "estimate_history"
 DEFAULT_CUTOFF = "2015-01-01"
@@ -29,8 +29,10 @@ def _dated(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFra
     return exports
 
 
-def _deliveries(cutoff: str) -> dict[str, Column]:
-    """The rows published before a date or at no known time, and then the rest."""
+def _deliveries(name: str | None, cutoff: str) -> dict[str, Column]:
+    """All rows as one named delivery, or else those before a date (or undated), then the rest."""
+    if name is not None:
+        return {name: F.lit(True)}
     later = F.col("load_time") >= F.lit(cutoff).cast("timestamp_ntz")
     return {f"before {cutoff}": ~later | F.col("load_time").isNull(), f"from {cutoff}": later}
 
@@ -41,16 +43,21 @@ def _releases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]
 
 
 def upsert_latest_estimates(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    delivery: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
     """Keep a table of the latest area and yield figure per key, and return it.
 
-    The rows published before `cutoff` are merged first and the rest second.
+    With a `delivery` name, `data_dir` holds new rows for the table in `out_dir`. Without one it
+    holds all history, which is merged in two steps: the rows before `cutoff`, then the rest.
     """
     table = revisions.latest_estimates_table(spark, out_dir or new_run_folder(spark, "estimates"))
     figures = cleaning.survey_figures(_dated(spark, data_dir, *SURVEYS), scope=None)
-    for delivery, its_rows in _deliveries(cutoff).items():
-        table.merge(delivery, figures.where(its_rows))
+    for name, its_rows in _deliveries(delivery, cutoff).items():
+        table.merge(name, figures.where(its_rows))
     return table.read()
 
 
@@ -95,15 +102,21 @@ def compare_adoption_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_panel_incrementally(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: str = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    delivery: str | None = None,
+    cutoff: str = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Merge the rows published from `cutoff` on into the stored panel of the rows before it.
+    """Merge new rows into a stored collapsed panel, marking each key inserted, updated or kept.
 
-    Returns the collapsed panel with each row marked as inserted, updated or kept.
+    With a `delivery` name, `data_dir` holds new rows for the panel in `out_dir`. Without one it
+    holds all history: the rows before `cutoff` make the stored panel, and the rest are merged in.
     """
     stored = IncrementalPanel(spark, out_dir or new_run_folder(spark, "incremental"))
-    whole = read_exports(spark, data_dir, ADOPTION_RELEASE, EROSION_EXPORT)
+    needed_once = [] if stored.panel.deliveries() else [ADOPTION_RELEASE, EROSION_EXPORT]
+    whole = read_exports(spark, data_dir, *needed_once)
     dated = _dated(spark, data_dir, PESTICIDE_EXPORT, *SURVEYS)
-    for delivery, its_rows in _deliveries(cutoff).items():
-        stored.apply(delivery, whole | {name: dated[name].where(its_rows) for name in dated})
+    for name, its_rows in _deliveries(delivery, cutoff).items():
+        stored.apply(name, whole | {table: rows.where(its_rows) for table, rows in dated.items()})
     return stored.read()

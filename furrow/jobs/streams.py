@@ -5,12 +5,13 @@ A later run with the same `out_dir` resumes where the last one stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.session import map_concurrently, new_run_folder
+from furrow.session import map_concurrently
 from furrow.sources.layouts import PESTICIDE_EXPORT, SURVEYS
 from furrow.sources.parquet import table_path
 from furrow.sources.small_files import FILE_TABLE
 from furrow.streaming import files, pesticides, surveys
 from furrow.streaming.runner import backfill
+from furrow.workspace import new_run_folder
 
 BATCHES = 3
 

@@ -7,46 +7,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow.operators.columns import aggregates, literal_table
-from furrow.operators.joins import MAX_BROADCAST_ROWS
+from furrow.operators.joins import broadcast_if_small
 from furrow.operators.ordered import with_row_number
-from furrow.session import materialize
+from furrow.workspace import materialize
 
-# Cluster centres are dense and are sent to every task.
-MAX_FEATURES = MAX_BROADCAST_ROWS
+# Cluster centres are dense and are sent to every task, which bounds their length.
+MAX_FITTED_FEATURES = 100_000
 _PROFILES_PER_TASK = 100_000
 _MIN_TASKS = 4
 _MAX_ATTEMPTS = 10
 
 
-def cluster_profiles(entries: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def cluster_profiles(
+    entries: DataFrame, k: int, seed: int = 0, max_fitted_features: int = MAX_FITTED_FEATURES
+) -> DataFrame:
     """Group owners into `k` non-empty clusters, or as many as there are distinct profiles.
 
     `entries` has one row of `owner`, `feature` and `value` per non-zero value. The result has
-    `owner`, `n_features`, `cluster` and the `distance` to the mean profile of that cluster.
+    `owner`, `n_features`, `cluster` and the `distance` to the mean profile of that cluster. If
+    there are too many features, the rarest have no say in the grouping, as their mean is near zero
+    in any cluster. Distances always count every feature.
     """
     entries = materialize(entries)
-    numbers = materialize(with_row_number(entries.select("feature").distinct(), "at", ["feature"]))
-    width = numbers.count()
-    if width > MAX_FEATURES:
-        raise ValueError(f"cannot cluster on {width} features; the limit is {MAX_FEATURES}")
+    by_rarity = entries.groupBy("feature").agg(F.expr("-count(*) AS rarity"))
+    numbers = materialize(with_row_number(by_rarity, "at", ["rarity", "feature"]))
+    width = min(numbers.count(), max_fitted_features)
     if width == 0:
         owner_type = dict(entries.dtypes)["owner"]
         schema = f"owner {owner_type}, n_features INT, cluster INT, distance DOUBLE"
         return literal_table(entries.sparkSession, [], schema)
 
     profiles = materialize(
-        entries.join(F.broadcast(numbers), "feature")
+        entries.join(broadcast_if_small(numbers), "feature")
         .groupBy("owner")
         .agg(F.expr("sort_array(collect_list(struct(int(at - 1) AS at, value))) AS profile"))
-    )
+    ).selectExpr("*", f"filter(profile, entry -> entry.at < {width}) AS fitted")
     model = _fit(profiles, width, k, seed)
     assigned = model.transform(profiles.withColumn("features", _sparse_vector(width)))
     return _with_distances(materialize(assigned.select("owner", "profile", "cluster")))
 
 
 def _sparse_vector(width: int) -> Column:
-    """`profile` as an ML vector. Only the JSON reader builds a sparse one without a UDF."""
-    fields = f"struct(0 AS type, {width} AS size, profile.at AS indices, profile.value AS values)"
+    """`fitted` as an ML vector. Only the JSON reader builds a sparse one without a UDF."""
+    fields = f"struct(0 AS type, {width} AS size, fitted.at AS indices, fitted.value AS values)"
     wrapped = F.to_json(F.expr(f"struct({fields} AS vector)"))
     return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
 
@@ -58,10 +61,10 @@ def _fit(profiles: DataFrame, width: int, k: int, seed: int) -> KMeansModel:
     """
     tasks = max(_MIN_TASKS, profiles.count() // _PROFILES_PER_TASK)
     training = materialize(
-        profiles.groupBy("profile")
+        profiles.groupBy("fitted")
         .count()
-        .repartition(tasks, "profile")
-        .sortWithinPartitions("profile")
+        .repartition(tasks, "fitted")
+        .sortWithinPartitions("fitted")
         .select(_sparse_vector(width).alias("features"), "count")
     )
     means = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=100, solver="row")
@@ -75,17 +78,18 @@ def _fit(profiles: DataFrame, width: int, k: int, seed: int) -> KMeansModel:
 
 def _with_distances(assigned: DataFrame) -> DataFrame:
     entries = assigned.selectExpr("owner", "cluster", "inline(profile)")
-    centres = (
+    centres = materialize(
         entries.groupBy("cluster", "at")
         .agg(F.sum("value").alias("total"))
         .join(F.broadcast(assigned.groupBy("cluster").count()), "cluster")
         .selectExpr("cluster", "at", "total / count AS centre")
-        .selectExpr("*", "sum(centre * centre) OVER (PARTITION BY cluster) AS norm")
     )
+    norms = centres.groupBy("cluster").agg(F.expr("sum(centre * centre) AS norm"))
     # Features that an owner lacks add their squared centre, which `norm` already holds.
     squared = "max(norm) + sum(value * (value - 2 * centre))"
     return (
-        entries.join(F.broadcast(centres), ["cluster", "at"])
+        entries.join(broadcast_if_small(centres), ["cluster", "at"])
+        .join(F.broadcast(norms), "cluster")
         .groupBy("owner")
         .agg(
             *aggregates(

@@ -18,7 +18,7 @@ from furrow.functions.stats import (
 from furrow.operators.columns import aggregates
 from furrow.operators.joins import broadcast_if_small
 from furrow.operators.ordered import MAX_GROUP_ROWS, value_ranks
-from furrow.session import materialize
+from furrow.workspace import materialize
 
 # Below this root mean square, what a trend leaves over is too small to correlate.
 MIN_RESIDUAL = 1e-4

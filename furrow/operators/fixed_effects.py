@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from furrow.operators.columns import aggregates, literal_table
-from furrow.session import materialize
+from furrow.workspace import materialize
 
 MAX_EQUATIONS = 50_000
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.joins import balanced_join, broadcast_if_small, hot_keys
 from furrow.operators.keys import stack
-from furrow.session import materialize
+from furrow.workspace import materialize
 
 MAX_EDITS = 2
 PIECES = 6

@@ -10,7 +10,7 @@ from furrow.functions.stats import CONSTANT_RANGE
 from furrow.operators.columns import aggregates, literal_table
 from furrow.operators.correlation import complete
 from furrow.operators.ordered import median_and_mad
-from furrow.session import materialize
+from furrow.workspace import materialize
 
 MAX_PASSES = 200
 # Stop once a step moves the line by less than this share of the threshold.

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.session import map_concurrently, materialize, task_count
+from furrow.session import run_concurrently, task_count
+from furrow.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
 TILE_ROWS = 256
@@ -58,7 +59,7 @@ def balanced_join(
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
     keys, right = list(keys), materialize(right)
     hot_right = hot_keys(right, keys, tile_rows // 2)
-    n_right, n_hot = map_concurrently(right.sparkSession, lambda t: t.count(), [right, hot_right])
+    n_right, n_hot = run_concurrently(right.sparkSession, right.count, hot_right.count)
     if n_right <= max_broadcast_rows and n_hot == 0:
         return left.join(F.broadcast(right), keys, how)
 

@@ -13,6 +13,9 @@ from furrow.operators.ordered import OrderedGroups
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name. Absent columns are null; repeats stay."""
+    frames = list(frames)
+    if not frames:
+        raise ValueError("there is no table to stack")
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 

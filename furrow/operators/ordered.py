@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from furrow.operators.columns import with_computed
 from furrow.operators.joins import broadcast_if_small, hot_keys
-from furrow.session import materialize, task_count
+from furrow.session import task_count
+from furrow.workspace import materialize
 
 MAX_GROUP_ROWS = 50_000
 _WHOLE = -1

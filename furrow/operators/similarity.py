@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.joins import balanced_join, broadcast_if_small
 from furrow.operators.ordered import with_row_number
-from furrow.session import materialize
+from furrow.workspace import materialize
 
 MAX_KEY_ITEMS = 4
 # Larger sets use shorter keys, so that none needs many more keys than this of one length.

@@ -113,7 +113,7 @@ def build_panels(
         processed.read(ACREAGE_YIELD_STAGE).where(scope.covers_year),
         processed.read(ADOPTION_STAGE),
         processed.read(EROSION_STAGE),
-        processed.read(PESTICIDE_STAGE),
+        panel.pesticide_totals(processed.read(PESTICIDE_STAGE)),
     )
     stored = processed.write(PANEL, rows)
     collapsed = analysis.write(COLLAPSED_PANEL, collapse(stored, KEY))

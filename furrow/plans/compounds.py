@@ -12,8 +12,8 @@ from furrow.operators.columns import aggregates, with_computed
 from furrow.operators.sampling import top_per_group
 from furrow.operators.similarity import similar_sets
 from furrow.plans import cleaning
-from furrow.session import materialize
 from furrow.study import DEFAULT_SCOPE, KEY, SERIES, Scope
+from furrow.workspace import materialize
 
 # A state needs this many compounds before its mix says anything about it.
 MIN_COMPOUNDS = 5
@@ -21,15 +21,10 @@ MIN_COMPOUNDS = 5
 SKETCH_PRECISION = 13
 
 
-def named_compounds(pesticides: DataFrame) -> DataFrame:
-    """The cleaned rows that name a compound, with the name in upper case."""
-    named = with_computed(pesticides, name=F.upper("compound")).where("name IS NOT NULL")
-    return named.drop("compound").withColumnRenamed("name", "compound")
-
-
 def compound_use(pesticides: DataFrame) -> DataFrame:
-    """The rows that report an actual use: a named compound and a positive amount."""
-    return named_compounds(pesticides.where("pesticide_kg > 0"))
+    """The rows that report an actual use: a positive amount and a compound, put in upper case."""
+    named = with_computed(pesticides.where("pesticide_kg > 0"), name=F.upper("compound"))
+    return named.where("name IS NOT NULL").drop("compound").withColumnRenamed("name", "compound")
 
 
 def _kilograms(use: DataFrame, *by: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """A stored collapsed panel that takes in new deliveries without being rebuilt."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.joins import broadcast_if_small
 from furrow.operators.keys import stack
 from furrow.plans import build, cleaning, panel
-from furrow.session import map_concurrently
+from furrow.session import run_concurrently
 from furrow.sources import stages
 from furrow.sources.deliveries import AppendedTable, MergedTable
 from furrow.sources.layouts import PESTICIDE_EXPORT, SURVEYS, Exports
@@ -74,14 +76,14 @@ class IncrementalPanel:
 
     def _store_rows(self, delivery: str, exports: Exports) -> None:
         writes = [
-            (self.shared.write, stage, build.stage_rows(stage, exports, self.scope))
+            partial(self.shared.write, stage, build.stage_rows(stage, exports, self.scope))
             for stage in (ADOPTION_STAGE, EROSION_STAGE)
             if not self.shared.is_complete(stage)
         ]
         if PESTICIDE_EXPORT in exports:
             rows = cleaning.clean_pesticides(exports[PESTICIDE_EXPORT], self.scope)
-            writes.append((self.pesticides.append, delivery, rows))
+            writes.append(partial(self.pesticides.append, delivery, rows))
         if SURVEYS.keys() & exports.keys():
             rows = cleaning.survey_figures(exports, self.scope)
-            writes.append((self.figures.append, delivery, rows))
-        map_concurrently(self.spark, lambda write: write[0](*write[1:]), writes)
+            writes.append(partial(self.figures.append, delivery, rows))
+        run_concurrently(self.spark, *writes)

@@ -6,11 +6,12 @@ An argument named `checked` is the result of `validated`.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from furrow import filesystem
 from furrow.functions import delimited
 from furrow.functions.text import fold_label, quoted
 from furrow.operators.columns import aggregates, with_computed
 from furrow.operators.joins import broadcast_if_small
-from furrow.sources import filesystem, layouts, small_files
+from furrow.sources import layouts, small_files
 from furrow.sources.layouts import FILE_NAMES, SURVEYS, Layout
 from furrow.study import CROPS
 

@@ -14,6 +14,7 @@ from furrow.operators.joins import MAX_BROADCAST_ROWS, balanced_join
 from furrow.operators.keys import first_rows, stack
 from furrow.operators.sampling import top_per_group
 from furrow.plans import cleaning
+from furrow.session import map_concurrently, run_concurrently
 from furrow.sources.layouts import ADOPTION_RELEASE, EROSION_EXPORT, PESTICIDE_EXPORT, Exports
 from furrow.study import (
     DEFAULT_SCOPE,
@@ -27,6 +28,7 @@ from furrow.study import (
     YIELD,
     Scope,
 )
+from furrow.workspace import materialize
 
 
 def acreage_yield(exports: Exports, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -53,23 +55,30 @@ def _with_adoption(panel: DataFrame, adoption: DataFrame) -> DataFrame:
 
 
 def join_stages(
-    acreage: DataFrame, adoption: DataFrame, erosion: DataFrame, pesticides: DataFrame
+    acreage: DataFrame, adoption: DataFrame, erosion: DataFrame, totals: DataFrame
 ) -> DataFrame:
-    """The full panel from the four cleaned stages. Whatever has no match is null, never zero."""
-    rows = balanced_join(acreage, pesticide_totals(pesticides), KEY, "left")
-    rows = balanced_join(_with_adoption(rows, adoption), erosion, ["year", "state"], "left")
+    """The full panel from three cleaned stages and the `pesticide_totals` of the fourth.
+
+    Whatever has no match is null, never zero.
+    """
+    totals, erosion = map_concurrently(acreage.sparkSession, materialize, [totals, erosion])
+    rows = _with_adoption(balanced_join(acreage, totals, KEY, "left"), adoption)
+    rows = balanced_join(rows, erosion, ["year", "state"], "left")
     rows = rows.withColumn(INTENSITY, F.try_divide("pesticide_kg_total", "hectares"))
     return rows.select(*KEY, *MEASURES)
 
 
 def full_panel(exports: Exports, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The full panel straight from the seven exports, with no stage stored on the way."""
-    return join_stages(
-        acreage_yield(exports, scope),
-        cleaning.national_adoption(exports[ADOPTION_RELEASE], scope),
-        cleaning.clean_erosion(exports[EROSION_EXPORT], scope),
-        cleaning.clean_pesticides(exports[PESTICIDE_EXPORT], scope),
+    adoption = cleaning.national_adoption(exports[ADOPTION_RELEASE], scope)
+    pesticides = cleaning.clean_pesticides(exports[PESTICIDE_EXPORT], scope)
+    acreage, erosion, totals = run_concurrently(
+        adoption.sparkSession,
+        lambda: acreage_yield(exports, scope),
+        lambda: materialize(cleaning.clean_erosion(exports[EROSION_EXPORT], scope)),
+        lambda: materialize(pesticide_totals(pesticides)),
     )
+    return join_stages(acreage, adoption, erosion, totals)
 
 
 def preview(exports: Exports, count: int = 5, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -92,11 +101,12 @@ def preview(exports: Exports, count: int = 5, scope: Scope = DEFAULT_SCOPE) -> D
         least(cleaning.standardize_survey(exports, metric, scope), KEY)
         for metric in ("area", "yield")
     )
+    pesticides = cleaning.clean_pesticides(exports[PESTICIDE_EXPORT], scope)
     rows = join_stages(
         area.join(yields, KEY),
         cleaning.national_adoption(exports[ADOPTION_RELEASE], scope),
         least(cleaning.clean_erosion(exports[EROSION_EXPORT], scope), ["year", "state"]),
-        cleaning.clean_pesticides(exports[PESTICIDE_EXPORT], scope).join(keys, KEY, "left_semi"),
+        pesticide_totals(pesticides.join(keys, KEY, "left_semi")),
     )
     return first_rows(rows, count)
 

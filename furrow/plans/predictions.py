@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from furrow.operators.columns import aggregates
 from furrow.operators.sampling import top_per_group
 from furrow.plans.series import WHOLE_SERIES
-from furrow.session import materialize
 from furrow.study import INTENSITY, KEY, YIELD
+from furrow.workspace import materialize
 
 # A year further than this share from its series' median is pulled in before fitting.
 _YIELD_CLIP = 0.2

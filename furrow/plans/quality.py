@@ -9,10 +9,10 @@ from furrow.operators.columns import aggregates, with_computed
 from furrow.operators.fuzzy import nearest_names
 from furrow.operators.keys import audit_keys, collapse, stack
 from furrow.plans import cleaning
-from furrow.session import materialize
 from furrow.sources import layouts
 from furrow.sources.layouts import Exports
 from furrow.study import DEFAULT_SCOPE, EROSION, INTENSITY, KEY, Scope
+from furrow.workspace import materialize
 
 JOINED_MEASURES = ["ht_pct", "ir_pct", EROSION, INTENSITY]
 

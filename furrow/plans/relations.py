@@ -18,8 +18,8 @@ from furrow.operators.columns import literal_table
 from furrow.operators.huber import huber_lines
 from furrow.operators.sampling import top_per_group
 from furrow.plans.series import years_earlier
-from furrow.session import materialize
 from furrow.study import EROSION, INTENSITY, MEASURES, YIELD
+from furrow.workspace import materialize
 
 
 class Relation(NamedTuple):
@@ -125,16 +125,21 @@ def robust_slopes(panel: DataFrame) -> DataFrame:
     return _report(huber_lines(relation_points(panel)), "n", "delta", "slope", "intercept")
 
 
+def _points_by_state(panel: DataFrame) -> DataFrame:
+    """Points that are cheap to read twice."""
+    used = sorted({column for relation in RELATIONS for column in (relation.x, relation.y)})
+    return relation_points(materialize(panel.select("state", "crop", *used)), "state")
+
+
 def bootstrap_report(panel: DataFrame, resamples: int = 2000, seed: int = 0) -> DataFrame:
     """A 95% interval for each correlation, from resampling whole states."""
-    points = relation_points(materialize(panel), "state")
-    intervals = bootstrap_intervals(points, "state", resamples, seed=seed)
+    intervals = bootstrap_intervals(_points_by_state(panel), "state", resamples, seed=seed)
     return _report(intervals, "n", "n_clusters AS n_states", "r", "r_low", "r_high")
 
 
 def influential_states(panel: DataFrame, count: int = 5) -> DataFrame:
     """For each relation, the states whose removal moves its correlation the most."""
-    without = correlation.leave_one_out(relation_points(materialize(panel), "state"), "state")
+    without = correlation.leave_one_out(_points_by_state(panel), "state")
     ranking = [F.expr("round(abs(r_without - r), 9)").desc(), "state"]
     return (
         top_per_group(without, ["pair"], ranking, count)

@@ -8,10 +8,10 @@ from furrow.functions.text import clean_label, fold_label
 from furrow.operators.columns import aggregates
 from furrow.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
 from furrow.plans import cleaning
-from furrow.session import materialize
 from furrow.sources import layouts
 from furrow.sources.deliveries import MergedTable
 from furrow.study import KEY
+from furrow.workspace import materialize
 
 ESTIMATE_KEY = [*KEY, "metric"]
 CELL = ["table_title", "attribute", "state", "year"]

@@ -11,8 +11,8 @@ from furrow.functions.stats import CONSTANT_RANGE
 from furrow.operators.columns import aggregates
 from furrow.operators.joins import balanced_join
 from furrow.operators.ordered import median_and_mad
-from furrow.session import materialize
 from furrow.study import DEFAULT_SCOPE, EROSION, INTENSITY, KEY, SERIES, YIELD, Scope
+from furrow.workspace import materialize
 
 BY_YEAR = "PARTITION BY state, crop ORDER BY year"
 WHOLE_SERIES = "OVER (PARTITION BY state, crop)"

@@ -13,8 +13,8 @@ from furrow.operators.joins import balanced_join
 from furrow.operators.ordered import with_row_number
 from furrow.plans.compounds import compound_use
 from furrow.plans.series import NORMAL_MAD, WHOLE_SERIES
-from furrow.session import materialize
 from furrow.study import KEY
+from furrow.workspace import materialize
 
 # Mistakes that turn a true amount into a reported one, as factors.
 ERROR_FACTORS = {

@@ -1,19 +1,15 @@
-"""Session set-up, the shared working folder and concurrent job submission."""
+"""Session set-up and concurrent job submission."""
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from functools import partial
 from typing import TypeVar
-from weakref import WeakSet
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from furrow.sources import filesystem
+from furrow import filesystem
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 # A job shuffles up to about four times the size of its compressed input.
 INPUT_BYTES_PER_SHUFFLE_TASK = 128 * 2**20
@@ -35,8 +31,6 @@ SETTINGS = {
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-_checkpoints: WeakSet[DataFrame] = WeakSet()
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -54,57 +48,21 @@ def size_shuffles(spark: SparkSession, data_dir: str) -> None:
         spark.conf.set("spark.sql.shuffle.partitions", tasks)
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named by `spark.checkpoint.dir`.
-
-    Only a local session may leave it unset, and then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="furrow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
-
-
-def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/furrow/{purpose}-{uuid.uuid4().hex}"
-
-
-@contextmanager
-def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder inside the shared folder, which is removed again at the end of the block."""
-    folder = new_run_folder(spark, purpose)
-    files, location = filesystem.resolve(spark, folder)
-    try:
-        yield folder
-    finally:
-        files.delete(location, True)
-
-
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once into the shared folder, where it survives the loss of an executor."""
-    if frame not in _checkpoints:
-        shared_folder(frame.sparkSession)
-        frame = frame.checkpoint()
-        _checkpoints.add(frame)
-    return frame
-
-
 def task_count(spark: SparkSession) -> int:
     """How many tasks to spread work over when its input size says nothing about its cost."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions side by side, under the caller's job group and tags."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run one action on several items side by side."""
+    return run_concurrently(spark, *[partial(action, item) for item in items])

@@ -5,22 +5,27 @@ folder complete. Nothing is changed in place, so a stopped write leaves the tabl
 delivery that is already in is recognised by its name and skipped. A table has one writer at a time.
 """
 
+import logging
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote_plus, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from furrow import filesystem
 from furrow.operators.columns import aggregates, literal_table
-from furrow.sources import filesystem
 
-_FOLDER = re.compile(r"/(?P<number>\d+)-(?P<kind>delta|snapshot)-(?P<name>[^/]*)$")
+log = logging.getLogger(__name__)
 
+_FOLDER_NAME = re.compile(r"/(?P<number>\d+)-(?P<kind>delta|snapshot)-(?P<name>[^/]*)$")
 
-class _Entry(NamedTuple):
+
+class _Folder(NamedTuple):
     path: str
+    number: int
     kind: str
     delivery: str
 
@@ -31,46 +36,60 @@ class _DeliveredTable:
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries in the table, oldest first."""
-        return [entry.delivery for entry in self._entries()]
-
-    def _entries(self) -> list[_Entry]:
-        markers = filesystem.glob(self.spark, self.path, f"*/{filesystem.SUCCESS_MARKER}")
-        matches = [_FOLDER.search(marker.rpartition("/")[0]) for marker in markers]
-        return [_Entry(m.string, m["kind"], unquote_plus(m["name"])) for m in matches if m]
-
-    def _scan(self, entries: Sequence[_Entry]) -> DataFrame:
-        if not entries:
+        return [folder.delivery for folder in self._complete(self._started())]
+
+    def _started(self) -> list[_Folder]:
+        """All folders in order, whether or not their write finished."""
+        matches = map(_FOLDER_NAME.search, filesystem.glob(self.spark, self.path, "*"))
+        return [
+            _Folder(match.string, int(match["number"]), match["kind"], unquote_plus(match["name"]))
+            for match in matches
+            if match
+        ]
+
+    def _complete(self, folders: Iterable[_Folder]) -> Iterator[_Folder]:
+        """Lazy, since a stream leaves thousands of folders and each test asks the file system."""
+        return (folder for folder in folders if filesystem.is_complete(self.spark, folder.path))
+
+    def _folders_of(self, delivery: str) -> list[_Folder]:
+        return list(self._complete(f for f in self._started() if f.delivery == delivery))
+
+    def _scan(self, folders: Iterable[_Folder]) -> DataFrame:
+        paths = [filesystem.escape_glob(folder.path) for folder in folders]
+        if not paths:
             return literal_table(self.spark, [], self.schema)
-        paths = [filesystem.escape_glob(entry.path) for entry in entries]
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, delivery: str, kind: str, rows: DataFrame) -> None:
         # Unfinished folders keep their numbers, so a retry never writes into one.
-        started = [_FOLDER.search(path) for path in filesystem.glob(self.spark, self.path, "*")]
-        number = max((int(match["number"]) for match in started if match), default=0) + 1
+        number = max((folder.number for folder in self._started()), default=0) + 1
         folder = f"{self.path}/{number:010d}-{kind}-{quote_plus(delivery)}"
         rows.to(StructType.fromDDL(self.schema)).write.parquet(folder)
+        log.info("Stored %s", folder)
 
 
 class AppendedTable(_DeliveredTable):
     """A table to which each delivery adds its rows, exactly once."""
 
     def append(self, delivery: str, rows: DataFrame) -> bool:
-        """Add the rows, unless the delivery is already in. Returns whether they were added."""
-        is_new = delivery not in self.deliveries()
-        if is_new:
-            self._write(delivery, "delta", rows)
-        return is_new
+        """Add the rows. Returns False, and does nothing, if the delivery is already in."""
+        if self._folders_of(delivery):
+            return False
+        self._write(delivery, "delta", rows)
+        return True
 
     def read(self) -> DataFrame:
-        return self._scan(self._entries())
+        """The rows of all deliveries."""
+        return self._scan(self._complete(self._started()))
 
     def read_delivery(self, delivery: str) -> DataFrame:
-        return self._scan([entry for entry in self._entries() if entry.delivery == delivery])
+        """The rows of one delivery; none if it is not in."""
+        return self._scan(self._folders_of(delivery))
 
     def read_before(self, delivery: str) -> DataFrame:
         """The table as it was when `delivery` arrived."""
-        return self._scan(self._entries()[: self.deliveries().index(delivery)])
+        folders = self._complete(self._started())
+        return self._scan(takewhile(lambda folder: folder.delivery != delivery, folders))
 
 
 class MergedTable(_DeliveredTable):
@@ -99,10 +118,9 @@ class MergedTable(_DeliveredTable):
 
         Returns False, and does nothing, if the delivery is already in.
         """
-        entries = self._entries()
-        if any(entry.delivery == delivery for entry in entries):
+        if self._folders_of(delivery):
             return False
-        live = _since_last_snapshot(entries)
+        live = self._live()
         if 0 < len(live) <= self.max_deltas:
             self._write(delivery, "delta", self._combined(rows))
         else:
@@ -112,7 +130,8 @@ class MergedTable(_DeliveredTable):
         return True
 
     def read(self) -> DataFrame:
-        live = _since_last_snapshot(self._entries())
+        """One row per key."""
+        live = self._live()
         return self._combined(self._scan(live)) if len(live) > 1 else self._scan(live)
 
     def superseded(self) -> list[str]:
@@ -120,13 +139,17 @@ class MergedTable(_DeliveredTable):
 
         Their completion markers must stay: they record which deliveries are in.
         """
-        entries = self._entries()
-        return [entry.path for entry in entries[: -len(_since_last_snapshot(entries))]]
+        oldest_live = min((folder.number for folder in self._live()), default=0)
+        return [f.path for f in self._complete(self._started()) if f.number < oldest_live]
+
+    def _live(self) -> list[_Folder]:
+        """The last snapshot and the deltas after it."""
+        live = []
+        for folder in self._complete(reversed(self._started())):
+            live.insert(0, folder)
+            if folder.kind == "snapshot":
+                break
+        return live
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*aggregates(**self.combine))
-
-
-def _since_last_snapshot(entries: list[_Entry]) -> list[_Entry]:
-    snapshots = [index for index, entry in enumerate(entries) if entry.kind == "snapshot"]
-    return entries[max(snapshots, default=0) :]

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow import filesystem
 from furrow.operators.keys import stack
 from furrow.session import map_concurrently
-from furrow.sources import filesystem, layouts
+from furrow.sources import layouts
 from furrow.sources.large_files import read_delimited
 from furrow.sources.layouts import ADOPTION_EXPORT, ADOPTION_RELEASE, FILE_NAMES, PREFERRED_RELEASE
 from furrow.sources.parquet import find_table

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from furrow import filesystem
 from furrow.functions import delimited
 from furrow.operators.columns import literal_table, with_computed
 from furrow.operators.keys import stack
-from furrow.sources import filesystem
-from furrow.sources.small_files import with_header
+from furrow.sources.small_files import count_data_records, with_header
 
 MAX_HEADER_BYTES = 16 * 1024
 # The header of every part is fetched in turn, which stops being cheap at about this many parts.
@@ -51,45 +51,47 @@ def read_delimited(spark: SparkSession, path: str) -> DataFrame:
 
 
 def detect_dialects(spark: SparkSession, parts: list[str]) -> dict[str, Dialect]:
-    """The dialect of each file of one folder.
+    """The dialect of each file of one folder, by the same rules as for small files."""
+    if not parts:
+        return {}
+    facts = _whole_file_facts(spark, parts)
+    heads = literal_table(
+        spark,
+        [(p, filesystem.read_head(spark, p, MAX_HEADER_BYTES), *facts[p]) for p in parts],
+        "path STRING, file_bytes BINARY, unmarked STRING, open_quote BOOLEAN",
+    )
+    encoding = F.coalesce(delimited.marked_encoding("file_bytes"), "unmarked")
+    cut_off = (F.length("file_bytes") == MAX_HEADER_BYTES) & (count_data_records() < 1)
+    found = with_header(with_computed(heads, encoding=encoding)).select(
+        "path", "encoding", "delimiter", "header", "open_quote", cut_off.alias("cut_off")
+    )
+    dialects = {}
+    for row in found.collect():
+        if row.cut_off:
+            raise ValueError(f"the header of {row.path} is longer than {MAX_HEADER_BYTES} bytes")
+        spans_lines = row.open_quote or row.encoding.startswith("UTF-16")
+        dialects[row.path] = Dialect(row.encoding, row.delimiter, tuple(row.header), spans_lines)
+    return dialects
+
+
+def _whole_file_facts(spark: SparkSession, parts: list[str]) -> dict[str, tuple[str, bool]]:
+    """Per file: its encoding if it has no byte order mark, and whether a line leaves a quote open.
 
     Spark replaces undecodable bytes silently, so the encoding cannot be found by trying. One
-    distributed pass over all lines settles it, and also whether a quoted cell spans lines.
+    distributed pass over all lines settles both.
     """
-    if not parts:
-        return {}
     facts = (
         spark.read.text([filesystem.escape_glob(part) for part in parts])
-        .groupBy(F.col("_metadata.file_name").alias("name"))
+        .groupBy("_metadata.file_name")
         .agg(
             delimited.unmarked_encoding(
-                F.bool_or(delimited.has_zero_byte("value")),
-                F.bool_and(F.is_valid_utf8("value")),
+                F.bool_or(delimited.has_zero_byte("value")), F.bool_and(F.is_valid_utf8("value"))
             ),
             F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1),
         )
     )
-    by_name = {unquote(name): rest for name, *rest in facts.collect()}
-    heads = literal_table(
-        spark,
-        [
-            (part, filesystem.read_head(spark, part, MAX_HEADER_BYTES))
-            + tuple(by_name.get(part.rpartition("/")[2], ("UTF-8", False)))
-            for part in parts
-        ],
-        "path STRING, file_bytes BINARY, unmarked STRING, open_quote BOOLEAN",
-    )
-    encoding = F.coalesce(delimited.marked_encoding("file_bytes"), "unmarked")
-    found = with_header(with_computed(heads, encoding=encoding))
-    return {
-        row.path: Dialect(
-            row.encoding,
-            row.delimiter,
-            tuple(row.header),
-            spans_lines=row.open_quote or row.encoding.startswith("UTF-16"),
-        )
-        for row in found.select("path", "encoding", "delimiter", "header", "open_quote").collect()
-    }
+    by_name = {unquote(row[0]): row[1:] for row in facts.collect()}
+    return {part: by_name.get(part.rpartition("/")[2], ("UTF-8", False)) for part in parts}
 
 
 def _scan(spark: SparkSession, paths: list[str], dialect: Dialect, names: list[str]) -> DataFrame:

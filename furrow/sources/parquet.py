@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from furrow.sources import filesystem
+from furrow import filesystem
 
 # Spark makes no scan task smaller than this.
 _MIN_SPLIT_BYTES = 4 * 2**20

@@ -7,10 +7,10 @@ done by column expressions on the executors, so no file list or header is ever c
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow import filesystem
 from furrow.functions import delimited
 from furrow.functions.text import quoted
 from furrow.operators.columns import with_computed
-from furrow.sources import filesystem
 from furrow.sources.layouts import Layout
 from furrow.sources.parquet import find_table
 

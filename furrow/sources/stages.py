@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from furrow.session import new_run_folder
-from furrow.sources import filesystem
+from furrow import filesystem
 from furrow.study import EROSION, KEY_SCHEMA, MEASURES
+from furrow.workspace import new_run_folder
 
 log = logging.getLogger(__name__)
 
@@ -80,7 +80,7 @@ class StageFolder:
 
     def is_complete(self, name: str) -> bool:
         """Whether the table's last write finished. A half-written table counts as absent."""
-        return filesystem.exists(self.spark, f"{self.location(name)}/{filesystem.SUCCESS_MARKER}")
+        return filesystem.is_complete(self.spark, self.location(name))
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table, and return it as read back from storage."""

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from furrow import filesystem
 from furrow.operators.columns import require_columns
 from furrow.session import task_count
-from furrow.sources import filesystem
 
 _MIN_PART_ROWS = 10_000
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"

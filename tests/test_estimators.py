@@ -136,3 +136,10 @@ def test_clusters_are_as_many_as_the_distinct_profiles_allow(spark, distinct):
     profiles = [[1, 10.0**-n] for n in range(distinct)] + [[1, 1]] * 50
     clusters = cluster_profiles(profile_table(spark, profiles), 6).toPandas()
     assert set(clusters.cluster) == set(range(min(distinct, 6)))
+
+
+def test_features_too_rare_to_be_fitted_still_count_in_distances(spark):
+    profiles = np.hstack([np.eye(2)[np.arange(12) % 2], 0.1 * np.eye(12)])
+    clusters = cluster_profiles(profile_table(spark, profiles), 2, max_fitted_features=2).toPandas()
+    assert clusters.groupby(clusters.owner % 2).cluster.nunique().tolist() == [1, 1]
+    assert np.allclose(clusters.distance, np.linalg.norm(profiles[0] - profiles[::2].mean(axis=0)))

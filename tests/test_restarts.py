@@ -1,6 +1,7 @@
 """Builds, merges and streams that are stopped, repeated or fed in another order."""
 
 import dataclasses
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from furrow.plans import cleaning, revisions
 from furrow.plans.build import STAGE_MEASURES, build_panels
 from furrow.plans.incremental import IncrementalPanel
 from furrow.sources.exports import read_exports, read_table
-from furrow.sources.layouts import ADOPTION_EXPORT, PANEL_INPUTS, PESTICIDE_EXPORT, SURVEYS
+from furrow.sources.layouts import ADOPTION_EXPORT, EROSION_EXPORT, PANEL_INPUTS, PESTICIDE_EXPORT, SURVEYS
 from furrow.streaming import files, pesticides, surveys
 from furrow.streaming.runner import watch_folder
 from tests.plain_files import expected_results
@@ -63,6 +64,26 @@ def test_incremental_panel_takes_deliveries_of_single_sources(spark, awkward_dat
     assert_same_rows(panel.read().drop("change_type"), stated(awkward_data, "collapse_panel"))
 
 
+@pytest.mark.parametrize(
+    "job, result",
+    [
+        (revision_jobs.refresh_panel_incrementally, "collapse_panel"),
+        (revision_jobs.upsert_latest_estimates, "upsert_latest_estimates"),
+    ],
+)
+def test_folders_are_merged_as_named_deliveries(spark, awkward_data, tmp_path, job, result):
+    for part in [0, 1, 2, 1]:
+        folder = tmp_path / f"part{part}"
+        folder.mkdir(exist_ok=True)
+        for name in [PESTICIDE_EXPORT, *SURVEYS]:
+            land(awkward_data, name, folder / f"{name}.parquet", part)
+        if part == 0:
+            for name in ADOPTION_EXPORT, EROSION_EXPORT:
+                shutil.copy(f"{awkward_data}/{name}.parquet", folder)
+        merged = job(spark, str(folder), f"{tmp_path}/table", delivery=folder.name)
+    assert_same_rows(merged.drop("change_type"), stated(awkward_data, result))
+
+
 def test_latest_estimates_ignore_order_and_replays(spark, awkward_data, tmp_path):
     figures = cleaning.survey_figures(read_exports(spark, awkward_data, *SURVEYS), scope=None)
     table = revisions.latest_estimates_table(spark, str(tmp_path))

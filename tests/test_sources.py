@@ -3,15 +3,16 @@ from types import SimpleNamespace
 
 import pytest
 
+from furrow import filesystem
 from furrow.jobs import files, ingest
 from furrow.operators.columns import literal_table
 from furrow.plans.cleaning import standardize_survey
-from furrow.session import new_run_folder, shared_folder
 from furrow.sources.deliveries import AppendedTable, MergedTable
 from furrow.sources.exports import read_table
 from furrow.sources.large_files import detect_dialects, read_delimited
 from furrow.sources.layouts import ADOPTION_EXPORT, ADOPTION_RELEASE, SURVEYS
 from furrow.sources.stages import PESTICIDE_STAGE, SCHEMAS, StageFolder
+from furrow.workspace import materialize, new_run_folder, scratch_folder, shared_folder
 from tests.awkward_tables import COMPOUNDS, delimited_bytes, release_name, write_tables
 from tests.plain_files import expected_results
 from tests.support import assert_same_rows, rows_of, stated
@@ -55,6 +56,12 @@ def test_a_dialect_is_judged_on_the_whole_file(spark, tmp_path):
     }
 
 
+def test_an_overlong_header_is_refused_rather_than_cut(spark, tmp_path):
+    (tmp_path / "wide.csv").write_text(",".join(f"column {n}" for n in range(5000)) + "\n1\n")
+    with pytest.raises(ValueError, match="header .* is longer"):
+        read_delimited(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("years, chosen", [([2023, 2024, 2025], 2024), ([2022, 2023], 2023)])
 def test_one_release_is_chosen_from_files_and_from_a_table(spark, tmp_path, years, chosen):
     rows = [(release_name(year), "Bt corn", "US", "2005", str(year), None) for year in years]
@@ -172,6 +179,15 @@ def test_scratch_files_go_to_the_configured_shared_folder(spark):
     assert new_run_folder(spark, "x") != new_run_folder(spark, "x")
 
 
+def test_a_scratch_folder_is_removed_even_after_an_error_and_nothing_else_is(spark):
+    kept = materialize(spark.range(3))
+    with pytest.raises(ZeroDivisionError), scratch_folder(spark, "x") as folder:
+        kept.write.parquet(folder)
+        raise ZeroDivisionError
+    assert not filesystem.exists(spark, folder)
+    assert kept.count() == 3
+
+
 def test_a_cluster_never_gets_a_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
