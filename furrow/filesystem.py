@@ -54,16 +54,15 @@ def count_parts(spark: SparkSession, folder: str) -> int:
     return len(filesystem.globStatus(location))
 
 
-def data_files(spark: SparkSession, path: str) -> list[str]:
-    """`path` if it is a file, else the files in it. Empty and hidden files are left out."""
+def data_files(spark: SparkSession, path: str) -> dict[str, int]:
+    """The size of the file at `path`, or of each file in that folder, unless empty or hidden."""
     filesystem, location = resolve(spark, path)
-    return sorted(
-        status.getPath().toString()
+    sizes = [
+        (status.getPath().toString(), status.getLen())
         for status in filesystem.listStatus(location)
-        if status.isFile()
-        and status.getLen() > 0
-        and not status.getPath().getName().startswith(("_", "."))
-    )
+        if status.isFile() and not status.getPath().getName().startswith(("_", "."))
+    ]
+    return {file: size for file, size in sorted(sizes) if size > 0}
 
 
 def read_head(spark: SparkSession, path: str, size: int) -> bytes:

@@ -14,40 +14,52 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from furrow import filesystem
 from furrow.functions import delimited
-from furrow.operators.columns import literal_table, with_computed
+from furrow.operators.columns import literal_table, select_by_position, with_computed
 from furrow.operators.keys import stack
-from furrow.sources.small_files import count_data_records, with_header
+from furrow.sources import split_files
+from furrow.sources.small_files import cell_at, count_data_records, with_header
 
 MAX_HEADER_BYTES = 16 * 1024
 # The header of every part is fetched in turn, which stops being cheap at about this many parts.
 MAX_PARTS = 10_000
+MAX_TASK_BYTES = 512 * 2**20
 
 
 class Dialect(NamedTuple):
     encoding: str
     delimiter: str
     header: tuple[str, ...]
-    spans_lines: bool
+    # Whether the CSV source is unable to split such a file.
+    needs_one_task: bool
 
 
-def read_delimited(spark: SparkSession, path: str) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, path: str, max_task_bytes: int = MAX_TASK_BYTES
+) -> DataFrame:
     """A headed text file, or a folder of them, as untrimmed strings with missing values null.
 
     The parts of a folder may differ in encoding, delimiter and columns. Those that agree share a
     scan, and the scans are stacked by exact header name.
     """
-    parts = filesystem.data_files(spark, path)
-    if len(parts) > MAX_PARTS:
+    sizes = filesystem.data_files(spark, path)
+    if len(sizes) > MAX_PARTS:
         raise ValueError(f"{path} has over {MAX_PARTS} parts; read it as delivered files instead")
-    by_dialect = defaultdict(list)
-    for part, dialect in detect_dialects(spark, parts).items():
+    scans = defaultdict(list)
+    for part, dialect in detect_dialects(spark, list(sizes)).items():
         if dialect.header:
-            by_dialect[dialect].append(filesystem.escape_glob(part))
-    if not by_dialect:
+            too_large = dialect.needs_one_task and sizes[part] > max_task_bytes
+            scan = _scan_lines if too_large else _scan_csv
+            scans[scan, dialect].append(filesystem.escape_glob(part))
+    if not scans:
         return spark.range(0).select()
-    names = list(dict.fromkeys(name for dialect in by_dialect for name in dialect.header))
-    scans = [_scan(spark, paths, dialect, names) for dialect, paths in by_dialect.items()]
-    return stack(scans).toDF(*names)
+
+    # Until the end, a column is named for its header's place among all headers.
+    names = list(dict.fromkeys(name for _, dialect in scans for name in dialect.header))
+    tables = []
+    for (scan, dialect), paths in scans.items():
+        positions = {f"c{names.index(name)}": dialect.header.index(name) for name in dialect.header}
+        tables.append(select_by_position(scan(spark, paths, dialect), positions))
+    return stack(tables).toDF(*names)
 
 
 def detect_dialects(spark: SparkSession, parts: list[str]) -> dict[str, Dialect]:
@@ -69,8 +81,8 @@ def detect_dialects(spark: SparkSession, parts: list[str]) -> dict[str, Dialect]
     for row in found.collect():
         if row.cut_off:
             raise ValueError(f"the header of {row.path} is longer than {MAX_HEADER_BYTES} bytes")
-        spans_lines = row.open_quote or row.encoding.startswith("UTF-16")
-        dialects[row.path] = Dialect(row.encoding, row.delimiter, tuple(row.header), spans_lines)
+        one_task = row.open_quote or row.encoding.startswith("UTF-16")
+        dialects[row.path] = Dialect(row.encoding, row.delimiter, tuple(row.header), one_task)
     return dialects
 
 
@@ -94,8 +106,8 @@ def _whole_file_facts(spark: SparkSession, parts: list[str]) -> dict[str, tuple[
     return {part: by_name.get(part.rpartition("/")[2], ("UTF-8", False)) for part in parts}
 
 
-def _scan(spark: SparkSession, paths: list[str], dialect: Dialect, names: list[str]) -> DataFrame:
-    """One dialect's rows, with each column named for its header's place in `names`."""
+def _scan_csv(spark: SparkSession, paths: list[str], dialect: Dialect) -> DataFrame:
+    """The files' columns in header order, read by the CSV source."""
     positions = [f"_{position}" for position in range(len(dialect.header))]
     # Spark warns about a schema that differs from the header, but refuses `Year` beside `year`.
     distinct = len({name.lower() for name in dialect.header}) == len(positions)
@@ -107,15 +119,17 @@ def _scan(spark: SparkSession, paths: list[str], dialect: Dialect, names: list[s
         sep=dialect.delimiter,
         encoding=dialect.encoding,
         escape='"',
-        multiLine=dialect.spans_lines,
-    ).toDF(*positions)
-    if dialect.spans_lines:
-        # Such a file is read by one task, so share out the cleaning that follows.
-        rows = rows.hint("rebalance")
-    return rows.select(
-        *[
-            delimited.null_if_missing(f"_{dialect.header.index(name)}").alias(f"c{place}")
-            for place, name in enumerate(names)
-            if name in dialect.header
-        ]
+        multiLine=dialect.needs_one_task,
     )
+    if dialect.needs_one_task and len(paths) < spark.sparkContext.defaultParallelism:
+        rows = rows.hint("rebalance")
+    return rows.toDF(*positions).select(*map(delimited.null_if_missing, positions))
+
+
+def _scan_lines(spark: SparkSession, paths: list[str], dialect: Dialect) -> DataFrame:
+    """The same columns, put together from lines that many tasks have read."""
+    lines = split_files.read_lines(spark, paths, dialect.encoding)
+    if lines is None:
+        return _scan_csv(spark, paths, dialect)
+    records = split_files.data_records(lines, dialect.delimiter)
+    return records.select(*[cell_at(str(position)) for position in range(len(dialect.header))])

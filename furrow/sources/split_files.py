@@ -1,0 +1,61 @@
+"""Reading, in many tasks, the files that Spark's CSV source can only read in one.
+
+That source cannot split UTF-16, nor a file with line breaks inside quoted cells, because a task
+cannot tell whether it starts inside a cell. Here the text source splits the file into lines, and
+running sums over all lines work that out. It costs several shuffles, so it is for huge files only.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from furrow.functions import delimited
+from furrow.operators.columns import with_computed
+from furrow.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
+
+_ORDER = ["block", "place"]
+
+
+def read_lines(spark: SparkSession, paths: list[str], encoding: str) -> DataFrame | None:
+    """Each decoded `line` with its `file` and its position there.
+
+    None if the bytes of a line feed also occur astride two UTF-16 characters, which would cut both.
+    """
+    pieces = spark.read.text(paths, lineSep="\n".encode(encoding).decode("ascii"))
+    if encoding.startswith("UTF-16") and pieces.where("octet_length(value) % 2 = 1").count():
+        return None
+    return pieces.select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        delimited.decode_text("binary(value)", f"'{encoding}'").alias("line"),
+    )
+
+
+def data_records(lines: DataFrame, delimiter: str, max_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """One row per record below each file's header, with its raw `cells`.
+
+    A line either keeps the quoting state, or flips it, or ends in the same state wherever it
+    starts. So the state after a line is the last such fixed state, flipped as often as since then.
+    """
+    delimiter = f"'{delimiter}'"
+    lines = with_computed(
+        lines,
+        from_outside=delimited.ends_in_quotes("line", delimiter).cast("int"),
+        from_inside=delimited.ends_in_quotes("""('"' || line)""", delimiter).cast("int"),
+    )
+    numbered = (
+        OrderedGroups.of(lines, ["file"], _ORDER, max_rows)
+        .running_sum("flips", F.expr("int(from_outside > from_inside)"))
+        .fill_forward("fixed", F.expr("IF(from_outside = from_inside, from_inside + flips, NULL)"))
+        .with_column("closes", F.expr("1 - (zeroifnull(fixed) + flips) % 2"))
+        .where(r"closes = 0 OR line NOT RLIKE '\\A\\r?\\z'")
+        .running_sum("closed", F.col("closes"))
+    )
+    text = F.array_join(F.sort_array(F.collect_list(F.struct(*_ORDER, "line")))["line"], "\n")
+    return (
+        numbered.rows()
+        .groupBy("file", F.expr("closed - closes AS record_number"))
+        .agg(F.regexp_replace(text, r"\r\z", "").alias("record"))
+        .where("record_number > 0")
+        .transform(with_computed, cells=delimited.split_cells("record", delimiter))
+    )

@@ -1,6 +1,7 @@
 """Running a stream into a stored table, and feeding a stream from a table that already exists."""
 
 import math
+import threading
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -15,8 +16,15 @@ from furrow.operators.columns import require_columns
 from furrow.session import task_count
 
 _MIN_PART_ROWS = 10_000
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB, so it need not fit in memory, and a batch uploads only its changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -39,7 +47,7 @@ class StreamJob:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._process)
         )
-        with _state_on_disk(self.rows.sparkSession):
+        with _starting, _state_settings(self.rows.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
@@ -54,15 +62,16 @@ class StreamJob:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB state, which need not fit in memory, unless the session says."""
-    chosen = spark.conf.get(_STATE_STORE_SETTING, None)
-    spark.conf.set(_STATE_STORE_SETTING, chosen or _ROCKSDB)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those that the session leaves open while a stream starts, which copies them."""
+    open_settings = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    for name in open_settings:
+        spark.conf.set(name, _STATE_SETTINGS[name])
     try:
         yield
     finally:
-        if chosen is None:
-            spark.conf.unset(_STATE_STORE_SETTING)
+        for name in open_settings:
+            spark.conf.unset(name)
 
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:

@@ -74,11 +74,13 @@ def test_ordered_groups_equal_plain_windows(spark, max_rows):
     ordered = OrderedGroups.of(frame, ["g"], ["t"], max_rows)
     assert ordered.sliced == (max_rows == 10)
     actual = ordered.lag("before", "v").where(keep).running_sum("total", F.col("v"))
-    actual = actual.row_number("place").lead("after", "v").rows()
+    actual = actual.row_number("place").lead("after", "v")
+    actual = actual.fill_forward("seen", F.expr("IF(v = 9, t, NULL)")).rows()
 
     window = Window.partitionBy("g").orderBy("t")
     expected = frame.withColumn("before", F.lag("v").over(window)).where(keep)
     functions = {"total": F.sum("v"), "place": F.row_number(), "after": F.lead("v")}
+    functions["seen"] = F.last(F.expr("IF(v = 9, t, NULL)"), ignorenulls=True)
     expected = expected.withColumns({name: f.over(window) for name, f in functions.items()})
     assert_same_rows(actual.select(*expected.columns), expected)
 

@@ -15,7 +15,13 @@ from furrow.plans import cleaning, revisions
 from furrow.plans.build import STAGE_MEASURES, build_panels
 from furrow.plans.incremental import IncrementalPanel
 from furrow.sources.exports import read_exports, read_table
-from furrow.sources.layouts import ADOPTION_EXPORT, EROSION_EXPORT, PANEL_INPUTS, PESTICIDE_EXPORT, SURVEYS
+from furrow.sources.layouts import (
+    ADOPTION_EXPORT,
+    EROSION_EXPORT,
+    PANEL_INPUTS,
+    PESTICIDE_EXPORT,
+    SURVEYS,
+)
 from furrow.streaming import files, pesticides, surveys
 from furrow.streaming.runner import watch_folder
 from tests.plain_files import expected_results

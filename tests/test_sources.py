@@ -1,3 +1,4 @@
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,14 +8,16 @@ from furrow import filesystem
 from furrow.jobs import files, ingest
 from furrow.operators.columns import literal_table
 from furrow.plans.cleaning import standardize_survey
+from furrow.sources import split_files
 from furrow.sources.deliveries import AppendedTable, MergedTable
 from furrow.sources.exports import read_table
 from furrow.sources.large_files import detect_dialects, read_delimited
 from furrow.sources.layouts import ADOPTION_EXPORT, ADOPTION_RELEASE, SURVEYS
+from furrow.sources.small_files import cell_at
 from furrow.sources.stages import PESTICIDE_STAGE, SCHEMAS, StageFolder
 from furrow.workspace import materialize, new_run_folder, scratch_folder, shared_folder
 from tests.awkward_tables import COMPOUNDS, delimited_bytes, release_name, write_tables
-from tests.plain_files import expected_results
+from tests.plain_files import File, expected_results
 from tests.support import assert_same_rows, rows_of, stated
 
 COUNTS = "k STRING, n BIGINT"
@@ -49,13 +52,50 @@ def test_a_dialect_is_judged_on_the_whole_file(spark, tmp_path):
     for name, ending in endings.items():
         (tmp_path / name).write_bytes(start + ending)
     found = detect_dialects(spark, [str(tmp_path / name) for name in endings])
-    assert {Path(path).name: (d.encoding, d.spans_lines) for path, d in found.items()} == {
+    assert {Path(path).name: (d.encoding, d.needs_one_task) for path, d in found.items()} == {
         "plain": ("UTF-8", False),
         "latin": ("ISO-8859-1", False),
         "broken": ("UTF-8", True),
     }
 
 
+@pytest.fixture
+def tiny_splits(spark):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1001)
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("encoding, bom", ENCODINGS)
+def test_a_huge_file_is_split_even_inside_quoted_cells(spark, tmp_path, tiny_splits, encoding, bom):
+    draw = random.Random(encoding)
+    # Made-up cells, stray quotes included, whose lines look like records when read alone.
+    cells = ["", "NA", "é", '5" rain', '5"', '""', '"a;b"']
+    cells += ['"x\n\n1;2;3\r\n"', '";""\n"";"', '"\n;"']
+    records = [";".join(draw.choices(cells, k=draw.randint(0, 4))) for _ in range(600)]
+    text = "".join(line + draw.choice(["\n", "\r\n"]) for line in ['a;"b\nb";c', *records])
+    content = ("\N{BYTE ORDER MARK}" * bom + text).encode(encoding)
+    path = tmp_path / "huge.csv"
+    path.write_bytes(content)
+    plain = File(0, "", "", content)
+
+    result = read_delimited(spark, str(path), max_task_bytes=0)
+    assert result.columns == plain.header
+    assert_same_rows(result, plain.records)
+
+    lines = split_files.read_lines(spark, [str(path)], plain.encoding)
+    assert lines.select("block").distinct().count() > 5
+    if bom and encoding == "utf-16le":
+        sliced = split_files.data_records(lines, ";", max_rows=10)
+        assert_same_rows(sliced.select(*[cell_at(place) for place in "012"]), plain.records)
+
+
+def test_utf16_is_not_split_inside_characters(spark, tmp_path):
+    look_alike = chr(0x0A15) + chr(0x0100)
+    (tmp_path / "x.csv").write_bytes(f"a,b\n{look_alike},1\n".encode("utf-16le"))
+    assert rows_of(read_delimited(spark, str(tmp_path), max_task_bytes=0)) == [(look_alike, "1")]
+
+
 def test_an_overlong_header_is_refused_rather_than_cut(spark, tmp_path):
     (tmp_path / "wide.csv").write_text(",".join(f"column {n}" for n in range(5000)) + "\n1\n")
     with pytest.raises(ValueError, match="header .* is longer"):
