@@ -66,6 +66,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, then print or save its result."""
     parser = _parser()
     options = vars(parser.parse_args(arguments))
     job, save, save_format, show = map(options.pop, ["job", "save", "save_format", "show"])

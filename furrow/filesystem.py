@@ -22,6 +22,7 @@ def escape_glob(path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`."""
     filesystem, location = resolve(spark, path)
     return filesystem.exists(location)
 
@@ -32,6 +33,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a file rather than a folder."""
     filesystem, location = resolve(spark, path)
     return filesystem.getFileStatus(location).isFile()
 

@@ -26,20 +26,22 @@ def collapsed(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
 def published(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     """The collapsed panel as read from storage, so that a finding can be traced to a stored table.
 
-    Unless `data_dir` already holds one, it is first stored in `out_dir`.
+    Unless `data_dir` already holds one, it is first stored in `out_dir`, as Parquet.
     """
     if StageFolder.holding(spark, data_dir, COLLAPSED_PANEL):
         return collapsed(spark, data_dir)
-    folder = StageFolder.at(spark, out_dir)
+    folder = StageFolder.at(spark, out_dir, "parquet")
     folder.write(COLLAPSED_PANEL, collapsed(spark, data_dir, *ALL_SOURCES))
     return folder.read(COLLAPSED_PANEL)
 
 
 def pesticide_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw pesticide export, for jobs in which cleaning it is most of the work."""
     return read_table(spark, data_dir, PESTICIDE_EXPORT, spread=True)
 
 
 def pesticides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned pesticide rows of the study."""
     return cleaning.clean_pesticides(pesticide_export(spark, data_dir))
 
 

@@ -65,11 +65,11 @@ def build_panel_custom_scope(
 def audit_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Check the stored panel's shape, null keys and duplicate keys, before and after collapsing.
 
-    Unless `data_dir` already holds a full panel, one is first stored in `out_dir`.
+    Unless `data_dir` already holds a full panel, one is first stored in `out_dir`, as Parquet.
     """
     folder = StageFolder.holding(spark, data_dir, PANEL)
     if folder is None:
-        folder = StageFolder.at(spark, out_dir)
+        folder = StageFolder.at(spark, out_dir, "parquet")
         folder.write(PANEL, panel.full_panel(read_exports(spark, data_dir, *PANEL_INPUTS)))
     return quality.audit_panel(folder.read(PANEL))
 

@@ -48,6 +48,7 @@ def pair_points(frame: DataFrame, pairs: Sequence[tuple[str, str]], *keep: str)
 
 
 def complete(points: DataFrame) -> DataFrame:
+    """The points that have their values."""
     return points.where("x_value IS NOT NULL")
 
 

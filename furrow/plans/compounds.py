@@ -116,7 +116,12 @@ def adoption_correlations(pesticides: DataFrame, panel: DataFrame) -> DataFrame:
             *aggregates(n="count(ht_pct)", x_mean="avg(ht_pct)", x_var="var_pop(ht_pct)"),
         )
     )
-    compounds = (
+    return _zero_filled_correlations(_where_used(doses).join(F.broadcast(crops), "crop"))
+
+
+def _where_used(doses: DataFrame) -> DataFrame:
+    """The moments of each compound's dose over only the rows that use it."""
+    return (
         doses.where("compound IS NOT NULL")
         .groupBy("crop", "compound")
         .agg(
@@ -130,21 +135,19 @@ def adoption_correlations(pesticides: DataFrame, panel: DataFrame) -> DataFrame:
                 cov="covar_pop(ht_pct, dose)",
             )
         )
-        .join(F.broadcast(crops), "crop")
-        .selectExpr("*", "try_divide(used, n) AS share", "IF(used < n, 0D, NULL) AS zero")
-    )
-    r = correlation_from_moments(
-        F.expr("share * (cov + mean * (x_where_used - x_mean))"),
-        F.col("x_var"),
-        F.expr("share * (var + (1 - share) * mean * mean)"),
     )
+
+
+def _zero_filled_correlations(moments: DataFrame) -> DataFrame:
+    """Extend the moments to all `n` rows by the laws of total variance and covariance."""
+    covariance = F.expr("share * (cov + mean * (x_where_used - x_mean))")
+    variance = F.expr("share * (var + (1 - share) * mean * mean)")
     both_vary = F.expr(f"x_varies AND greatest(high, zero) - least(low, zero) > {CONSTANT_RANGE}")
-    return compounds.select(
-        "crop",
-        "compound",
-        "n",
-        F.expr("share * zeroifnull(mean) AS mean_kg_per_ha"),
-        F.when(both_vary, r).alias("r"),
+    r = F.when(both_vary, correlation_from_moments(covariance, F.col("x_var"), variance))
+    return (
+        moments.selectExpr("*", "try_divide(used, n) AS share", "IF(used < n, 0D, NULL) AS zero")
+        .withColumn("r", r)
+        .selectExpr("crop", "compound", "n", "share * zeroifnull(mean) AS mean_kg_per_ha", "r")
     )
 
 

@@ -42,8 +42,24 @@ def forecast_yield(panel: DataFrame, last_training_year: int = 2016) -> DataFram
             f"year - {last_training_year} AS t",
         )
     )
+    standings = _with_standing(rows.join(F.broadcast(_crop_trends(rows)), ["crop", "t"]))
+    slope = (
+        f"regr_sxy(standing, t) {WHOLE_SERIES}"
+        f" / (regr_sxx(standing, t) {WHOLE_SERIES} + {_DRIFT_PENALTY})"
+    )
+    line = f"avg(standing) {WHOLE_SERIES} + {slope} * (t - regr_avgx(standing, t) {WHOLE_SERIES})"
+    return standings.selectExpr(
+        *KEY,
+        YIELD,
+        f"round(coalesce(avg(known) {WHOLE_SERIES}, crop_mean), 10) AS baseline_yield",
+        f"round(coalesce(trend, crop_mean) * coalesce({line}, 1), 4) AS predicted_yield",
+    ).where(F.col("year") > last_training_year)
+
+
+def _crop_trends(rows: DataFrame) -> DataFrame:
+    """Per crop and year: the year's mean known yield, that of all years, and the trend's value."""
     crop = "OVER (PARTITION BY crop)"
-    crop_years = (
+    return (
         rows.groupBy("crop", "t")
         .agg(*aggregates(n="count(known)", year_mean="avg(known)"))
         .selectExpr(
@@ -54,27 +70,17 @@ def forecast_yield(panel: DataFrame, last_training_year: int = 2016) -> DataFram
             f"regr_intercept(year_mean, t) {crop} + t * regr_slope(year_mean, t) {crop} AS trend",
         )
     )
+
+
+def _with_standing(rows: DataFrame) -> DataFrame:
+    """Add each known yield's ratio to its year's mean, clipped around the series' median ratio."""
     margin = f"{_YIELD_CLIP} * abs(usual)"
-    standings = (
-        rows.join(F.broadcast(crop_years), ["crop", "t"])
-        .selectExpr("*", "try_divide(known, year_mean) AS ratio")
+    clipped = f"least(greatest(ratio, usual - {margin}), usual + {margin})"
+    return (
+        rows.selectExpr("*", "try_divide(known, year_mean) AS ratio")
         .selectExpr("*", f"median(ratio) {WHOLE_SERIES} AS usual")
-        .selectExpr(
-            "*",
-            f"nvl2(ratio, least(greatest(ratio, usual - {margin}), usual + {margin}), NULL) AS s",
-        )
-    )
-    drift = (
-        f"regr_sxy(s, t) {WHOLE_SERIES} / (regr_sxx(s, t) {WHOLE_SERIES} + {_DRIFT_PENALTY})"
-        f" * (t - regr_avgx(s, t) {WHOLE_SERIES})"
+        .selectExpr("*", f"nvl2(ratio, {clipped}, NULL) AS standing")
     )
-    forecast = f"coalesce(trend, crop_mean) * coalesce(avg(s) {WHOLE_SERIES} + {drift}, 1)"
-    return standings.selectExpr(
-        *KEY,
-        YIELD,
-        f"round(coalesce(avg(known) {WHOLE_SERIES}, crop_mean), 10) AS baseline_yield",
-        f"round({forecast}, 4) AS predicted_yield",
-    ).where(F.col("year") > last_training_year)
 
 
 def impute_intensity(panel: DataFrame) -> DataFrame:

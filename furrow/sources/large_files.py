@@ -26,6 +26,8 @@ MAX_TASK_BYTES = 512 * 2**20
 
 
 class Dialect(NamedTuple):
+    """What files must agree in to share a scan."""
+
     encoding: str
     delimiter: str
     header: tuple[str, ...]

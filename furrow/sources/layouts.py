@@ -20,6 +20,8 @@ EROSION_EXPORT = "erosion_export"
 
 
 class Survey(NamedTuple):
+    """What a survey export reports, which only its name tells."""
+
     crop: str
     metric: str
 

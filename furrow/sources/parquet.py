@@ -11,6 +11,7 @@ _MIN_SPREAD_BYTES = 2**18
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps the table of this name."""
     return f"{data_dir}/{name}.parquet"
 
 

@@ -76,6 +76,7 @@ class StageFolder:
         return cls(spark, path, "parquet" if is_parquet else "csv")
 
     def location(self, name: str) -> str:
+        """The table's own folder."""
         return f"{self.path}/{name}"
 
     def is_complete(self, name: str) -> bool:

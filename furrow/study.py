@@ -86,6 +86,7 @@ class Scope:
 
     @property
     def years(self) -> range:
+        """All years of the study."""
         return range(self.first_year, self.last_year + 1)
 
     @property

@@ -100,6 +100,18 @@ def test_median_and_mad_are_exact(spark, max_rows):
     )
 
 
+def test_tiles_and_slices_come_out_the_same_after_losing_all_shuffle_output(spark):
+    rows = spark.range(600).repartition(5).selectExpr("int(id % 50 = 0) AS key", "id")
+    tiled = balanced_join(rows, rows.toDF("key", "other"), ["key"], tile_rows=64)
+    sliced = OrderedGroups.of(rows, ["key"], ["id"], max_rows=20).row_number("place").rows()
+    for result in tiled, sliced:
+        per_task = result.groupBy(F.spark_partition_id()).agg(F.sum(F.hash(*result.columns)))
+        before = per_task.collect()
+        environment = spark._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        assert_same_rows(per_task.collect(), before)
+
+
 def test_audit_counts_null_keys_as_equal(spark):
     rows = [(1, None, "x"), (1, None, "y"), (1, 2, "z")]
     frame = literal_table(spark, rows, "a INT, b INT, c STRING")
