@@ -1,7 +1,5 @@
 """Robust straight lines with a fixed Huber threshold, for several pairs at once."""
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -65,13 +63,13 @@ class LineSearch:
     def __init__(self, centre: float, x_range: float, level: float, delta: float) -> None:
         self.centre, self.x_range, self.delta = centre, x_range, delta
         self.trial = self.best = np.array([level, 0.0])
-        self.best_sums = Row(loss=math.inf)
+        self.best_sums: Row | None = None
         self.damping = 0.01
         self.converged = False
 
     def advance(self, sums: Row) -> None:
         """Take in the sums at the trial line and choose the next trial."""
-        if sums.loss <= self.best_sums.loss * (1 + 1e-12) or self.damping == 1:
+        if self.best_sums is None or sums.rise <= 0 or self.damping == 1:
             self.best, self.best_sums = self.trial, sums
             self.damping = max(self.damping / 10, _MIN_DAMPING)
         else:
@@ -91,29 +89,33 @@ class LineSearch:
 
 
 def _loss_sums(points: DataFrame, searches: dict[int, LineSearch]) -> DataFrame:
-    """At each pair's trial line: the loss, its downhill gradient and two parts of its curvature."""
-    trials = literal_table(
+    """At each trial line: the loss's `rise` over the best line, its gradient and its curvature.
+
+    The rise is taken point by point, so that one absurd value cannot drown it in rounding. `old`
+    and `new` are a point's residuals from the best line and from the trial line.
+    """
+    lines = literal_table(
         points.sparkSession,
-        [(pair, search.centre, search.delta, *search.trial) for pair, search in searches.items()],
-        "pair INT, centre DOUBLE, delta DOUBLE, level DOUBLE, slope DOUBLE",
+        [(pair, s.centre, s.delta, *s.best, *(s.trial - s.best)) for pair, s in searches.items()],
+        "pair INT, centre DOUBLE, delta DOUBLE, level DOUBLE, slope DOUBLE, "
+        "level_step DOUBLE, slope_step DOUBLE",
     )
-    moments = "array(sum({0}), sum({0} * d), sum({0} * d * d))"
+    clip = "greatest(-delta, least(delta, {}))".format
+    loss = "{0}_pull * ({0} - {0}_pull / 2)".format
+    moments = "array(sum({0}), sum({0} * d), sum({0} * d * d))".format
     return (
-        points.join(F.broadcast(trials), "pair")
-        .selectExpr(
-            "pair",
-            "delta",
-            "x_value - centre AS d",
-            "y_value - level - slope * (x_value - centre) AS e",
-        )
-        .selectExpr("*", "greatest(-delta, least(delta, e)) AS clipped")
+        points.join(F.broadcast(lines), "pair")
+        .selectExpr("*", "x_value - centre AS d")
+        .selectExpr("*", "y_value - level - slope * d AS old", "level_step + slope_step * d AS up")
+        .selectExpr("*", "old - up AS new")
+        .selectExpr("*", f"{clip('old')} AS old_pull", f"{clip('new')} AS new_pull")
         .groupBy("pair")
         .agg(
             *aggregates(
-                loss="sum(clipped * (e - clipped / 2))",
-                pull="array(sum(clipped), sum(clipped * d))",
-                inside=moments.format("IF(clipped = e, 1D, 0D)"),
-                outside=moments.format("IF(clipped = e, 0D, clipped / e)"),
+                rise=f"sum(IF(new_pull = old_pull, -new_pull * up, {loss('new')} - {loss('old')}))",
+                pull="array(sum(new_pull), sum(new_pull * d))",
+                inside=moments("IF(new_pull = new, 1D, 0D)"),
+                outside=moments("IF(new_pull = new, 0D, new_pull / new)"),
             )
         )
     )

@@ -47,6 +47,16 @@ def test_huber_lines_are_optimal_on_awkward_samples(spark):
         dense.assert_huber_optimal(*samples[pair], delta, slope, intercept)
 
 
+def test_huber_lines_are_optimal_beside_an_absurd_value(spark):
+    draw, samples = np.random.default_rng(5), []
+    for absurd in [1e12, -1e18, 1e100] * 10:
+        x = np.repeat(draw.uniform(0, 100, draw.choice([2, 3, 6])), draw.choice([3, 4, 30]))
+        y = draw.choice([0, 2, 50]) * x + draw.standard_cauchy(len(x))
+        samples.append((x, np.r_[absurd, y[1:]]))
+    for pair, _, *line in rows_of(huber_lines(points_table(spark, samples))):
+        dense.assert_huber_optimal(*samples[pair], *line)
+
+
 def test_huber_line_is_null_without_enough_spread(spark):
     samples = [([1, 2], [1, 5]), ([1, 1, 1], [1, 2, 3]), ([1, 2, 3], [4, 4, 9])]
     expected = [(0, 2, 4.0, None, None), (1, 3, 2.0, None, None), (2, 3, 0.0, None, None)]

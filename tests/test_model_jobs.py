@@ -20,6 +20,11 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(params=["awkward_data", "medium_data"])
+def few_or_many_states(request):
+    return request.getfixturevalue(request.param)
+
+
 def run(spark, job: str, data_dir: str) -> pd.DataFrame:
     return JOBS[job](spark, data_dir).toArrow().to_pandas()
 
@@ -51,6 +56,21 @@ def test_empty_tables(spark, empty_data, job, rows):
     assert len(run(spark, job, empty_data)) == rows
 
 
+@pytest.mark.parametrize(
+    "job, column",
+    {
+        "forecast_yield": "predicted_yield",
+        "impute_pesticide_intensity": "estimate",
+        "score_suspect_pesticide_reports": "score",
+        "adoption_causal_effect": "effect",
+    }.items(),
+)
+def test_dirty_rows_give_finite_and_repeatable_estimates(spark, awkward_data, job, column):
+    first, second = (JOBS[job](spark, awkward_data).toArrow() for _ in range(2))
+    assert len(first) > 0 and np.isfinite(first[column].to_numpy()).all()
+    assert_same_rows(first, second)
+
+
 def test_two_way_yield_effects(spark, data_dir):
     fitted = run(spark, "two_way_yield_effects", data_dir)
     assert len(fitted) == len(table(data_dir, "collapse_panel"))
@@ -122,10 +142,10 @@ def test_cluster_compound_profiles(spark, data_dir):
     assert (found.distance**2).sum() <= 0.95 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
-def test_approx_panel_quantiles(spark, medium_data):
-    values = table(medium_data, "panel_values").query("measure in (@INTENSITY, @YIELD)")
+def test_approx_panel_quantiles(spark, few_or_many_states):
+    values = table(few_or_many_states, "panel_values").query("measure in (@INTENSITY, @YIELD)")
     groups = values.groupby(["year", "crop", "measure"]).value
-    bands = run(spark, "approx_panel_quantiles", medium_data)
+    bands = run(spark, "approx_panel_quantiles", few_or_many_states)
     assert len(bands) == len(groups)
     for year, crop, measure, n, *quantiles in bands.itertuples(index=False):
         ordered = np.sort(groups.get_group((year, crop, measure)))
@@ -164,9 +184,9 @@ def test_in_season_forecast_errors(spark, data_dir):
     assert_same_rows(JOBS["in_season_forecast_errors"](spark, data_dir), expected)
 
 
-def test_sample_scatter_points(spark, medium_data):
-    points = table(medium_data, "collapse_panel").dropna(subset=["ht_pct", INTENSITY])
-    sample = run(spark, "sample_scatter_points", medium_data)
+def test_sample_scatter_points(spark, few_or_many_states):
+    points = table(few_or_many_states, "collapse_panel").dropna(subset=["ht_pct", INTENSITY])
+    sample = run(spark, "sample_scatter_points", few_or_many_states)
     sizes, drawn = points.groupby(["year", "crop"]).size(), sample.groupby(["year", "crop"])
     assert drawn.state.nunique().to_dict() == sizes.clip(upper=25).to_dict()
     assert np.allclose(drawn.weight.sum(), sizes)
