@@ -2,6 +2,7 @@
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,6 +17,8 @@ MAX_FITTED_FEATURES = 100_000
 _PROFILES_PER_TASK = 100_000
 _MIN_TASKS = 4
 _MAX_ATTEMPTS = 10
+# Centres have settled once they move by less than this share of the profiles' spread.
+_SETTLED = 1e-3
 
 
 def cluster_profiles(
@@ -57,17 +60,20 @@ def _sparse_vector(width: int) -> Column:
 def _fit(profiles: DataFrame, width: int, k: int, seed: int) -> KMeansModel:
     """K-means on the distinct profiles, weighted by their copies.
 
-    The seeding draws by partition and position, so both are made to follow from the data alone.
+    The seeding draws by partition and position, so both are made to follow from the owners'
+    names. The values would not do: a change in their last digit would reshuffle everything.
     """
     tasks = max(_MIN_TASKS, profiles.count() // _PROFILES_PER_TASK)
     training = materialize(
         profiles.groupBy("fitted")
-        .count()
-        .repartition(tasks, "fitted")
-        .sortWithinPartitions("fitted")
+        .agg(*aggregates(count="count(*)", first_owner="min(owner)"))
+        .repartition(tasks, "first_owner")
+        .sortWithinPartitions("first_owner")
         .select(_sparse_vector(width).alias("features"), "count")
     )
     means = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=100, solver="row")
+    variances = training.select(Summarizer.variance(F.col("features"))).first()[0]
+    means.setTol(_SETTLED * float(variances.norm(1)) ** 0.5)
     for attempt in range(_MAX_ATTEMPTS):
         model = means.setSeed(seed + attempt).setInitSteps(2 + attempt * k).fit(training)
         sizes = model.summary.clusterSizes

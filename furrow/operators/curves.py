@@ -9,14 +9,16 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.session import task_count
+
 # Executors then need only NumPy and pandas, not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Range = tuple[float, float]
 
 _SERIES_PER_BLOCK = 256
-_GRID_RATES, _GRID_MIDPOINTS, _STARTS = 24, 121, 3
-_REFINEMENTS = 40
+_GRID_RATES, _GRID_MIDPOINTS, _STARTS = 30, 121, 5
+_MAX_REFINEMENTS = 40
 
 
 def logistic_curves(
@@ -48,6 +50,8 @@ def logistic_curves(
 
     return (
         frame.where(F.col(value).isNotNull())
+        # Fitting costs far more than the series' few bytes suggest, so keep every task busy.
+        .repartition(task_count(frame.sparkSession), *keys)
         .groupBy(*keys)
         .agg(F.collect_list(F.struct(period, value)).alias("points"))
         .withColumn("n", F.size("points"))
@@ -62,10 +66,10 @@ def fit_block(
 ) -> np.ndarray:
     """Ceiling, rate, midpoint and RMSE for each row of `table`, where NaN is a gap.
 
-    The loss can have several valleys. The best slow, medium and steep curve on a grid are each
-    refined, and the best of the three is kept.
+    The loss can have several valleys: a flat series may be the middle of a very slow curve or the
+    top of a steep one. So the best grid point of each band of rates is refined, and the best kept.
     """
-    rates = lower[1] + (upper[1] - lower[1]) * np.linspace(0.02, 1, _GRID_RATES) ** 2
+    rates = lower[1] + (upper[1] - lower[1]) * np.geomspace(0.001, 1, _GRID_RATES)
     starts = [_grid_start(band, times, table, lower, upper) for band in np.split(rates, _STARTS)]
     fits = np.stack([_refine(start, times, table, lower, upper) for start in starts])
     return fits[fits[:, :, 3].argmin(axis=0), np.arange(len(table))]
@@ -89,30 +93,48 @@ def _grid_start(
     return np.column_stack([ceiling[np.arange(len(best)), best], rate[best], midpoint[best]])
 
 
+def _errors(params: np.ndarray, times: np.ndarray, table: np.ndarray) -> np.ndarray:
+    errors = table - params[:, :1] * _shape(times, params[:, 1], params[:, 2])
+    return np.where(np.isnan(table), 0, errors)
+
+
 def _refine(
     params: np.ndarray, times: np.ndarray, table: np.ndarray, lower: np.ndarray, upper: np.ndarray
 ) -> np.ndarray:
-    """Levenberg-Marquardt steps in which a parameter pressing on its bound is held there."""
-    seen, values = ~np.isnan(table), np.nan_to_num(table)
-
-    def errors(curve: np.ndarray) -> np.ndarray:
-        return seen * (values - curve[:, :1] * _shape(times, curve[:, 1], curve[:, 2]))
-
-    damping = np.full(len(params), 1e-3)
-    for _ in range(_REFINEMENTS):
-        shape, error = _shape(times, params[:, 1], params[:, 2]), errors(params)
-        steepness = params[:, :1] * shape * (1 - shape)
-        slopes = [shape, steepness * (times - params[:, 2:]), -steepness * params[:, 1:2]]
-        jacobian = np.stack(slopes, axis=1) * seen[:, None]
-        pull = (jacobian * error[:, None]).sum(axis=2)
-        free = ~((params <= lower) & (pull < 0) | (params >= upper) & (pull > 0))
-        jacobian *= free[:, :, None]
-        normal = jacobian @ jacobian.transpose(0, 2, 1)
-        normal += np.eye(3) * (damping[:, None, None] * normal + 1e-12)
-        step = np.linalg.solve(normal, (pull * free)[:, :, None])[:, :, 0]
-        trial = np.clip(params + step, lower, upper)
-        better = (errors(trial) ** 2).sum(axis=1) < (error**2).sum(axis=1)
-        params = np.where(better[:, None], trial, params)
-        damping = np.clip(np.where(better, damping / 5, damping * 5), 1e-9, 1e9)
-    rmse = np.sqrt((errors(params) ** 2).sum(axis=1) / seen.sum(axis=1))
-    return np.column_stack([params, rmse])
+    """Levenberg-Marquardt steps for each series until they stop paying; adds the RMSE."""
+    params, damping = params.copy(), np.full(len(params), 1e-3)
+    loss = (_errors(params, times, table) ** 2).sum(axis=1)
+    active = np.arange(len(params))
+    for _ in range(_MAX_REFINEMENTS):
+        trial = _step(params[active], damping[active], times, table[active], lower, upper)
+        gain = loss[active] - (_errors(trial, times, table[active]) ** 2).sum(axis=1)
+        params[active[gain > 0]] = trial[gain > 0]
+        loss[active] -= np.maximum(gain, 0)
+        damping[active] = np.maximum(damping[active] * np.where(gain > 0, 0.2, 5), 1e-9)
+        active = active[np.abs(gain) > 1e-7 * loss[active] + 1e-12]
+        if len(active) == 0:
+            break
+    squares = (_errors(params, times, table) ** 2).sum(axis=1)
+    return np.column_stack([params, np.sqrt(squares / (~np.isnan(table)).sum(axis=1))])
+
+
+def _step(
+    params: np.ndarray,
+    damping: np.ndarray,
+    times: np.ndarray,
+    table: np.ndarray,
+    lower: np.ndarray,
+    upper: np.ndarray,
+) -> np.ndarray:
+    """The next parameters to try. One that presses on its bound is held there."""
+    shape = _shape(times, params[:, 1], params[:, 2])
+    steepness = params[:, :1] * shape * (1 - shape)
+    slopes = [shape, steepness * (times - params[:, 2:]), -steepness * params[:, 1:2]]
+    jacobian = np.stack(slopes, axis=1) * ~np.isnan(table)[:, None]
+    pull = (jacobian * _errors(params, times, table)[:, None]).sum(axis=2)
+    free = ~((params <= lower) & (pull < 0) | (params >= upper) & (pull > 0))
+    jacobian *= free[:, :, None]
+    normal = jacobian @ jacobian.transpose(0, 2, 1)
+    normal += np.eye(3) * (damping[:, None, None] * normal + 1e-12)
+    step = np.linalg.solve(normal, (pull * free)[:, :, None])[:, :, 0]
+    return np.clip(params + step, lower, upper)

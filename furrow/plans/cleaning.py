@@ -1,4 +1,4 @@
-"""Raw exports to typed tables. Only the adoption pivot needs a shuffle."""
+"""Raw exports to typed tables, each by its own source's rules."""
 
 from collections.abc import Sequence
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.stats import CONSTANT_RANGE
 from furrow.functions.text import clean_label, fold_label
-from furrow.operators.columns import aggregates
+from furrow.operators.columns import aggregates, require_columns
 from furrow.operators.ordered import MAX_GROUP_ROWS, OrderedGroups
 from furrow.plans import cleaning
 from furrow.sources import layouts
@@ -75,12 +75,13 @@ def published_by(moment: str) -> Column:
 def forecast_errors(figures: DataFrame) -> DataFrame:
     """How far each kind of in-season estimate lay from the final figure, in percent of that.
 
-    `figures` needs `ref_period`. Of several figures for one key and period the latest counts.
-    Medians and the tail come from a sketch, since a few slipped digits would swamp a mean.
+    Of several figures for one key and period the latest counts. The errors are given as approximate
+    quantiles, since a few slipped digits would swamp a mean.
     """
+    require_columns(figures, ["ref_period"], "the survey export")
+    period = F.upper(clean_label("ref_period")).alias("ref_period")
     latest = materialize(
-        figures.groupBy(*ESTIMATE_KEY, F.upper(clean_label("ref_period")).alias("ref_period"))
-        .agg(*aggregates(estimate=f"{_LATEST}.estimate"))
+        figures.groupBy(*ESTIMATE_KEY, period).agg(*aggregates(estimate=f"{_LATEST}.estimate"))
     )
     finals = latest.where(f"ref_period = '{FINAL_PERIOD}' AND estimate > 0")
     error = "100 * (estimate - final) / final"

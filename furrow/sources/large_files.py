@@ -1,7 +1,7 @@
 """Reading exports of unknown dialect that come as a few large files.
 
-The rows are read by Spark's CSV source, which spreads a file over many tasks. Many small files
-are better served by `furrow.sources.small_files`.
+The rows are read by Spark's CSV source, or by `split_files` where that could not spread a huge
+file over many tasks. Many small files are better served by `small_files`.
 """
 
 from collections import defaultdict

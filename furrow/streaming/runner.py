@@ -76,8 +76,13 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(filesystem.escape_glob(folder))
+    return (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", files_per_batch)
+        # By default Spark skips a file whose date is a week before that of the newest one.
+        .option("maxFileAge", "36500d")
+        .parquet(filesystem.escape_glob(folder))
+    )
 
 
 def backfill(spark: SparkSession, table: str, schema: str, landing: str, batches: int) -> DataFrame:

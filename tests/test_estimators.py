@@ -17,6 +17,7 @@ from tests import dense
 from tests.support import assert_same_rows, rows_of
 
 POINTS = "pair INT, x_value DOUBLE, y_value DOUBLE"
+CURVE_BOUNDS = np.array([0.0, 0, 1980]), np.array([100.0, 2, 2040])
 
 
 def points_table(spark, samples):
@@ -121,11 +122,17 @@ def test_logistic_fit_is_as_good_as_a_fine_grid(years, curve, noise, seed):
     times, (ceiling, rate, midpoint) = np.array(sorted(years)), curve
     values = ceiling / (1 + np.exp(-rate * (times - midpoint)))
     values += noise * np.random.default_rng(seed).standard_t(2, len(times))
-    lower, upper = np.array([0.0, 0, 1980]), np.array([100.0, 2, 2040])
-    *params, rmse = fit_block(times, values[None], lower, upper)[0]
+    *params, rmse = fit_block(times, values[None], *CURVE_BOUNDS)[0]
     dense.assert_good_logistic_fit(times, values, *params, rmse)
 
 
+@pytest.mark.parametrize("curve", [(100, 0.01, 1985), (90, 0.002, 2030), (60, 0, 2000)])
+def test_logistic_fit_finds_nearly_flat_curves(curve):
+    times, (ceiling, rate, midpoint) = np.arange(2000, 2020), curve
+    values = ceiling / (1 + np.exp(-rate * (times - midpoint)))
+    assert fit_block(times, values[None], *CURVE_BOUNDS)[0, 3] < 0.01
+
+
 def profile_table(spark, profiles):
     rows = [(owner, f, float(v)) for owner, p in enumerate(profiles) for f, v in enumerate(p) if v]
     return literal_table(spark, rows, "owner INT, feature INT, value DOUBLE")
@@ -148,6 +155,20 @@ def test_clusters_are_as_many_as_the_distinct_profiles_allow(spark, distinct):
     assert set(clusters.cluster) == set(range(min(distinct, 6)))
 
 
+def test_clusters_settle_however_close_the_profiles_lie(spark):
+    profiles = 0.2 + np.random.default_rng(6).normal(0, 1e-5, (300, 5))
+    found = cluster_profiles(profile_table(spark, profiles), 6).toPandas().sort_values("owner")
+    centres = np.array([profiles[found.cluster == cluster].mean(axis=0) for cluster in range(6)])
+    nearest = np.linalg.norm(profiles[:, None] - centres, axis=2).argmin(axis=1)
+    assert (nearest == found.cluster).mean() >= 0.99
+
+
+def test_clusters_ignore_noise_in_the_last_digit(spark):
+    profiles = np.random.default_rng(7).random((80, 6))
+    first, second = (cluster_profiles(profile_table(spark, profiles + e), 6) for e in (0, 1e-15))
+    assert_same_rows(first, second)
+
+
 def test_features_too_rare_to_be_fitted_still_count_in_distances(spark):
     profiles = np.hstack([np.eye(2)[np.arange(12) % 2], 0.1 * np.eye(12)])
     clusters = cluster_profiles(profile_table(spark, profiles), 2, max_fitted_features=2).toPandas()

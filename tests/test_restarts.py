@@ -1,7 +1,9 @@
 """Builds, merges and streams that are stopped, repeated or fed in another order."""
 
 import dataclasses
+import os
 import shutil
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -163,12 +165,33 @@ def test_a_stream_resumes_after_stopping_between_write_and_commit(
 def test_a_table_of_parts_is_streamed_in_place_and_followed(spark, awkward_data, tmp_path):
     for part in range(3):
         land(awkward_data, "export_files", tmp_path / "export_files.parquet", part)
+        # Each part is a year older than the last, as when an archive is copied with its dates.
+        written = time.time() - part * 365 * 24 * 3600
+        os.utime(tmp_path / f"export_files.parquet/{part}.parquet", (written, written))
         ledger = streams.stream_file_intake(spark, str(tmp_path), f"{tmp_path}/job")
     assert_same_rows(ledger, expected_results(awkward_data)["stream_file_intake"])
     assert not (tmp_path / "job/landing").exists()
     assert spark.read.parquet(f"{tmp_path}/job/rejected/*").count() == 3
 
 
+def test_a_running_stream_takes_a_file_with_an_old_date(spark, awkward_data, tmp_path):
+    land(awkward_data, "export_files", tmp_path / "in", 0)
+    job = files.intake_job(watch_folder(spark, f"{tmp_path}/in", files.FILE_SCHEMA, 9), tmp_path)
+    query = job.start()
+    try:
+        for part in 1, 2:
+            query.processAllAvailable()
+            land(awkward_data, "export_files", tmp_path, part)
+            os.utime(tmp_path / f"{part}.parquet", (1e9, 1e9))
+            os.link(tmp_path / f"{part}.parquet", tmp_path / f"in/{part}.parquet")
+        # The first wait may end on a listing that began before the last file landed.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.read(), expected_results(awkward_data)["stream_file_intake"])
+
+
 def test_a_second_run_over_a_single_file_adds_nothing(spark, awkward_data, tmp_path):
     for _ in range(2):
         totals = streams.stream_pesticide_totals(spark, awkward_data, str(tmp_path))
