@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The results of `materialize`, so that an operator handed one does not copy it again.
 _checkpoints: WeakSet[DataFrame] = WeakSet()
@@ -55,3 +56,22 @@ def materialize(frame: DataFrame) -> DataFrame:
         frame = frame.checkpoint()
         _checkpoints.add(frame)
     return frame
+
+
+def store(frame: DataFrame, purpose: str) -> DataFrame:
+    """Like `materialize`, but as a Parquet table: compressed, and read column by column.
+
+    Nothing depends on the shuffles behind the table once it is written, so they are freed at once.
+    The table itself lasts until the application ends.
+    """
+    spark = frame.sparkSession
+    folder = new_run_folder(spark, purpose)
+    cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        frame.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
+    files, location = filesystem.resolve(spark, folder)
+    files.deleteOnExit(location)
+    return spark.read.schema(frame.schema).parquet(filesystem.escape_glob(folder))
