@@ -1,12 +1,30 @@
 """The corpus operators applied to the tables of a data folder, with production settings."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow import filesystem
-from furrow.llm import decontamination, near_duplicates, substring_dedup
+from furrow.llm import (
+    decontamination,
+    licences,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    substring_dedup,
+    toxicity,
+)
+from furrow.llm.rows import text_bytes
 from furrow.sources.parquet import table_path
 
+QUALITY_THRESHOLD = 0.7
+TOXICITY_THRESHOLD = 0.5
+SHARDS = 16
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
@@ -21,6 +39,92 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
+def _in_fold(remainder: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == remainder
+
+
+def _predictions(scored: DataFrame, score: str, held_out: Column, threshold: float) -> DataFrame:
+    predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Learn from the documents labelled toxic. The other labels only tell how common those are."""
+    prior = labels.agg(F.zeroifnull(F.avg("toxic"))).first()[0]
+    return toxicity.train_toxicity(docs, labels.where(F.col("toxic") == 1), prior)
+
+
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' token ids, cut to fit a sequence. The folder defaults to `TOKENIZER_DIR`."""
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    examples = packing.document_examples(docs.select("doc_id", "text"), vocabulary, END_OF_DOCUMENT)
+    return packing.cut(examples.drop("text"))
+
+
+def packing_plan(pieces: DataFrame) -> DataFrame:
+    """Where each of the `document_pieces` goes, with a checksum of its ids in place of them."""
+    summary = pieces.select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        F.col("example_tokens").alias("doc_tokens"),
+        "loss_tokens",
+    )
+    return packing.place(summary).drop("loss_tokens")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, learnt from the good labels of all but a held-out quarter."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(2, 4)
+    trusted = read_table(spark, data_dir, "labels").where(~held_out & (F.col("quality") == 1))
+    scored = quality.score_quality(docs, quality.train_quality(docs, trusted))
+    return _predictions(scored, "quality", held_out, QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt from the toxic labels of all but a held-out fifth."""
+    docs, held_out = _texts(spark, data_dir), _in_fold(0, 5)
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return _predictions(toxicity.score_toxicity(docs, model), "toxicity", held_out, TOXICITY_THRESHOLD)
+
+
+def stated_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the licence sentences that show it."""
+    return licences.scan_licences(_texts(spark, data_dir)).drop("text")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 tokens."""
+    return packing_plan(document_pieces(_texts(spark, data_dir), tokenizer_dir))
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
+    """Shards of near-equal bytes, each with documents of like length, layout and script.
+
+    These three follow from the text, so equal texts meet at one point and tend to share a shard.
+    """
+    size = F.length(text_bytes()).cast("long") + 1
+    described = _texts(spark, data_dir).select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(text_bytes()).alias("text_crc32"),
+        F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("lines"),
+        (size / (F.zeroifnull(F.length("text")) + 1)).alias("bytes_per_char"),
+    )
+    dimensions = [F.log("size"), F.log("lines"), "bytes_per_char"]
+    assigned = sharding.assign_shards(described, dimensions, "size", shards=shards, group="text_crc32")
+    return assigned.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document quote the benchmark, ten or more in a row, and which items."""
     items = read_table(spark, data_dir, "benchmark")

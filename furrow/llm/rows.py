@@ -1,6 +1,6 @@
 """How the operators read documents and hand results back."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,3 +43,13 @@ def disclose(frame: DataFrame, **results: Column) -> DataFrame:
     columns = {name: F.col("row")[name] for name in frame.schema["row"].dataType.names}
     kept = {name.lower() if name.lower() in results else name: c for name, c in columns.items()}
     return frame.select(*[column.alias(name) for name, column in (kept | results).items()])
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """A constant, non-empty array of integers. It is one literal in the plan, whatever its size."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often `body` uses it. Spark does not do so inside lambdas."""
+    return F.transform(F.array(value), body)[0]
