@@ -50,25 +50,32 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
-def count_parts(spark: SparkSession, folder: str) -> int:
-    """The number of entries in a folder that are not hidden."""
-    filesystem, location = resolve(spark, f"{escape_glob(folder)}/[!_.]*")
-    return len(filesystem.globStatus(location))
+def version(spark: SparkSession, path: str) -> str:
+    """A name for the present state of a file, made of its modification time and size."""
+    filesystem, location = resolve(spark, path)
+    status = filesystem.getFileStatus(location)
+    return f"{status.getModificationTime()}-{status.getLen()}"
+
+
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Give a finished folder the name under which others look for it."""
+    filesystem, location = resolve(spark, path)
+    filesystem.mkdirs(location.getParent())
+    if not filesystem.rename(resolve(spark, written)[1], location):
+        raise OSError(f"could not rename {written} to {path}")
 
 
-def data_files(spark: SparkSession, path: str) -> dict[str, int]:
-    """The size of the file at `path`, or of each file in that folder, unless empty or hidden."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write or replace a small text file."""
     filesystem, location = resolve(spark, path)
-    sizes = [
-        (status.getPath().toString(), status.getLen())
-        for status in filesystem.listStatus(location)
-        if status.isFile() and not status.getPath().getName().startswith(("_", "."))
-    ]
-    return {file: size for file, size in sorted(sizes) if size > 0}
+    with closing(filesystem.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
-def read_head(spark: SparkSession, path: str, size: int) -> bytes:
-    """Up to `size` bytes from the start of a file."""
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
     filesystem, location = resolve(spark, path)
+    if not filesystem.exists(location):
+        return None
     with closing(filesystem.open(location)) as stream:
-        return bytes(stream.readNBytes(size))
+        return bytes(stream.readAllBytes()).decode()

@@ -29,7 +29,6 @@ MISSING_WORDS = (
 # whatever the length of a cell. A quote opens a cell only as its first character.
 _RECORD = r'(?:[^"\r\n]++|(?<![^%1$s\n])"(?:[^"]++|"")*+"|"|\r(?!\n))++'
 _CELL = r'((?:"(?:[^"]++|"")*+")?+[^%1$s]*+)[%1$s]'
-_OPEN_CELL = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^%1$s]*+[%1$s])*+"(?:[^"]++|"")*+\z'
 
 # Per byte order: a whole character, a leading surrogate, a trailing surrogate and U+FFFD.
 _UTF16_UNITS = {
@@ -137,11 +136,6 @@ def split_cells(record: str, delimiter: str) -> Column:
     )
 
 
-def ends_in_quotes(line: str, delimiter: str) -> Column:
-    """Whether a line that starts a record leaves a quoted cell open."""
-    return F.expr(f"{line} RLIKE {_pattern(_OPEN_CELL, delimiter)}")
-
-
 def unquote_sql(cell: str) -> str:
     """SQL for a cell's text without its enclosing quotes, and with doubled quotes made single."""
     inner = f"substr({cell}, 2, length({cell}) - 2)"

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.plans import build, intake
-from furrow.sources.layouts import EROSION_LAYOUT, PESTICIDE_LAYOUT, SURVEY_LAYOUT, Layout
+from furrow.sources.layouts import EROSION_LAYOUT, PESTICIDE_LAYOUT, SURVEY_LAYOUT, Exports, Layout
 from furrow.sources.small_files import read_files
 from furrow.sources.stages import StageFolder
 from furrow.workspace import materialize, new_run_folder, scratch_folder
@@ -84,12 +84,11 @@ def build_panel_from_files(
     """Build the stages and panels from all folders' valid files, and return the collapsed panel."""
     out_dir = out_dir or new_run_folder(spark, "panel")
     with scratch_folder(spark, "decoded") as scratch:
-        checked = intake.stored_by_kind(intake.validated(read_files(spark, data_dir)), scratch)
-        StageFolder(spark, out_dir).write(REJECTED_FILES, intake.rejected(checked))
-        return build.build_panels(
-            spark,
-            lambda: intake.pooled_exports(checked),
-            out_dir,
-            refresh=refresh,
-            file_format=file_format,
-        ).collapsed
+
+        def open_exports() -> Exports:
+            checked = intake.stored_by_kind(intake.validated(read_files(spark, data_dir)), scratch)
+            StageFolder(spark, out_dir).write(REJECTED_FILES, intake.rejected(checked))
+            return intake.pooled_exports(checked)
+
+        options = {"refresh": refresh, "file_format": file_format}
+        return build.build_panels(spark, open_exports, out_dir, **options).collapsed

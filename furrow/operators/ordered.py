@@ -56,10 +56,6 @@ class OrderedGroups:
         """Keep some rows; later steps see only those."""
         return replace(self, frame=self.frame.where(condition))
 
-    def with_column(self, name: str, value: Column) -> "OrderedGroups":
-        """Add a column that depends on its own row only."""
-        return replace(self, frame=self.frame.withColumn(name, value))
-
     def running_sum(self, name: str, weight: Column) -> "OrderedGroups":
         """Add the sum of `weight` from the start of the group through each row."""
         so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, 0)

@@ -61,7 +61,8 @@ def store_stages(exports: Exports, processed: StageFolder, scope: Scope = DEFAUL
         processed.write(stage, stage_rows(stage, exports, scope))
 
     check_panel_inputs(exports)
-    map_concurrently(processed.spark, store, STAGE_MEASURES)
+    with processed.replacing_set():
+        map_concurrently(processed.spark, store, STAGE_MEASURES)
 
 
 def describe_stages(processed: StageFolder) -> DataFrame:
@@ -100,12 +101,12 @@ def build_panels(
     """Store stages and full panel in `path/processed`, and the collapsed one in `path/analysis`.
 
     Four complete stages are reused, however old, and the exports are then not even opened. If any
-    stage is absent or half written, or on `refresh`, all four are rebuilt so that they stem from
-    the same delivery. Widening the scope needs a refresh.
+    stage is absent or half written, if a rebuild was stopped, or on `refresh`, all four are rebuilt
+    so that they stem from the same delivery. Widening the scope needs a refresh.
     """
     processed = StageFolder(spark, f"{path}/processed", file_format)
     analysis = StageFolder(spark, f"{path}/analysis", file_format)
-    rebuild = refresh or not all(processed.is_complete(stage) for stage in STAGE_MEASURES)
+    rebuild = refresh or not processed.has_set(STAGE_MEASURES)
     log.info("%s the stages in %s", "Rebuilding" if rebuild else "Reusing", processed.path)
     if rebuild:
         store_stages(open_exports(), processed, scope)

@@ -1,28 +1,27 @@
-"""Reading exports of unknown dialect that come as a few large files.
+"""Reading exports of unknown dialect, of any size and in any number of parts.
 
-The rows are read by Spark's CSV source, or by `split_files` where that could not spread a huge
-file over many tasks. Many small files are better served by `small_files`.
+One distributed pass finds each part's dialect and header. Spark's CSV source then reads all
+records, with one scan for each distinct dialect. Many small files that each have a header of their
+own are better served by `small_files`.
 """
 
-from collections import defaultdict
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from furrow import filesystem
 from furrow.functions import delimited
-from furrow.operators.columns import literal_table, select_by_position, with_computed
+from furrow.operators.columns import select_by_position, with_computed
 from furrow.operators.keys import stack
-from furrow.sources import split_files
-from furrow.sources.small_files import cell_at, count_data_records, with_header
+from furrow.sources.small_files import with_header
+from furrow.workspace import materialize
 
-MAX_HEADER_BYTES = 16 * 1024
-# The header of every part is fetched in turn, which stops being cheap at about this many parts.
-MAX_PARTS = 10_000
-MAX_TASK_BYTES = 512 * 2**20
+# The bytes of a line that is empty in some encoding: a byte order mark, a carriage return, zeros.
+_BLANK_LINE = r"\A(?:\xEF\xBB\xBF|\xFF\xFE|\xFE\xFF)?[\r\x00]*\z"
+_LONGEST_BLANK_LINE = 5
 
 
 class Dialect(NamedTuple):
@@ -31,107 +30,142 @@ class Dialect(NamedTuple):
     encoding: str
     delimiter: str
     header: tuple[str, ...]
-    # Whether the CSV source is unable to split such a file.
+    # Whether blank lines come before the header.
+    late_header: bool
+    # UTF-16 and line breaks inside cells keep the CSV source from splitting a file.
     needs_one_task: bool
 
 
-def read_delimited(
-    spark: SparkSession, path: str, max_task_bytes: int = MAX_TASK_BYTES
-) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str) -> DataFrame:
     """A headed text file, or a folder of them, as untrimmed strings with missing values null.
 
-    The parts of a folder may differ in encoding, delimiter and columns. Those that agree share a
-    scan, and the scans are stacked by exact header name.
+    Records end at LF or CRLF, which a file may mix. The parts of a folder may differ in encoding,
+    delimiter and columns, and are stacked by exact header name. A carriage return at the very end
+    of a record counts as part of its line end, even if it is quoted.
     """
-    sizes = filesystem.data_files(spark, path)
-    if len(sizes) > MAX_PARTS:
-        raise ValueError(f"{path} has over {MAX_PARTS} parts; read it as delivered files instead")
-    scans = defaultdict(list)
-    for part, dialect in detect_dialects(spark, list(sizes)).items():
-        if dialect.header:
-            too_large = dialect.needs_one_task and sizes[part] > max_task_bytes
-            scan = _scan_lines if too_large else _scan_csv
-            scans[scan, dialect].append(filesystem.escape_glob(part))
-    if not scans:
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"there is no file or folder {path}")
+    groups = _paths_by_dialect(detect_dialects(spark, path), path)
+    if not groups:
         return spark.range(0).select()
 
     # Until the end, a column is named for its header's place among all headers.
-    names = list(dict.fromkeys(name for _, dialect in scans for name in dialect.header))
+    names = dict.fromkeys(name for dialect in groups for name in dialect.header)
+    places = {name: f"c{place}" for place, name in enumerate(names)}
     tables = []
-    for (scan, dialect), paths in scans.items():
-        positions = {f"c{names.index(name)}": dialect.header.index(name) for name in dialect.header}
-        tables.append(select_by_position(scan(spark, paths, dialect), positions))
+    for dialect, paths in groups.items():
+        positions = {places[name]: dialect.header.index(name) for name in dialect.header}
+        tables.append(select_by_position(_scan(spark, dialect, paths), positions))
     return stack(tables).toDF(*names)
 
 
-def detect_dialects(spark: SparkSession, parts: list[str]) -> dict[str, Dialect]:
-    """The dialect of each file of one folder, by the same rules as for small files."""
-    if not parts:
-        return {}
-    facts = _whole_file_facts(spark, parts)
-    heads = literal_table(
-        spark,
-        [(p, filesystem.read_head(spark, p, MAX_HEADER_BYTES), *facts[p]) for p in parts],
-        "path STRING, file_bytes BINARY, unmarked STRING, open_quote BOOLEAN",
+def detect_dialects(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each `file` at `path` that has a header, with the fields of its `Dialect`.
+
+    Without a byte order mark, a zero byte in the header line means UTF-16. Spark replaces
+    undecodable bytes silently, so UTF-8 is told from Latin-1 by checking every line.
+    """
+    lines = _lines(spark, path)
+    files = materialize(
+        lines.groupBy("file").agg(
+            F.expr("min_by(struct(line, filled), place) AS first_line"),
+            F.expr("min_by(struct(line, open), IF(filled, place, NULL)) AS top"),
+            F.expr("bool_or(open) AS any_open"),
+            # With a set among the aggregates, Spark hashes the lines instead of sorting them.
+            F.expr("NOT array_contains(collect_set(valid), false) AS all_valid"),
+        )
+    ).where("top IS NOT NULL")
+    head = F.expr("IF(first_line.filled, top.line, first_line.line || X'0A' || top.line)")
+    if not files.where("top.open").isEmpty():
+        files = files.join(_multiline_heads(lines, files.where("top.open")), "file", "left")
+        head = F.coalesce("head", head)
+
+    unmarked = delimited.unmarked_encoding(delimited.has_zero_byte("top.line"), F.col("all_valid"))
+    files = files.withColumn(
+        "encoding", F.coalesce(delimited.marked_encoding("first_line.line"), unmarked)
     )
-    encoding = F.coalesce(delimited.marked_encoding("file_bytes"), "unmarked")
-    cut_off = (F.length("file_bytes") == MAX_HEADER_BYTES) & (count_data_records() < 1)
-    found = with_header(with_computed(heads, encoding=encoding)).select(
-        "path", "encoding", "delimiter", "header", "open_quote", cut_off.alias("cut_off")
+    line_feed = F.expr("IF(encoding = 'UTF-16LE', X'0A00', X'0A')")
+    # A UTF-16BE line has the first byte of its line feed, unless the file ends without one.
+    line_feed = F.when(
+        F.expr("encoding = 'UTF-16BE'") & (F.length(head) % 2 == 0), b""
+    ).otherwise(line_feed)
+    return with_header(with_computed(files, file_bytes=F.concat(head, line_feed))).selectExpr(
+        "file",
+        "encoding",
+        "delimiter",
+        "header",
+        "NOT first_line.filled AS late_header",
+        "any_open OR encoding LIKE 'UTF-16%' AS needs_one_task",
     )
-    dialects = {}
-    for row in found.collect():
-        if row.cut_off:
-            raise ValueError(f"the header of {row.path} is longer than {MAX_HEADER_BYTES} bytes")
-        one_task = row.open_quote or row.encoding.startswith("UTF-16")
-        dialects[row.path] = Dialect(row.encoding, row.delimiter, tuple(row.header), one_task)
-    return dialects
 
 
-def _whole_file_facts(spark: SparkSession, parts: list[str]) -> dict[str, tuple[str, bool]]:
-    """Per file: its encoding if it has no byte order mark, and whether a line leaves a quote open.
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every raw `line`: whether it is `filled`, `valid` as UTF-8, and leaves a quote `open`."""
+    size, octets = F.octet_length("value"), F.decode(F.col("value").cast("binary"), "ISO-8859-1")
+    return spark.read.text(filesystem.escape_glob(path), lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.col("value").cast("binary").alias("line"),
+        ((size > _LONGEST_BLANK_LINE) | ~octets.rlike(_BLANK_LINE)).alias("filled"),
+        F.is_valid_utf8("value").alias("valid"),
+        ((size - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1).alias("open"),
+    )
 
-    Spark replaces undecodable bytes silently, so the encoding cannot be found by trying. One
-    distributed pass over all lines settles both.
-    """
-    facts = (
-        spark.read.text([filesystem.escape_glob(part) for part in parts])
-        .groupBy("_metadata.file_name")
-        .agg(
-            delimited.unmarked_encoding(
-                F.bool_or(delimited.has_zero_byte("value")), F.bool_and(F.is_valid_utf8("value"))
-            ),
-            F.bool_or(F.regexp_count("value", F.lit('"')) % 2 == 1),
-        )
+
+def _multiline_heads(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """For files with a line break inside a header cell, the `head` up to where its quotes close."""
+    earlier = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = "sort_array(collect_list(struct(place, string(line) AS line))).line"
+    return (
+        lines.where("place.file_block_start = 0")
+        .join(files, "file", "left_semi")
+        .withColumn("flips", F.count_if("open").over(earlier))
+        .where("flips < 2")
+        .groupBy("file")
+        .agg(F.expr(rf"binary(array_join({in_order}, '\n')) AS head"))
     )
-    by_name = {unquote(row[0]): row[1:] for row in facts.collect()}
-    return {part: by_name.get(part.rpartition("/")[2], ("UTF-8", False)) for part in parts}
 
 
-def _scan_csv(spark: SparkSession, paths: list[str], dialect: Dialect) -> DataFrame:
-    """The files' columns in header order, read by the CSV source."""
-    positions = [f"_{position}" for position in range(len(dialect.header))]
+def _paths_by_dialect(files: DataFrame, path: str) -> dict[Dialect, list[str]]:
+    """What to scan in each dialect. The parts are only listed if they differ."""
+    groups = files.groupBy(*Dialect._fields)
+    found = [(row, [path]) for row in groups.count().collect()]
+    if len(found) > 1:
+        listed = groups.agg(F.collect_list("file")).collect()
+        found = [(row, sorted(map(unquote, row[-1]))) for row in listed]
+    return {
+        Dialect(*row[:-1])._replace(header=tuple(row.header)): paths
+        for row, paths in sorted(found, key=lambda group: group[1])
+    }
+
+
+def _scan(spark: SparkSession, dialect: Dialect, paths: list[str]) -> DataFrame:
+    """The files' columns in header order."""
+    header = dialect.header
+    positions = [f"_{position}" for position in range(len(header))]
     # Spark warns about a schema that differs from the header, but refuses `Year` beside `year`.
-    distinct = len({name.lower() for name in dialect.header}) == len(positions)
-    fields = dialect.header if distinct else positions
+    fields = header if len({name.lower() for name in header}) == len(header) else positions
     rows = spark.read.csv(
-        paths,
-        schema=StructType([StructField(name, StringType()) for name in fields]),
+        [filesystem.escape_glob(path) for path in paths],
+        StructType([StructField(name, StringType()) for name in fields]),
         header=True,
         sep=dialect.delimiter,
         encoding=dialect.encoding,
         escape='"',
+        # Left to itself, the source settles on one kind of line end for a whole file.
+        lineSep="\n",
         multiLine=dialect.needs_one_task,
     )
-    if dialect.needs_one_task and len(paths) < spark.sparkContext.defaultParallelism:
+    if dialect.needs_one_task and len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
         rows = rows.hint("rebalance")
-    return rows.toDF(*positions).select(*map(delimited.null_if_missing, positions))
-
 
-def _scan_lines(spark: SparkSession, paths: list[str], dialect: Dialect) -> DataFrame:
-    """The same columns, put together from lines that many tasks have read."""
-    lines = split_files.read_lines(spark, paths, dialect.encoding)
-    if lines is None:
-        return _scan_csv(spark, paths, dialect)
-    records = split_files.data_records(lines, dialect.delimiter)
-    return records.select(*[cell_at(str(position)) for position in range(len(dialect.header))])
+    # So the carriage return of a CRLF is still in a record's last cell, unless that is quoted.
+    records = with_computed(rows.toDF(*positions), raw=F.expr(f"array({', '.join(positions)})"))
+    is_last = "forall(slice(raw, at + 2, size(raw)), later -> later IS NULL)"
+    cell = rf"IF(endswith(cell, '\r') AND {is_last}, left(cell, length(cell) - 1), cell)"
+    records = records.where(r"array_compact(raw) != array('\r') OR raw[0] IS NULL")
+    records = with_computed(records, cells=F.expr(f"transform(raw, (cell, at) -> {cell})"))
+    if dialect.late_header:
+        # The source may have taken a blank line for the header, and the header for a record.
+        records = records.where(F.array_join("cells", "\n", "") != "\n".join(header))
+    return records.select(*[delimited.null_if_missing(f"cells[{at}]") for at in range(len(header))])

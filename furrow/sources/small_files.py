@@ -1,16 +1,18 @@
 """Reading any number of small delivered files, each in its own dialect and column order.
 
 A table of files has the columns `file_id`, `folder`, `file_name` and `file_bytes`. All work is
-done by column expressions on the executors, so no file list or header is ever collected.
+done by column expressions on the executors, so no content or header is ever collected.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow import filesystem
 from furrow.functions import delimited
 from furrow.functions.text import quoted
-from furrow.operators.columns import with_computed
+from furrow.operators.columns import literal_table, with_computed
 from furrow.sources.layouts import Layout
 from furrow.sources.parquet import find_table
 
@@ -20,21 +22,23 @@ FILE_TABLE = "export_files"
 def read_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of files `export_files.parquet`, or else all real files below `data_dir`.
 
-    Spark does not list real files that are empty or hidden, so those count as absent.
+    Hidden files are left out. An empty real file has no `modified_at`.
     """
-    packed = find_table(spark, data_dir, FILE_TABLE, spread=True)
+    packed = find_table(spark, data_dir, FILE_TABLE)
     if packed is not None:
         return packed
-    return (
-        spark.read.format("binaryFile")
-        .load(filesystem.escape_glob(data_dir), recursiveFileLookup=True)
-        .selectExpr(
-            "xxhash64(path) AS file_id",
-            "regexp_replace(path, '/[^/]*$', '') AS folder",
-            "substring_index(path, '/', -1) AS file_name",
-            "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-            "content AS file_bytes",
-        )
+    found = spark.read.load(
+        filesystem.escape_glob(data_dir), "binaryFile", recursiveFileLookup=True
+    )
+    # Spark lists empty files, but gives them no row.
+    listed = [(unquote(uri).replace(":///", ":/", 1), b"") for uri in found.inputFiles()]
+    empty = literal_table(spark, listed, "path STRING, content BINARY").join(found, "path", "anti")
+    return found.unionByName(empty, allowMissingColumns=True).selectExpr(
+        "xxhash64(path) AS file_id",
+        "regexp_replace(path, '/[^/]*$', '') AS folder",
+        "substring_index(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
+        "content AS file_bytes",
     )
 
 

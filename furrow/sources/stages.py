@@ -1,12 +1,15 @@
 """Stages: cleaned tables that are stored whole, replaced whole and reloaded with their types."""
 
 import logging
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from furrow import filesystem
+from furrow.sources.plain import load_table
 from furrow.study import EROSION, KEY_SCHEMA, MEASURES
 from furrow.workspace import new_run_folder
 
@@ -49,6 +52,10 @@ _CSV_OPTIONS = {
 }
 _FORMAT_OPTIONS = {"csv": _CSV_OPTIONS, "parquet": {}}
 
+# A note in the folder that tells whether the last replacement of a set of tables ran to its end.
+_SET_NOTE = "_SET_STATUS"
+_STARTED, _FINISHED = "started", "finished"
+
 
 @dataclass(frozen=True)
 class StageFolder:
@@ -83,6 +90,18 @@ class StageFolder:
         """Whether the table's last write finished. A half-written table counts as absent."""
         return filesystem.is_complete(self.spark, self.location(name))
 
+    def has_set(self, names: Iterable[str]) -> bool:
+        """Whether all these tables are complete, and no `replacing_set` was left unfinished."""
+        status = filesystem.read_note(self.spark, self.location(_SET_NOTE))
+        return status in (None, _FINISHED) and all(map(self.is_complete, names))
+
+    @contextmanager
+    def replacing_set(self) -> Iterator[None]:
+        """Around writes that belong together. Old and new tables then never pass as a set."""
+        filesystem.write_note(self.spark, self.location(_SET_NOTE), _STARTED)
+        yield
+        filesystem.write_note(self.spark, self.location(_SET_NOTE), _FINISHED)
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table, and return it as read back from storage."""
         (
@@ -95,10 +114,14 @@ class StageFolder:
         return self._scan(name, rows.schema)
 
     def read(self, name: str) -> DataFrame:
-        """A completely written stage or panel, with its declared types."""
+        """A completely written table. In CSV, one that is no stage or panel gets inferred types."""
         if not self.is_complete(name):
             raise FileNotFoundError(f"{self.location(name)} is absent or only partly written")
-        return self._scan(name, SCHEMAS[name])
+        if name in SCHEMAS:
+            return self._scan(name, SCHEMAS[name])
+        if self.file_format == "csv":
+            return load_table(self.spark, self.location(name))
+        return self.spark.read.parquet(filesystem.escape_glob(self.location(name)))
 
     def _scan(self, name: str, schema: StructType | str) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(schema)

@@ -40,17 +40,13 @@ LATE_YEARS = 2
 def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 
-    `dropDuplicates` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle. A row is new when the earliest batch that held it is also the latest; a batch
-    keeps its timestamp when it is run again.
+    The state is a 256-bit digest per row. Each cell goes into it behind its length, so that neither
+    a null nor the border between two cells can be mistaken for text.
     """
-    return (
-        rows.withColumn("_batch", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg(*aggregates(_is_new="min(_batch) = max(_batch)"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    cells = [F.col(name).cast("string") for name in rows.columns]
+    framed = [F.coalesce(F.concat(F.octet_length(c), F.lit(":"), c), F.lit("-")) for c in cells]
+    digest = F.unhex(F.sha2(F.concat(*framed), 256))
+    return rows.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
 
 
 def ingest_job(reports: DataFrame, folder: str, scope: Scope = DEFAULT_SCOPE) -> StreamJob:

@@ -15,7 +15,10 @@ from furrow import filesystem
 from furrow.operators.columns import require_columns
 from furrow.session import task_count
 
+# The most input that one micro-batch takes, and so the most that a failure makes it redo.
+MAX_BATCH_BYTES = 32 * 2**30
 _MIN_PART_ROWS = 10_000
+_MAX_PART_ROWS = 1_000_000
 # State lives in RocksDB, so it need not fit in memory, and a batch uploads only its changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -74,40 +77,56 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream with a declared schema."""
+def watch_folder(
+    spark: SparkSession, folder: str, schema: str, batch_bytes: int = MAX_BATCH_BYTES
+) -> DataFrame:
+    """The Parquet files that land below a folder, as a stream with a declared schema.
+
+    A micro-batch has at most `batch_bytes`, or else a single file.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         # By default Spark skips a file whose date is a week before that of the newest one.
         .option("maxFileAge", "36500d")
-        .parquet(filesystem.escape_glob(folder))
+        .parquet(filesystem.escape_glob(folder), recursiveFileLookup=True)
     )
 
 
 def backfill(spark: SparkSession, table: str, schema: str, landing: str, batches: int) -> DataFrame:
-    """An existing Parquet table as a stream of about `batches` micro-batches.
+    """An existing Parquet table as about `batches` micro-batches, or more if they would be too big.
 
     A folder of parts is streamed where it lies, and parts that are added later follow. A file
     stream cannot split a table that is a single file, so that is first cut into parts in `landing`.
+    If such a file has grown since the last run, its new rows are added there. If it has lost or
+    changed a row, which a stream cannot take back, this raises ValueError.
     """
     stored = spark.read.parquet(filesystem.escape_glob(table))
     columns = StructType.fromDDL(schema).names
     require_columns(stored, columns, table)
     if filesystem.is_file(spark, table):
-        table = _cut_into_parts(stored.select(*columns), landing, batches)
-    files = filesystem.count_parts(spark, table)
-    return watch_folder(spark, table, schema, max(1, math.ceil(files / batches)))
-
-
-def _cut_into_parts(rows: DataFrame, landing: str, batches: int) -> str:
-    """The folder with the rows in enough parts to give every batch several tasks; written once."""
-    spark = rows.sparkSession
-    complete = filesystem.glob(spark, landing, f"*/{filesystem.SUCCESS_MARKER}")
-    if complete:
-        return complete[0].rpartition("/")[0]
+        table = _land_new_rows(stored.select(*columns), table, landing, batches)
+    share = math.ceil(filesystem.size(spark, table) / batches)
+    return watch_folder(spark, table, schema, min(max(share, 1), MAX_BATCH_BYTES))
+
+
+def _land_new_rows(rows: DataFrame, source: str, landing: str, batches: int) -> str:
+    """The folder to watch. It gets one subfolder of new rows for each version of the source."""
+    spark, ready = rows.sparkSession, f"{landing}/ready"
+    current = f"{ready}/{filesystem.version(spark, source)}"
+    if filesystem.exists(spark, current):
+        return ready
+    if filesystem.glob(spark, ready, "*"):
+        landed = spark.read.parquet(filesystem.escape_glob(ready), recursiveFileLookup=True)
+        if not landed.exceptAll(rows).isEmpty():
+            raise ValueError(f"{source} has lost or changed rows that were already streamed")
+        rows = rows.exceptAll(landed)
+
+    # Enough parts to give every batch several tasks.
     per_batch = math.ceil(rows.count() / batches)
     tasks = min(max(1, per_batch // _MIN_PART_ROWS), task_count(spark))
-    folder = f"{landing}/{uuid.uuid4().hex}"
-    rows.write.option("maxRecordsPerFile", math.ceil(per_batch / tasks)).parquet(folder)
-    return folder
+    part_rows = min(math.ceil(per_batch / tasks), _MAX_PART_ROWS)
+    pending = f"{landing}/pending/{uuid.uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", part_rows).parquet(pending)
+    filesystem.publish(spark, pending, current)
+    return ready
