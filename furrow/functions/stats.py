@@ -1,12 +1,16 @@
 """Correlation as an aggregate, and its significance."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A column whose values span no more than this is constant; what is left is rounding noise.
 CONSTANT_RANGE = 1e-9
 
-_LARGE_SAMPLE = 100_000
+# The trapezoid rule over -30 to 30 in these steps leaves an error below 1e-12 in a p-value.
+_STEPS_PER_UNIT = 6
+_STEPS = 30 * _STEPS_PER_UNIT
 
 
 def varies(column: str) -> Column:
@@ -29,28 +33,24 @@ def pearson(x: str, y: str) -> Column:
     return F.when(varies(x) & varies(y), r)
 
 
-def _special(owner: str, function: str, *arguments: Column) -> Column:
-    """A function of Apache Commons Math, which ships with every Spark distribution."""
-    owner = f"org.apache.commons.math3.special.{owner}"
-    return F.try_reflect(F.lit(owner), F.lit(function), *arguments).cast("double")
-
-
 def correlation_p_value(r: Column, freedom: Column) -> Column:
     """The two-sided p-value of `r` under Student's t; 1 when no degree of `freedom` is left.
 
-    It is an incomplete beta function of 1 - r * r. That difference would round a small r away, so
-    weak correlations take the mirrored function, and large samples Wallace's normal form, whose
-    error is then below 1e-11.
+    With q = r^2 / (1 - r^2), Craig's form of the tail (1991) is the integral over all u of
+    (1 + q (1 + exp(2u)))^(-freedom / 2) / (pi cosh u). It subtracts nothing, so it is as precise
+    for a trillion rows and a tiny r as for three rows.
     """
-    half, half_freedom, square = F.lit(0.5), freedom / 2.0, r * r
-    large = _special("Erf", "erfc", F.sqrt((0.25 - half_freedom) * F.log1p(-square)))
-    weak = 1 - _special("Beta", "regularizedBeta", square, half, half_freedom)
-    strong = _special("Beta", "regularizedBeta", (1 - r) * (1 + r), half_freedom, half)
-    return F.when(
-        r.isNotNull(),
-        F.when(freedom == 0, 1.0)
-        .when(square == 1, 0.0)
-        .when(freedom > _LARGE_SAMPLE, large)
-        .when(square * freedom < 1, weak)
-        .otherwise(strong),
-    )
+
+    def integral(test: Column) -> Column:
+        def add(total: Column, step: Column) -> Column:
+            u = step / _STEPS_PER_UNIT
+            return total + F.exp(
+                test["power"] * F.log1p(test["q"] * (1 + F.exp(2 * u)))
+            ) / F.cosh(u)
+
+        total = F.aggregate(F.sequence(F.lit(-_STEPS), F.lit(_STEPS)), F.lit(0.0), add)
+        return F.least(total / (math.pi * _STEPS_PER_UNIT), F.lit(1.0))
+
+    test = F.struct((r * r / ((1 - r) * (1 + r))).alias("q"), (-freedom / 2.0).alias("power"))
+    tail = F.transform(F.array(test), integral)[0]
+    return F.when(r.isNotNull(), F.when(freedom == 0, 1.0).when(r * r == 1, 0.0).otherwise(tail))

@@ -12,8 +12,6 @@ from furrow.operators.joins import broadcast_if_small
 from furrow.operators.ordered import with_row_number
 from furrow.workspace import materialize
 
-# Cluster centres are dense and are sent to every task, which bounds their length.
-MAX_FITTED_FEATURES = 100_000
 _PROFILES_PER_TASK = 100_000
 _MIN_TASKS = 4
 _MAX_ATTEMPTS = 10
@@ -21,20 +19,17 @@ _MAX_ATTEMPTS = 10
 _SETTLED = 1e-3
 
 
-def cluster_profiles(
-    entries: DataFrame, k: int, seed: int = 0, max_fitted_features: int = MAX_FITTED_FEATURES
-) -> DataFrame:
+def cluster_profiles(entries: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Group owners into `k` non-empty clusters, or as many as there are distinct profiles.
 
     `entries` has one row of `owner`, `feature` and `value` per non-zero value. The result has
-    `owner`, `n_features`, `cluster` and the `distance` to the mean profile of that cluster. If
-    there are too many features, the rarest have no say in the grouping, as their mean is near zero
-    in any cluster. Distances always count every feature.
+    `owner`, `n_features`, `cluster` and the `distance` to the mean profile of that cluster. Every
+    feature is fitted. The centres are dense, so a task holds `k` numbers for each distinct feature.
     """
     entries = materialize(entries)
     by_rarity = entries.groupBy("feature").agg(F.expr("-count(*) AS rarity"))
     numbers = materialize(with_row_number(by_rarity, "at", ["rarity", "feature"]))
-    width = min(numbers.count(), max_fitted_features)
+    width = numbers.count()
     if width == 0:
         owner_type = dict(entries.dtypes)["owner"]
         schema = f"owner {owner_type}, n_features INT, cluster INT, distance DOUBLE"
@@ -44,15 +39,15 @@ def cluster_profiles(
         entries.join(broadcast_if_small(numbers), "feature")
         .groupBy("owner")
         .agg(F.expr("sort_array(collect_list(struct(int(at - 1) AS at, value))) AS profile"))
-    ).selectExpr("*", f"filter(profile, entry -> entry.at < {width}) AS fitted")
+    )
     model = _fit(profiles, width, k, seed)
     assigned = model.transform(profiles.withColumn("features", _sparse_vector(width)))
     return _with_distances(materialize(assigned.select("owner", "profile", "cluster")))
 
 
 def _sparse_vector(width: int) -> Column:
-    """`fitted` as an ML vector. Only the JSON reader builds a sparse one without a UDF."""
-    fields = f"struct(0 AS type, {width} AS size, fitted.at AS indices, fitted.value AS values)"
+    """`profile` as an ML vector. Only the JSON reader builds a sparse one without a UDF."""
+    fields = f"struct(0 AS type, {width} AS size, profile.at AS indices, profile.value AS values)"
     wrapped = F.to_json(F.expr(f"struct({fields} AS vector)"))
     return F.from_json(wrapped, StructType().add("vector", VectorUDT()))["vector"]
 
@@ -65,7 +60,7 @@ def _fit(profiles: DataFrame, width: int, k: int, seed: int) -> KMeansModel:
     """
     tasks = max(_MIN_TASKS, profiles.count() // _PROFILES_PER_TASK)
     training = materialize(
-        profiles.groupBy("fitted")
+        profiles.groupBy("profile")
         .agg(*aggregates(count="count(*)", first_owner="min(owner)"))
         .repartition(tasks, "first_owner")
         .sortWithinPartitions("first_owner")

@@ -169,8 +169,9 @@ def test_clusters_ignore_noise_in_the_last_digit(spark):
     assert_same_rows(first, second)
 
 
-def test_features_too_rare_to_be_fitted_still_count_in_distances(spark):
-    profiles = np.hstack([np.eye(2)[np.arange(12) % 2], 0.1 * np.eye(12)])
-    clusters = cluster_profiles(profile_table(spark, profiles), 2, max_fitted_features=2).toPandas()
-    assert clusters.groupby(clusters.owner % 2).cluster.nunique().tolist() == [1, 1]
-    assert np.allclose(clusters.distance, np.linalg.norm(profiles[0] - profiles[::2].mean(axis=0)))
+def test_the_rarest_features_decide_the_clusters_too(spark):
+    shared = spark.range(2 * 100_001).selectExpr(
+        "id % 2 AS owner", "id DIV 2 AS feature", "1e-9 AS value"
+    )
+    own = spark.range(6).selectExpr("id AS owner", "-1 - id AS feature", "1D AS value")
+    assert set(cluster_profiles(shared.union(own), 6).toPandas().cluster) == set(range(6))
