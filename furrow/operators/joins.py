@@ -5,22 +5,50 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.session import run_concurrently, task_count
+from furrow.session import task_count
 from furrow.workspace import materialize
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 TILE_ROWS = 256
 # More bands than this would add copies of the other side without adding parallelism.
 MAX_BANDS = 4096
+# How many rows a sample has of a key that only just counts as hot.
+_SAMPLED_ROWS = 32
 
 
-def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow table and mark it for broadcast if it is short, else for a shuffle.
+def broadcast_if_small(
+    table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Measure a table and mark it for broadcast if it is small, else for a shuffle.
 
-    Spark's own size estimate stems from compressed file sizes and can be far off either way.
+    Spark's own size estimate stems from compressed file sizes and can be far off either way. The
+    bytes counted here are those of the rows as text, which covers strings and arrays.
     """
     table = materialize(table)
-    return F.broadcast(table) if table.count() <= max_rows else table.hint("merge")
+    size = "zeroifnull(sum(octet_length(string(struct(*)))))"
+    rows, n_bytes = table.selectExpr("count(*)", size).first()
+    return F.broadcast(table) if rows <= max_rows and n_bytes <= max_bytes else table.hint("merge")
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a table that has each key once. Adaptive execution splits their hot keys.
+
+    It only does so if both sides are shuffled for the join. The generator therefore hides from
+    Spark that an aggregated `table` is already partitioned by the keys.
+    """
+    return rows.join(table.selectExpr("inline(array(struct(*)))"), list(keys), how)
+
+
+def key_sample(frame: DataFrame, min_rows: int = TILE_ROWS) -> DataFrame:
+    """Enough rows to notice a key that has `min_rows`. It may be taken before rows are cleaned."""
+    return frame.sample(1 / _stride(min_rows), seed=0)
+
+
+def _stride(min_rows: int) -> int:
+    return max(1, min_rows // _SAMPLED_ROWS)
 
 
 def hot_keys(frame: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
@@ -29,12 +57,10 @@ def hot_keys(frame: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
     Keys are counted on a sample, which spares a shuffle of all of them. The estimate only chooses
     how rows are spread over tasks and never changes a result.
     """
-    stride = max(1, min_rows // 32)
     return (
-        frame.select(*keys)
-        .sample(1 / stride, seed=0)
+        key_sample(frame.select(*keys), min_rows)
         .groupBy(*keys)
-        .agg(F.expr(f"count(*) * {stride} AS _rows"))
+        .agg(F.expr(f"count(*) * {_stride(min_rows)} AS _rows"))
         .where(f"_rows > {min_rows}")
     )
 
@@ -45,61 +71,66 @@ def balanced_join(
     keys: Sequence[str],
     how: str = "inner",
     tile_rows: int = TILE_ROWS,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    samples: Sequence[DataFrame] | None = None,
 ) -> DataFrame:
     """An inner or left equi-join in which either side, or both, may have hot keys.
 
     Adaptive execution splits partitions by their input size, so it misses a key whose few
     thousand rows on each side make millions of pairs. Here a hot key is cut into tiles, each the
     pairs of one band of left rows with one band of right rows, and the tiles are spread over the
-    cluster. A short right side without hot keys is broadcast instead. The result is exactly that
-    of a plain join, and either side is computed only once.
+    cluster. All other rows are joined plainly, and without hot keys nothing is stored. The result
+    is exactly that of a plain join.
+
+    Hot keys are found in a `key_sample` of either side. Pass `samples` if there is a cheaper way to
+    them than computing the sides.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
-    keys, right = list(keys), materialize(right)
-    hot_right = hot_keys(right, keys, tile_rows // 2)
-    n_right, n_hot = run_concurrently(right.sparkSession, right.count, hot_right.count)
-    if n_right <= max_broadcast_rows and n_hot == 0:
-        return left.join(F.broadcast(right), keys, how)
-
-    left = materialize(left)
-    bands = f"int(least(ceil(_rows / {tile_rows}), {MAX_BANDS}))"
-    grid = materialize(
-        hot_keys(left, keys, tile_rows)
-        .selectExpr(*keys, f"{bands} AS _left_bands")
-        .join(hot_right.selectExpr(*keys, f"{bands} AS _right_bands"), keys, "full")
-    )
+    keys = list(keys)
+    samples = samples or [key_sample(side.select(keys), tile_rows) for side in (left, right)]
+    grid = _tile_grid(*samples, keys, tile_rows)
     if grid.isEmpty():
-        return left.join(right.hint("merge"), keys, how)
+        return left.join(right, keys, how)
 
     grid = broadcast_if_small(grid)
+    cold_left, cold_right = (side.join(grid, keys, "left_anti") for side in (left, right))
     left = _into_tiles(left, grid, keys, "_left", "_right")
     right = _into_tiles(right, grid, keys, "_right", "_left").withColumn("_matched", F.lit(True))
     return (
         left.join(right.hint("merge"), [*keys, "_left_band", "_right_band"], how)
         # A key that is hot on the right has partners, even if one band of them is empty.
-        .where("_matched OR _right_bands IS NULL")
+        .where("_matched OR _right_bands = 1")
         .drop("_left_band", "_right_band", "_left_bands", "_right_bands", "_matched")
+        .unionByName(cold_left.join(cold_right, keys, how))
     )
 
 
+def _tile_grid(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+    """From both sides' samples, the keys that need more than one band, with each side's bands."""
+    scale = _stride(tile_rows) / tile_rows
+    bands = [
+        F.expr(f"int(least(greatest(ceil(count_if({test}) * {scale}), 1), {MAX_BANDS})) AS {name}")
+        for name, test in [("_left_bands", "_is_left"), ("_right_bands", "NOT _is_left")]
+    ]
+    both = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    return both.dropna().groupBy(keys).agg(*bands).where("_left_bands > 1 OR _right_bands > 1")
+
+
 def _into_tiles(
     side: DataFrame, grid: DataFrame, keys: list[str], own: str, other: str
 ) -> DataFrame:
-    """Deal one side's rows into its own bands, and copy each to every band of the other side.
+    """Deal one side's hot rows into its own bands, and copy each to every band of the other side.
 
-    Rows are dealt by their place in the stored side, so identical rows are split too, and a
-    retried task deals the same way. Keys outside the grid have a single tile.
+    Rows are stored and then dealt by their place, so identical rows are split too, and a retried
+    task deals the same way.
     """
     return (
-        side.withColumn("_place", F.monotonically_increasing_id())
-        .join(grid, keys, "left")
+        materialize(side.join(grid, keys).withColumn("_place", F.monotonically_increasing_id()))
         .selectExpr(
             *side.columns,
             f"{other}_bands",
-            f"pmod(hash(_place), coalesce({own}_bands, 1)) AS {own}_band",
-            f"explode(sequence(0, coalesce({other}_bands, 1) - 1)) AS {other}_band",
+            f"pmod(hash(_place), {own}_bands) AS {own}_band",
+            f"explode(sequence(0, {other}_bands - 1)) AS {other}_band",
         )
         # An explicit count keeps adaptive execution from merging the small inputs of large outputs.
         .repartition(task_count(side.sparkSession), *keys, "_left_band", "_right_band")

@@ -7,7 +7,7 @@ from itertools import count, takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import balanced_join, broadcast_if_small
+from furrow.operators.joins import balanced_join, broadcast_if_small, lookup_join
 from furrow.operators.ordered import with_row_number
 from furrow.workspace import materialize
 
@@ -35,13 +35,15 @@ def similar_sets(memberships: DataFrame, threshold: Fraction, min_size: int = 1)
         _candidates(sets, threshold)
         .join(side(sets, "a"), "set_a")
         .join(side(sets, "b"), "set_b")
-        .selectExpr("items_a", "items_b", "size(array_intersect(items_a, items_b)) AS n_shared")
+        .selectExpr("*", "size(array_intersect(items_a, items_b)) AS n_shared")
         .selectExpr("*", "size(items_a) + size(items_b) - n_shared AS n_union")
         .where(f"n_shared >= {_share_of('n_union', threshold)}")
+        .drop("items_a", "items_b")
     )
-    pairs = balanced_join(verified, side(owned, "a"), ["items_a"])
-    pairs = balanced_join(pairs, side(owned, "b"), ["items_b"])
-    return pairs.where("items_a != items_b OR owner_a < owner_b").selectExpr(
+    members = materialize(lookup_join(owned, sets, ["items"]).drop("items"))
+    pairs = balanced_join(materialize(verified), side(members, "a"), ["set_a"])
+    pairs = balanced_join(pairs, side(members, "b"), ["set_b"])
+    return pairs.where("set_a != set_b OR owner_a < owner_b").selectExpr(
         "least(owner_a, owner_b) AS owner_a",
         "greatest(owner_a, owner_b) AS owner_b",
         "n_shared",

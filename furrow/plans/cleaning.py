@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from furrow.functions.numbers import parse_number, parse_year
 from furrow.functions.text import clean_label, contains_all, first_match, quoted, standard_name
 from furrow.operators.columns import aggregates, select_by_position, with_computed
-from furrow.operators.joins import balanced_join
+from furrow.operators.joins import lookup_join
 from furrow.operators.keys import stack
 from furrow.sources import layouts
 from furrow.sources.layouts import Exports
@@ -176,7 +176,7 @@ def with_allowed(rows: DataFrame, areas: Sequence[str] | DataFrame) -> DataFrame
     if not isinstance(areas, DataFrame):
         return rows.selectExpr("*", f"state IN ({quoted(*areas) or 'NULL'}) AS allowed")
     names = areas.selectExpr("area_name AS state", "true AS allowed").distinct()
-    return balanced_join(rows, names, ["state"], "left")
+    return lookup_join(rows, names, ["state"], "left")
 
 
 def clean_erosion(export: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:

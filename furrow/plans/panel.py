@@ -9,12 +9,11 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from furrow.operators import joins
 from furrow.operators.columns import aggregates, literal_table, means
-from furrow.operators.joins import MAX_BROADCAST_ROWS, balanced_join
 from furrow.operators.keys import first_rows, stack
 from furrow.operators.sampling import top_per_group
 from furrow.plans import cleaning
-from furrow.session import map_concurrently, run_concurrently
 from furrow.sources.layouts import ADOPTION_RELEASE, EROSION_EXPORT, PESTICIDE_EXPORT, Exports
 from furrow.study import (
     DEFAULT_SCOPE,
@@ -28,13 +27,22 @@ from furrow.study import (
     YIELD,
     Scope,
 )
-from furrow.workspace import materialize
+
+# The columns of `key_sums`, with their types.
+SUMS = {
+    **dict.fromkeys(["n_area", "n_nonzero", "n_yield", "n_reports"], "BIGINT"),
+    **dict.fromkeys(["acres", "per_hectare", "bushels", "kg"], "DOUBLE"),
+}
 
 
 def acreage_yield(exports: Exports, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every pair of an area and a yield figure with the same key. These decide the panel's keys."""
-    area = cleaning.standardize_survey(exports, "area", scope)
-    return balanced_join(area, cleaning.standardize_survey(exports, "yield", scope), KEY)
+
+    def sides(tables: Exports) -> list[DataFrame]:
+        return [cleaning.standardize_survey(tables, metric, scope) for metric in ("area", "yield")]
+
+    sampled = {name: joins.key_sample(rows) for name, rows in exports.items()}
+    return joins.balanced_join(*sides(exports), KEY, samples=sides(sampled))
 
 
 def pesticide_totals(pesticides: DataFrame) -> DataFrame:
@@ -61,9 +69,12 @@ def join_stages(
 
     Whatever has no match is null, never zero.
     """
-    totals, erosion = map_concurrently(acreage.sparkSession, materialize, [totals, erosion])
-    rows = _with_adoption(balanced_join(acreage, totals, KEY, "left"), adoption)
-    rows = balanced_join(rows, erosion, ["year", "state"], "left")
+    rows = _with_adoption(joins.lookup_join(acreage, totals, KEY, "left"), adoption)
+    surveyed = ["year", "state"]
+    if joins.hot_keys(erosion, surveyed, joins.TILE_ROWS).isEmpty():
+        rows = rows.join(erosion, surveyed, "left")
+    else:
+        rows = joins.balanced_join(rows, erosion, surveyed, "left")
     rows = rows.withColumn(INTENSITY, F.try_divide("pesticide_kg_total", "hectares"))
     return rows.select(*KEY, *MEASURES)
 
@@ -72,13 +83,9 @@ def full_panel(exports: Exports, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """The full panel straight from the seven exports, with no stage stored on the way."""
     adoption = cleaning.national_adoption(exports[ADOPTION_RELEASE], scope)
     pesticides = cleaning.clean_pesticides(exports[PESTICIDE_EXPORT], scope)
-    acreage, erosion, totals = run_concurrently(
-        adoption.sparkSession,
-        lambda: acreage_yield(exports, scope),
-        lambda: materialize(cleaning.clean_erosion(exports[EROSION_EXPORT], scope)),
-        lambda: materialize(pesticide_totals(pesticides)),
-    )
-    return join_stages(acreage, adoption, erosion, totals)
+    erosion = cleaning.clean_erosion(exports[EROSION_EXPORT], scope)
+    totals = pesticide_totals(pesticides)
+    return join_stages(acreage_yield(exports, scope), adoption, erosion, totals)
 
 
 def preview(exports: Exports, count: int = 5, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -111,35 +118,59 @@ def preview(exports: Exports, count: int = 5, scope: Scope = DEFAULT_SCOPE) -> D
     return first_rows(rows, count)
 
 
-def collapse_figures(figures: DataFrame, pesticides: DataFrame | None = None) -> DataFrame:
-    """The collapsed area, yield and pesticide columns, from one shuffle and without any pairs.
+def key_sums(figures: DataFrame, pesticides: DataFrame | None = None) -> DataFrame:
+    """Per key, the `SUMS` from which its collapsed row follows. Those of several inputs add up.
 
-    Within a key every area row appears equally often in the full panel, and so does every yield
-    row. The mean over the pairs is therefore the mean over each side alone, and the mean of the
-    ratios kg / ha is kg times the mean of 1 / ha. So the sources are stacked and aggregated
-    together, and a hot key shrinks to one row per task before it is shuffled.
+    The sources are stacked and aggregated together, so this takes one shuffle, before which a hot
+    key shrinks to one row per task. Without `pesticides` there is no `kg`.
     """
     facts = figures.selectExpr(
         *KEY,
         "IF(metric = 'area', estimate, NULL) AS acres",
         "IF(metric = 'yield', estimate, NULL) AS bushels",
     )
-    hectares = f"acres * {HECTARES_PER_ACRE}D"
-    columns = {
-        "acres_harvested": "avg(acres)",
-        "hectares": f"avg(acres) * {HECTARES_PER_ACRE}D",
-        YIELD: "avg(bushels)",
-        "yield_bu_per_ha": f"avg(bushels) / {HECTARES_PER_ACRE}D",
+    sums = {
+        "n_area": "count(acres)",
+        "acres": "sum(acres)",
+        "n_nonzero": "count_if(acres != 0)",
+        "per_hectare": f"sum(try_divide(1, acres * {HECTARES_PER_ACRE}D))",
+        "n_yield": "count(bushels)",
+        "bushels": "sum(bushels)",
     }
     if pesticides is not None:
         facts = stack([pesticides.select(*KEY, "pesticide_kg"), facts])
-        columns["pesticide_kg_total"] = "sum(pesticide_kg)"
-        columns[INTENSITY] = f"sum(pesticide_kg) * avg(try_divide(1, {hectares}))"
-    return (
-        facts.groupBy(*KEY)
-        .agg(*aggregates(**columns))
-        .where(f"acres_harvested IS NOT NULL AND {YIELD} IS NOT NULL")
-    )
+        sums |= {"n_reports": "count(pesticide_kg)", "kg": "sum(pesticide_kg)"}
+    return facts.groupBy(*KEY).agg(*aggregates(**sums))
+
+
+def collapse_sums(sums: DataFrame) -> DataFrame:
+    """Turn one row of `key_sums` per key into collapsed rows, keeping any further columns.
+
+    Within a key every area row appears equally often in the full panel, and so does every yield
+    row. The mean over the pairs is therefore the mean over each side alone, and the mean of the
+    ratios kg / ha is kg times the mean of 1 / ha.
+    """
+    columns = [
+        "acres / n_area AS acres_harvested",
+        f"acres / n_area * {HECTARES_PER_ACRE}D AS hectares",
+        f"bushels / n_yield AS {YIELD}",
+        f"bushels / n_yield / {HECTARES_PER_ACRE}D AS yield_bu_per_ha",
+    ]
+    if "kg" in sums.columns:
+        intensity = f"kg * try_divide(per_hectare, n_nonzero) AS {INTENSITY}"
+        columns += ["kg AS pesticide_kg_total", intensity]
+    others = [column for column in sums.columns if column not in (*KEY, *SUMS)]
+    return sums.where("n_area > 0 AND n_yield > 0").selectExpr(*KEY, *columns, *others)
+
+
+def makes_a_row(rows: str) -> str:
+    """SQL aggregate: whether those `key_sums` that satisfy `rows` put their key into the panel."""
+    return f"bool_or({rows} AND n_area > 0) AND bool_or({rows} AND n_yield > 0)"
+
+
+def collapse_figures(figures: DataFrame, pesticides: DataFrame | None = None) -> DataFrame:
+    """The collapsed area, yield and pesticide columns, from one shuffle and without any pairs."""
+    return collapse_sums(key_sums(figures, pesticides))
 
 
 def with_shared_measures(
@@ -150,12 +181,14 @@ def with_shared_measures(
         collapsed = _with_adoption(collapsed, adoption)
     if erosion is not None:
         rates = erosion.groupBy("year", "state").agg(*means([EROSION]))
-        areas = scope.erosion_areas
-        if not isinstance(areas, DataFrame) and len(areas) * len(scope.years) <= MAX_BROADCAST_ROWS:
+        areas, most_areas = scope.erosion_areas, joins.MAX_BROADCAST_ROWS // len(scope.years)
+        if not isinstance(areas, DataFrame) and len(areas) <= most_areas:
             rates = F.broadcast(rates)
         collapsed = collapsed.join(rates, ["year", "state"], "left")
     present = collapsed.columns
-    return collapsed.select(*KEY, *[measure for measure in MEASURES if measure in present])
+    return collapsed.select(
+        *[c for c in dict.fromkeys([*KEY, *MEASURES, *present]) if c in present]
+    )
 
 
 def collapsed_panel(exports: Exports, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -175,6 +208,35 @@ def collapsed_panel(exports: Exports, scope: Scope = DEFAULT_SCOPE) -> DataFrame
     return with_shared_measures(collapsed, adoption, erosion, scope)
 
 
+def repaired_panel(exports: Exports, renames: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """The collapsed panel after each `state` in `renames` has taken its `suggested_name`.
+
+    Survey and pesticide rows move before they are paired, so a misspelt area can meet its yield.
+    `n_repaired` counts the rows that moved to a key, and `merged_labels` lists their former labels.
+    `change_type` is 'recovered' for a key that is new to the panel, else 'merged' or 'kept'.
+    """
+    pesticides = cleaning.clean_pesticides(exports[PESTICIDE_EXPORT], scope)
+    sums = key_sums(cleaning.survey_figures(exports, scope), pesticides)
+    moved = "suggested_name IS NOT NULL"
+    repaired = (
+        joins.lookup_join(sums, renames.select("state", "suggested_name"), ["state"], "left")
+        .withColumns({"label": F.col("state"), "state": F.coalesce("suggested_name", "state")})
+        .groupBy(*KEY)
+        .agg(
+            *aggregates(
+                **{column: f"sum({column})" for column in SUMS},
+                n_repaired=f"sum(IF({moved}, n_area + n_yield + n_reports, 0))",
+                merged_labels=f"array_join(sort_array(collect_set(IF({moved}, label, NULL))), '|')",
+                change_type=f"CASE WHEN NOT ({makes_a_row('suggested_name IS NULL')}) "
+                f"THEN 'recovered' WHEN bool_or({moved}) THEN 'merged' ELSE 'kept' END",
+            )
+        )
+    )
+    adoption = cleaning.national_adoption(exports[ADOPTION_RELEASE], scope)
+    erosion = cleaning.clean_erosion(exports[EROSION_EXPORT], scope)
+    return with_shared_measures(collapse_sums(repaired), adoption, erosion, scope)
+
+
 def adopted_area_local(panel: DataFrame, local: DataFrame) -> DataFrame:
     """Hectares under each trait from an area's own rate, else the national one, with the source."""
     own = local.selectExpr(*KEY, *[f"{trait}_pct AS own_{trait}" for trait in TRAITS])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from furrow.functions.stats import CONSTANT_RANGE
 from furrow.operators.columns import aggregates
-from furrow.operators.joins import balanced_join
+from furrow.operators.joins import lookup_join
 from furrow.operators.ordered import median_and_mad
 from furrow.study import DEFAULT_SCOPE, EROSION, INTENSITY, KEY, SERIES, YIELD, Scope
 from furrow.workspace import materialize
@@ -112,7 +112,7 @@ def yield_outliers(yields: DataFrame, threshold: float = 3.5, min_rows: int = 5)
         f"n >= {min_rows} AND mad > {CONSTANT_RANGE}"
     )
     return (
-        balanced_join(yields, spread, SERIES)
+        lookup_join(yields, spread, SERIES)
         .selectExpr(
             *KEY,
             YIELD,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from furrow.operators.columns import MissingColumns, literal_table, locate_columns
 from furrow.operators.fuzzy import nearest_names
-from furrow.operators.joins import balanced_join, broadcast_if_small
+from furrow.operators.joins import balanced_join, broadcast_if_small, lookup_join
 from furrow.operators.keys import audit_keys, collapse, first_rows
 from furrow.operators.ordered import OrderedGroups, median_and_mad
 from furrow.operators.sampling import stratified_sample
@@ -31,8 +31,8 @@ def test_every_missing_column_is_named():
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("tile_rows, max_broadcast_rows", [(1, 0), (7, 999), (999, 0), (999, 999)])
-def test_balanced_join_equals_a_plain_join(spark, how, tile_rows, max_broadcast_rows):
+@pytest.mark.parametrize("tile_rows", [1, 7, 40, 999])
+def test_balanced_join_equals_a_plain_join(spark, how, tile_rows):
     draw = random.Random(2)
 
     def side(name, own_key):
@@ -41,7 +41,7 @@ def test_balanced_join_equals_a_plain_join(spark, how, tile_rows, max_broadcast_
         return literal_table(spark, rows, f"key STRING, {name} INT")
 
     left, right = side("l", "only left"), side("r", "only right")
-    tiled = balanced_join(left, right, ["key"], how, tile_rows, max_broadcast_rows)
+    tiled = balanced_join(left, right, ["key"], how, tile_rows)
     assert tiled.columns == ["key", "l", "r"]
     assert_same_rows(tiled, left.join(right, "key", how))
 
@@ -49,7 +49,7 @@ def test_balanced_join_equals_a_plain_join(spark, how, tile_rows, max_broadcast_
 @pytest.mark.parametrize("sizes", [(2000, 2000), (50_000, 1), (1, 50_000)])
 def test_balanced_join_spreads_even_identical_copies(spark, sizes):
     left, right = (spark.range(size).selectExpr("int(id < 0) AS key") for size in sizes)
-    joined = balanced_join(left, right, ["key"], "left", max_broadcast_rows=0)
+    joined = balanced_join(left, right, ["key"], "left")
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == sizes[0] * sizes[1]
     assert max(per_task) < 0.3 * sum(per_task)
@@ -60,6 +60,18 @@ def test_a_table_over_the_limit_is_not_broadcast(spark):
     keys = spark.range(3)
     assert "BroadcastHashJoin" in physical_plan(big.join(broadcast_if_small(keys, 3), "id"))
     assert "BroadcastHashJoin" not in physical_plan(big.join(broadcast_if_small(keys, 2), "id"))
+    wide = broadcast_if_small(keys.selectExpr("*", "sequence(1, 1000)"), max_bytes=10_000)
+    assert "BroadcastHashJoin" not in physical_plan(big.join(wide, "id"))
+
+
+def test_a_hot_key_is_split_when_joined_to_an_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    rows = session.range(0, 50_000, 1, 8).selectExpr("IF(id % 100 = 0, id, 0) AS key", "id")
+    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], "left")
+    assert len(joined.collect()) == 50_000 and "skew=true" in physical_plan(joined)
 
 
 @pytest.mark.parametrize("max_rows", [10, 1000])

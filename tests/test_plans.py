@@ -6,6 +6,7 @@ import pytest
 
 from furrow import Scope
 from furrow.jobs import compounds, inputs, relations
+from furrow.jobs.panel import audit_panel, build_panel
 from furrow.plans import cleaning, intake, panel
 from furrow.sources.exports import read_exports
 from furrow.sources.layouts import PANEL_INPUTS, PESTICIDE_EXPORT
@@ -46,6 +47,14 @@ def test_all_correlations_share_one_scan_of_the_panel(spark, small_data, tmp_pat
         assert physical_plan(job(spark, str(tmp_path))).count("FileScan") == 1
 
 
+def test_an_unskewed_build_checkpoints_nothing_and_is_audited_in_one_scan(
+    spark, small_data, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", lambda _: pytest.fail("a checkpoint"))
+    build_panel(spark, small_data, str(tmp_path))
+    assert physical_plan(audit_panel(spark, f"{tmp_path}/processed")).count("FileScan") == 1
+
+
 def test_top_compounds_are_limited_before_the_shuffle_and_cleaned_once(spark, small_data):
     top = compounds.top_compounds(spark, small_data)
     top.collect()
