@@ -21,7 +21,8 @@ MIN_FREE_ADOPTION = 1e-3
 JACKKNIFE_GROUPS = 20
 LEAD_YEARS = 3
 _ALL_AREAS = -1
-_NEVER = 9999
+# Stands for the adoption year of an area that was not seen to adopt.
+_UNKNOWN = 9999
 
 
 def expected_yields(panel: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -70,41 +71,70 @@ def adoption_causal_effect(
     """What each outcome would have been had an area not adopted a trait, and the difference.
 
     A registered area adopts in the first year in which its own rate reaches `adoption_pct`. State
-    and year effects are fitted only to areas that have not yet adopted, and then predict the
+    and year effects are fitted only to years known to precede adoption, and then predict the
     adopters' outcomes. This is the imputation estimator of Borusyak, Jaravel and Spiess (2024),
     which never uses an early adopter as the control of a late one. It assumes that early and late
-    adopters would otherwise have moved in parallel. Rows without a comparison are left out: areas
-    never seen before adopting, and years in which all have adopted.
+    adopters would otherwise have moved in parallel.
 
-    There is one row per relation and number of years since adoption, and one with a null number
-    for all years since. The three years before adoption are listed too: an `effect` there speaks
-    against parallel trends. `std_error` comes from refitting without each twentieth of the areas.
+    An area that stops reporting, or crosses the rate during a gap, is a control up to its last
+    report below it and is left out from then on. One that is first seen above it is left out
+    altogether, and so are years in which all have adopted.
+
+    There is one row per relation and number of years since adoption. Every relation also has one
+    with a null number, for all years since; its `n` is 0 if nothing can be compared. The three
+    years before adoption are predicted by a second fit that leaves them out: an `effect` there
+    speaks against parallel trends. `std_error` comes from refitting without each twentieth of the
+    areas.
     """
     registered = local.join(areas.selectExpr("area_name AS state"), "state", "left_semi")
     rows = panel.where(scope.covers_year).join(_adoption_years(registered, adoption_pct), SERIES)
-    relations = [Relation(crop, f"year - {x}_reached", y) for crop, x, y in RELATIONS]
+    relations = [Relation(crop, _years_since_adoption(x), y) for crop, x, y in RELATIONS]
     points = complete(relation_points(rows, "state", "year", relations=relations)).selectExpr(
-        "pair", "state", "year", "int(x_value) AS since", "y_value AS outcome"
+        "pair",
+        "state",
+        "year",
+        "int(x_value) AS since",
+        "y_value AS outcome",
+        "explode(array(false, true)) AS for_leads",
     )
     model = TwoWayModel("state", "year", scope.years, ["outcome"])
     replicates = (
-        model.summarize(points, ["pair"], train="since < 0")
+        model.summarize(points, ["pair", "for_leads"], f"since < IF(for_leads, -{LEAD_YEARS}, 0)")
         .selectExpr("*", f"explode(sequence({_ALL_AREAS}, {JACKKNIFE_GROUPS - 1})) AS left_out")
         .where(f"left_out != pmod(xxhash64(state), {JACKKNIFE_GROUPS})")
     )
-    effects = _jackknifed_effects(model.predict(replicates, ["pair", "left_out"]))
-    labelled = effects.join(F.broadcast(pair_labels(panel.sparkSession)), "pair")
-    return labelled.select("crop", "x", "y", *effects.drop("pair").columns)
+    predicted = model.predict(replicates, ["pair", "for_leads", "left_out"])
+    effects = _jackknifed_effects(predicted.where("for_leads = (since < 0)"))
+
+    labels = pair_labels(panel.sparkSession)
+    figures = effects.columns[2:]
+    padded = effects.unionByName(labels.select("pair"), allowMissingColumns=True)
+    return (
+        padded.groupBy("pair", "years_since_adoption")
+        .agg(*aggregates(**{column: f"max({column})" for column in figures}))
+        .fillna(0, ["n_areas", "n"])
+        .join(F.broadcast(labels), "pair")
+        .select("crop", "x", "y", "years_since_adoption", *figures)
+    )
 
 
 def _adoption_years(local: DataFrame, adoption_pct: float) -> DataFrame:
-    """The year in which each series reached the rate of each trait; null if it reports none."""
-    reached = {
-        f"{trait}_pct_reached": f"min(IF({trait}_pct >= {adoption_pct}, year, {_NEVER})) "
-        f"FILTER (WHERE {trait}_pct IS NOT NULL)"
-        for trait in TRAITS
-    }
-    return local.groupBy(*SERIES).agg(*aggregates(**reached))
+    """Per series and trait, the first year at the rate and the last one seen below it before."""
+    years = {}
+    for rate in [f"{trait}_pct" for trait in TRAITS]:
+        reached = f"min(IF({rate} >= {adoption_pct}, year, {_UNKNOWN}))"
+        below = f"collect_list(IF({rate} < {adoption_pct}, year, NULL))"
+        years[f"{rate}_reached"] = reached
+        years[f"{rate}_below"] = f"array_max(filter({below}, seen -> seen < {reached}))"
+    return local.groupBy(*SERIES).agg(*aggregates(**years))
+
+
+def _years_since_adoption(rate: str) -> str:
+    """SQL: null for a row of unknown standing, and far below zero for a mere control."""
+    return (
+        f"CASE WHEN {rate}_reached = {rate}_below + 1 THEN year - {rate}_reached "
+        f"WHEN year <= {rate}_below THEN year - {_UNKNOWN} END"
+    )
 
 
 def _jackknifed_effects(predicted: DataFrame) -> DataFrame:

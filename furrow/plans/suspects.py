@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators.columns import aggregates
-from furrow.operators.joins import balanced_join
+from furrow.operators.joins import lookup_join
 from furrow.operators.ordered import with_row_number
-from furrow.plans.compounds import compound_use
-from furrow.plans.series import NORMAL_MAD, WHOLE_SERIES
-from furrow.study import KEY
+from furrow.plans.series import NORMAL_MAD
+from furrow.study import KEY, SERIES
 from furrow.workspace import materialize
 
 # Mistakes that turn a true amount into a reported one, as factors.
@@ -28,90 +27,132 @@ ERROR_FACTORS = {
 }
 
 _USE = [*KEY, "compound"]
+# A median needs this many years, and a comparison with peers this many other states.
+_MIN_YEARS = 3
+_MIN_PEERS = 3
 # A short series borrows its compound's spread with the weight of this many years.
 _BORROWED_YEARS = 10
 # Doses are never taken to be steadier than this.
 _MIN_SPREAD = 0.05
 
 
-def suspect_reports(
-    pesticides: DataFrame, panel: DataFrame, threshold: float = 3.5, min_years: int = 5
-) -> DataFrame:
-    """The reports whose dose is far from the usual one, ranked by a robust z-score.
+def score_reports(pesticides: DataFrame, panel: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Every report with a robust z-`score` of its dose. Suspects have a `position`, worst first.
 
-    A small amount is suspect only if its year has no other, since supplements are small by nature.
-    `likely_error` is the mistake that best explains the `ratio` of reported to expected kilograms.
-    Identical reports share a row and are counted in `n_copies`.
+    `basis` tells what gives `expected_kg`: the report's own 'series' over the years; if that is too
+    short, its 'peers' in other states; or nothing, in which case it is 'unscored'. So are reports
+    without a compound or a positive amount. A small amount beside others of its year is a
+    'supplement', small by nature, and scores 0.
+
+    `likely_error` is the mistake that best explains a suspect's `ratio` of reported to expected
+    kilograms. Identical reports share a row and are counted in `n_copies`.
     """
-    reports = materialize(compound_use(pesticides).select(*_USE, "units", "pesticide_kg"))
-    largest = reports.groupBy(*_USE).agg(
-        *aggregates(largest_kg="max(pesticide_kg)", alone="min(pesticide_kg) = max(pesticide_kg)")
-    )
-    doubted = (
-        _expected_amounts(largest, panel, min_years)
-        .where(f"abs(ln(largest_kg / expected_kg)) / spread >= {threshold}")
-        .where("alone OR largest_kg > expected_kg")
-    )
-    misfits = ", ".join(
-        f"struct(abs(ln(ratio) - {math.log(factor)}) AS misfit, '{name}' AS name)"
-        for name, factor in ERROR_FACTORS.items()
+    columns = [*_USE, "units", "pesticide_kg"]
+    named = pesticides.withColumn("compound", F.upper("compound"))
+    reports = materialize(named.groupBy(*columns).agg(F.count("*").alias("n_copies")))
+    largest = (
+        reports.where("compound IS NOT NULL AND pesticide_kg > 0")
+        .groupBy(*_USE)
+        .agg(*aggregates(largest_kg="max(pesticide_kg)", least_kg="min(pesticide_kg)"))
     )
-    suspects = (
-        balanced_join(reports, doubted, _USE)
-        .selectExpr("*", "pesticide_kg / expected_kg AS ratio")
-        .where(f"pesticide_kg = largest_kg OR ln(ratio) / spread >= {threshold}")
+    is_supplement = "ratio < 1 AND least_kg < largest_kg"
+    scored = materialize(
+        lookup_join(reports, _expected_amounts(largest, panel), _USE, "left")
         .selectExpr(
-            *reports.columns,
+            "*", "IF(pesticide_kg > 0, try_divide(pesticide_kg, expected_kg), NULL) AS ratio"
+        )
+        .selectExpr(
+            *columns,
+            f"CASE WHEN ratio IS NULL THEN 'unscored' WHEN {is_supplement} THEN 'supplement' "
+            "ELSE basis END AS basis",
             "round(expected_kg, 3) AS expected_kg",
             "round(ratio, 6) AS ratio",
-            "round(abs(ln(ratio)) / spread, 4) AS score",
-            f"least({misfits}).name AS likely_error",
+            f"IF({is_supplement}, 0, round(abs(ln(ratio)) / spread, 4)) AS score",
+            f"{_nearest_error('ln(ratio)')} AS likely_error",
+            "n_copies",
         )
     )
-    counted = suspects.groupBy(*suspects.columns).agg(F.count("*").alias("n_copies"))
-    order = ["innocence", *reports.columns]
-    ranked = with_row_number(counted.selectExpr("*", "-score AS innocence"), "position", order)
-    return ranked.select("position", *counted.columns)
+    is_suspect = F.coalesce(F.col("score") >= threshold, F.lit(False))
+    suspects = scored.where(is_suspect).selectExpr("*", "-score AS innocence")
+    ranked = with_row_number(suspects, "position", ["innocence", *columns])
+    cleared = scored.where(~is_suspect).drop("likely_error")
+    return ranked.select("position", *scored.columns).unionByName(cleared, allowMissingColumns=True)
 
 
-def _trusted_hectares(panel: DataFrame) -> DataFrame:
-    """Each key's hectares, or its series' median where the area has a slipped digit itself."""
-    return (
+def _nearest_error(log_ratio: str) -> str:
+    misfits = ", ".join(
+        f"struct(abs({log_ratio} - {math.log(factor)}) AS misfit, '{name}' AS name)"
+        for name, factor in ERROR_FACTORS.items()
+    )
+    return f"least({misfits}).name"
+
+
+def _with_hectares(uses: DataFrame, panel: DataFrame) -> DataFrame:
+    """Add each key's `hectares`; null if the panel has no area for its state and crop in any year.
+
+    The series' median stands in where the key has no area, or one with a slipped digit itself.
+    """
+    areas = (
         panel.where("hectares > 0")
-        .selectExpr(*KEY, "hectares", f"median(hectares) {WHOLE_SERIES} AS usual")
-        .selectExpr(*KEY, "IF(hectares / usual BETWEEN 0.5 AND 2, hectares, usual) AS hectares")
+        .groupBy(*SERIES)
+        .agg(
+            *aggregates(
+                by_year="map_from_entries(collect_list(struct(year, hectares)))",
+                usual="median(hectares)",
+            )
+        )
     )
+    trusted = "IF(by_year[year] / usual BETWEEN 0.5 AND 2, by_year[year], usual) AS hectares"
+    return lookup_join(uses, areas, SERIES, "left").selectExpr(*uses.columns, trusted)
 
 
-def _expected_amounts(largest: DataFrame, panel: DataFrame, min_years: int) -> DataFrame:
-    """Add `expected_kg` and the usual `spread` of the dose around it.
+def _expected_amounts(largest: DataFrame, panel: DataFrame) -> DataFrame:
+    """Add the `basis`, `expected_kg` and the usual `spread` of the dose around it, where known.
 
-    The usual dose is the median of the state, crop and compound, moved by the compound's
-    nationwide level in that year. Each window holds one row per study year.
+    A series' usual dose is the median of its state, crop and compound, moved by the compound's
+    nationwide level in that year. A series without any area is judged on its kilograms. A short one
+    gets the mean dose of the other states. Each window holds one row per study year.
     """
     own = "OVER (PARTITION BY state, crop, compound)"
     doses = materialize(
-        largest.join(_trusted_hectares(panel), KEY)
-        .selectExpr("*", "ln(largest_kg / hectares) AS dose")
+        _with_hectares(largest, panel)
+        .selectExpr("*", "ln(largest_kg / coalesce(hectares, 1)) AS dose")
         .selectExpr("*", f"dose - median(dose) {own} AS excess", f"count(*) {own} AS n_years")
-        .where(F.col("n_years") >= min_years)
         .selectExpr("*", f"median(abs(excess)) {own} / {NORMAL_MAD} AS own_spread")
-        .drop("hectares", "dose")
     )
     limit = f"2 * greatest(own_spread, {_MIN_SPREAD})"
+    of_series, of_areas = f"FILTER (WHERE n_years >= {_MIN_YEARS})", "FILTER (WHERE hectares > 0)"
     nationwide = doses.groupBy("year", "crop", "compound").agg(
         *aggregates(
             # Clipped, and shrunk towards zero, so that the errors themselves cannot set the level.
-            shift=f"sum(least(greatest(excess, -{limit}), {limit})) / (count(*) + 2)",
-            shared_spread="avg(own_spread)",
+            shift=f"sum(least(greatest(excess, -{limit}), {limit})) {of_series}"
+            f" / (count(*) {of_series} + 2)",
+            shared_spread=f"avg(own_spread) {of_series}",
+            n_peers=f"count(*) {of_areas} - 1",
+            dose_sum=f"sum(dose) {of_areas}",
+            square_sum=f"sum(dose * dose) {of_areas}",
         )
     )
     pooled = (
         f"(n_years * own_spread + {_BORROWED_YEARS} * shared_spread)"
         f" / (n_years + {_BORROWED_YEARS})"
     )
-    return balanced_join(doses, nationwide, ["year", "crop", "compound"]).selectExpr(
-        *largest.columns,
-        "largest_kg * exp(shift - excess) AS expected_kg",
-        f"greatest({pooled}, own_spread, {_MIN_SPREAD}) AS spread",
+    peer_dose = "(dose_sum - dose) / n_peers"
+    peer_variance = f"greatest((square_sum - dose * dose) / n_peers - pow({peer_dose}, 2), 0)"
+    peer_spread = f"sqrt({peer_variance} * (n_peers + 1) / (n_peers - 1))"
+    judged = f"""CASE
+        WHEN n_years >= {_MIN_YEARS} THEN struct(
+            'series' AS basis,
+            largest_kg * exp(shift - excess) AS expected_kg,
+            greatest({pooled}, own_spread, {_MIN_SPREAD}) AS spread
+        )
+        WHEN hectares > 0 AND n_peers >= {_MIN_PEERS} THEN struct(
+            'peers' AS basis,
+            hectares * exp({peer_dose}) AS expected_kg,
+            greatest({peer_spread}, {_MIN_SPREAD}) AS spread
+        )
+    END"""
+    compared = lookup_join(doses, nationwide, ["year", "crop", "compound"])
+    return compared.selectExpr(*largest.columns, f"{judged} AS judged").select(
+        *largest.columns, "judged.*"
     )

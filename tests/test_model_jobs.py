@@ -6,8 +6,8 @@ import pytest
 
 from furrow.cli import all_jobs
 from furrow.operators.columns import literal_table
-from furrow.plans import effects, predictions
-from furrow.plans.suspects import ERROR_FACTORS, suspect_reports
+from furrow.plans import effects, predictions, relations
+from furrow.plans.suspects import ERROR_FACTORS, score_reports
 from furrow.study import EROSION, INTENSITY, KEY, KEY_SCHEMA, YIELD
 from tests import dense
 from tests.support import assert_same_rows, rows_of, stated
@@ -42,7 +42,7 @@ def keyed_table(spark, rows, *measures):
     {
         "two_way_yield_effects": 0,
         "adoption_fixed_effects": 4,
-        "adoption_causal_effect": 0,
+        "adoption_causal_effect": 9,
         "robust_adoption_slopes": 9,
         "bootstrap_correlation_intervals": 9,
         "fit_adoption_curves": 0,
@@ -266,11 +266,12 @@ def test_planted_unit_and_digit_errors_rank_first(spark):
     reports += [(*keys[9], "A", 3.0), (*keys[10], None, 1e9), (*keys[11], "A", -4.0)]
     reports = literal_table(spark, reports, f"{KEY_SCHEMA}, compound STRING, pesticide_kg DOUBLE")
     areas = [(*key, 500.0 if key == keys[20] else 50.0) for key in keys]
-    suspects = suspect_reports(
+    scored = score_reports(
         reports.selectExpr("*", "'kg' AS units"), keyed_table(spark, areas, "hectares")
     )
+    assert sum(row.n_copies for row in scored.collect()) == reports.count()
     assert_same_rows(
-        suspects.select("position", *KEY, "likely_error", "n_copies"),
+        scored.dropna(subset="position").select("position", *KEY, "likely_error", "n_copies"),
         [
             (1, *keys[5], "grams_for_kg", 2),
             (2, *keys[77], "two_digits_lost", 1),
@@ -281,6 +282,32 @@ def test_planted_unit_and_digit_errors_rank_first(spark):
     )
 
 
+def test_short_series_and_reports_without_an_area_are_scored_too(spark):
+    amounts = {(2000, f"peer{n}"): 100.0 + n for n in range(9)}
+    amounts |= {(2001 + n, "short"): kg for n, kg in enumerate([100.0, 102.0, 101_000.0, 99.0])}
+    amounts |= {(2001 + n, "no area"): kg for n, kg in enumerate([5.0, 500.0, 5.1])}
+    amounts |= {(2000, "once"): 1040.0, (2010, "alone"): 7.0}
+    reports = keyed_table(
+        spark, [(*key, "corn", kg) for key, kg in amounts.items()], "pesticide_kg"
+    )
+    areas = keyed_table(
+        spark, [(*key, "corn", 50.0) for key in amounts if key[1] != "no area"], "hectares"
+    )
+    scored = score_reports(reports.selectExpr("*", "'A' AS compound", "'kg' AS units"), areas)
+    assert scored.count() == len(amounts)
+    assert_same_rows(
+        scored.where("position > 0 OR score IS NULL").select(
+            "position", "state", "basis", "likely_error"
+        ),
+        [
+            (1, "short", "series", "grams_for_kg"),
+            (2, "no area", "series", "two_digits_added"),
+            (3, "once", "peers", "digit_added"),
+            (None, "alone", "unscored", None),
+        ],
+    )
+
+
 def test_causal_estimate_recovers_a_planted_effect_despite_selection_and_trend(spark):
     draw, rows = np.random.default_rng(8), []
     for area in range(240):
@@ -295,6 +322,8 @@ def test_causal_estimate_recovers_a_planted_effect_despite_selection_and_trend(s
     register = panel.selectExpr("state AS area_name").where("area_name != 'a1'")
     found = effects.adoption_causal_effect(panel, panel, register).toPandas()
 
+    assert found.years_since_adoption.isna().sum() == 9
+    found = found[found.n > 0]
     assert set(found.x) == {"ht_pct"} and set(found.y) == {YIELD, INTENSITY}
     assert np.allclose(found[found.y == INTENSITY].effect, 0)
     yields = found[found.y == YIELD]
@@ -302,8 +331,50 @@ def test_causal_estimate_recovers_a_planted_effect_despite_selection_and_trend(s
     assert sorted(by_year.years_since_adoption) == list(range(-3, 9))
     truth = (5 + by_year.years_since_adoption) * (by_year.years_since_adoption >= 0)
     assert ((by_year.effect - truth).abs() < 3.5 * by_year.std_error).all()
-    after = by_year.years_since_adoption >= 0
-    assert by_year.std_error[after].between(0.05, 0.4).all()
-    # The years before adoption are fitted rather than predicted, so they vary less.
-    assert by_year.std_error[~after].max() < by_year.std_error[after].mean()
+    assert by_year.std_error.between(0.05, 0.4).all()
     assert overall[["n_areas", "n"]].values.tolist() == [[143, 47 * 9 + 48 * 6 + 48 * 3]]
+
+
+def effects_by_year(spark, outcome, reports) -> dict:
+    """The estimated yield effects where areas adopt in one of five years, or not at all."""
+    rows = [
+        (
+            year,
+            f"a{area}",
+            "corn",
+            area + 2.0 * year + outcome(year - start),
+            None,
+            None,
+            rate,
+            None,
+        )
+        for area in range(126)
+        for start in [[2005, 2006, 2008, 2010, 2011, 2030, 2030][area % 7]]
+        for year in range(2000, 2014)
+        for rate in [90.0 * (year >= start) if reports(area, year) else None]
+    ]
+    panel = keyed_table(spark, rows, YIELD, INTENSITY, EROSION, "ht_pct", "ir_pct")
+    found = effects.adoption_causal_effect(panel, panel, panel.selectExpr("state AS area_name"))
+    return {row.years_since_adoption: row.effect for row in found.where("n > 0").collect()}
+
+
+def test_areas_that_go_silent_or_start_late_do_not_bias_the_effect(spark):
+    found = effects_by_year(
+        spark, lambda since: 10 * (since >= 0), lambda area, year: [True, year < 2004, year > 2008][
+            area % 3
+        ]
+    )
+    assert (found[None], found[-1]) == pytest.approx((10, 0), abs=1e-6)
+
+
+def test_a_trend_before_adoption_shows_in_full_in_the_lead_years(spark):
+    found = effects_by_year(spark, lambda since: max(since + 4, 0), lambda area, year: True)
+    assert [found[lead] for lead in (-3, -2, -1)] == pytest.approx([1, 2, 3])
+
+
+def test_the_state_that_breaks_a_straight_line_is_the_most_influential(spark):
+    points = [("a", 1.0, 1.0), ("b", 2.0, 2.0), ("c", 3.0, 3.0), ("d", 4.0, 0.0)]
+    rows = [(2000, state, "corn", x, y, None, None, None) for state, x, y in points]
+    panel = keyed_table(spark, rows, "ht_pct", YIELD, "ir_pct", INTENSITY, EROSION)
+    top = relations.influential_states(panel, 1).where(f"x = 'ht_pct' AND y = '{YIELD}'")
+    assert_same_rows(top.select("state", "r", "r_without"), [("d", -0.2, 1.0)])
