@@ -59,6 +59,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, default = "--" + parameter.name.replace("_", "-"), parameter.default
     if default is False:
         command.add_argument(flag, action="store_true")
+    elif parameter.annotation == int | None:
+        command.add_argument(flag, type=int)
     elif default is None:
         command.add_argument(flag, nargs=None if parameter.annotation == str | None else "+")
     else:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.jobs import inputs
 from furrow.plans import compounds, panel
-from furrow.sources.layouts import ADOPTION_RELEASE
+from furrow.sources.exports import read_table
+from furrow.sources.layouts import ADOPTION_RELEASE, PESTICIDE_EXPORT
 
 
 def sum_pesticide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +15,7 @@ def sum_pesticide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pesticide_totals_all_crops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kilograms per year and state for every crop column, not only corn and soybeans."""
-    return compounds.totals_all_crops(inputs.pesticide_export(spark, data_dir))
+    return compounds.totals_all_crops(read_table(spark, data_dir, PESTICIDE_EXPORT))
 
 
 def top_compounds(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
@@ -27,6 +28,11 @@ def compound_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return compounds.concentration(inputs.pesticides(spark, data_dir))
 
 
+def compound_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which compounds took the place of which in each crop, a shift that summed kilograms hide."""
+    return compounds.substitutions(inputs.pesticides(spark, data_dir))
+
+
 def approx_compound_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many states use each compound, per year and over the whole period."""
     return compounds.approx_reach(inputs.pesticides(spark, data_dir))

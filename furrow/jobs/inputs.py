@@ -1,48 +1,93 @@
 """The inputs that several jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from furrow import filesystem
+from furrow.operators.columns import require_columns
 from furrow.plans import cleaning, panel
+from furrow.plans.incremental import IncrementalPanel
 from furrow.sources.exports import AREA_REGISTER, read_exports, read_table
 from furrow.sources.layouts import ADOPTION_RELEASE, EROSION_EXPORT, PESTICIDE_EXPORT, SURVEYS
-from furrow.sources.stages import COLLAPSED_PANEL, StageFolder
-from furrow.study import DEFAULT_SCOPE, Scope
+from furrow.sources.plain import load_table
+from furrow.sources.stages import COLLAPSED_PANEL, SCHEMAS, StageFolder
+from furrow.study import DEFAULT_SCOPE, KEY, Scope
 
 # The exports that add columns to the panel's area and yield.
 ALL_SOURCES = (ADOPTION_RELEASE, PESTICIDE_EXPORT, EROSION_EXPORT)
 
+# The first and last year to analyse. None is no limit on a stored panel, and else the study's own.
+Years = tuple[int | None, int | None]
+_NO_LIMITS = (None, None)
 
-def collapsed(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:
+
+def stored_panel(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The full or collapsed panel in a folder: built, kept up to date, or a plain `<name>.csv`."""
+    if folder := StageFolder.holding(spark, data_dir, name):
+        return folder.read(name)
+    if name == COLLAPSED_PANEL and (live := IncrementalPanel(spark, data_dir)).panel.deliveries():
+        return live.read().drop("change_type")
+    if filesystem.exists(spark, path := f"{data_dir}/{name}.csv"):
+        plain = load_table(spark, path)
+        require_columns(plain, KEY, path)
+        declared = [
+            field for field in StructType.fromDDL(SCHEMAS[name]) if field.name in plain.columns
+        ]
+        return plain.withColumns(
+            {field.name: F.col(field.name).cast(field.dataType) for field in declared}
+        )
+    return None
+
+
+def collapsed(
+    spark: SparkSession, data_dir: str, *sources: str, years: Years = _NO_LIMITS
+) -> DataFrame:
     """The collapsed panel that is stored in `data_dir`, or else one from the exports there.
 
     In that case only the surveys and the named `sources` are read.
     """
-    folder = StageFolder.holding(spark, data_dir, COLLAPSED_PANEL)
-    if folder:
-        return folder.read(COLLAPSED_PANEL).where(DEFAULT_SCOPE.covers_year)
-    return panel.collapsed_panel(read_exports(spark, data_dir, *sources, *SURVEYS))
+    stored = stored_panel(spark, data_dir, COLLAPSED_PANEL)
+    return _computed(spark, data_dir, sources, years) if stored is None else _within(stored, years)
 
 
-def published(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+def published(
+    spark: SparkSession, data_dir: str, out_dir: str | None, years: Years = _NO_LIMITS
+) -> DataFrame:
     """The collapsed panel as read from storage, so that a finding can be traced to a stored table.
 
     Unless `data_dir` already holds one, it is first stored in `out_dir`, as Parquet.
     """
-    if StageFolder.holding(spark, data_dir, COLLAPSED_PANEL):
-        return collapsed(spark, data_dir)
+    stored = stored_panel(spark, data_dir, COLLAPSED_PANEL)
+    if stored is not None:
+        return _within(stored, years)
     folder = StageFolder.at(spark, out_dir, "parquet")
-    folder.write(COLLAPSED_PANEL, collapsed(spark, data_dir, *ALL_SOURCES))
-    return folder.read(COLLAPSED_PANEL)
+    return folder.write(COLLAPSED_PANEL, _computed(spark, data_dir, ALL_SOURCES, years))
+
+
+def study_scope(spark: SparkSession, data_dir: str) -> Scope:
+    """The years that the stored collapsed panel spans, or the default study if there is none."""
+    stored = stored_panel(spark, data_dir, COLLAPSED_PANEL)
+    if stored is None or stored.isEmpty():
+        return DEFAULT_SCOPE
+    return Scope(*stored.selectExpr("min(year)", "max(year)").first())
+
+
+def _within(stored: DataFrame, years: Years) -> DataFrame:
+    first, last = (F.col("year") if year is None else year for year in years)
+    return stored if years == _NO_LIMITS else stored.where(F.col("year").between(first, last))
 
 
-def pesticide_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw pesticide export, for jobs in which cleaning it is most of the work."""
-    return read_table(spark, data_dir, PESTICIDE_EXPORT, spread=True)
+def _computed(
+    spark: SparkSession, data_dir: str, sources: tuple[str, ...], years: Years
+) -> DataFrame:
+    scope = Scope(years[0] or DEFAULT_SCOPE.first_year, years[1] or DEFAULT_SCOPE.last_year)
+    return panel.collapsed_panel(read_exports(spark, data_dir, *sources, *SURVEYS), scope)
 
 
 def pesticides(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned pesticide rows of the study."""
-    return cleaning.clean_pesticides(pesticide_export(spark, data_dir))
+    return cleaning.clean_pesticides(read_table(spark, data_dir, PESTICIDE_EXPORT))
 
 
 def registered_erosion(spark: SparkSession, data_dir: str) -> DataFrame:

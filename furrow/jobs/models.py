@@ -11,7 +11,8 @@ from furrow.study import Scope
 
 def two_way_yield_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yield beside what its state and its year predict, leaving local good and bad years."""
-    return effects.expected_yields(inputs.collapsed(spark, data_dir))
+    scope = inputs.study_scope(spark, data_dir)
+    return effects.expected_yields(inputs.collapsed(spark, data_dir), scope)
 
 
 def adoption_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +52,7 @@ def impute_pesticide_intensity(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_suspect_pesticide_reports(
     spark: SparkSession, data_dir: str, threshold: float = 3.5
 ) -> DataFrame:
-    """Rank the pesticide reports that look like unit or digit errors, the worst first."""
-    return suspects.suspect_reports(
+    """Score every pesticide report, and rank those that look like unit or digit errors."""
+    return suspects.score_reports(
         inputs.pesticides(spark, data_dir), inputs.collapsed(spark, data_dir), threshold
     )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow.jobs import inputs
 from furrow.operators.keys import distinct_values
-from furrow.plans import build, cleaning, panel, quality
+from furrow.plans import build, cleaning, findings, panel, quality
 from furrow.sources.exports import AREA_REGISTER, read_exports, read_table
-from furrow.sources.layouts import ADOPTION_RELEASE, PANEL_INPUTS, SURVEYS
+from furrow.sources.layouts import ADOPTION_RELEASE, PANEL_INPUTS, PESTICIDE_EXPORT, SURVEYS
 from furrow.sources.stages import COLLAPSED_PANEL, PANEL, StageFolder
 from furrow.study import KEY, Scope
 from furrow.workspace import new_run_folder
@@ -67,11 +67,34 @@ def audit_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Unless `data_dir` already holds a full panel, one is first stored in `out_dir`, as Parquet.
     """
-    folder = StageFolder.holding(spark, data_dir, PANEL)
-    if folder is None:
-        folder = StageFolder.at(spark, out_dir, "parquet")
-        folder.write(PANEL, panel.full_panel(read_exports(spark, data_dir, *PANEL_INPUTS)))
-    return quality.audit_panel(folder.read(PANEL))
+    stored = inputs.stored_panel(spark, data_dir, PANEL)
+    if stored is None:
+        rows = panel.full_panel(read_exports(spark, data_dir, *PANEL_INPUTS))
+        stored = StageFolder.at(spark, out_dir, "parquet").write(PANEL, rows)
+    return quality.audit_panel(stored)
+
+
+def publish_study_findings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Run the whole study: build the panels afresh, audit them, and store the findings as one set.
+
+    The findings go to `out_dir/findings`, and are returned with one row per figure. A panel that
+    fails its audit is not analysed.
+    """
+    out_dir = out_dir or new_run_folder(spark, "study")
+    built = build.build_panels(
+        spark, lambda: read_exports(spark, data_dir, *PANEL_INPUTS), out_dir, refresh=True
+    )
+    return findings.as_figures(findings.publish(built, StageFolder(spark, f"{out_dir}/findings")))
+
+
+def repair_unregistered_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The collapsed panel after misspelt labels take their registered names, with each change."""
+    exports = read_exports(spark, data_dir, AREA_REGISTER, *PANEL_INPUTS)
+    labelled = {name: exports[name] for name in (PESTICIDE_EXPORT, *SURVEYS)}
+    renames = quality.unregistered_labels(labelled, exports[AREA_REGISTER])
+    return panel.repaired_panel(exports, renames)
 
 
 def preview_panel(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:

@@ -7,9 +7,16 @@ from furrow.jobs.inputs import ALL_SOURCES
 from furrow.plans import relations
 
 
-def correlation_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def correlation_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
     """Nine Pearson tests of adoption against erosion, pesticide intensity and yield."""
-    return relations.pearson_report(inputs.published(spark, data_dir, out_dir))
+    panel = inputs.published(spark, data_dir, out_dir, (first_year, last_year))
+    return relations.pearson_report(panel)
 
 
 def correlation_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from furrow.operators.columns import require_columns
 from furrow.plans import cleaning, panel, revisions
 from furrow.plans.incremental import IncrementalPanel
-from furrow.sources.exports import read_exports, read_table
+from furrow.sources.exports import has_export, read_exports, read_table
 from furrow.sources.layouts import (
     ADOPTION_EXPORT,
     ADOPTION_RELEASE,
@@ -38,8 +38,8 @@ def _deliveries(name: str | None, cutoff: str) -> dict[str, Column]:
 
 
 def _releases(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    names = revisions.release_names(read_table(spark, data_dir, ADOPTION_EXPORT))
-    return read_table(spark, data_dir, ADOPTION_EXPORT, spread=True), names
+    export = read_table(spark, data_dir, ADOPTION_EXPORT)
+    return export, revisions.release_names(export)
 
 
 def upsert_latest_estimates(
@@ -114,9 +114,48 @@ def refresh_panel_incrementally(
     holds all history: the rows before `cutoff` make the stored panel, and the rest are merged in.
     """
     stored = IncrementalPanel(spark, out_dir or new_run_folder(spark, "incremental"))
-    needed_once = [] if stored.panel.deliveries() else [ADOPTION_RELEASE, EROSION_EXPORT]
-    whole = read_exports(spark, data_dir, *needed_once)
+    _apply_deliveries(stored, data_dir, _deliveries(delivery, cutoff))
+    return stored.read()
+
+
+def retract_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    delivery: str | None = None,
+    load_year: int = 2015,
+) -> DataFrame:
+    """Take a wrong delivery out of a stored panel and its totals, and show what became of each key.
+
+    With a `delivery` name, `data_dir` is the folder that `refresh_panel_incrementally` keeps.
+    Without one it holds all history, which is first stored in `out_dir` as three deliveries: the
+    rows published before `load_year`, in it and after it. The middle one is then retracted.
+    """
+    if delivery is None:
+        stored = IncrementalPanel(spark, out_dir or new_run_folder(spark, "incremental"))
+        year, delivery = F.year("load_time"), f"in {load_year}"
+        deliveries = {
+            f"before {load_year}": (year < load_year) | year.isNull(),
+            delivery: year == load_year,
+            f"after {load_year}": year > load_year,
+        }
+        _apply_deliveries(stored, data_dir, deliveries)
+    else:
+        stored = IncrementalPanel(spark, data_dir)
+    stored.retract(delivery)
+    return stored.last_change()
+
+
+def _apply_deliveries(
+    stored: IncrementalPanel, data_dir: str, deliveries: dict[str, Column]
+) -> None:
+    """Apply a folder as these deliveries. The first takes any adoption and erosion data."""
+    spark = stored.spark
+    undated = [
+        name for name in (ADOPTION_RELEASE, EROSION_EXPORT) if has_export(spark, data_dir, name)
+    ]
+    whole = read_exports(spark, data_dir, *undated)
     dated = _dated(spark, data_dir, PESTICIDE_EXPORT, *SURVEYS)
-    for name, its_rows in _deliveries(delivery, cutoff).items():
+    for name, its_rows in deliveries.items():
         stored.apply(name, whole | {table: rows.where(its_rows) for table, rows in dated.items()})
-    return stored.read()
+        whole = {}

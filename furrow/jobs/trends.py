@@ -9,30 +9,48 @@ from furrow.sources.exports import AREA_REGISTER, STATE_REGISTER, read_exports
 from furrow.sources.layouts import ADOPTION_RELEASE, EROSION_EXPORT, PESTICIDE_EXPORT
 
 
-def trend_by_year_crop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trend_by_year_crop(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_year: int | None = None,
+    last_year: int | None = None,
+) -> DataFrame:
     """The main finding: mean adoption, pesticide intensity, yield and erosion by crop and year."""
-    return trends.yearly_means(inputs.published(spark, data_dir, out_dir))
+    return trends.yearly_means(inputs.published(spark, data_dir, out_dir, (first_year, last_year)))
 
 
-def trend_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def trend_series(
+    spark: SparkSession, data_dir: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """The points of the five time charts, as one long table."""
-    return trends.chart_series(inputs.collapsed(spark, data_dir, *ALL_SOURCES))
+    panel = inputs.collapsed(spark, data_dir, *ALL_SOURCES, years=(first_year, last_year))
+    return trends.chart_series(panel)
 
 
-def erosion_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def erosion_by_year(
+    spark: SparkSession, data_dir: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """Mean sheet-and-rill erosion in each survey year, over both crops."""
-    return trends.erosion_by_year(inputs.collapsed(spark, data_dir, EROSION_EXPORT))
+    panel = inputs.collapsed(spark, data_dir, EROSION_EXPORT, years=(first_year, last_year))
+    return trends.erosion_by_year(panel)
 
 
-def adoption_intensity_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def adoption_intensity_pairs(
+    spark: SparkSession, data_dir: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """The scatter of herbicide-tolerant adoption against pesticide intensity, by crop and year."""
-    panel = inputs.collapsed(spark, data_dir, ADOPTION_RELEASE, PESTICIDE_EXPORT)
+    sources = ADOPTION_RELEASE, PESTICIDE_EXPORT
+    panel = inputs.collapsed(spark, data_dir, *sources, years=(first_year, last_year))
     return trends.adoption_intensity_pairs(panel)
 
 
-def adoption_erosion_path(spark: SparkSession, data_dir: str) -> DataFrame:
+def adoption_erosion_path(
+    spark: SparkSession, data_dir: str, first_year: int | None = None, last_year: int | None = None
+) -> DataFrame:
     """Corn's path of insect-resistant adoption against erosion across the survey years."""
-    panel = inputs.collapsed(spark, data_dir, ADOPTION_RELEASE, EROSION_EXPORT)
+    sources = ADOPTION_RELEASE, EROSION_EXPORT
+    panel = inputs.collapsed(spark, data_dir, *sources, years=(first_year, last_year))
     return trends.adoption_erosion_path(panel)
 
 
@@ -51,7 +69,8 @@ def approx_panel_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_panel_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trends over the states seen in every year, so that entries and exits cannot move them."""
-    return trends.balanced_means(inputs.collapsed(spark, data_dir, *ALL_SOURCES))
+    panel = inputs.collapsed(spark, data_dir, *ALL_SOURCES)
+    return trends.balanced_means(panel, inputs.study_scope(spark, data_dir))
 
 
 def area_weighted_trends(spark: SparkSession, data_dir: str) -> DataFrame:

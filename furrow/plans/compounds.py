@@ -19,6 +19,8 @@ from furrow.workspace import materialize
 MIN_COMPOUNDS = 5
 # 2^13 registers give a standard error of about 1.2%.
 SKETCH_PRECISION = 13
+# A share that moves by no more than this has only been rounded.
+STEADY_SHARE = 1e-9
 
 
 def compound_use(pesticides: DataFrame) -> DataFrame:
@@ -31,6 +33,46 @@ def _kilograms(use: DataFrame, *by: str) -> DataFrame:
     return use.groupBy(*by, "compound").agg(F.sum("pesticide_kg").alias("pesticide_kg"))
 
 
+def substitutions(pesticides: DataFrame) -> DataFrame:
+    """Per crop, the share of use that passed from one compound to another, summed over states.
+
+    Each state and crop is compared with the calendar year before, if it has use in both. A compound
+    that lost share passes it to those that gained, in proportion to their gains. `net_share` is
+    less what passed the other way. The pairs of a comparison are summed up in the task that forms
+    them, so only the totals are shuffled.
+    """
+    shares = (
+        _kilograms(compound_use(pesticides), *KEY)
+        .groupBy(*KEY)
+        .agg(
+            *aggregates(
+                kg="map_from_entries(collect_list(struct(compound, pesticide_kg)))",
+                total="sum(pesticide_kg)",
+            )
+        )
+        .selectExpr(*KEY, "transform_values(kg, (compound, amount) -> amount / total) AS now")
+    )
+    earlier = "OVER (PARTITION BY state, crop ORDER BY year)"
+    changes = "map_zip_with(before, now, (compound, old, new) -> zeroifnull(new) - zeroifnull(old))"
+    flows = (
+        shares.selectExpr("*", f"lag(now) {earlier} AS before", f"lag(year) {earlier} AS last_year")
+        .where("last_year = year - 1")
+        .selectExpr("crop", f"map_entries({changes}) AS changes")
+        .selectExpr("*", f"filter(changes, change -> change.value > {STEADY_SHARE}) AS gainers")
+        .selectExpr("*", "aggregate(gainers, 0D, (total, gainer) -> total + gainer.value) AS gains")
+        .selectExpr("crop", "gainers", "gains", "inline(changes) AS (loser, change)")
+        .where(f"change < -{STEADY_SHARE}")
+        .selectExpr("crop", "loser", "-change / gains AS rate", "inline(gainers) AS (gainer, gain)")
+        .groupBy(
+            "crop", F.col("loser").alias("from_compound"), F.col("gainer").alias("to_compound")
+        )
+        .agg(*aggregates(n_comparisons="count(*)", share_moved="sum(rate * gain)"))
+    )
+    ends = "from_compound, to_compound"
+    both_ways = f"sum(share_moved) OVER (PARTITION BY crop, least({ends}), greatest({ends}))"
+    return flows.selectExpr("*", f"2 * share_moved - {both_ways} AS net_share")
+
+
 def totals_all_crops(export: DataFrame, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Kilograms per year and state for every crop column, with the count of suppressed cells."""
     cells = cleaning.pesticide_cells(export, scope, all_crops=True)

@@ -1,85 +1,121 @@
-"""A stored collapsed panel that takes in new deliveries without being rebuilt."""
+"""A stored collapsed panel that takes in deliveries, and gives them back, without being rebuilt."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from furrow.operators.joins import broadcast_if_small
+from furrow.operators.columns import aggregates
 from furrow.operators.keys import stack
 from furrow.plans import build, cleaning, panel
 from furrow.session import run_concurrently
 from furrow.sources import stages
-from furrow.sources.deliveries import AppendedTable, MergedTable
-from furrow.sources.layouts import PESTICIDE_EXPORT, SURVEYS, Exports
+from furrow.sources.deliveries import AppendedTable, KeyedTable, MergedTable
+from furrow.sources.layouts import (
+    ADOPTION_RELEASE,
+    EROSION_EXPORT,
+    PESTICIDE_EXPORT,
+    SURVEYS,
+    Exports,
+)
 from furrow.sources.stages import ADOPTION_STAGE, COLLAPSED_PANEL, EROSION_STAGE, PESTICIDE_STAGE
-from furrow.study import DEFAULT_SCOPE, KEY, MEASURES, Scope
+from furrow.study import DEFAULT_SCOPE, KEY, KEY_SCHEMA, MEASURES, Scope
+from furrow.workspace import materialize
 
-FIGURES_SCHEMA = "year INT, state STRING, crop STRING, metric STRING, estimate DOUBLE"
+FIGURES_SCHEMA = f"{KEY_SCHEMA}, metric STRING, estimate DOUBLE"
+_SUMS_SCHEMA = ", ".join([KEY_SCHEMA, *[f"{name} {kind}" for name, kind in panel.SUMS.items()]])
+# The stages that all keys share, each with the export that it comes from.
+_SHARED_STAGES = {ADOPTION_STAGE: ADOPTION_RELEASE, EROSION_STAGE: EROSION_EXPORT}
 
 
 class IncrementalPanel:
-    """The collapsed panel under `path`, with the cleaned rows that it is computed from.
+    """The collapsed panel and the pesticide totals under `path`, with the rows behind them.
 
-    Area and yield figures are kept unpaired, so a figure can still meet a partner that comes in a
-    later delivery. Every step is idempotent: after a stop, apply the same delivery again.
+    Each delivery leaves its cleaned rows and their sums per key. A key's panel row follows from its
+    sums in all deliveries, so a change reads only those, and only for the keys that it has. A
+    figure can still meet a later partner. Every step is idempotent: after a stop, repeat it.
     """
 
     def __init__(self, spark: SparkSession, path: str, scope: Scope = DEFAULT_SCOPE) -> None:
-        self.spark, self.scope = spark, scope
+        self.spark, self.path, self.scope = spark, path, scope
         self.shared = stages.StageFolder(spark, path, "parquet")
         self.figures = AppendedTable(spark, f"{path}/survey_figures", FIGURES_SCHEMA)
         self.pesticides = AppendedTable(
             spark, f"{path}/{PESTICIDE_STAGE}", stages.SCHEMAS[PESTICIDE_STAGE]
         )
-        self.panel = MergedTable(
-            spark,
-            f"{path}/{COLLAPSED_PANEL}",
-            stages.SCHEMAS[COLLAPSED_PANEL] + ", inserted_in INT, updated_in INT",
-            KEY,
-            {
-                **{measure: f"max_by({measure}, updated_in)" for measure in MEASURES},
-                "inserted_in": "min(inserted_in)",
-                "updated_in": "max(updated_in)",
-            },
-        )
+        self.sums = KeyedTable(spark, f"{path}/key_sums", _SUMS_SCHEMA)
+        measures = dict.fromkeys(MEASURES, "DOUBLE")
+        self.panel = self._latest_per_key(COLLAPSED_PANEL, {**measures, "change": "STRING"})
+        self.totals = self._latest_per_key("pesticide_totals", {"stored_kg": "DOUBLE"})
 
     def apply(self, delivery: str, exports: Exports) -> None:
         """Add a delivery's survey and pesticide rows, and recompute only the keys that they have.
 
-        The first delivery must also hold the adoption release and the erosion export.
+        The first delivery must also hold the adoption release and the erosion export. A later one
+        may repeat them, but is refused if they differ, since that would change every key.
         """
-        applied = self.panel.deliveries()
-        if delivery in applied:
-            return
-        self._store_rows(delivery, exports)
-        tables = [self.figures, self.pesticides]
-        new_keys = stack(table.read_delivery(delivery).select(*KEY) for table in tables)
-        touched = broadcast_if_small(new_keys.distinct())
-        collapsed = panel.with_shared_measures(
-            panel.collapse_figures(*[t.read().join(touched, KEY, "left_semi") for t in tables]),
-            self.shared.read(ADOPTION_STAGE),
-            self.shared.read(EROSION_STAGE),
-            self.scope,
-        )
-        stamps = [f"{len(applied) + 1} AS {column}" for column in ("inserted_in", "updated_in")]
-        self.panel.merge(delivery, collapsed.selectExpr("*", *stamps))
+        if delivery not in self.panel.deliveries():
+            self._store_shared(exports)
+            self._store_rows(delivery, exports)
+            self._recompute(delivery, delivery, adding=True)
+
+    def retract(self, delivery: str) -> None:
+        """Withdraw a delivery and recompute only its keys. Corrected rows need a new name."""
+        applied, step = self.panel.deliveries(), f"retraction of {delivery}"
+        if delivery not in applied:
+            raise ValueError(f"the panel in {self.path} has no delivery {delivery!r}")
+        if step not in applied:
+            tables = self.figures, self.pesticides, self.sums
+            run_concurrently(self.spark, *[partial(table.retract, delivery) for table in tables])
+            self._recompute(step, delivery, adding=False)
 
     def read(self) -> DataFrame:
-        """The panel, with what the last delivery did to each row as `change_type`."""
+        """The panel, with what the last change did to each row as `change_type`."""
+        return self._changes().where("change_type != 'deleted'")
+
+    def read_totals(self) -> DataFrame:
+        """The `stored_kg` of every key with pesticide rows, whether or not the panel has it."""
+        return self.totals.read().where("stored_kg IS NOT NULL").drop("version")
+
+    def last_change(self) -> DataFrame:
+        """Every key of the panel or the totals before or after the last change, as it is now.
+
+        `change_type` is 'inserted', 'updated', 'deleted' or 'kept', or else 'totals_only'.
+        """
+        last = len(self.totals.deliveries())
+        totals = self.totals.read().where(f"stored_kg IS NOT NULL OR version = {last}")
+        change_type = "coalesce(change_type, 'totals_only') AS change_type"
+        both = self._changes().join(totals, KEY, "full")
+        return both.selectExpr(*KEY, *MEASURES, "stored_kg", change_type)
+
+    def _changes(self) -> DataFrame:
         last = len(self.panel.deliveries())
-        return self.panel.read().selectExpr(
-            *KEY,
-            *MEASURES,
-            f"CASE {last} WHEN inserted_in THEN 'inserted' WHEN updated_in THEN 'updated' "
-            "ELSE 'kept' END AS change_type",
+        rows = self.panel.read().where(f"change != 'deleted' OR version = {last}")
+        return rows.selectExpr(
+            *KEY, *MEASURES, f"IF(version = {last}, change, 'kept') AS change_type"
         )
 
-    def _store_rows(self, delivery: str, exports: Exports) -> None:
-        writes = [
-            partial(self.shared.write, stage, build.stage_rows(stage, exports, self.scope))
-            for stage in (ADOPTION_STAGE, EROSION_STAGE)
-            if not self.shared.is_complete(stage)
+    def _latest_per_key(self, name: str, columns: dict[str, str]) -> MergedTable:
+        fields = [
+            KEY_SCHEMA, *[f"{column} {kind}" for column, kind in columns.items()], "version INT"
         ]
+        latest = {column: f"max_by({column}, version)" for column in [*columns, "version"]}
+        return MergedTable(self.spark, f"{self.path}/{name}", ", ".join(fields), KEY, latest)
+
+    def _store_shared(self, exports: Exports) -> None:
+        def store(stage: str, export: str) -> None:
+            if not self.shared.is_complete(stage):
+                if export not in exports:
+                    raise FileNotFoundError(f"the first delivery must hold the {export}")
+                self.shared.write(stage, build.stage_rows(stage, exports, self.scope))
+            elif export in exports:
+                if _differ(self.shared.read(stage), build.stage_rows(stage, exports, self.scope)):
+                    raise ValueError(f"the {export} has changed; build a new panel to take it in")
+
+        run_concurrently(self.spark, *[partial(store, *pair) for pair in _SHARED_STAGES.items()])
+
+    def _store_rows(self, delivery: str, exports: Exports) -> None:
+        writes = []
         if PESTICIDE_EXPORT in exports:
             rows = cleaning.clean_pesticides(exports[PESTICIDE_EXPORT], self.scope)
             writes.append(partial(self.pesticides.append, delivery, rows))
@@ -87,3 +123,44 @@ class IncrementalPanel:
             rows = cleaning.survey_figures(exports, self.scope)
             writes.append(partial(self.figures.append, delivery, rows))
         run_concurrently(self.spark, *writes)
+        stored = [table.read_delivery(delivery) for table in (self.figures, self.pesticides)]
+        self.sums.append(delivery, panel.key_sums(*stored))
+
+    def _recompute(self, step: str, delivery: str, adding: bool) -> None:
+        """Store a new version of a delivery's keys, with its sums counted in or left out.
+
+        A key that drops out gets a version without values. The panel is written last, so a step
+        that it lists is complete.
+        """
+        own = self.sums.read_delivery(delivery).withColumn("other", F.lit(False))
+        others = self.sums.read_matching(delivery).withColumn("other", F.lit(True))
+        before, after = ("other", "true") if adding else ("true", "other")
+        totalled = {column: f"sum({column}) FILTER (WHERE {after})" for column in panel.SUMS}
+        presence = {
+            "was_in": panel.makes_a_row(before),
+            "is_in": panel.makes_a_row(after),
+            "reported": "bool_or(NOT other AND n_reports > 0)",
+        }
+        sums = materialize(
+            stack([own, others]).groupBy(*KEY).agg(*aggregates(**totalled, **presence))
+        )
+
+        shared = [self.shared.read(stage) for stage in _SHARED_STAGES]
+        present = panel.with_shared_measures(panel.collapse_sums(sums), *shared, self.scope)
+        lost = sums.where("was_in AND NOT is_in").select(*KEY, *presence)
+        change = "IF(is_in, IF(was_in, 'updated', 'inserted'), 'deleted') AS change"
+        for table, rows in [
+            (self.totals, sums.where("reported").selectExpr(*KEY, "kg AS stored_kg")),
+            (self.panel, stack([present, lost]).selectExpr("*", change)),
+        ]:
+            table.merge(step, rows.withColumn("version", F.lit(len(table.deliveries()) + 1)))
+
+
+def _differ(stored: DataFrame, delivered: DataFrame) -> bool:
+    """Whether two tables have different rows, apart from rounding."""
+    rounded = [f"round({c}, 9) AS {c}" if kind == "double" else c for c, kind in stored.dtypes]
+    signed = [
+        rows.selectExpr(*rounded, f"{n} AS sign") for rows, n in [(stored, 1), (delivered, -1)]
+    ]
+    balance = stack(signed).groupBy(*stored.columns).agg(F.sum("sign").alias("surplus"))
+    return not balance.where("surplus != 0").isEmpty()

@@ -13,14 +13,17 @@ from typing import NamedTuple
 from urllib.parse import quote_plus, unquote_plus
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from furrow import filesystem
 from furrow.operators.columns import aggregates, literal_table
+from furrow.operators.joins import broadcast_if_small
+from furrow.study import KEY
 
 log = logging.getLogger(__name__)
 
-_FOLDER_NAME = re.compile(r"/(?P<number>\d+)-(?P<kind>delta|snapshot)-(?P<name>[^/]*)$")
+_FOLDER_NAME = re.compile(r"/(?P<number>\d+)-(?P<kind>delta|snapshot|retraction)-(?P<name>[^/]*)$")
 
 
 class _Folder(NamedTuple):
@@ -36,7 +39,7 @@ class _DeliveredTable:
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries in the table, oldest first."""
-        return [folder.delivery for folder in self._complete(self._started())]
+        return [folder.delivery for folder in self._standing()]
 
     def _started(self) -> list[_Folder]:
         """All folders in order, whether or not their write finished."""
@@ -51,22 +54,34 @@ class _DeliveredTable:
         """Lazy, since a stream leaves thousands of folders and each test asks the file system."""
         return (folder for folder in folders if filesystem.is_complete(self.spark, folder.path))
 
+    def _standing(self) -> list[_Folder]:
+        """The complete folders of the deliveries that have not been retracted."""
+        folders = list(self._complete(self._started()))
+        retracted = {folder.delivery for folder in folders if folder.kind == "retraction"}
+        return [folder for folder in folders if folder.delivery not in retracted]
+
     def _folders_of(self, delivery: str) -> list[_Folder]:
         return list(self._complete(f for f in self._started() if f.delivery == delivery))
 
     def _scan(self, folders: Iterable[_Folder]) -> DataFrame:
-        paths = [filesystem.escape_glob(folder.path) for folder in folders]
+        return self._read([folder.path for folder in folders])
+
+    def _read(self, paths: list[str]) -> DataFrame:
         if not paths:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        patterns = map(filesystem.escape_glob, paths)
+        return self.spark.read.schema(self.schema).parquet(*patterns, recursiveFileLookup=True)
 
     def _write(self, delivery: str, kind: str, rows: DataFrame) -> None:
         # Unfinished folders keep their numbers, so a retry never writes into one.
         number = max((folder.number for folder in self._started()), default=0) + 1
         folder = f"{self.path}/{number:010d}-{kind}-{quote_plus(delivery)}"
-        rows.to(StructType.fromDDL(self.schema)).write.parquet(folder)
+        self._save(rows.to(StructType.fromDDL(self.schema)), folder)
         log.info("Stored %s", folder)
 
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
+
 
 class AppendedTable(_DeliveredTable):
     """A table to which each delivery adds its rows, exactly once."""
@@ -78,18 +93,50 @@ class AppendedTable(_DeliveredTable):
         self._write(delivery, "delta", rows)
         return True
 
+    def retract(self, delivery: str) -> None:
+        """Withdraw a delivery's rows, if it is in. Its name stays taken, so a replay is skipped."""
+        if delivery in self.deliveries():
+            self._write(delivery, "retraction", self._read([]))
+
     def read(self) -> DataFrame:
         """The rows of all deliveries."""
-        return self._scan(self._complete(self._started()))
+        return self._scan(self._standing())
 
     def read_delivery(self, delivery: str) -> DataFrame:
-        """The rows of one delivery; none if it is not in."""
+        """The rows of one delivery, even a retracted one; none if it never came."""
         return self._scan(self._folders_of(delivery))
 
-    def read_before(self, delivery: str) -> DataFrame:
-        """The table as it was when `delivery` arrived."""
-        folders = self._complete(self._started())
-        return self._scan(takewhile(lambda folder: folder.delivery != delivery, folders))
+
+class KeyedTable(AppendedTable):
+    """An appended table of rows with panel keys, in which the rows of given keys are cheap to find.
+
+    Each delivery is split by year and by a hash of the state, and each part is sorted by state.
+    """
+
+    _PART = "concat(year, '_', pmod(hash(state), 4)) AS part"
+
+    def read_matching(self, delivery: str) -> DataFrame:
+        """The rows of all other deliveries that have a key of this one.
+
+        Only the parts that this delivery has are opened, and in them only the row groups within
+        its range of states are read.
+        """
+        own = {part for folder in self._folders_of(delivery) for part in self._parts(folder)}
+        others = [folder for folder in self._standing() if folder.delivery != delivery]
+        paths = [f"{folder.path}/{part}" for folder in others for part in own & self._parts(folder)]
+        if not paths:
+            return self._read([])
+        keys = broadcast_if_small(self.read_delivery(delivery).select(*KEY).distinct())
+        first, last = keys.selectExpr("min(state)", "max(state)").first()
+        return self._read(paths).where(F.col("state").between(first, last)).join(keys, KEY, "semi")
+
+    def _parts(self, folder: _Folder) -> set[str]:
+        found = filesystem.glob(self.spark, folder.path, "part=*")
+        return {path.rpartition("/")[2] for path in found}
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        parts = rows.selectExpr("*", self._PART).hint("rebalance", "part")
+        parts.sortWithinPartitions("part", "state").write.partitionBy("part").parquet(folder)
 
 
 class MergedTable(_DeliveredTable):

@@ -21,10 +21,17 @@ def read_exports(spark: SparkSession, data_dir: str, *names: str) -> dict[str, D
     return dict(zip(names, tables))
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+def has_export(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds one of the panel's inputs, in either form."""
+    stored = ADOPTION_EXPORT if name == ADOPTION_RELEASE else name
+    forms = f"{stored}.parquet", FILE_NAMES[stored]
+    return any(filesystem.glob(spark, data_dir, form) for form in forms)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet`, or else the export of that name in its published form."""
     stored = ADOPTION_EXPORT if name == ADOPTION_RELEASE else name
-    table = find_table(spark, data_dir, stored, spread)
+    table = find_table(spark, data_dir, stored)
     if table is not None:
         return preferred_release(table) if name == ADOPTION_RELEASE else table
 

@@ -4,30 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furrow import filesystem
 
-# Spark makes no scan task smaller than this.
-_MIN_SPLIT_BYTES = 4 * 2**20
-# Below this, one core cleans a table faster than it can be shuffled.
-_MIN_SPREAD_BYTES = 2**18
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of this name."""
     return f"{data_dir}/{name}.parquet"
 
 
-def find_table(
-    spark: SparkSession, data_dir: str, name: str, spread: bool = False
-) -> DataFrame | None:
-    """The table `<name>.parquet`, or None if the folder lacks it.
-
-    Text compresses so well that a table with seconds of cleaning in it can be too small to give
-    half the cores a scan task. `spread` shares out such a table; a larger one is never shuffled.
-    """
+def find_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    """The table `<name>.parquet`, or None if the folder lacks it."""
     path = table_path(data_dir, name)
     if not filesystem.exists(spark, path):
         return None
-    table = spark.read.parquet(filesystem.escape_glob(path))
-    cores = spark.sparkContext.defaultParallelism
-    if spread and _MIN_SPREAD_BYTES < filesystem.size(spark, path) < cores * _MIN_SPLIT_BYTES / 2:
-        return table.repartition(cores)
-    return table
+    return spark.read.parquet(filesystem.escape_glob(path))

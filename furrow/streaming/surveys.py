@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.operators.joins import balanced_join, broadcast_if_small
+from furrow.operators.joins import balanced_join
 from furrow.plans import cleaning
 from furrow.plans.incremental import FIGURES_SCHEMA
-from furrow.sources.deliveries import AppendedTable
+from furrow.sources.deliveries import AppendedTable, KeyedTable
 from furrow.sources.layouts import Exports
 from furrow.sources.stages import ACREAGE_YIELD_STAGE, SCHEMAS
 from furrow.streaming.runner import StreamJob
@@ -20,15 +20,15 @@ def pairing_job(surveys: Exports, folder: str, scope: Scope = DEFAULT_SCOPE) ->
 
     A partner may take years, so a stream-stream join would hold every figure in executor state
     for ever, and each hot key in one task. Here the figures wait in a table, and every batch is
-    joined to it with the skew-proof batch join.
+    joined to the parts of it that hold its keys, with the skew-proof batch join.
     """
     rows = cleaning.survey_figures(surveys, scope)
-    figures = AppendedTable(rows.sparkSession, f"{folder}/figures", FIGURES_SCHEMA)
+    figures = KeyedTable(rows.sparkSession, f"{folder}/figures", FIGURES_SCHEMA)
     pairs = AppendedTable(rows.sparkSession, f"{folder}/table", SCHEMAS[ACREAGE_YIELD_STAGE])
 
     def store(batch_name: str, batch: DataFrame) -> bool:
         stored = figures.append(batch_name, batch)
-        new = _new_pairs(figures.read_before(batch_name), figures.read_delivery(batch_name))
+        new = _new_pairs(figures.read_matching(batch_name), figures.read_delivery(batch_name))
         pairs.append(batch_name, new)
         return stored
 
@@ -40,7 +40,6 @@ def _new_pairs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
 
     Each side carries `new_area`, and a new yield appears under both values.
     """
-    earlier = earlier.join(broadcast_if_small(arrived.select(*KEY).distinct()), KEY, "left_semi")
 
     def side(metric: str, if_earlier: list[bool], if_arrived: list[bool]) -> DataFrame:
         old, new = (

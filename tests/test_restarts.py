@@ -4,6 +4,7 @@ import dataclasses
 import os
 import shutil
 import time
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from furrow.jobs import revisions as revision_jobs
-from furrow.jobs import streams
+from furrow.jobs import streams, trends
 from furrow.plans import cleaning, revisions
 from furrow.plans.build import STAGE_MEASURES, build_panels
 from furrow.plans.incremental import IncrementalPanel
@@ -24,8 +25,10 @@ from furrow.sources.layouts import (
     PESTICIDE_EXPORT,
     SURVEYS,
 )
+from furrow.sources.stages import StageFolder
 from furrow.streaming import files, pesticides, surveys
 from furrow.streaming.runner import watch_folder
+from tests.awkward_tables import write_tables
 from tests.plain_files import expected_results
 from tests.support import assert_same_rows, stated
 
@@ -56,6 +59,22 @@ def test_stages_are_reused_only_when_all_are_complete(spark, awkward_data, tmp_p
     assert build(corn_only, refresh=True) == (4, 1)
 
 
+def test_a_stopped_refresh_is_never_mixed_with_the_stages_before_it(spark, awkward_data, tmp_path):
+    everything = read_exports(spark, awkward_data, *PANEL_INPUTS)
+    earlier = everything | {"soy_area": everything["soy_area"].where("false")}
+    failing = everything | {
+        "soy_area": everything["soy_area"].where("raise_error('stopped') IS NULL")
+    }
+    build_panels(spark, lambda: earlier, str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        build_panels(spark, lambda: failing, str(tmp_path), refresh=True)
+    assert len(list(tmp_path.glob("processed/*/_SUCCESS"))) == 5
+
+    built = build_panels(spark, lambda: everything, str(tmp_path))
+    assert built.stages_rebuilt == 4
+    assert_same_rows(built.collapsed, stated(awkward_data, "collapse_panel"))
+
+
 def test_incremental_panel_takes_deliveries_of_single_sources(spark, awkward_data, tmp_path):
     exports = read_exports(spark, awkward_data, *PANEL_INPUTS)
     late = {name: exports.pop(name) for name in ["corn_yield", PESTICIDE_EXPORT]}
@@ -70,6 +89,57 @@ def test_incremental_panel_takes_deliveries_of_single_sources(spark, awkward_dat
     IncrementalPanel(spark, str(tmp_path)).apply("pesticides", late)
     assert files_below(tmp_path) == stored
     assert_same_rows(panel.read().drop("change_type"), stated(awkward_data, "collapse_panel"))
+    live_trends = trends.trend_by_year_crop(spark, str(tmp_path))
+    assert_same_rows(live_trends, stated(awkward_data, "trend_by_year_crop"))
+    with pytest.raises(ValueError, match="erosion_export has changed"):
+        panel.apply("revised", {EROSION_EXPORT: exports[EROSION_EXPORT].limit(1)})
+
+
+def test_a_wrong_delivery_is_retracted_once_and_later_ones_stay(spark, awkward_data, tmp_path):
+    exports = read_exports(spark, awkward_data, *PANEL_INPUTS)
+    later = {PESTICIDE_EXPORT: exports.pop(PESTICIDE_EXPORT)}
+    figures = spark.sql(
+        "VALUES ('2007', 'Iowa', '1e15'), ('2007', 'Nowhere', '1') AS t(Year, State, Value)"
+    )
+    panel = IncrementalPanel(spark, str(tmp_path))
+    panel.apply("first", exports)
+    panel.apply("wrong", {"corn_area": figures, "corn_yield": figures})
+    panel.apply("later", later)
+    history = panel.sums.read_matching("wrong").inputFiles()
+    assert history and all("part=2007_" in path for path in history)
+
+    report = revision_jobs.retract_delivery(spark, str(tmp_path), delivery="wrong")
+    changed = report.where("change_type IN ('updated', 'deleted')").select("state", "change_type")
+    assert_same_rows(changed, [("Iowa", "updated"), ("Nowhere", "deleted")])
+    stored = files_below(tmp_path)
+    panel.retract("wrong")
+    assert files_below(tmp_path) == stored
+    assert_same_rows(panel.read().drop("change_type"), stated(awkward_data, "collapse_panel"))
+    assert_same_rows(panel.read_totals(), stated(awkward_data, "sum_pesticide"))
+    with pytest.raises(ValueError, match="no delivery 'unknown'"):
+        panel.retract("unknown")
+
+
+def test_a_past_panel_has_the_latest_figures_of_its_time(spark, tmp_path):
+    def figures(*versions):
+        return [
+            (None, "2005", None, "Iowa", value, datetime(year, 6, 1)) for value, year in versions
+        ]
+
+    report = (None, "Iowa", "A", "2005", "kg", "8", *[None] * 9)
+    data_dir = write_tables(
+        tmp_path,
+        corn_area=figures(("10", 2005), ("20", 2006), ("30", 2009)),
+        corn_yield=figures(("150", 2005)),
+        soy_area=figures(("5", 2005)),
+        soy_yield=figures(("40", 2009)),
+        pesticide_export=[(*report, datetime(year, 6, 1)) for year in (2005, 2006, 2009)],
+    )
+    past = revision_jobs.panel_as_of(spark, data_dir, "2008-01-01")
+    columns = ["crop", "acres_harvested", "yield_bu_per_acre", "pesticide_kg_total"]
+    assert_same_rows(past.select(columns), [("corn", 20, 150, 16)])
+    history = revision_jobs.estimate_history(spark, data_dir, data_dir)
+    assert_same_rows(StageFolder(spark, data_dir, "parquet").read(revision_jobs.HISTORY), history)
 
 
 @pytest.mark.parametrize(
@@ -197,3 +267,30 @@ def test_a_second_run_over_a_single_file_adds_nothing(spark, awkward_data, tmp_p
         totals = streams.stream_pesticide_totals(spark, awkward_data, str(tmp_path))
     assert_same_rows(totals, stated(awkward_data, "stream_pesticide_totals"))
     assert len(list(tmp_path.glob("table/*"))) == streams.BATCHES
+
+
+@pytest.mark.parametrize("result", STREAMS)
+def test_a_single_file_that_grows_is_followed_and_one_that_shrinks_is_refused(
+    spark, awkward_data, tmp_path, result
+):
+    job = getattr(streams, result, streams.stream_area_yield_join)
+
+    def run_on(share):
+        for name in STREAMS[result][0]:
+            table = pq.read_table(f"{awkward_data}/{name}.parquet")
+            pq.write_table(table.slice(0, int(len(table) * share)), tmp_path / f"{name}.parquet")
+        return job(spark, str(tmp_path), f"{tmp_path}/job", batches=1)
+
+    run_on(0.5)
+    expected = expected_results(awkward_data).get(result) or stated(awkward_data, result)
+    assert_same_rows(run_on(1), expected)
+    with pytest.raises(ValueError, match="lost or changed rows"):
+        run_on(0.7)
+
+
+def test_a_large_backlog_is_taken_in_bounded_batches(spark, awkward_data, tmp_path, monkeypatch):
+    for part in range(3):
+        land(awkward_data, PESTICIDE_EXPORT, tmp_path / f"{PESTICIDE_EXPORT}.parquet", part)
+    monkeypatch.setattr("furrow.streaming.runner.MAX_BATCH_BYTES", 100)
+    streams.stream_load_monitor(spark, str(tmp_path), f"{tmp_path}/job", batches=1)
+    assert len(list(tmp_path.glob("job/table/*"))) == 3

@@ -1,3 +1,5 @@
+import csv
+import io
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -8,16 +10,16 @@ from furrow import filesystem
 from furrow.jobs import files, ingest
 from furrow.operators.columns import literal_table
 from furrow.plans.cleaning import standardize_survey
-from furrow.sources import split_files
-from furrow.sources.deliveries import AppendedTable, MergedTable
+from furrow.sources.deliveries import AppendedTable, KeyedTable, MergedTable
 from furrow.sources.exports import read_table
 from furrow.sources.large_files import detect_dialects, read_delimited
 from furrow.sources.layouts import ADOPTION_EXPORT, ADOPTION_RELEASE, SURVEYS
-from furrow.sources.small_files import cell_at
+from furrow.sources.plain import load_table, profile_columns
 from furrow.sources.stages import PESTICIDE_STAGE, SCHEMAS, StageFolder
+from furrow.study import KEY_SCHEMA
 from furrow.workspace import materialize, new_run_folder, scratch_folder, shared_folder
 from tests.awkward_tables import COMPOUNDS, delimited_bytes, release_name, write_tables
-from tests.plain_files import File, expected_results
+from tests.plain_files import expected_results
 from tests.support import assert_same_rows, rows_of, stated
 
 COUNTS = "k STRING, n BIGINT"
@@ -48,11 +50,12 @@ def test_large_files_give_the_same_cells_in_every_dialect(spark, tmp_path, note)
 
 def test_a_dialect_is_judged_on_the_whole_file(spark, tmp_path):
     start = b"a,b\n" + b'1,"2"\n' * 50_000
-    endings = {"plain": b"", "latin": b"\xf1,1\n", "broken": b'1,"x\ny"\n'}
+    endings = {"plain": b"", "latin": b"\xf1,1\n", "broken": b'1,"x\ny"\n', "zero": b"\0,1\n"}
     for name, ending in endings.items():
         (tmp_path / name).write_bytes(start + ending)
-    found = detect_dialects(spark, [str(tmp_path / name) for name in endings])
-    assert {Path(path).name: (d.encoding, d.needs_one_task) for path, d in found.items()} == {
+    found = detect_dialects(spark, str(tmp_path)).collect()
+    assert {Path(row.file).name: (row.encoding, row.needs_one_task) for row in found} == {
+        "zero": ("UTF-8", False),
         "plain": ("UTF-8", False),
         "latin": ("ISO-8859-1", False),
         "broken": ("UTF-8", True),
@@ -66,40 +69,91 @@ def tiny_splits(spark):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-@pytest.mark.parametrize("encoding, bom", ENCODINGS)
-def test_a_huge_file_is_split_even_inside_quoted_cells(spark, tmp_path, tiny_splits, encoding, bom):
+@pytest.mark.parametrize(
+    "encoding, bom, line_breaks", [*[(*pair, True) for pair in ENCODINGS], ("utf-8", False, False)]
+)
+def test_mixed_line_ends_are_read_as_python_reads_them(
+    spark, tmp_path, tiny_splits, encoding, bom, line_breaks
+):
     draw = random.Random(encoding)
-    # Made-up cells, stray quotes included, whose lines look like records when read alone.
-    cells = ["", "NA", "é", '5" rain', '5"', '""', '"a;b"']
-    cells += ['"x\n\n1;2;3\r\n"', '";""\n"";"', '"\n;"']
+    # Made-up cells, stray quotes and a zero byte included. Some have lines that look like records.
+    cells = ["", "NA", "é", '5" rain', '5"', '""', '"a;b"', "zero\0byte"]
+    cells = cells + [
+        '"x\n\n1;2;3\r\n"', '";""\n"";"', '"\n;"'
+    ] if line_breaks else cells[:3] + cells[5:]
     records = [";".join(draw.choices(cells, k=draw.randint(0, 4))) for _ in range(600)]
-    text = "".join(line + draw.choice(["\n", "\r\n"]) for line in ['a;"b\nb";c', *records])
-    content = ("\N{BYTE ORDER MARK}" * bom + text).encode(encoding)
-    path = tmp_path / "huge.csv"
-    path.write_bytes(content)
-    plain = File(0, "", "", content)
+    first = 'a;"b\nb";c' if line_breaks else "a;b;c"
+    text = "".join(line + draw.choice(["\n", "\r\n"]) for line in [first, *records])
+    (tmp_path / "x.csv").write_bytes(("\N{BYTE ORDER MARK}" * bom + text).encode(encoding))
+    header, *rows = filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=";"))
 
-    result = read_delimited(spark, str(path), max_task_bytes=0)
-    assert result.columns == plain.header
-    assert_same_rows(result, plain.records)
+    result = read_delimited(spark, f"{tmp_path}/x.csv")
+    assert result.columns == header
+    assert_same_rows(
+        result, [[None if c in ("", "NA") else c for c in [*row, "", ""][:3]] for row in rows]
+    )
+    assert line_breaks or result.rdd.getNumPartitions() > 3
 
-    lines = split_files.read_lines(spark, [str(path)], plain.encoding)
-    assert lines.select("block").distinct().count() > 5
-    if bom and encoding == "utf-16le":
-        sliced = split_files.data_records(lines, ";", max_rows=10)
-        assert_same_rows(sliced.select(*[cell_at(place) for place in "012"]), plain.records)
+
+@pytest.mark.parametrize("encoding, bom", [("utf-8", False), *ENCODINGS[3:]])
+def test_blank_lines_before_the_header_and_a_header_alone(spark, tmp_path, encoding, bom):
+    for number, text in enumerate(['\r\n\na,b\r\n1,"x\r\ny"\r\n', "\r\na,b\n2,z", "a,b", "\r\n"]):
+        (tmp_path / f"{number}.csv").write_bytes(
+            ("\N{BYTE ORDER MARK}" * bom + text).encode(encoding)
+        )
+    result = read_delimited(spark, str(tmp_path))
+    assert result.columns == ["a", "b"]
+    assert_same_rows(result, [("1", "x\r\ny"), ("2", "z")])
 
 
 def test_utf16_is_not_split_inside_characters(spark, tmp_path):
     look_alike = chr(0x0A15) + chr(0x0100)
     (tmp_path / "x.csv").write_bytes(f"a,b\n{look_alike},1\n".encode("utf-16le"))
-    assert rows_of(read_delimited(spark, str(tmp_path), max_task_bytes=0)) == [(look_alike, "1")]
+    assert rows_of(read_delimited(spark, str(tmp_path))) == [(look_alike, "1")]
 
 
-def test_an_overlong_header_is_refused_rather_than_cut(spark, tmp_path):
-    (tmp_path / "wide.csv").write_text(",".join(f"column {n}" for n in range(5000)) + "\n1\n")
-    with pytest.raises(ValueError, match="header .* is longer"):
-        read_delimited(spark, str(tmp_path))
+def test_a_long_header_is_read_whole(spark, tmp_path):
+    header = [f"{'long ' * 1000}{n}" for n in range(20)]
+    (tmp_path / "wide.csv").write_text(",".join(header) + "\n1\n")
+    result = read_delimited(spark, str(tmp_path))
+    assert result.columns == header and rows_of(result) == [("1", *[None] * 19)]
+
+
+def test_an_export_may_have_any_number_of_parts(spark, tmp_path):
+    for number in range(10_001):
+        (tmp_path / f"{number}.csv").write_text(f"n\n{number}\n")
+    assert rows_of(
+        read_delimited(spark, str(tmp_path)).selectExpr("count(DISTINCT n)")
+    ) == [(10_001,)]
+
+
+def test_an_empty_real_file_is_invalid_rather_than_absent(spark, tmp_path):
+    office = tmp_path / "office é%20+[1]"
+    office.mkdir()
+    (office / "soil_erosion.csv").touch()
+    (office / "corn_area_state_2000_2019.csv").write_text("Year,State,Value\n")
+    verdicts = files.validate_export_files(spark, str(tmp_path)).select("kind", "status")
+    assert_same_rows(verdicts, [("erosion", "missing_columns"), ("survey", "ok")])
+    assert rows_of(
+        files.check_raw_folders(spark, str(tmp_path)).select("n_absent", "n_invalid")
+    ) == [(5, 1)]
+
+
+def test_a_plain_table_gets_the_narrowest_types_that_fit_all_cells(spark, tmp_path):
+    text = 'a.b,gap,huge,none,comma,A.B\n+1,1,9223372036854775808,,"1,2",x\n-2,NA,1,,3,x\n'
+    (tmp_path / "plain.csv").write_text(text)
+    (tmp_path / "headed.csv").write_text("n\n")
+    assert rows_of(profile_columns(load_table(spark, f"{tmp_path}/plain.csv"))) == [
+        (1, "a.b", "integer", 2, 0, -1, None),
+        (2, "gap", "float", 2, 1, 1, None),
+        (3, "huge", "float", 2, 0, 2.0**63, None),
+        (4, "none", "float", 2, 2, None, None),
+        (5, "comma", "string", 2, 0, None, 2),
+        (6, "A.B", "string", 2, 0, None, 1),
+    ]
+    assert load_table(spark, f"{tmp_path}/headed.csv").dtypes == [("n", "string")]
+    with pytest.raises(FileNotFoundError):
+        load_table(spark, f"{tmp_path}/absent.csv")
 
 
 @pytest.mark.parametrize("years, chosen", [([2023, 2024, 2025], 2024), ([2022, 2023], 2023)])
@@ -156,6 +210,27 @@ def test_panel_from_files_equals_the_panel_of_their_rows(spark, awkward_data, tm
     )
 
 
+@pytest.mark.parametrize(
+    "job, kind",
+    [
+        (files.validate_export_files, None),
+        (files.scan_survey_files, "survey"),
+        (files.scan_pesticide_files, "pesticide"),
+        (files.scan_erosion_files, "erosion"),
+    ],
+)
+def test_rejected_files_are_listed_and_can_be_reloaded(spark, medium_data, tmp_path, job, kind):
+    job(spark, medium_data, str(tmp_path))
+    listed = StageFolder(spark, str(tmp_path)).read(files.REJECTED_FILES)
+    verdicts = expected_results(medium_data)["validate_export_files"]
+    rejected = [row for row in verdicts if row[2] not in ("ok", "ignored")]
+    assert rejected
+    assert_same_rows(
+        listed.select("file_id", "kind", "status", "missing"),
+        [(*row[:3], row[3] or None) for row in rejected if kind in (None, row[1])],
+    )
+
+
 def test_folders_without_a_usable_release_are_reported(spark, awkward_data, tmp_path):
     files.scan_preferred_release(spark, awkward_data, str(tmp_path))
     report = spark.read.csv(f"{tmp_path}/{files.FOLDERS_WITHOUT_RELEASE}", header=True)
@@ -196,7 +271,21 @@ def test_each_delivery_is_appended_once(spark, tmp_path):
         table.append(delivery, counts(spark, a=n))
     assert table.deliveries() == ["1/2 [é]*", "second"]
     assert_same_rows(table.read(), [("a", 1), ("a", 2)])
-    assert_same_rows(table.read_before("second"), [("a", 1)])
+
+    for delivery in ["second", "second", "unknown"]:
+        table.retract(delivery)
+    assert not table.append("second", counts(spark, a=4))
+    assert_same_rows(table.read(), [("a", 1)])
+
+
+def test_a_one_key_delivery_opens_only_its_part_of_the_history(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), KEY_SCHEMA)
+    keys = [(year, f"s{n}", "corn") for year in (2000, 2001, 2002) for n in range(30)]
+    for delivery, rows in {"first": keys, "second": keys, "small": keys[7:8]}.items():
+        table.append(delivery, literal_table(spark, rows, KEY_SCHEMA))
+    matching = table.read_matching("small")
+    assert rows_of(matching) == [keys[7]] * 2
+    assert (len(matching.inputFiles()), len(table.read().inputFiles())) == (2, 25)
 
 
 @pytest.mark.parametrize("max_deltas, superseded", [(0, 3), (1, 2), (9, 0)])

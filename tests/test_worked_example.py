@@ -168,6 +168,19 @@ def test_correlations(spark, built):
     assert_same_rows(relations.correlation_report(spark, f"{built}/analysis"), expected, 1e-6)
 
 
+def test_analyses_start_from_plain_files_and_take_all_their_years(spark, raw, tmp_path):
+    full = panel.build_panel(spark, raw).toPandas().replace({"year": {2002: 1998, 2007: 2022}})
+    full.to_csv(tmp_path / "panel.csv", index=False)
+    full.groupby(KEY).mean().to_csv(tmp_path / "panel_collapsed.csv")
+    folder = str(tmp_path)
+    assert rows_of(panel.audit_panel(spark, folder)) == [(9, 14, 0, 0, 0, 1, 8, 14, 0)]
+    assert rows_of(trends.erosion_by_year(spark, folder)) == [(1998, 3.5), (2022, 3)]
+    assert rows_of(trends.erosion_by_year(spark, folder, first_year=2000)) == [(2022, 3)]
+    assert relations.correlation_report(spark, folder).first().r == pytest.approx(
+        -0.316228, abs=1e-6
+    )
+
+
 def test_erosion_stage_is_headed_and_sorted(spark, raw, tmp_path):
     ingest.ingest_erosion(spark, raw, str(tmp_path))
     parts = [part.read_text().splitlines() for part in sorted(tmp_path.glob("erosion/*.csv"))]
