@@ -22,7 +22,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def eight_bytes_at(data: bytes) -> np.ndarray:
-    """For every position of `data`, the eight bytes from there as one integer, zero past the end."""
+    """For every position of `data`, the next eight bytes as one integer, zero past the end."""
     return np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
 
 
@@ -47,7 +47,7 @@ def starts_run(*columns: np.ndarray) -> np.ndarray:
 
 
 def group_minimum(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each row, the least integer value in its group. Groups are numbered below the row count."""
+    """For each row, the least integer in its group. Groups are numbered below the row count."""
     least = np.full(len(groups), np.iinfo(np.int64).max)
     np.minimum.at(least, groups, values)
     return least[groups]

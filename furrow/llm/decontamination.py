@@ -44,7 +44,9 @@ def mark_matches(
             "row", "found.n_words", F.concat("matches", "found.matches").alias("matches")
         )
     matches = F.sort_array("matches")
-    return disclose(marked, n_words=F.col("n_words"), matches=matches, n_hit=_words_covered(matches))
+    return disclose(
+        marked, n_words=F.col("n_words"), matches=matches, n_hit=_words_covered(matches)
+    )
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, min_words: int = 10) -> DataFrame:

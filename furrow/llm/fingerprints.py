@@ -123,7 +123,9 @@ def _sum_cells(cells: Column) -> Column:
             return F.aggregate(F.slice(ordered, start + 2, end - start - 1), ordered[start], add)
 
         def sums(ends: Column) -> Column:
-            return F.transform(ends, lambda end, n: sum_run(F.coalesce(F.get(ends, n - 1), F.lit(0)), end))
+            return F.transform(
+                ends, lambda end, n: sum_run(F.coalesce(F.get(ends, n - 1), F.lit(0)), end)
+            )
 
         return let(F.filter(F.transform(ordered, end_of_run), lambda end: end.isNotNull()), sums)
 
@@ -140,7 +142,9 @@ def _parse(text: Column) -> Column:
         return _cell(numbers[0], numbers[1].cast("int"), numbers[2], numbers[3].cast("int"))
 
     written = F.regexp_extract_all(text, F.lit(r" (\S+)"))
-    return F.transform(F.transform(written, lambda one: F.split(one, ":").cast("array<long>")), cell)
+    return F.transform(
+        F.transform(written, lambda one: F.split(one, ":").cast("array<long>")), cell
+    )
 
 
 def _difference(old: Column, new: Column, size: Column) -> Column:
@@ -170,7 +174,9 @@ def _peel(cells: Column, size: Column) -> Column:
     """Take out all digests that are alone in a cell, again and again, until none is."""
 
     def alone(cells: Column, count: int) -> Column:
-        pure = F.filter(cells, lambda c: (c["count"] == count) & (c["check"] == F.hash(c["digest"])))
+        pure = F.filter(
+            cells, lambda c: (c["count"] == count) & (c["check"] == F.hash(c["digest"]))
+        )
         return F.array_distinct(pure["digest"])
 
     def step(state: Column, _: Column) -> Column:

@@ -45,7 +45,9 @@ def _in_fold(remainder: int, folds: int) -> Column:
 
 def _predictions(scored: DataFrame, score: str, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col(score) >= threshold).cast("int").alias("predicted")
-    return scored.select("doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), F.col(score).alias("score"), predicted
+    )
 
 
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
@@ -86,7 +88,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, learnt from the toxic labels of all but a held-out fifth."""
     docs, held_out = _texts(spark, data_dir), _in_fold(0, 5)
     model = toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return _predictions(toxicity.score_toxicity(docs, model), "toxicity", held_out, TOXICITY_THRESHOLD)
+    return _predictions(
+        toxicity.score_toxicity(docs, model), "toxicity", held_out, TOXICITY_THRESHOLD
+    )
 
 
 def stated_licences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +98,9 @@ def stated_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.scan_licences(_texts(spark, data_dir)).drop("text")
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
     return packing_plan(document_pieces(_texts(spark, data_dir), tokenizer_dir))
 
@@ -113,7 +119,9 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
         (size / (F.zeroifnull(F.length("text")) + 1)).alias("bytes_per_char"),
     )
     dimensions = [F.log("size"), F.log("lines"), "bytes_per_char"]
-    assigned = sharding.assign_shards(described, dimensions, "size", shards=shards, group="text_crc32")
+    assigned = sharding.assign_shards(
+        described, dimensions, "size", shards=shards, group="text_crc32"
+    )
     return assigned.select(
         "doc_id",
         "size",
@@ -126,7 +134,7 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS) ->
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document quote the benchmark, ten or more in a row, and which items."""
+    """How many words of each document quote the benchmark, ten in a row, and which items."""
     items = read_table(spark, data_dir, "benchmark")
     marked = decontamination.mark_matches(_texts(spark, data_dir), items)
     item_ids = F.sort_array(F.array_distinct(F.col("matches.item_id").cast("array<string>")))

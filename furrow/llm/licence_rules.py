@@ -10,7 +10,10 @@ KEYWORDS = (
     "public domain", "creative commons", "cc by", "cc-by", "cc0", "gpl", "gfdl",
 )
 
-_GRANT = r"(?<!not )(?:licensed|released|distributed|available|published) under (?:the terms of )?(?:the |an? )?"
+_GRANT = (
+    "(?<!not )(?:licensed|released|distributed|available|published) under "
+    "(?:the terms of )?(?:the |an? )?"
+)
 _GNU_NAMES = {
     "GPL": "gnu general public license|(?:gnu )?gpl",
     "LGPL": "gnu (?:lesser|library) general public license|(?:gnu )?lgpl",
@@ -18,8 +21,11 @@ _GNU_NAMES = {
     "GFDL": "gnu free documentation license|gfdl",
 }
 _GNU_GRANT = f"(?:{_GRANT}|modify (?:it|this document) under the terms of the )"
-_GNU_VERSION = r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?(\d)"
+_GNU_VERSION = (
+    r"(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?(\d)"
+)
 _LATER = r".*\b(?:any|or) later\b"
+_COMMONS_GRANT = f"{_GRANT}(?:cc|creative commons) "
 _COMMONS_TERMS = {
     "BY-NC-SA": "by nc sa|attribution non ?commercial share ?alike",
     "BY-NC-ND": "by nc nd|attribution non ?commercial no ?deriv(?:ative)?s",
@@ -61,12 +67,12 @@ SENTENCES = {
         " with or without fee is hereby granted provided that"
     ),
     "bsd_grant=$1": rf"{_GRANT}(?:bsd |(?=\d clause bsd))([234]) clause",
-    "bsd_permission": "redistribution and use in source and binary forms with or without modification",
+    "bsd_permission": "redistribution and use in source and binary forms with or without",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
-    "bsd_endorse": "to endorse or promote products derived from this software without specific prior",
+    "bsd_endorse": "to endorse or promote products derived from this software without",
     **{
-        f"commons_grant={terms}-$1.$2": rf"{_GRANT}(?:cc|creative commons) (?:{words}) (?:license )?(\d) (\d)"
+        f"commons_grant={terms}-$1.$2": rf"{_COMMONS_GRANT}(?:{words}) (?:license )?(\d) (\d)"
         for terms, words in _COMMONS_TERMS.items()
     },
     "commons_zero": f"{_GRANT}(?:cc0|creative commons zero)",

@@ -36,7 +36,9 @@ def scan_licences(
     `licence_rules` explains the three tables.
     """
     lowered = F.lower(F.coalesce("text", F.lit("")))
-    identified = enclose(docs, ids=let(lowered, lambda text: _identifiers(text, sentences, keywords)))
+    identified = enclose(
+        docs, ids=let(lowered, lambda text: _identifiers(text, sentences, keywords))
+    )
     return disclose(
         identified,
         licences=_apply_rules(F.col("ids"), rules),
@@ -55,7 +57,7 @@ def _normalise(sentence: Column) -> Column:
 
 
 def _identifiers(text: Column, sentences: Mapping[str, str], keywords: Sequence[str]) -> Column:
-    """An identifier for each sentence of a lower-case text, or none if no sentence has a keyword."""
+    """An identifier for each sentence of a lower-case text, or none if it has no keyword."""
 
     def look_up(sentence: Column) -> Column:
         found = [
@@ -74,10 +76,12 @@ def _identifiers(text: Column, sentences: Mapping[str, str], keywords: Sequence[
 
 
 def _apply_rules(identifiers: Column, rules: Sequence[tuple[str, str]]) -> Column:
-    """Write the sequence as "<a><b>", replace what each rule matches by "[name]", and list those."""
+    """Write the sequence as "<a><b>", replace each rule's matches by "[name]", and list those."""
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
     for name, steps in rules:
-        sequence = F.regexp_replace(sequence, "".join(map(_step_pattern, steps.split())), f"[{name}]")
+        sequence = F.regexp_replace(
+            sequence, "".join(map(_step_pattern, steps.split())), f"[{name}]"
+        )
     found = F.array_distinct(F.regexp_extract_all(sequence, F.lit(r"\[([^\]]+)\]")))
     return F.when(F.size(identifiers) > 0, found).otherwise(F.array())
 

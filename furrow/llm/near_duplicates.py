@@ -154,14 +154,16 @@ def _candidates(nodes: DataFrame, banding: Banding, part_texts: int) -> DataFram
 
 
 def _verify(tile: pa.Table, n: int, threshold: float) -> pa.Table:
-    """For each linked node `a` of a tile: a root `b` that it is connected to, and its links here."""
+    """For each linked node `a` of a tile: the root `b` of its component, and its links here."""
     candidates = _own_pairs(tile)
     involved = np.flatnonzero(candidates.any(axis=1))
     tile = tile.take(involved)
     similar = jaccard_matrix(tile["data"].to_pylist(), n) >= threshold
     linked = candidates[np.ix_(involved, involved)] & similar
     nodes, links = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
-    return pa.table({"a": nodes, "b": _least_reachable(linked, nodes), "links": links}).filter(links > 0)
+    return pa.table(
+        {"a": nodes, "b": _least_reachable(linked, nodes), "links": links}
+    ).filter(links > 0)
 
 
 def _own_pairs(tile: pa.Table) -> np.ndarray:

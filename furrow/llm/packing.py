@@ -44,7 +44,7 @@ def document_examples(docs: DataFrame, tokenizer_file: str, end_id: int) -> Data
 
 
 def instruction_examples(pairs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Add the `ids` of each `prompt` and `response`, followed by `end_id`. The prompt bears no loss."""
+    """Add the `ids` of each `prompt` and `response`, then `end_id`. The prompt bears no loss."""
     encode = token_ids(pairs.sparkSession, tokenizer_file)
     answer = F.concat(encode("response"), _one_id(end_id))
     mask = F.concat(F.repeat(F.lit("0"), _count("asked")), F.repeat(F.lit("1"), _count("answer")))
@@ -78,7 +78,9 @@ def cut(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     )
 
 
-def place(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_PIECES) -> DataFrame:
+def place(
+    pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_PIECES
+) -> DataFrame:
     """Add each piece's `sequence_id` and its `offset` there, without gaps from 0.
 
     Only `length` and `loss_tokens` are needed, so drop `ids` first if a plan is all you want.
@@ -89,14 +91,20 @@ def place(pieces: DataFrame, limits: Limits = Limits(), pool_pieces: int = POOL_
     stored = store(enclose(pieces, length=F.col("length"), loss=F.col("loss_tokens")), "pieces")
     pools = max(1, math.ceil(stored.count() / pool_pieces))
 
-    def pack_pool(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack_pool(
+        key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         # Only identical rows can overfill a pool. It is then packed a part at a time.
         slices = (b[at : at + pool_pieces] for b in batches for at in range(0, len(b), pool_pieces))
         first_id = key[0].as_py() << 32
         for block in in_blocks(slices, 2 * pool_pieces):
             part = pa.concat_batches(block).sort_by("draw")
-            sequence, offset = dot_product_packing(part["length"].to_numpy(), part["loss"].to_numpy(), limits)
-            yield pa.record_batch({"row": part["row"], "sequence": first_id + sequence, "offset": offset})
+            sequence, offset = dot_product_packing(
+                part["length"].to_numpy(), part["loss"].to_numpy(), limits
+            )
+            yield pa.record_batch(
+                {"row": part["row"], "sequence": first_id + sequence, "offset": offset}
+            )
             first_id += int(sequence.max()) + 1
 
     result = StructType([stored.schema["row"]]).add("sequence", "long").add("offset", "long")
@@ -118,7 +126,9 @@ def assemble(placed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.array_join("parts.mask", "").alias("loss_mask"),
             F.col("parts.length").alias("segment_lengths"),
         )

@@ -74,7 +74,9 @@ def training_sample(docs: DataFrame, positives: DataFrame, rows: int = SAMPLE_RO
         .groupBy("doc_id", "positive")
         .agg(F.min("text").alias("text"))
         .groupBy("text")
-        .agg(F.count_if("positive").alias("positive"), F.expr("count_if(NOT positive) AS unlabelled"))
+        .agg(
+            F.count_if("positive").alias("positive"), F.expr("count_if(NOT positive) AS unlabelled")
+        )
         .withColumn("key", F.xxhash64("text"))
     )
 
@@ -130,7 +132,9 @@ def estimate_prior(
         model = fit(features, positive & ~half, unlabelled & ~half, 0.5, decay)
         scores[half] = model.scores(features)[half]
     known, mixed = np.sort(scores[positive]), np.sort(scores[unlabelled])
-    above_known, above_mixed = (1 - np.searchsorted(some, known) / len(some) for some in (known, mixed))
+    above_known, above_mixed = (
+        1 - np.searchsorted(some, known) / len(some) for some in (known, mixed)
+    )
     doubt = sum(math.sqrt(math.log(40) / (2 * len(some))) for some in (known, mixed))
     best = np.argmin((above_mixed + doubt) / above_known)
     return min(1.0, float(above_mixed[best] / above_known[best]))

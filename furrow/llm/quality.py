@@ -29,7 +29,9 @@ _BYTE_KINDS = [
     set(string.punctuation) - set(_STOPS + _EMPHASIS + _MARKS),
 ]
 _KIND_OF_BYTE = bytes(
-    next((kind for kind, members in enumerate(_BYTE_KINDS) if chr(byte) in members), len(_BYTE_KINDS))
+    next(
+        (kind for kind, members in enumerate(_BYTE_KINDS) if chr(byte) in members), len(_BYTE_KINDS)
+    )
     for byte in range(256)
 )
 _REPEAT_SIZES = (2, 5)
@@ -61,7 +63,7 @@ def train_quality(
     prior: float | None = None,
     sample_rows: int = learning.SAMPLE_ROWS,
 ) -> QualityModel:
-    """Fit on at most `sample_rows` documents whose `doc_id` is in `trusted`, and as many of any kind.
+    """Fit on at most `sample_rows` documents with a `doc_id` in `trusted`, and as many unlabelled.
 
     `prior` is the share of good texts among distinct ones, and is estimated from the same sample
     unless given. No bad example is needed. Without any trusted document, every score is 0.

@@ -33,13 +33,13 @@ def text_function(
 
 
 def enclose(frame: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns as one struct `row`, where they cannot clash with the working columns."""
+    """The caller's columns as one struct `row`, where they cannot clash with working columns."""
     named = [column.alias(name) for name, column in working.items()]
     return frame.select(F.struct("*").alias("row"), *named)
 
 
 def disclose(frame: DataFrame, **results: Column) -> DataFrame:
-    """Undo `enclose`: the caller's columns and the results, which replace those of the same name."""
+    """Undo `enclose`: the caller's columns and the results, which replace their namesakes."""
     columns = {name: F.col("row")[name] for name in frame.schema["row"].dataType.names}
     kept = {name.lower() if name.lower() in results else name: c for name, c in columns.items()}
     return frame.select(*[column.alias(name) for name, column in (kept | results).items()])

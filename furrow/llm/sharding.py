@@ -66,7 +66,9 @@ def assign_shards(
     point = F.array(*[_as_number(rows, dimension) for dimension in dimensions])
     tie = F.shiftleft(_hash_bits(identity if group is None else group, _GROUP_BITS), _IDENTITY_BITS)
     weight = F.greatest(size, F.lit(0)).cast("long")
-    located = enclose(rows, point=point, tie=tie + _hash_bits(identity, _IDENTITY_BITS), weight=weight)
+    located = enclose(
+        rows, point=point, tie=tie + _hash_bits(identity, _IDENTITY_BITS), weight=weight
+    )
     points = store(located.drop("row"), "shard-points")
 
     axes = [F.col("point")[axis] for axis in range(len(dimensions))]
@@ -107,7 +109,7 @@ def _as_number(rows: DataFrame, dimension: Column | str) -> Column:
 
 
 def _coordinate(value: Column, low: float | None, high: float | None) -> Column:
-    """A value's place between the least and the greatest, as an integer. Halving avoids overflow."""
+    """A value's place in its range, as an integer. Halving avoids overflow."""
     if low == high:
         return F.lit(0).cast("long")
     share = (F.coalesce(value, F.lit(low)) / 2 - low / 2) / (high / 2 - low / 2)
@@ -132,20 +134,28 @@ def _node(tree: list[Level]) -> Column:
     return F.aggregate(long_array(2**depth - 1 for depth in range(len(tree))), F.lit(0), descend)
 
 
-def _split_level(points: DataFrame, n_dimensions: int, leaves: list[int], shard_size: float) -> Level:
+def _split_level(
+    points: DataFrame, n_dimensions: int, leaves: list[int], shard_size: float
+) -> Level:
     """Split every node that is to yield more than one of the `leaves`."""
     axes = [F.col("point")[axis] for axis in range(n_dimensions)]
-    extents = points.groupBy("node").agg(F.sum("weight"), F.array(*[F.max(a) - F.min(a) for a in axes]))
+    extents = points.groupBy("node").agg(
+        F.sum("weight"), F.array(*[F.max(a) - F.min(a) for a in axes])
+    )
     dimensions, wanted = [0] * len(leaves), {}
     for node, weight, widths in extents.collect():
         if leaves[node] > 1:
             dimensions[node] = widths.index(max(widths))
             wanted[node] = weight - weight * (leaves[node] // 2) // leaves[node]
-    keyed = points.select("node", "weight", _key(long_array(dimensions)[F.col("node")]).alias("key"))
+    keyed = points.select(
+        "node", "weight", _key(long_array(dimensions)[F.col("node")]).alias("key")
+    )
     return Level(dimensions, _weighted_cuts(keyed, len(leaves), wanted, shard_size))
 
 
-def _weighted_cuts(keyed: DataFrame, nodes: int, wanted: dict[int, int], shard_size: float) -> list[int]:
+def _weighted_cuts(
+    keyed: DataFrame, nodes: int, wanted: dict[int, int], shard_size: float
+) -> list[int]:
     """Per node, the key that has about the `wanted` weight below it, found digit by digit."""
     cuts, prefixes = [2**_KEY_BITS] * nodes, [0] * nodes
     node, key, shift = F.col("node"), F.col("key"), _KEY_BITS
@@ -157,7 +167,10 @@ def _weighted_cuts(keyed: DataFrame, nodes: int, wanted: dict[int, int], shard_s
         median_bins = (
             keyed.where(in_question & (goal > 0))
             .groupBy("node", F.shiftright(key, shift).alias("bin"))
-            .agg(F.sum("weight").alias("weight"), F.min(key).bitwiseXOR(F.max(key)).alias("differing"))
+            .agg(
+                F.sum("weight").alias("weight"),
+                F.min(key).bitwiseXOR(F.max(key)).alias("differing"),
+            )
             .withColumn("missing", goal - through + F.col("weight"))
             .where("0 < missing AND missing <= weight")
         )

@@ -65,7 +65,9 @@ def _marked(
         raise ValueError("min_bytes must be at least 1")
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     total, ambiguous = (
-        docs.select(doc.alias("doc"), F.octet_length("text").alias("n"), F.xxhash64("text").alias("h"))
+        docs.select(
+            doc.alias("doc"), F.octet_length("text").alias("n"), F.xxhash64("text").alias("h")
+        )
         .groupBy("doc")
         .agg(F.sum("n").alias("n"), (F.min("h") != F.max("h")).alias("ambiguous"))
         .agg(F.coalesce(F.sum("n"), F.lit(0)), F.bool_or("ambiguous"))
@@ -74,7 +76,9 @@ def _marked(
     # Where ids identify texts, a constant variant costs nothing to shuffle.
     variant = F.xxhash64("text") if ambiguous else F.lit(0).cast("long")
     texts = docs.select(
-        doc.alias("doc"), variant.alias("variant"), F.lit(0).alias("start"), text_bytes().alias("data")
+        doc.alias("doc"), variant.alias(
+            "variant"
+        ), F.lit(0).alias("start"), text_bytes().alias("data")
     )
 
     sweeps = max(1, math.ceil(total / (bucket_bytes * max_buckets)))
@@ -84,7 +88,9 @@ def _marked(
     key = ["doc", "variant"] if ambiguous else ["doc"]
     spans = (
         reduce(DataFrame.union, found)
-        .select(*key, (F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")).alias("span"))
+        .select(
+            *key, (F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")).alias("span")
+        )
         .repartition(*key)
         .groupBy(*key)
         .agg(F.collect_set("span").alias("spans"))
@@ -94,7 +100,9 @@ def _marked(
     def cut(data: pa.Array, spans: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "length": pa.int64()})
         cuts = [
-            _cut(text.as_py(), some.values.to_numpy(), whole_characters) if text.is_valid else ([], b"")
+            _cut(
+                text.as_py(), some.values.to_numpy(), whole_characters
+            ) if text.is_valid else ([], b"")
             for text, some in zip(data, spans)
         ]
         return pa.array(cuts, pa.struct({"removed": pa.list_(span), "kept": pa.binary()}))
@@ -105,7 +113,9 @@ def _marked(
     return joined.select("row", cut.asNondeterministic()(affected, "spans").alias("cut"))
 
 
-def _sweep(texts: DataFrame, window: Window, bucket_bytes: int, sweep: int, sweeps: int) -> DataFrame:
+def _sweep(
+    texts: DataFrame, window: Window, bucket_bytes: int, sweep: int, sweeps: int
+) -> DataFrame:
     """Sort one share of the suffixes, and return overlapping spans that cover the repeated ones."""
     chosen = _splitters(texts, window, bucket_bytes, sweep, sweeps)
     splitters = texts.sparkSession.sparkContext.broadcast(chosen)
@@ -140,7 +150,9 @@ def _splitters(
 
     def drawn(draw):
         start = F.pmod(F.xxhash64("doc", draw), suffixes).cast("int")
-        return F.struct(start.alias("start"), F.substring("data", start + 1, window.size).alias("data"))
+        return F.struct(
+            start.alias("start"), F.substring("data", start + 1, window.size).alias("data")
+        )
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for runs in suffix_buckets.read_runs(batches, window, sweep, sweeps):

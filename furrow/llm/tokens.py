@@ -96,12 +96,15 @@ class Encoder:
         return coded.indices.to_numpy()[count:]
 
     def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
-        """A run of lower-case letters needs no normalising or splitting, only the model's merges."""
-        split, merge = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
+        """A run of lower-case letters needs no normalising or splitting, only the merges."""
+        split = self._tokenizer.pre_tokenizer.pre_tokenize_str
+        merge = self._tokenizer.model.tokenize
         alphabet = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
         only_letters = pc.equal(pc.utf8_ltrim(parts, _LETTERS), "").to_numpy(zero_copy_only=False)
         ids = [
-            [token.id for token in merge(part.translate(alphabet))] if bare else self._encode_text(part)
+            [
+                token.id for token in merge(part.translate(alphabet))
+            ] if bare else self._encode_text(part)
             for part, bare in zip(parts.to_numpy(zero_copy_only=False), only_letters)
         ]
         return pa.array(ids, _IDS)
@@ -118,8 +121,12 @@ def _encodes_word_by_word(definition: dict) -> bool:
     normalizers = (definition["normalizer"] or {}).get("normalizers")
     splitters = (definition["pre_tokenizer"] or {}).get("pretokenizers")
     one_space = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-    words = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
-    as_bytes = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}
+    words = {
+        "type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True
+    }
+    as_bytes = {
+        "type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False
+    }
     special = [token["content"] for token in definition["added_tokens"]]
     return (
         normalizers == [{"type": "NFC"}, one_space, {"type": "Lowercase"}]

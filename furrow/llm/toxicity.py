@@ -51,7 +51,7 @@ class ToxicityModel:
 def train_toxicity(
     docs: DataFrame, confirmed: DataFrame, prior: float, sample_rows: int = learning.SAMPLE_ROWS
 ) -> ToxicityModel:
-    """Fit on at most `sample_rows` documents whose `doc_id` is in `confirmed`, and as many of any kind.
+    """Fit on up to `sample_rows` documents with a `doc_id` in `confirmed`, and as many unlabelled.
 
     `prior` is the share of toxic documents in the corpus, as a small audit tells it. No clean
     example is needed. Without any confirmed document, every score is 0.
@@ -61,7 +61,9 @@ def train_toxicity(
 
     def present(texts: list[bytes]) -> pa.Array:
         found = _presence(texts, cues)
-        return list_array(np.bincount(found.rows, minlength=len(texts)), found.columns.astype(np.int16))
+        return list_array(
+            np.bincount(found.rows, minlength=len(texts)), found.columns.astype(np.int16)
+        )
 
     described = text_function(present, "array<short>")("text").alias("cues")
     table = sample.select("key", "positive", "unlabelled", described).toArrow().sort_by("key")
@@ -130,10 +132,14 @@ def _choose_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     seen, rest = F.col("seen"), F.col("rest")
     by_chance = (seen + rest) / (1 + odds)
-    evidence = seen * F.log(seen / (odds * by_chance)) + F.zeroifnull(rest * F.log(rest / by_chance))
+    evidence = seen * F.log(seen / (odds * by_chance)) + F.zeroifnull(
+        rest * F.log(rest / by_chance)
+    )
     lift = (seen + 1) / (rest * odds + 1)
     chosen = (
-        families.select("positive", F.explode(text_function(vocabulary, "array<long>")("text")).alias("word"))
+        families.select(
+            "positive", F.explode(text_function(vocabulary, "array<long>")("text")).alias("word")
+        )
         .groupBy("word")
         .agg(*counts)
         .where((lift >= _MIN_LIFT) & (evidence >= _MIN_EVIDENCE))

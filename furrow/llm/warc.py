@@ -36,7 +36,9 @@ class Message(NamedTuple):
         head, *body = _HEAD_END.split(data, 1)
         start, *lines = _FOLDED_LINE.sub(" ", head.decode(errors="replace")).split("\n")
         fields = [line.split(":", 1) for line in lines if ":" in line]
-        return cls(start.strip(), [(name.strip(), value.strip()) for name, value in fields], b"".join(body))
+        return cls(
+            start.strip(), [(name.strip(), value.strip()) for name, value in fields], b"".join(body)
+        )
 
     def by_name(self) -> dict[str, str]:
         """The first value of each header, under its lower-case name."""
@@ -70,7 +72,8 @@ def digest_matches(stated: str | None, data: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, data).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
+    base32 = base64.b32encode(actual).decode().lower()
+    return value in (actual.hex(), base32, base32.rstrip("="))
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:

@@ -11,9 +11,13 @@ from typing import NamedTuple
 MAX_INFLATED_BYTES = 2**28
 
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^"<]*+"|'[^'<]*+'|["'])*+"""
-_UNSEEN = re.compile(r"<(?:!--.*?(?:-->|\Z)|(script|style|template)[\s>].*?(?:</\1\s*>|\Z))", re.I | re.S)
+_UNSEEN = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)|(script|style|template)[\s>].*?(?:</\1\s*>|\Z))", re.I | re.S
+)
 _TITLE = re.compile(rf"<title\b{_ATTRIBUTES}>([^<]*+)", re.I)
-_LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*=\s*(?:"([^"<]*+)"|'([^'<]*+)'|([^\s<>]++))""", re.I)
+_LINK = re.compile(
+    r"""<a\s(?:[^<>]*?\s)?href\s*=\s*(?:"([^"<]*+)"|'([^'<]*+)'|([^\s<>]++))""", re.I
+)
 # The elements that a browser sets on lines of their own.
 _BLOCK_TAG = re.compile(
     r"</?(?:address|article|aside|blockquote|br|d[dlt]|div|figcaption|figure|footer|form|h[1-6r]"
@@ -68,7 +72,7 @@ def _plain(text: str) -> str:
 
 
 def _join_chunks(body: bytes) -> bytes:
-    """Some crawlers join the chunks but keep the header, so a body without chunks stays as it is."""
+    """Some crawlers join the chunks but keep the header, so an unchunked body stays as it is."""
     chunks, at = [], 0
     while head := _CHUNK_HEAD.match(body, at):
         at = min(head.end() + int(head[1], 16), len(body))

@@ -54,7 +54,9 @@ def test_sample_is_bounded_and_independent_of_partitioning(spark):
     sample = learning.training_sample(docs, ids(spark, range(50)), 10)
     assert sample.agg(F.sum("positive"), F.sum("unlabelled")).first()[0] <= 10
     assert sample.count() <= 20
-    assert_same_rows(sample, learning.training_sample(docs.repartition(5), ids(spark, range(50)), 10))
+    assert_same_rows(
+        sample, learning.training_sample(docs.repartition(5), ids(spark, range(50)), 10)
+    )
 
 
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
@@ -79,7 +81,9 @@ def test_quality_finds_junk_and_scores_odd_rows(spark):
 def test_toxicity_reads_whole_texts_and_keeps_odd_rows(spark):
     rows = [(doc, prose(doc, 30) if doc % 8 else insulting(doc)) for doc in range(600)]
     hidden = (700, f"{prose(700, 30_000)} {' '.join(INSULTS).upper()}!")
-    docs = with_clashing_columns(documents(spark, [*rows, hidden, *odd_rows()]), "score", "positive")
+    docs = with_clashing_columns(
+        documents(spark, [*rows, hidden, *odd_rows()]), "score", "positive"
+    )
     model = train_toxicity(docs, ids(spark, range(0, 400, 8)), prior=1 / 8)
     clean = [row for row in rows if row[0] % 8] + odd_rows()
     assert_same_rows(remove_toxic(docs, model), [(*row, *["mine"] * 4) for row in clean])
@@ -97,15 +101,21 @@ def test_without_documents_or_positives(spark):
     "job, label, remainder, folds",
     [(jobs.quality_scores, "quality", 2, 4), (jobs.toxicity_scores, "toxic", 0, 5)],
 )
-def test_jobs_are_accurate_on_labels_they_never_see(spark, medium_data, tmp_path, job, label, remainder, folds):
+def test_jobs_are_accurate_on_labels_they_never_see(
+    spark, medium_data, tmp_path, job, label, remainder, folds
+):
     labels = jobs.read_table(spark, medium_data, "labels")
     truth = {row.doc_id: row[label] for row in labels.collect()}
     scored = job(spark, medium_data).collect()
-    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == remainder) for row in scored)
+    assert all(
+        row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == remainder) for row in scored
+    )
     held_out = [row for row in scored if row.held_out and row.doc_id in truth]
     assert np.mean([row.predicted == truth[row.doc_id] for row in held_out]) > 0.95
 
     flipped = F.when(F.col("doc_id").isin([row.doc_id for row in held_out]), 1 - F.col(label))
-    labels.withColumn(label, flipped.otherwise(F.col(label))).write.parquet(f"{tmp_path}/labels.parquet")
+    labels.withColumn(label, flipped.otherwise(F.col(label))).write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     (tmp_path / "documents.parquet").symlink_to(f"{medium_data}/documents.parquet")
     assert_same_rows(job(spark, str(tmp_path)), scored)

@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from furrow.llm import fingerprints
-from furrow.llm.fingerprints import compare_fingerprints, compare_versions, fingerprint, paragraph_digests
+from furrow.llm.fingerprints import (
+    compare_fingerprints,
+    compare_versions,
+    fingerprint,
+    paragraph_digests,
+)
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import physical_plan
 
@@ -19,20 +24,31 @@ def versions(spark, pairs):
 
 def parts(text):
     size = fingerprints.PARAGRAPH_CHARS
-    return {line[at : at + size] for line in (text or "").splitlines() for at in range(0, len(line), size)}
+    return {
+        line[at : at + size]
+        for line in (text or "").splitlines()
+        for at in range(0, len(line), size)
+    }
 
 
 def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
     draw = random.Random(0)
-    pairs = [(lines(draw.sample(range(2 * n), n)), lines(draw.sample(range(2 * n), n))) for n in range(80)]
-    pairs += [(None, None), (None, ""), ("a", None), ("a\r\na\n\nb", "b\na"), ("a", "b"), ("a", "b")]
+    pairs = [
+        (lines(draw.sample(range(2 * n), n)), lines(draw.sample(range(2 * n), n)))
+        for n in range(80)
+    ]
+    pairs += [
+        (None, None), (None, ""), ("a", None), ("a\r\na\n\nb", "b\na"), ("a", "b"), ("a", "b")
+    ]
     pairs += [(prose(1, 2000), prose(1, 1500)), (lines(range(5000)), lines(range(2500, 7500)))]
     rows = with_clashing_columns(versions(spark, pairs), "change", "likeness")
     compared = compare_versions(rows, "old", "new")
     assert not any(node in physical_plan(compared) for node in ("Python", "Arrow", "Exchange"))
 
     known = [(part,) for part in set().union(*[parts(text) for pair in pairs for text in pair])]
-    digest = dict(spark.createDataFrame(known, "part string").select("part", F.xxhash64("part")).collect())
+    digest = dict(
+        spark.createDataFrame(known, "part string").select("part", F.xxhash64("part")).collect()
+    )
     compared = compared.collect()
     assert len(compared) == len(pairs)
     for row in compared:
@@ -46,12 +62,16 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(spark):
 
 def test_stored_fingerprints_suffice_for_a_small_change_to_a_long_text(spark):
     pairs = [(lines(range(3000)), lines(range(shift, 3000 + shift))) for shift in (0, 3, 200)]
-    stored = versions(spark, pairs).select(*[fingerprint(paragraph_digests(name)) for name in ("old", "new")])
+    stored = versions(spark, pairs).select(
+        *[fingerprint(paragraph_digests(name)) for name in ("old", "new")]
+    )
     stored = stored.collect()
     assert stored[0][0] == stored[0][1] and len(stored[0][0]) < 2200
 
     change = compare_fingerprints(F.col("old"), F.col("new"))
-    same, close, far, unlike = [row[0] for row in versions(spark, [*stored, ("16", "64")]).select(change).collect()]
+    same, close, far, unlike = [
+        row[0] for row in versions(spark, [*stored, ("16", "64")]).select(change).collect()
+    ]
     assert (same.likeness, close.likeness, far, unlike) == (1, 2997 / 3003, None, None)
 
 

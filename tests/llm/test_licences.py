@@ -7,13 +7,14 @@ from tests.support import assert_same_rows, physical_plan
 
 # Standard notices, shortened, with made-up holders.
 MIT = [
-    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software.",
+    "Permission is hereby granted, free of charge, to any person obtaining a\ncopy of this.",
     "The above copyright notice and this permission notice shall be included in all copies.",
     'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND.',
 ]
 BSD = [
     "Copyright (c) 2001 Example Ltd. All rights reserved.",
-    "Redistribution and use in source and binary forms, with or without\n * modification, are permitted:",
+    "Redistribution and use in source and binary forms, with or without\n"
+    " * modification, are permitted:",
     "1. Redistributions of source code must retain the above copyright\n *    notice.",
     "2. Redistributions in binary form must reproduce the above copyright notice.",
     "3. No name may be used to endorse or promote products derived from this software\n"
@@ -49,7 +50,9 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def scanned(spark):
-    return scan_licences(with_clashing_columns(documents(spark, [*enumerate(CASES), *odd_rows()]), "ids", "licences"))
+    return scan_licences(
+        with_clashing_columns(documents(spark, [*enumerate(CASES), *odd_rows()]), "ids", "licences")
+    )
 
 
 def test_ordered_rules_name_the_licences(scanned):
@@ -70,7 +73,9 @@ def test_plan_has_no_python_and_no_shuffle(scanned):
 
 def test_own_rules_and_an_empty_table(spark):
     tables = ({"house=$1": r"house terms (\d+)"}, [("House-$1", "house=")], ["terms"])
-    assert scan_licences(documents(spark, [(1, "See House-Terms 7.")]), *tables).first().licences == ["House-7"]
+    assert scan_licences(
+        documents(spark, [(1, "See House-Terms 7.")]), *tables
+    ).first().licences == ["House-7"]
     assert scan_licences(documents(spark, []), *tables).count() == 0
 
 
@@ -82,7 +87,9 @@ def test_job_finds_the_licence_lines_of_the_sample(spark, medium_data):
         "Released under the MIT License.": "MIT",
         "All rights reserved.": "All-Rights-Reserved",
     }
-    found = {row.doc_id: set(row.licences) for row in jobs.stated_licences(spark, medium_data).collect()}
+    found = {
+        row.doc_id: set(row.licences) for row in jobs.stated_licences(spark, medium_data).collect()
+    }
     for row in jobs.read_table(spark, medium_data, "documents").collect():
         assert found[row.doc_id] == {name for line, name in lines.items() if line in row.text}
     assert set().union(*found.values()) == set(lines.values())

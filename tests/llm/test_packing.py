@@ -15,7 +15,9 @@ from furrow.llm.packing import Limits
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
-TRICKY = [*"aZsÉßÿ×ª.,'<|#7Σİ😀 \t\n\x0b\x1c\x85\xa0̸́̌\0J=", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
+TRICKY = [
+    *"aZsÉßÿ×ª.,'<|#7Σİ😀 \t\n\x0b\x1c\x85\xa0̸́̌\0J=", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"
+]
 
 
 def vocabulary(name=jobs.TOKENIZER_FILE):
@@ -35,7 +37,7 @@ def encoder_and_tokenizer(request):
 
 
 def assert_within(limits, pieces):
-    """Every sequence is gapless and keeps the limits on tokens and segments. Returns their number."""
+    """Sequences are gapless and keep the limits on tokens and segments. Returns their number."""
     sequences = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == sum(sequences[piece.sequence_id])
@@ -45,7 +47,11 @@ def assert_within(limits, pieces):
 
 
 @settings(max_examples=400, deadline=None)
-@given(texts=st.lists(st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), min_size=1))
+@given(
+    texts=st.lists(
+        st.lists(st.sampled_from(TRICKY), max_size=12).map("".join) | st.text(), min_size=1
+    )
+)
 def test_encoder_gives_the_ids_of_the_tokenizer(encoder_and_tokenizer, texts):
     encoder, tokenizer = encoder_and_tokenizer
     ids, bounds = encoder.encode(pa.array(texts))
@@ -86,7 +92,9 @@ def test_instruction_data_keeps_all_three_limits_and_every_token(spark, ids_of):
         marked = list(zip(np.frombuffer(sequence.ids, "<u4"), sequence.loss_mask))
         found[piece.n] += marked[piece.offset : piece.offset + piece.length]
     for n, prompt, answer in rows:
-        assert found[n] == [(i, "0") for i in ids_of(prompt)] + [(i, "1") for i in [*ids_of(answer), 2]]
+        assert found[n] == [(i, "0") for i in ids_of(prompt)] + [
+            (i, "1") for i in [*ids_of(answer), 2]
+        ]
 
 
 def test_odd_and_often_repeated_rows_are_all_placed(spark, ids_of):

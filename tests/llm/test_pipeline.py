@@ -21,16 +21,24 @@ PLANTED = {
 
 def write_tables(spark, folder, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-    with_clashing_columns(docs, "score", "key", "cut", "ids").write.parquet(f"{folder}/documents.parquet")
+    with_clashing_columns(docs, "score", "key", "cut", "ids").write.parquet(
+        f"{folder}/documents.parquet"
+    )
     labels = [(doc, int(doc in TOXIC)) for doc in range(0, 230, 2)] + [(None, 1), (1, None)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
+        f"{folder}/labels.parquet"
+    )
+    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
-    return write_tables(spark, tmp_path_factory.mktemp("corpus"), [*(CLEAN | TOXIC | PLANTED).items(), *odd_rows()])
+    return write_tables(
+        spark, tmp_path_factory.mktemp("corpus"), [*(CLEAN | TOXIC | PLANTED).items(), *odd_rows()]
+    )
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
@@ -39,14 +47,20 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
     for (name, stage), lost in zip(corpus_pipeline.STAGES, expected_losses):
         kept = store(stage(spark, docs, data_dir), name)
         assert kept.dtypes == docs.dtypes
-        assert {row.doc_id for row in docs.collect()} - {row.doc_id for row in kept.collect()} == lost
+        assert {row.doc_id for row in docs.collect()} - {
+            row.doc_id for row in kept.collect()
+        } == lost
         docs = kept
 
-    texts = {row.doc_id: row.text for row in docs.where(F.col("n_chars") == F.length("text")).collect()}
+    texts = {
+        row.doc_id: row.text for row in docs.where(F.col("n_chars") == F.length("text")).collect()
+    }
     assert CLEAN.items() <= texts.items()
     assert (texts[302], texts[303]) == (PLANTED[302], PLANTED[303].removeprefix(PASSAGE))
     packed = corpus_pipeline.run(spark, data_dir)
-    assert sorted(packed.collect(), key=str) == sorted(corpus_pipeline.pack(spark, docs, data_dir).collect(), key=str)
+    assert sorted(packed.collect(), key=str) == sorted(
+        corpus_pipeline.pack(spark, docs, data_dir).collect(), key=str
+    )
 
 
 def test_empty_corpus(spark, tmp_path):

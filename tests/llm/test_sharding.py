@@ -30,7 +30,9 @@ def plain_tree(points, depth, ranges):
     """The leaves of a k-d tree over (id, x, y, source, size), by sorting."""
     if depth == 0:
         return [{point[0] for point in points}]
-    axis = max(ranges, key=lambda a: (max(p[a] for p in points) - min(p[a] for p in points)) / ranges[a])
+    axis = max(
+        ranges, key=lambda a: (max(p[a] for p in points) - min(p[a] for p in points)) / ranges[a]
+    )
     points = sorted(points, key=lambda point: point[axis])
     sizes = [point[4] for point in points]
     cut = min(range(len(points)), key=lambda at: abs(sum(sizes[:at]) - sum(sizes[at:])))
@@ -39,14 +41,19 @@ def plain_tree(points, depth, ranges):
 
 def test_equals_a_tree_built_by_sorting(spark):
     draw = random.Random(0)
-    points = [(n, draw.random(), draw.random() ** 3, "a", draw.randint(10**5, 10**6)) for n in range(300)]
+    points = [
+        (n, draw.random(), draw.random() ** 3, "a", draw.randint(10**5, 10**6)) for n in range(300)
+    ]
     ranges = {a: max(p[a] for p in points) - min(p[a] for p in points) for a in (1, 2)}
     shards = by_shard(assign_shards(table(spark, points), ["x", "y"], "size", shards=8).collect())
     assert [{row.doc_id for row in shards[n]} for n in range(8)] == plain_tree(points, 3, ranges)
 
 
 def test_a_hot_point_is_split_and_the_target_sets_the_count(spark, tmp_path):
-    rows = [(n, n % 7 / 7, None, f"s{n % 11}", 10) if n % 3 else (n, 0.5, None, "hot", 10) for n in range(3000)]
+    rows = [
+        (n, n % 7 / 7, None, f"s{n % 11}", 10) if n % 3 else (n, 0.5, None, "hot", 10)
+        for n in range(3000)
+    ]
     assigned = assign_shards(table(spark, rows), ["source", "x", "y"], "size", 6500, group="source")
     sizes = [len(shard) for shard in by_shard(assigned.collect()).values()]
     assert sizes == pytest.approx([600] * 5, rel=0.05)
@@ -56,7 +63,11 @@ def test_a_hot_point_is_split_and_the_target_sets_the_count(spark, tmp_path):
 
 def test_odd_rows_and_an_empty_table(spark):
     values = [None, math.nan, math.inf, -1.7e308, 1.7e308, 0.0]
-    rows = [(n % 4 or None, x, 1.0, None, size) for n, x in enumerate(values) for size in (None, -1, 5, 5)]
+    rows = [
+        (n % 4 or None, x, 1.0, None, size)
+        for n, x in enumerate(values)
+        for size in (None, -1, 5, 5)
+    ]
     odd = with_clashing_columns(table(spark, rows), "node", "point", "tie", "Shard", "weight")
     assigned = assign_shards(odd, ["x", "y", "source"], "size", shards=3).collect()
     assert len(assigned) == len(rows) and set(by_shard(assigned)) == {0, 1, 2}
@@ -68,8 +79,13 @@ def test_job_balances_the_sample_without_python(spark, medium_data):
     result = jobs.balanced_shards(spark, medium_data)
     assert not any(node in physical_plan(result) for node in ("Python", "Arrow", "SinglePartition"))
     rows = result.collect()
-    texts = {row.doc_id: row.text.encode() for row in jobs.read_table(spark, medium_data, "documents").collect()}
-    assert_same_rows([row[:3] for row in rows], [(d, len(t) + 1, zlib.crc32(t)) for d, t in texts.items()])
+    texts = {
+        row.doc_id: row.text.encode()
+        for row in jobs.read_table(spark, medium_data, "documents").collect()
+    }
+    assert_same_rows(
+        [row[:3] for row in rows], [(d, len(t) + 1, zlib.crc32(t)) for d, t in texts.items()]
+    )
     sizes = [sum(row.size for row in shard) for shard in by_shard(rows).values()]
     assert sizes == pytest.approx([sum(sizes) / 16] * 16, rel=0.1)
     homes = Counter(text for text, _ in {(row.text_crc32, row.shard) for row in rows})

@@ -60,13 +60,17 @@ def test_packed_runs_hold_every_window_once(data, size):
     run, offset = runs.suffixes()
     found = zip(runs.doc[run], runs.anchor[run] - offset, map(bytes, runs.windows(run, offset)))
     starts = range(len(data) - size + 1)
-    assert sorted(found) == [(d, at, data[at : at + size]) for d in (-3, 2**63 - 1) for at in starts]
+    assert sorted(found) == [
+        (d, at, data[at : at + size]) for d in (-3, 2**63 - 1) for at in starts
+    ]
 
 
 def test_a_passage_in_every_document_is_spread_over_buckets():
     runs = Runs.of([Passage(doc, 0, 0, b"x" * 50) for doc in range(4000)], Window(50))
     sample = [key.tobytes() for key in runs.keys()[::20]]
-    splitters = np.array([list(key) for key in suffix_buckets.thin_to_splitters(sample, runs.window)])
+    splitters = np.array(
+        [list(key) for key in suffix_buckets.thin_to_splitters(sample, runs.window)]
+    )
     (parcels,) = suffix_buckets.deal([runs], splitters.astype(np.uint8), 10_000)
     assert sum(parcels["count"].to_pylist()) == 4000
     assert max(parcels["count"].to_pylist()) <= 200

@@ -37,7 +37,9 @@ def test_visible_text_title_and_links():
     assert web_pages.read_html(PAGE) == (TEXT, "A & B", ["/a?b=1&copy=2"])
 
 
-@pytest.mark.parametrize("piece", ["<a ", "<", '<p "', "<script>", "<!--", "<a href", "<title", "<meta ", " "])
+@pytest.mark.parametrize(
+    "piece", ["<a ", "<", '<p "', "<script>", "<!--", "<a href", "<title", "<meta ", " "]
+)
 def test_broken_markup_takes_linear_time(piece):
     began = time.process_time()
     web_pages.read_html(web_pages.decode_body(("<a " + piece * 100_000).encode(), {}))
@@ -54,7 +56,9 @@ def test_derived_records_are_linked_and_keep_the_source_headers(spark):
 
     assert conversion.body.decode() == TEXT
     described = json.loads(metadata.body)
-    assert described["warc"]["headers"] == [list(pair) for pair in warc.parse_record(source).headers]
+    assert described["warc"]["headers"] == [
+        list(pair) for pair in warc.parse_record(source).headers
+    ]
     assert [": ".join(pair) for pair in described["http"]["headers"][:3]] == headers
     for row, own, other in zip(rows, (metadata, conversion), (conversion, metadata)):
         fields = own.by_name()
@@ -75,7 +79,9 @@ def test_odd_records(spark):
         response(6, b"", "Content-Type: text/html; charset=nonsense", stated="sha1:AAAA"),
         *[response(7, prose(7, 100_000).encode(), "Content-Type: text/plain")] * 2,
     ]
-    rows = build_derivatives(with_clashing_columns(records(spark, values), "derived", "error")).collect()
+    rows = build_derivatives(
+        with_clashing_columns(records(spark, values), "derived", "error")
+    ).collect()
     assert [(row.n, row.record_type, bool(row.error), row.source_intact) for row in rows] == [
         *[(n, None, True, None) for n in range(3)],
         (4, "metadata", False, True),
