@@ -18,7 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies. Null and empty texts are one."""
+    """Keep the first of each group of exact and near copies. Null and empty texts are one group."""
     return near_duplicates.keep_one_per_class(docs)
 
 
@@ -31,7 +31,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote ten words in a row of a benchmark item, or a whole short one."""
+    """Drop the documents that quote ten words in a row of a test item, or a whole short one."""
     return decontamination.remove_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
