@@ -8,9 +8,9 @@ from furrow.llm.arrays import offsets_of
 def sort_ranks(strings: np.ndarray, groups: np.ndarray | None = None) -> np.ndarray:
     """For each row of a byte matrix, how many rows sort before it. Equal rows share a rank.
 
-    Rows are ordered by `groups` first, if given. Each step splits every open partition three ways
-    around a random pivot, on eight bytes. Only the rows equal to the pivot go on to their next
-    eight, so a row is read no further than is needed to tell it from the others.
+    Rows are ordered by `groups` first, if given; number them densely, as each number takes memory.
+    Each step splits every open partition three ways around a random pivot, on eight bytes. Only the
+    rows equal to the pivot go on to their next eight, so a row is read no further than is needed.
     """
     words = _as_words(strings)
     ranks = np.zeros(len(words), np.int64)

@@ -115,7 +115,7 @@ def _repeated_offsets(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
     distinct = by_rank[by_rank >= 0]
     lead = np.cumsum(starts_run(as_strings(runs.leads()[distinct]))) - 1
     shared = np.bincount(lead)[lead] > 1
-    rivals, lead = distinct[shared], lead[shared]
+    rivals, lead = distinct[shared], np.cumsum(starts_run(lead[shared])) - 1
 
     low, high = np.full(len(runs), runs.window.size), np.full(len(runs), -1)
     per_sort = max(1, _SUFFIXES_PER_SORT // (runs.window.reach + 1))
