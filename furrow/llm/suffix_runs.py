@@ -19,7 +19,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from furrow.llm.arrays import GOLDEN, LOW_BYTES, eight_bytes_at, expand, offsets_of, starts_run
 
 # Leads of this size rarely repeat by chance. Longer ones would only make the runs shorter.
-_LONGEST_LEAD = 24
+_LONGEST_LEAD = 21
+_ZSTD_LEVEL = 3
 _FIELDS = 5
 
 
@@ -142,7 +143,8 @@ class Runs:
         numbers = np.stack([np.diff(self.doc, prepend=0), *self._arrays()[1:_FIELDS]], axis=1)
         byte_planes = numbers.view(np.uint8).T.tobytes()
         text = self.text[_covered(self.window, self.low, self.high)]
-        return pa.compress(byte_planes, "zstd", True), pa.compress(text, "zstd", True)
+        codec = pa.Codec("zstd", _ZSTD_LEVEL)
+        return codec.compress(byte_planes, asbytes=True), codec.compress(text, asbytes=True)
 
     @classmethod
     def unpack(cls, window: Window, count: int, numbers: bytes, text: bytes) -> Self:
