@@ -52,7 +52,9 @@ class QualityModel:
         """The quality of a whole text, from 0 to 1."""
 
         def scores(texts: list[bytes]) -> pa.Array:
-            return pa.array(self.linear.scores((shape_features(texts) - self.centre) / self.spread))
+            standard = (shape_features(texts) - self.centre) / self.spread
+            # The last digits of a matrix product depend on a row's place in the block.
+            return pa.array(self.linear.scores(standard).round(9))
 
         return text_function(scores, "double")(text)
 

@@ -114,4 +114,4 @@ def test_job_reports_the_sample_documents(spark, medium_data):
         for doc, words, hit, ids in brute_force(rows, items)
     ]
     assert any(row[-1] for row in expected)
-    assert_same_rows(jobs.benchmark_overlap(spark, medium_data).drop("longest_match"), expected)
+    assert_same_rows(jobs.benchmark_overlap(spark, medium_data), expected)
