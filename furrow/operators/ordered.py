@@ -66,18 +66,6 @@ class OrderedGroups:
             rows = rows.withColumn(name, F.col(name) + F.zeroifnull("_carry")).drop("_carry")
         return replace(self, frame=rows)
 
-    def fill_forward(self, name: str, value: Column) -> "OrderedGroups":
-        """Add the latest `value` that is not null, up to and including each row."""
-        so_far = self._in_slice().rowsBetween(Window.unboundedPreceding, 0)
-        rows = self.frame.withColumn(name, F.last(value, ignorenulls=True).over(so_far))
-        if self.sliced:
-            latest = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
-            earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
-            carry = F.last("_summary", ignorenulls=True).over(earlier)
-            rows = self._with_carry(rows, latest, carry)
-            rows = rows.withColumn(name, F.coalesce(name, "_carry")).drop("_carry")
-        return replace(self, frame=rows)
-
     def row_number(self, name: str) -> "OrderedGroups":
         """Add each row's place in its group, from 1, as a long."""
         return self.running_sum(name, F.lit(1))
