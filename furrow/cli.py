@@ -12,6 +12,8 @@ from furrow import filesystem
 from furrow.operators.columns import MissingColumns
 from furrow.session import build_session, size_shuffles
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 JOB_MODULES = (
     "ingest",
     "panel",
@@ -27,7 +29,7 @@ JOB_MODULES = (
 )
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+def all_jobs() -> Jobs:
     """Every public function of the job modules, by name."""
     modules = [importlib.import_module(f"furrow.jobs.{name}") for name in JOB_MODULES]
     return {
@@ -38,10 +40,10 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("furrow", description="Build and analyse the farm panel.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("furrow", description="Run one job on a data folder.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -67,9 +69,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=type(default), default=default, help=f"default: {default}")
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, then print or save its result."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    """Run one of `jobs`, by default those of the farm panel, then print or save its result."""
+    parser = _parser(jobs or all_jobs())
     options = vars(parser.parse_args(arguments))
     job, save, save_format, show = map(options.pop, ["job", "save", "save_format", "show"])
     logging.basicConfig(format="%(message)s")
