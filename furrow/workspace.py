@@ -58,18 +58,20 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame
 
 
-def store(frame: DataFrame, purpose: str) -> DataFrame:
+def store(frame: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Like `materialize`, but as a Parquet table: compressed, and read column by column.
 
     Nothing depends on the shuffles behind the table once it is written, so they are freed at once.
-    The table itself lasts until the application ends.
+    The table itself lasts until the application ends. With `partition_by`, the rows of each value
+    of that column can be read without touching the others.
     """
     spark = frame.sparkSession
     folder = new_run_folder(spark, purpose)
     cleanup = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        frame.write.parquet(folder)
+        rows = frame.hint("rebalance", partition_by) if partition_by else frame
+        rows.write.parquet(folder, partitionBy=partition_by)
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP_SETTING, cleanup)
     files, location = filesystem.resolve(spark, folder)
