@@ -23,6 +23,14 @@ from furrow.workspace import materialize
 _BLANK_LINE = r"\A(?:\xEF\xBB\xBF|\xFF\xFE|\xFE\xFF)?[\r\x00]*\z"
 _LONGEST_BLANK_LINE = 5
 
+# Lines are split at the byte 0A. In UTF-16 that is only a line feed if its other half is zero.
+_BY_ENCODING = "CASE encoding WHEN 'UTF-16LE' THEN {} WHEN 'UTF-16BE' THEN {} ELSE {} END"
+_LINE_FEED = _BY_ENCODING.format("X'0A00'", "X'000A'", "X'0A'")
+_REAL_LINE = _BY_ENCODING.format("startswith(line, X'00')", "endswith(line, X'00')", "true")
+_CUT_CHARACTERS = _BY_ENCODING.format(
+    "nonzero_starts > 1", "NOT endswith(top.line, X'00')", "false"
+)
+
 
 class Dialect(NamedTuple):
     """What files must agree in to share a scan."""
@@ -66,30 +74,29 @@ def detect_dialects(spark: SparkSession, path: str) -> DataFrame:
     undecodable bytes silently, so UTF-8 is told from Latin-1 by checking every line.
     """
     lines = _lines(spark, path)
-    files = materialize(
-        lines.groupBy("file").agg(
-            F.expr("min_by(struct(line, filled), place) AS first_line"),
-            F.expr("min_by(struct(line, open), IF(filled, place, NULL)) AS top"),
-            F.expr("bool_or(open) AS any_open"),
-            # With a set among the aggregates, Spark hashes the lines instead of sorting them.
-            F.expr("NOT array_contains(collect_set(valid), false) AS all_valid"),
-        )
-    ).where("top IS NOT NULL")
-    head = F.expr("IF(first_line.filled, top.line, first_line.line || X'0A' || top.line)")
-    if not files.where("top.open").isEmpty():
-        files = files.join(_multiline_heads(lines, files.where("top.open")), "file", "left")
-        head = F.coalesce("head", head)
-
-    unmarked = delimited.unmarked_encoding(delimited.has_zero_byte("top.line"), F.col("all_valid"))
-    files = files.withColumn(
-        "encoding", F.coalesce(delimited.marked_encoding("first_line.line"), unmarked)
+    facts = lines.groupBy("file").agg(
+        F.expr("min_by(struct(line, filled), place) AS first_line"),
+        F.expr("min_by(struct(line, open), IF(filled, place, NULL)) AS top"),
+        F.expr("bool_or(open) AS any_open"),
+        F.expr("count_if(NOT startswith(line, X'00')) AS nonzero_starts"),
+        # With a set among the aggregates, Spark hashes the lines instead of sorting them.
+        F.expr("NOT array_contains(collect_set(valid), false) AS all_valid"),
     )
-    line_feed = F.expr("IF(encoding = 'UTF-16LE', X'0A00', X'0A')")
+    unmarked = delimited.unmarked_encoding(delimited.has_zero_byte("top.line"), F.col("all_valid"))
+    encoding = F.coalesce(delimited.marked_encoding("first_line.line"), unmarked)
+    files = materialize(facts.where("top IS NOT NULL").withColumn("encoding", encoding))
+
+    head = "IF(first_line.filled, top.line, first_line.line || X'0A' || top.line)"
+    doubtful = files.where(f"top.open OR {_CUT_CHARACTERS}")
+    if not doubtful.isEmpty():
+        files = files.join(_longer_heads(lines, doubtful), "file", "left")
+        head = f"coalesce(head, {head})"
     # A UTF-16BE line has the first byte of its line feed, unless the file ends without one.
-    line_feed = F.when(
-        F.expr("encoding = 'UTF-16BE'") & (F.length(head) % 2 == 0), b""
-    ).otherwise(line_feed)
-    return with_header(with_computed(files, file_bytes=F.concat(head, line_feed))).selectExpr(
+    rest = f"IF(encoding = 'UTF-16BE' AND length({head}) % 2 = 1, X'0A', X'')"
+    headed = with_header(
+        with_computed(files, file_bytes=F.expr(f"{head} || {rest} || {_LINE_FEED}"))
+    )
+    return headed.selectExpr(
         "file",
         "encoding",
         "delimiter",
@@ -112,15 +119,16 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _multiline_heads(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """For files with a line break inside a header cell, the `head` up to where its quotes close."""
+def _longer_heads(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """For files whose header may go on past a line feed byte, a `head` that holds all of it."""
     earlier = Window.partitionBy("file").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     in_order = "sort_array(collect_list(struct(place, string(line) AS line))).line"
     return (
         lines.where("place.file_block_start = 0")
-        .join(files, "file", "left_semi")
-        .withColumn("flips", F.count_if("open").over(earlier))
-        .where("flips < 2")
+        .join(files.select("file", "encoding"), "file")
+        .withColumn("quotes", F.count_if("open").over(earlier))
+        .withColumn("real_lines", F.count_if(F.expr(f"filled AND {_REAL_LINE}")).over(earlier))
+        .where("real_lines < 2 OR quotes = 1")
         .groupBy("file")
         .agg(F.expr(rf"binary(array_join({in_order}, '\n')) AS head"))
     )

@@ -78,9 +78,8 @@ def test_mixed_line_ends_are_read_as_python_reads_them(
     draw = random.Random(encoding)
     # Made-up cells, stray quotes and a zero byte included. Some have lines that look like records.
     cells = ["", "NA", "é", '5" rain', '5"', '""', '"a;b"', "zero\0byte"]
-    cells = cells + [
-        '"x\n\n1;2;3\r\n"', '";""\n"";"', '"\n;"'
-    ] if line_breaks else cells[:3] + cells[5:]
+    spanning = ['"x\n\n1;2;3\r\n"', '";""\n"";"', '"\n;"']
+    cells = cells + spanning if line_breaks else [c for c in cells if c.count('"') % 2 == 0]
     records = [";".join(draw.choices(cells, k=draw.randint(0, 4))) for _ in range(600)]
     first = 'a;"b\nb";c' if line_breaks else "a;b;c"
     text = "".join(line + draw.choice(["\n", "\r\n"]) for line in [first, *records])
@@ -106,10 +105,14 @@ def test_blank_lines_before_the_header_and_a_header_alone(spark, tmp_path, encod
     assert_same_rows(result, [("1", "x\r\ny"), ("2", "z")])
 
 
-def test_utf16_is_not_split_inside_characters(spark, tmp_path):
-    look_alike = chr(0x0A15) + chr(0x0100)
-    (tmp_path / "x.csv").write_bytes(f"a,b\n{look_alike},1\n".encode("utf-16le"))
-    assert rows_of(read_delimited(spark, str(tmp_path))) == [(look_alike, "1")]
+@pytest.mark.parametrize("encoding", ["utf-16le", "utf-16be"])
+def test_utf16_is_not_split_inside_characters(spark, tmp_path, encoding):
+    # Characters with the byte of a line feed.
+    look_alike, name = chr(0x0A15) + chr(0x0100), chr(0x4E0A) * 3
+    content = delimited_bytes([["a", name, "b"], [look_alike, "1", "2"]], encoding, bom=True)
+    (tmp_path / "x.csv").write_bytes(content)
+    result = read_delimited(spark, str(tmp_path))
+    assert result.columns == ["a", name, "b"] and rows_of(result) == [(look_alike, "1", "2")]
 
 
 def test_a_long_header_is_read_whole(spark, tmp_path):
@@ -122,9 +125,7 @@ def test_a_long_header_is_read_whole(spark, tmp_path):
 def test_an_export_may_have_any_number_of_parts(spark, tmp_path):
     for number in range(10_001):
         (tmp_path / f"{number}.csv").write_text(f"n\n{number}\n")
-    assert rows_of(
-        read_delimited(spark, str(tmp_path)).selectExpr("count(DISTINCT n)")
-    ) == [(10_001,)]
+    assert read_delimited(spark, str(tmp_path)).distinct().count() == 10_001
 
 
 def test_an_empty_real_file_is_invalid_rather_than_absent(spark, tmp_path):
@@ -134,9 +135,8 @@ def test_an_empty_real_file_is_invalid_rather_than_absent(spark, tmp_path):
     (office / "corn_area_state_2000_2019.csv").write_text("Year,State,Value\n")
     verdicts = files.validate_export_files(spark, str(tmp_path)).select("kind", "status")
     assert_same_rows(verdicts, [("erosion", "missing_columns"), ("survey", "ok")])
-    assert rows_of(
-        files.check_raw_folders(spark, str(tmp_path)).select("n_absent", "n_invalid")
-    ) == [(5, 1)]
+    readiness = files.check_raw_folders(spark, str(tmp_path))
+    assert rows_of(readiness.select("n_absent", "n_invalid")) == [(5, 1)]
 
 
 def test_a_plain_table_gets_the_narrowest_types_that_fit_all_cells(spark, tmp_path):
