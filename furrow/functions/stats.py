@@ -44,9 +44,8 @@ def correlation_p_value(r: Column, freedom: Column) -> Column:
     def integral(test: Column) -> Column:
         def add(total: Column, step: Column) -> Column:
             u = step / _STEPS_PER_UNIT
-            return total + F.exp(
-                test["power"] * F.log1p(test["q"] * (1 + F.exp(2 * u)))
-            ) / F.cosh(u)
+            log_base = F.log1p(test["q"] * (1 + F.exp(2 * u)))
+            return total + F.exp(test["power"] * log_base) / F.cosh(u)
 
         total = F.aggregate(F.sequence(F.lit(-_STEPS), F.lit(_STEPS)), F.lit(0.0), add)
         return F.least(total / (math.pi * _STEPS_PER_UNIT), F.lit(1.0))

@@ -153,6 +153,4 @@ def _expected_amounts(largest: DataFrame, panel: DataFrame) -> DataFrame:
         )
     END"""
     compared = lookup_join(doses, nationwide, ["year", "crop", "compound"])
-    return compared.selectExpr(*largest.columns, f"{judged} AS judged").select(
-        *largest.columns, "judged.*"
-    )
+    return compared.selectExpr(*largest.columns, f"inline(array({judged}))")

@@ -360,9 +360,9 @@ def effects_by_year(spark, outcome, reports) -> dict:
 
 def test_areas_that_go_silent_or_start_late_do_not_bias_the_effect(spark):
     found = effects_by_year(
-        spark, lambda since: 10 * (since >= 0), lambda area, year: [True, year < 2004, year > 2008][
-            area % 3
-        ]
+        spark,
+        outcome=lambda since: 10 * (since >= 0),
+        reports=lambda area, year: [True, year < 2004, year > 2008][area % 3],
     )
     assert (found[None], found[-1]) == pytest.approx((10, 0), abs=1e-6)
 

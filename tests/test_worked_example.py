@@ -176,9 +176,7 @@ def test_analyses_start_from_plain_files_and_take_all_their_years(spark, raw, tm
     assert rows_of(panel.audit_panel(spark, folder)) == [(9, 14, 0, 0, 0, 1, 8, 14, 0)]
     assert rows_of(trends.erosion_by_year(spark, folder)) == [(1998, 3.5), (2022, 3)]
     assert rows_of(trends.erosion_by_year(spark, folder, first_year=2000)) == [(2022, 3)]
-    assert relations.correlation_report(spark, folder).first().r == pytest.approx(
-        -0.316228, abs=1e-6
-    )
+    assert round(relations.correlation_report(spark, folder).first().r, 6) == -0.316228
 
 
 def test_erosion_stage_is_headed_and_sorted(spark, raw, tmp_path):
