@@ -161,9 +161,8 @@ def _verify(tile: pa.Table, n: int, threshold: float) -> pa.Table:
     similar = jaccard_matrix(tile["data"].to_pylist(), n) >= threshold
     linked = candidates[np.ix_(involved, involved)] & similar
     nodes, links = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
-    return pa.table(
-        {"a": nodes, "b": _least_reachable(linked, nodes), "links": links}
-    ).filter(links > 0)
+    roots = _least_reachable(linked, nodes)
+    return pa.table({"a": nodes, "b": roots, "links": links}).filter(links > 0)
 
 
 def _own_pairs(tile: pa.Table) -> np.ndarray:

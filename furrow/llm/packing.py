@@ -126,9 +126,7 @@ def assemble(placed: DataFrame) -> DataFrame:
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate(
-                "parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
-            ).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
             F.array_join("parts.mask", "").alias("loss_mask"),
             F.col("parts.length").alias("segment_lengths"),
         )

@@ -6,19 +6,14 @@ and position, so a passage that fills much of the corpus is spread over many buc
 ends of the buckets then finds its first holder. Bytes are compared, not hashes, so it is exact.
 """
 
-import math
-from collections.abc import Iterator
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm import suffix_buckets
 from furrow.llm.rows import disclose, enclose, text_bytes
-from furrow.llm.suffix_runs import Runs, Window
-from furrow.workspace import store
+from furrow.llm.suffix_runs import Window
+from furrow.llm.suffix_sort import find_repeats
 
 _LAST_ID = 2**63 - 1
 
@@ -49,8 +44,8 @@ def mark_repeats(
     Null and short texts lose nothing.
 
     A task sorts the suffixes of about `bucket_bytes` of text, in some 40 times as much memory. A
-    corpus of more than `max_buckets` buckets is read in several sweeps, each sorting its share of
-    the suffixes. That bounds the splitters and the shuffle. Neither setting changes the result.
+    corpus of more than `max_buckets` buckets is sorted in several sweeps, which bounds the
+    splitters. Neither setting changes the result.
     """
     marked = _marked(docs, Window(min_bytes), bucket_bytes, max_buckets, whole_characters=False)
     kept = F.when(F.size("cut.removed") == 0, text_bytes("row.text")).otherwise(F.col("cut.kept"))
@@ -76,18 +71,15 @@ def _marked(
     # Where ids identify texts, a constant variant costs nothing to shuffle.
     variant = F.xxhash64("text") if ambiguous else F.lit(0).cast("long")
     texts = docs.select(
-        doc.alias("doc"), variant.alias(
-            "variant"
-        ), F.lit(0).alias("start"), text_bytes().alias("data")
+        doc.alias("doc"),
+        variant.alias("variant"),
+        F.lit(0).alias("start"),
+        text_bytes().alias("data"),
     )
 
-    sweeps = max(1, math.ceil(total / (bucket_bytes * max_buckets)))
-    per_core = total / docs.sparkSession.sparkContext.defaultParallelism
-    bucket_bytes = max(suffix_buckets.SAMPLES_PER_BUCKET, min(bucket_bytes, math.ceil(per_core)))
-    found = [_sweep(texts, window, bucket_bytes, sweep, sweeps) for sweep in range(sweeps)]
     key = ["doc", "variant"] if ambiguous else ["doc"]
     spans = (
-        reduce(DataFrame.union, found)
+        find_repeats(texts, window, total, bucket_bytes, max_buckets)
         .select(
             *key, (F.shiftleft(F.col("start").cast("long"), 32) + F.col("length")).alias("span")
         )
@@ -100,9 +92,9 @@ def _marked(
     def cut(data: pa.Array, spans: pa.Array) -> pa.Array:
         span = pa.struct({"start": pa.int64(), "length": pa.int64()})
         cuts = [
-            _cut(
-                text.as_py(), some.values.to_numpy(), whole_characters
-            ) if text.is_valid else ([], b"")
+            _cut(text.as_py(), some.values.to_numpy(), whole_characters)
+            if text.is_valid
+            else ([], b"")
             for text, some in zip(data, spans)
         ]
         return pa.array(cuts, pa.struct({"removed": pa.list_(span), "kept": pa.binary()}))
@@ -113,64 +105,6 @@ def _marked(
     return joined.select("row", cut.asNondeterministic()(affected, "spans").alias("cut"))
 
 
-def _sweep(
-    texts: DataFrame, window: Window, bucket_bytes: int, sweep: int, sweeps: int
-) -> DataFrame:
-    """Sort one share of the suffixes, and return overlapping spans that cover the repeated ones."""
-    chosen = _splitters(texts, window, bucket_bytes, sweep, sweeps)
-    splitters = texts.sparkSession.sparkContext.broadcast(chosen)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = suffix_buckets.read_runs(batches, window, sweep, sweeps)
-        return suffix_buckets.deal(blocks, splitters.value, 2 * bucket_bytes // (window.reach + 2))
-
-    def sort_bucket(parcels: pa.Table) -> pa.Table:
-        bucket = parcels["bucket"][0].as_py()
-        cells = zip(*[parcels[name].to_pylist() for name in ("count", "numbers", "text")])
-        runs = Runs.join([Runs.unpack(window, *cell) for cell in cells])
-        return suffix_buckets.repeated_spans(runs, splitters.value[max(bucket - 1, 0) : bucket + 1])
-
-    buckets = texts.mapInArrow(deal, suffix_buckets.PARCELS).groupBy("bucket")
-    spans = store(buckets.applyInArrow(sort_bucket, suffix_buckets.SPANS), "repeated-spans")
-    splitters.destroy()
-
-    ends = spans.where(F.col("boundary").isNotNull())
-    earliest = ends.groupBy("boundary").agg(F.min("doc").alias("earliest"))
-    across = ends.join(earliest, "boundary").where(F.col("doc") > F.col("earliest"))
-    return spans.where(F.col("boundary").isNull()).unionByName(across.drop("earliest"))
-
-
-def _splitters(
-    texts: DataFrame, window: Window, bucket_bytes: int, sweep: int, sweeps: int
-) -> np.ndarray:
-    """The sorted keys at which buckets start, as a byte matrix. The sample stays in Spark."""
-    suffixes = F.length("data") - window.size + 1
-    chance = F.pmod(F.xxhash64("doc", "data"), F.lit(2**32)) / 2**32
-    draws = F.floor(suffixes * (suffix_buckets.SAMPLES_PER_BUCKET / bucket_bytes) + chance)
-
-    def drawn(draw):
-        start = F.pmod(F.xxhash64("doc", draw), suffixes).cast("int")
-        return F.struct(
-            start.alias("start"), F.substring("data", start + 1, window.size).alias("data")
-        )
-
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for runs in suffix_buckets.read_runs(batches, window, sweep, sweeps):
-            yield pa.record_batch({"key": [key.tobytes() for key in runs.keys()]})
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            kept = suffix_buckets.thin_to_splitters(batch["key"].to_pylist(), window)
-            yield pa.record_batch({"key": kept})
-
-    windows = F.when(draws > 0, F.transform(F.sequence(F.lit(1), draws), drawn))
-    sample = texts.select("doc", "variant", F.inline(windows)).mapInArrow(keys, "key binary")
-    thinned = store(sample, "suffix-sample").orderBy("key").mapInArrow(thin, "key binary")
-    chosen = sorted(set(thinned.toArrow()["key"].to_pylist()))
-    width = len(chosen[0]) if chosen else window.size
-    return np.frombuffer(b"".join(chosen), np.uint8).reshape(-1, width)
-
-
 def _cut(data: bytes, spans: np.ndarray, whole_characters: bool) -> tuple[list[tuple], bytes]:
     """Merge spans, given as start * 2**32 + length, and return them with the bytes outside them."""
     starts, lengths = np.divmod(np.sort(spans), 2**32)

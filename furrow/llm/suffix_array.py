@@ -65,9 +65,8 @@ class SuffixArray:
 
         source, position = start[first][owner], self.positions[low[first][owner] + step]
         order = np.lexsort((position, query[source]))
-        query, position, length = query[source][order], position[order], (
-            needed[source] + extra
-        )[order]
+        source, position = source[order], position[order]
+        query, length = query[source], needed[source] + extra[order]
         maximal = starts_run(query, position + length)
         return query[maximal], position[maximal], length[maximal]
 

@@ -19,17 +19,22 @@ _PASSAGE_BYTES = 2**16
 _SUFFIXES_PER_SORT = 2**17
 
 
-def read_runs(
-    batches: Iterable[pa.RecordBatch], window: Window, sweep: int, sweeps: int
-) -> Iterator[Runs]:
-    """The suffixes of rows (doc, variant, start, data) whose lead belongs to this sweep."""
+def read_texts(batches: Iterable[pa.RecordBatch], window: Window) -> Iterator[Runs]:
+    """The suffixes of rows (doc, variant, start, data), a block at a time."""
     for block in in_blocks(_passages(batches, window), _PASSAGE_BYTES, lambda p: len(p.data)):
-        runs = Runs.of(block, window)
-        if sweeps > 1:
-            weights = np.random.default_rng(0).integers(2**40, size=window.lead)
-            runs = runs[(runs.leads() @ weights >> 16) % sweeps == sweep]
-        if len(runs):
-            yield runs
+        yield Runs.of(block, window)
+
+
+def read_parcels(batches: Iterable[pa.RecordBatch], window: Window) -> Iterator[Runs]:
+    """The suffixes of `PARCELS`, a block at a time."""
+    parcels = (
+        Runs.unpack(window, *[cell.as_py() for cell in cells])
+        for batch in batches
+        for cells in zip(batch["count"], batch["numbers"], batch["text"])
+    )
+    size = max(1, _PASSAGE_BYTES // window.size)
+    slices = (runs[at : at + size] for runs in parcels for at in range(0, len(runs), size))
+    return map(Runs.join, in_blocks(slices, size))
 
 
 def _passages(batches: Iterable[pa.RecordBatch], window: Window) -> Iterator[Passage]:
@@ -54,10 +59,23 @@ def thin_to_splitters(keys: list[bytes], window: Window) -> list[bytes]:
     return [keys[i] for i in np.flatnonzero(starts_run(np.cumsum(weights) // SAMPLES_PER_BUCKET))]
 
 
+def sweep_of(runs: Runs, sweeps: int) -> np.ndarray:
+    """The sweep of each run, by a hash of its lead. Equal windows are thus in the same one."""
+    weights = np.random.default_rng(0).integers(2**48, size=runs.window.lead)
+    return (runs.leads() @ weights >> 16) % sweeps
+
+
 def deal(blocks: Iterable[Runs], splitters: np.ndarray, held_runs: int) -> Iterator[pa.RecordBatch]:
+    """`PARCELS` for the buckets between the splitters."""
+    return to_parcels((part for runs in blocks for part in _route(runs, splitters)), held_runs)
+
+
+def to_parcels(
+    routed: Iterable[tuple[Runs, np.ndarray]], held_runs: int
+) -> Iterator[pa.RecordBatch]:
     """Gather about `held_runs` runs at a time, and send them off as one parcel per bucket."""
-    routed = (part for runs in blocks for part in _route(runs, splitters) if len(part[0]))
-    for held in in_blocks(routed, held_runs, lambda part: len(part[0])):
+    filled = (part for part in routed if len(part[0]))
+    for held in in_blocks(filled, held_runs, lambda part: len(part[0])):
         runs = Runs.join([runs for runs, _ in held])
         buckets = np.concatenate([buckets for _, buckets in held])
         held.clear()

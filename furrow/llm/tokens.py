@@ -102,9 +102,9 @@ class Encoder:
         alphabet = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
         only_letters = pc.equal(pc.utf8_ltrim(parts, _LETTERS), "").to_numpy(zero_copy_only=False)
         ids = [
-            [
-                token.id for token in merge(part.translate(alphabet))
-            ] if bare else self._encode_text(part)
+            [token.id for token in merge(part.translate(alphabet))]
+            if bare
+            else self._encode_text(part)
             for part, bare in zip(parts.to_numpy(zero_copy_only=False), only_letters)
         ]
         return pa.array(ids, _IDS)

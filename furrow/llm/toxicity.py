@@ -132,9 +132,8 @@ def _choose_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     seen, rest = F.col("seen"), F.col("rest")
     by_chance = (seen + rest) / (1 + odds)
-    evidence = seen * F.log(seen / (odds * by_chance)) + F.zeroifnull(
-        rest * F.log(rest / by_chance)
-    )
+    evidence = seen * F.log(seen / (odds * by_chance))
+    evidence += F.zeroifnull(rest * F.log(rest / by_chance))
     lift = (seen + 1) / (rest * odds + 1)
     chosen = (
         families.select(

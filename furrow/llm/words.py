@@ -36,9 +36,8 @@ class Words:
 
     def prefixes(self, size: int) -> np.ndarray:
         """The first `size` bytes of each word, at most eight, as an integer."""
-        return eight_bytes_at(self._folded)[self._starts] & LOW_BYTES[
-            np.minimum(self.lengths, size)
-        ]
+        masks = LOW_BYTES[np.minimum(self.lengths, size)]
+        return eight_bytes_at(self._folded)[self._starts] & masks
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""

@@ -114,8 +114,7 @@ def test_jobs_are_accurate_on_labels_they_never_see(
     assert np.mean([row.predicted == truth[row.doc_id] for row in held_out]) > 0.95
 
     flipped = F.when(F.col("doc_id").isin([row.doc_id for row in held_out]), 1 - F.col(label))
-    labels.withColumn(label, flipped.otherwise(F.col(label))).write.parquet(
-        f"{tmp_path}/labels.parquet"
-    )
+    labels = labels.withColumn(label, flipped.otherwise(F.col(label)))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{medium_data}/documents.parquet")
     assert_same_rows(job(spark, str(tmp_path)), scored)

@@ -73,9 +73,8 @@ def test_plan_has_no_python_and_no_shuffle(scanned):
 
 def test_own_rules_and_an_empty_table(spark):
     tables = ({"house=$1": r"house terms (\d+)"}, [("House-$1", "house=")], ["terms"])
-    assert scan_licences(
-        documents(spark, [(1, "See House-Terms 7.")]), *tables
-    ).first().licences == ["House-7"]
+    found = scan_licences(documents(spark, [(1, "See House-Terms 7.")]), *tables)
+    assert found.first().licences == ["House-7"]
     assert scan_licences(documents(spark, []), *tables).count() == 0
 
 

@@ -21,16 +21,14 @@ PLANTED = {
 
 def write_tables(spark, folder, rows):
     docs = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))
-    with_clashing_columns(docs, "score", "key", "cut", "ids").write.parquet(
-        f"{folder}/documents.parquet"
-    )
     labels = [(doc, int(doc in TOXIC)) for doc in range(0, 230, 2)] + [(None, 1), (1, None)]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(
-        f"{folder}/labels.parquet"
-    )
-    spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(
-        f"{folder}/benchmark.parquet"
-    )
+    tables = {
+        "documents": with_clashing_columns(docs, "score", "key", "cut", "ids"),
+        "labels": spark.createDataFrame(labels, "doc_id long, toxic int"),
+        "benchmark": spark.createDataFrame([(1, ITEM)], "item_id long, text string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -47,9 +45,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, data_dir):
     for (name, stage), lost in zip(corpus_pipeline.STAGES, expected_losses):
         kept = store(stage(spark, docs, data_dir), name)
         assert kept.dtypes == docs.dtypes
-        assert {row.doc_id for row in docs.collect()} - {
-            row.doc_id for row in kept.collect()
-        } == lost
+        before, after = ({row.doc_id for row in frame.collect()} for frame in (docs, kept))
+        assert before - after == lost
         docs = kept
 
     texts = {

@@ -79,9 +79,8 @@ def test_odd_records(spark):
         response(6, b"", "Content-Type: text/html; charset=nonsense", stated="sha1:AAAA"),
         *[response(7, prose(7, 100_000).encode(), "Content-Type: text/plain")] * 2,
     ]
-    rows = build_derivatives(
-        with_clashing_columns(records(spark, values), "derived", "error")
-    ).collect()
+    odd = with_clashing_columns(records(spark, values), "derived", "error")
+    rows = build_derivatives(odd).collect()
     assert [(row.n, row.record_type, bool(row.error), row.source_intact) for row in rows] == [
         *[(n, None, True, None) for n in range(3)],
         (4, "metadata", False, True),
