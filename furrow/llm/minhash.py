@@ -67,13 +67,29 @@ class Banding:
         return hashes.view(np.int64)
 
 
-def jaccard_matrix(texts: list[bytes], n: int) -> np.ndarray:
-    """The Jaccard similarity of the full n-gram sets of every two different texts with words."""
+def _ngram_sets(texts: list[bytes], n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of an n-gram and a text that has it, sorted by n-gram."""
     ngrams, counts = ngram_hashes(texts, n)
     order = np.argsort(ngrams, kind="stable")
     ngrams, owner = ngrams[order], expand(counts)[0][order]
     distinct = starts_run(ngrams, owner)
-    ngrams, owner = ngrams[distinct], owner[distinct]
+    return ngrams[distinct], owner[distinct]
+
+
+def jaccard_to_consensus(texts: list[bytes], n: int) -> tuple[int, np.ndarray]:
+    """A hash of the set of n-grams that most texts have, and each text's similarity to it."""
+    ngrams, owner = _ngram_sets(texts, n)
+    first = starts_run(ngrams)
+    number = np.cumsum(first) - 1
+    common = 2 * np.bincount(number)[number] > len(texts)
+    consensus = ngrams[first & common]
+    shared, own = (np.bincount(owner[some], minlength=len(texts)) for some in (common, ~common))
+    return int(consensus.view(np.int64).sum()), shared / (len(consensus) + own)
+
+
+def jaccard_matrix(texts: list[bytes], n: int) -> np.ndarray:
+    """The Jaccard similarity of the full n-gram sets of every two different texts with words."""
+    ngrams, owner = _ngram_sets(texts, n)
     sizes = np.bincount(owner, minlength=len(texts))
 
     first = starts_run(ngrams)

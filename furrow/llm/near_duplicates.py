@@ -2,26 +2,22 @@
 
 Equal texts are first reduced to one *node*. Nodes are shuffled on their MinHash band hashes, and
 the least node of a bucket is its *leader*. All buckets with one leader form a *cell*, so a text
-travels once per leader instead of once per band. A large cell is cut into *tiles* of bounded size.
-A tile verifies its candidate pairs on their full n-gram sets, and returns only link counts and a
-spanning forest. So pairs never become rows, and no bucket is capped.
+travels once per leader instead of once per band. `verification` then checks the cells' candidate
+pairs on their full n-gram sets. No bucket is capped.
 """
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm.arrays import list_array
 from furrow.llm.components import connected_components
-from furrow.llm.minhash import Banding, jaccard_matrix, ngram_hashes
+from furrow.llm.minhash import Banding, ngram_hashes
 from furrow.llm.rows import disclose, enclose, text_bytes, text_function
+from furrow.llm.verification import PART_TEXTS, verify_links
+from furrow.operators.joins import lookup_join
 from furrow.workspace import store
 
-# A tile holds two parts of a cell, each of about this many texts or bytes at most.
-PART_TEXTS = 256
-PART_BYTES = 2**21
-
 
 def similarity_classes(
     docs: DataFrame,
@@ -85,17 +81,10 @@ def _classify(
     )
     nodes = store(texts.withColumn("node", F.monotonically_increasing_id()), "texts")
 
-    members = _first_rows(docs, _candidates(nodes, banding, part_texts)).select(
-        "node", "copies", "leaders", text_bytes("row.text").alias("data"), F.inline("seats")
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    verified = (
-        members.withColumn("other", other)
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
-        .groupBy("cell", "low", "high")
-        .applyInArrow(lambda tile: _verify(tile, n, threshold), "a long, b long, links long")
+    members = _first_rows(docs, _candidates(nodes, banding)).select(
+        "node", "copies", "size", "leaders", "cells", text_bytes("row.text").alias("data")
     )
-    forest = store(verified, "links")
+    forest = store(verify_links(store(members, "candidates"), n, threshold, part_texts), "links")
 
     links = forest.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     rooted = (
@@ -109,7 +98,7 @@ def _classify(
         )
     )
     names = rooted.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    return signed, store(rooted.join(store(names, "class-names"), "root"), "classes")
+    return signed, store(lookup_join(rooted, names, ["root"]), "classes")
 
 
 def _signatures(docs: DataFrame, n: int, banding: Banding) -> DataFrame:
@@ -125,67 +114,17 @@ def _signatures(docs: DataFrame, n: int, banding: Banding) -> DataFrame:
     )
 
 
-def _candidates(nodes: DataFrame, banding: Banding, part_texts: int) -> DataFrame:
-    """The nodes that share a bucket, with their `leaders` by band and their `seats` in cells.
-
-    Aggregates are stored before they are joined back, which lets Spark split a hot key's join.
-    """
+def _candidates(nodes: DataFrame, banding: Banding) -> DataFrame:
+    """The nodes that share a bucket, with their `leaders` by band and the `cells` they are in."""
     entries = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("cell"), F.count("*").alias("n"))
-    shared = store(buckets.where(F.col("n") > 1).drop("n"), "buckets")
     by_band = F.map_from_entries(F.collect_list(F.struct("band", "cell")))
     # In a band where a node is alone, it is its own leader.
     leaders = [F.coalesce(F.col("by_band")[band], F.col("node")) for band in range(banding.bands)]
-    led = store(
-        entries.join(shared, "bucket")
+    return (
+        lookup_join(entries, buckets.where(F.col("n") > 1).drop("n"), ["bucket"])
         .groupBy("node")
         .agg(by_band.alias("by_band"), F.collect_set("cell").alias("cells"))
         .select("node", "cells", F.array(*leaders).alias("leaders"))
-        .join(nodes.drop("bands"), "node"),
-        "candidates",
+        .join(nodes.drop("bands"), "node")
     )
-
-    seated = led.select("node", "size", F.explode("cells").alias("cell"))
-    parts = F.ceil(F.greatest(F.count("*") / part_texts, F.sum("size") / PART_BYTES))
-    cells = store(seated.groupBy("cell").agg(F.least(parts, F.count("*")).alias("parts")), "cells")
-    part = F.pmod(F.xxhash64("node", "cell"), F.col("parts")).alias("part")
-    seats = F.collect_list(F.struct("cell", "parts", part)).alias("seats")
-    return led.drop("cells").join(seated.join(cells, "cell").groupBy("node").agg(seats), "node")
-
-
-def _verify(tile: pa.Table, n: int, threshold: float) -> pa.Table:
-    """For each linked node `a` of a tile: the root `b` of its component, and its links here."""
-    candidates = _own_pairs(tile)
-    involved = np.flatnonzero(candidates.any(axis=1))
-    tile = tile.take(involved)
-    similar = jaccard_matrix(tile["data"].to_pylist(), n) >= threshold
-    linked = candidates[np.ix_(involved, involved)] & similar
-    nodes, links = tile["node"].to_numpy(), linked @ tile["copies"].to_numpy()
-    roots = _least_reachable(linked, nodes)
-    return pa.table({"a": nodes, "b": roots, "links": links}).filter(links > 0)
-
-
-def _own_pairs(tile: pa.Table) -> np.ndarray:
-    """Which pairs this tile must verify: a pair belongs to the leader of its first shared band."""
-    cell, low, high = (tile[name][0].as_py() for name in ("cell", "low", "high"))
-    part = tile["part"].to_numpy()
-    unclaimed = part[:, None] != part if low != high else ~np.eye(len(part), dtype=bool)
-    own = np.zeros_like(unclaimed)
-    for leader in tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(part), -1).T:
-        claimed = unclaimed & (leader[:, None] == leader)
-        own |= claimed & (leader == cell)
-        unclaimed ^= claimed
-        if not unclaimed.any():
-            break
-    return own
-
-
-def _least_reachable(linked: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-    """The least node of each node's component, given a symmetric adjacency matrix."""
-    roots, unseen = nodes.copy(), linked.any(axis=1)
-    for start in np.argsort(nodes):
-        frontier = [start] if unseen[start] else []
-        while len(frontier):
-            roots[frontier], unseen[frontier] = nodes[start], False
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-    return roots

@@ -63,11 +63,15 @@ def training_sample(docs: DataFrame, positives: DataFrame, rows: int = SAMPLE_RO
     ids = docs.select("doc_id")
 
     def drawn(candidates: DataFrame, positive: bool) -> DataFrame:
-        chosen = candidates.orderBy(F.xxhash64("doc_id", F.lit(positive))).limit(rows)
-        return chosen.withColumn("positive", F.lit(positive))
+        draw = F.xxhash64("doc_id", F.lit(positive))
+        # Thinned first, since a limit gathers `rows` from every partition in one task.
+        thinned = candidates.where(
+            F.pmod(draw, F.lit(candidates.count() + 1)) < 2 * rows
+        ).distinct()
+        return thinned.orderBy(draw).limit(rows).withColumn("positive", F.lit(positive))
 
     known = ids.join(positives.select("doc_id"), "doc_id", "left_semi")
-    chosen = F.broadcast(drawn(known, True).union(drawn(ids.dropna(), False)).distinct())
+    chosen = F.broadcast(drawn(known, True).union(drawn(ids.dropna(), False)))
     return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(chosen, "doc_id")

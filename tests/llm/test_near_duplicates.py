@@ -69,6 +69,13 @@ def test_equals_brute_force_with_hot_groups_and_odd_rows(spark, part_texts):
     assert_same_rows(found, list(brute_force(rows)))
 
 
+def test_copies_of_one_template_are_linked_without_comparing_pairs(spark, monkeypatch):
+    monkeypatch.setattr("furrow.llm.verification._verify", None)
+    rows = [(number, f"{prose(1, 100)} serial {number}") for number in range(3000)]
+    found = similarity_classes(documents(spark, rows))
+    assert_same_rows(found, [(number, 0, 2999) for number in range(3000)])
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     text, other = prose(1, 200), prose(2, 50)
     rows = [(3, text), (3, text), (4, edited(text, 0, 1)), (3, other), (None, other)]
