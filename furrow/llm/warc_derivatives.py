@@ -47,7 +47,7 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     derive = text_function(
         lambda block: pa.array([list(_derive(data)) for data in block], lists), from_arrow_type(lists)
     )
-    derived = enclose(records, derived=derive("record")).select("row", F.inline("derived"))
+    derived = enclose(records).select("row", F.inline(derive("row.record")))
     return disclose(derived, **{name: F.col(name) for name in _DERIVED.names})
 
 
