@@ -1,6 +1,7 @@
 """The task side of the distributed suffix sort: choose splitters, deal suffixes, sort a bucket."""
 
 from collections.abc import Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -51,7 +52,7 @@ def _passages(batches: Iterable[pa.RecordBatch], window: Window) -> Iterator[Pas
 def thin_to_splitters(keys: list[bytes], window: Window) -> list[bytes]:
     """From sorted sample keys, those that start a new bucket.
 
-    Runs whose lead is cut by a splitter fall apart into single suffixes, which take more room.
+    Runs whose lead is cut by splitters fall apart into shorter ones, which take more room.
     Frequent leads therefore weigh more, and get more buckets.
     """
     lead = np.cumsum(starts_run(np.array([key[: window.lead] for key in keys]))) - 1
@@ -94,8 +95,16 @@ def _route(runs: Runs, splitters: np.ndarray) -> Iterator[tuple[Runs, np.ndarray
     tied[tied] = as_strings(splitters[buckets[tied], : runs.window.lead]) == leads[tied]
     yield runs[~tied], buckets[~tied]
     if tied.any():
-        singles = runs[tied].singly()
-        yield singles, np.searchsorted(keys, as_strings(singles.keys()), "right")
+        yield _cut_at_splitters(runs[tied], keys)
+
+
+def _cut_at_splitters(runs: Runs, keys: np.ndarray) -> tuple[Runs, np.ndarray]:
+    """Find the bucket of every single suffix, and cut the runs only where it changes."""
+    run, offset = runs.suffixes()
+    singles = replace(runs[run], low=offset, high=offset)
+    buckets = np.searchsorted(keys, as_strings(singles.keys()), "right")
+    first = starts_run(run, buckets)
+    return replace(singles[first], high=offset[np.roll(first, -1)]), buckets[first]
 
 
 def repeated_spans(runs: Runs, splitters: np.ndarray) -> pa.Table:

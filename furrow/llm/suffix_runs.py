@@ -120,12 +120,6 @@ class Runs:
         """The windows of the given suffixes, as a byte matrix."""
         return sliding_window_view(self.text, self.window.size, 1)[run, self.window.reach - offset]
 
-    def singly(self) -> Self:
-        """The same suffixes, each as a run of its own."""
-        run, offset = self.suffixes()
-        doc, variant, anchor, _, _, text = self[run]._arrays()
-        return type(self)(self.window, doc, variant, anchor, offset, offset, text)
-
     def keys(self) -> np.ndarray:
         """The full sort key of each run's first suffix, as a byte matrix."""
         return np.hstack(

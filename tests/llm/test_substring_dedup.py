@@ -76,6 +76,12 @@ def test_a_passage_in_every_document_is_spread_over_buckets():
     assert max(parcels["count"].to_pylist()) <= 200
 
 
+def test_a_splitter_cuts_a_run_in_two_at_most():
+    runs = Runs.of([Passage(doc, 0, 0, prose(1, 99).encode()) for doc in range(9)], Window(50))
+    (parcels,) = suffix_buckets.deal([runs], runs[5:6].keys(), 10_000)
+    assert len(runs) <= sum(parcels["count"].to_pylist()) <= len(runs) + 9
+
+
 @pytest.mark.parametrize(
     "settings", [{}, {"bucket_bytes": 500}, {"bucket_bytes": 4000, "max_buckets": 4}]
 )
