@@ -71,3 +71,12 @@ def in_blocks(
             block, filled = [], 0
     if block:
         yield block
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    NumPy and Arrow each keep theirs, so a worker that Spark reuses would hold the peaks of both.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

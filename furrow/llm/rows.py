@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from furrow.llm.arrays import in_blocks
+from furrow.llm.arrays import in_blocks, release_memory
 
 # Text per call of a vectorised function: enough to hide the call, little enough to stay in cache.
 BLOCK_BYTES = 2**19
@@ -26,6 +26,7 @@ def text_function(
     """Make a column function of `compute`, which gives one value for each text in a block."""
 
     def over_texts(texts: pa.Array) -> pa.Array:
+        release_memory()
         blocks = in_blocks((text.as_py() for text in texts), block_bytes)
         return pa.concat_arrays([compute(block) for block in blocks])
 

@@ -6,7 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 
-from furrow.llm.arrays import group_minimum, in_blocks, starts_run
+from furrow.llm.arrays import group_minimum, in_blocks, release_memory, starts_run
 from furrow.llm.multikey import sort_ranks
 from furrow.llm.suffix_runs import Passage, Runs, Window, as_strings, big_endian, split_key
 
@@ -80,9 +80,11 @@ def to_parcels(
         runs = Runs.join([runs for runs, _ in held])
         buckets = np.concatenate([buckets for _, buckets in held])
         held.clear()
+        release_memory()
         order = np.argsort(buckets, kind="stable")
         shares = np.split(order, np.flatnonzero(starts_run(buckets[order]))[1:])
         parcels = [(int(buckets[share[0]]), len(share), *runs[share].pack()) for share in shares]
+        del runs
         yield pa.record_batch(list(zip(*parcels)), ["bucket", "count", "numbers", "text"])
 
 
@@ -113,6 +115,7 @@ def repeated_spans(runs: Runs, splitters: np.ndarray) -> pa.Table:
     `splitters` are the bucket's own bounds. Only their windows can also be in other buckets, so
     the bucket's earliest holder of each is reported too, with the window as its `boundary`.
     """
+    release_memory()
     low, high = _repeated_offsets(runs)
     found = low <= high
     tables = [_span_table(runs[found], low[found], high[found], None)]

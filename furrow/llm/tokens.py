@@ -11,10 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from tokenizers import Tokenizer
 
+from furrow.llm.arrays import release_memory
 from furrow.llm.rows import text_function
 
 ID_BYTES = 4
-_BLOCK_BYTES = 12 * 2**20
+_BLOCK_BYTES = 2**22
 # A worker forgets the words it has seen once they and their ids take this much memory.
 _MEMORY_BYTES = 2**26
 
@@ -37,6 +38,7 @@ def token_ids(spark: SparkSession, tokenizer_file: str) -> Callable[[Column | st
         # A worker keeps a broadcast value between tasks, and with it the encoder's memory.
         if "encoder" not in shared.value:
             shared.value["encoder"] = Encoder(shared.value["definition"])
+        release_memory()
         ids, bounds = shared.value["encoder"].encode(_as_strings(texts))
         buffers = [None, pa.py_buffer(bounds.astype(np.int64) * ID_BYTES), pa.py_buffer(ids)]
         return pa.Array.from_buffers(pa.large_binary(), len(texts), buffers).cast(pa.binary())
