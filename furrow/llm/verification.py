@@ -65,6 +65,8 @@ def _cliques(members: DataFrame, n: int, threshold: float, part_texts: int) -> D
     return (
         lookup_join(homed, homed.groupBy("cell").agg(parts).where("parts > 1"), ["cell"])
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
+        # The join leaves the rows partitioned by cell, which Spark would otherwise keep.
+        .repartition("cell", "part")
         .groupBy("cell", "part")
         .applyInArrow(close_to_centre, "node long, copies long, clique long")
     )
