@@ -1,15 +1,18 @@
 """The task side of the distributed suffix sort: choose splitters, deal suffixes, sort a bucket."""
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 
 from furrow.llm.arrays import group_minimum, in_blocks, release_memory, starts_run
 from furrow.llm.multikey import sort_ranks
-from furrow.llm.suffix_runs import Passage, Runs, Window, as_strings, big_endian, split_key
+from furrow.llm.suffix_runs import Passage, Runs, Window, as_strings, split_key
 
+SAMPLES = "key binary, contents binary, doc long"
 PARCELS = "bucket long, count long, numbers binary, text binary"
 SPANS = "doc long, variant long, start int, length int, boundary binary"
 
@@ -20,6 +23,35 @@ _PASSAGE_BYTES = 2**16
 _SUFFIXES_PER_SORT = 2**17
 
 
+class Splitters(NamedTuple):
+    """The sorted `keys` at which buckets start, as a byte matrix.
+
+    Each has a *witness*: the `contents` of the commonest sampled run with its lead, and the first
+    `doc` seen to hold that. A copy of it in a later document is known to be repeated as a whole. So
+    it is never cut up, however many splitters a frequent passage has.
+    """
+
+    keys: np.ndarray
+    contents: np.ndarray
+    doc: np.ndarray
+
+    @classmethod
+    def of(cls, chosen: pa.Table, window: Window) -> Self:
+        """From the results of `thin_to_splitters`."""
+        keys, contents, doc = chosen.sort_by("key").to_pydict().values()
+        matrix = np.frombuffer(b"".join(keys), np.uint8)
+        width = len(keys[0]) if keys else window.size
+        return cls(matrix.reshape(-1, width), np.array(contents, bytes), np.array(doc, np.int64))
+
+    def around(self, bucket: int) -> Self:
+        """The bounds of one bucket."""
+        return type(self)(*[values[max(bucket - 1, 0) : bucket + 1] for values in self])
+
+    def vouches(self, index: np.ndarray | int, contents: np.ndarray, doc: np.ndarray) -> np.ndarray:
+        """Whether each run is a later copy of the witness at `index`."""
+        return (as_strings(contents) == self.contents[index]) & (doc > self.doc[index])
+
+
 def read_texts(batches: Iterable[pa.RecordBatch], window: Window) -> Iterator[Runs]:
     """The suffixes of rows (doc, variant, start, data), a block at a time."""
     for block in in_blocks(_passages(batches, window), _PASSAGE_BYTES, lambda p: len(p.data)):
@@ -49,15 +81,30 @@ def _passages(batches: Iterable[pa.RecordBatch], window: Window) -> Iterator[Pas
                 yield Passage(doc, variant, start + at, part)
 
 
-def thin_to_splitters(keys: list[bytes], window: Window) -> list[bytes]:
-    """From sorted sample keys, those that start a new bucket.
+def as_samples(runs: Runs, offsets: np.ndarray) -> pa.RecordBatch:
+    """`SAMPLES` of one suffix of each run."""
+    keys = replace(runs, low=offsets, high=offsets).keys()
+    columns = [[row.tobytes() for row in matrix] for matrix in (keys, runs.contents())]
+    return pa.record_batch([*columns, runs.doc], ["key", "contents", "doc"])
+
+
+def thin_to_splitters(samples: pa.RecordBatch, window: Window) -> pa.RecordBatch:
+    """From sorted `SAMPLES`, the keys that start a new bucket, with their witnesses.
 
-    Runs whose lead is cut by splitters fall apart into shorter ones, which take more room.
+    Runs whose lead is cut by splitters may fall apart into shorter ones, which take more room.
     Frequent leads therefore weigh more, and get more buckets.
     """
+    keys, contents, docs = samples.to_pydict().values()
     lead = np.cumsum(starts_run(np.array([key[: window.lead] for key in keys]))) - 1
     weights = np.where(np.bincount(lead)[lead] >= _FREQUENT_IN_SAMPLE, 1 + window.reach // 2, 1)
-    return [keys[i] for i in np.flatnonzero(starts_run(np.cumsum(weights) // SAMPLES_PER_BUCKET))]
+    chosen = [keys[i] for i in np.flatnonzero(starts_run(np.cumsum(weights) // SAMPLES_PER_BUCKET))]
+
+    commonest = {run[: window.lead]: run for run, _ in reversed(Counter(contents).most_common())}
+    first_doc = dict(sorted(zip(contents, docs), reverse=True))
+    witnesses = [commonest[key[: window.lead]] for key in chosen]
+    return pa.record_batch(
+        [chosen, witnesses, [first_doc[run] for run in witnesses]], samples.schema
+    )
 
 
 def sweep_of(runs: Runs, sweeps: int) -> np.ndarray:
@@ -66,7 +113,7 @@ def sweep_of(runs: Runs, sweeps: int) -> np.ndarray:
     return (runs.leads() @ weights >> 16) % sweeps
 
 
-def deal(blocks: Iterable[Runs], splitters: np.ndarray, held_runs: int) -> Iterator[pa.RecordBatch]:
+def deal(blocks: Iterable[Runs], splitters: Splitters, held_runs: int) -> Iterator[pa.RecordBatch]:
     """`PARCELS` for the buckets between the splitters."""
     return to_parcels((part for runs in blocks for part in _route(runs, splitters)), held_runs)
 
@@ -88,16 +135,21 @@ def to_parcels(
         yield pa.record_batch(list(zip(*parcels)), ["bucket", "count", "numbers", "text"])
 
 
-def _route(runs: Runs, splitters: np.ndarray) -> Iterator[tuple[Runs, np.ndarray]]:
+def _route(runs: Runs, splitters: Splitters) -> Iterator[tuple[Runs, np.ndarray]]:
     """Runs with their buckets. The lead decides, unless a splitter has the same lead."""
-    keys = as_strings(splitters)
+    keys = as_strings(splitters.keys)
     leads = as_strings(runs.leads())
     buckets = np.searchsorted(keys, leads)
     tied = buckets < len(keys)
-    tied[tied] = as_strings(splitters[buckets[tied], : runs.window.lead]) == leads[tied]
+    tied[tied] = as_strings(splitters.keys[buckets[tied], : runs.window.lead]) == leads[tied]
     yield runs[~tied], buckets[~tied]
     if tied.any():
-        yield _cut_at_splitters(runs[tied], keys)
+        runs = runs[tied]
+        buckets, contents = np.searchsorted(keys, as_strings(runs.keys()), "right"), runs.contents()
+        whole = splitters.vouches(np.maximum(buckets - 1, 0), contents, runs.doc)
+        whole |= splitters.vouches(np.minimum(buckets, len(keys) - 1), contents, runs.doc)
+        yield runs[whole], buckets[whole]
+        yield _cut_at_splitters(runs[~whole], keys)
 
 
 def _cut_at_splitters(runs: Runs, keys: np.ndarray) -> tuple[Runs, np.ndarray]:
@@ -109,17 +161,17 @@ def _cut_at_splitters(runs: Runs, keys: np.ndarray) -> tuple[Runs, np.ndarray]:
     return replace(singles[first], high=offset[np.roll(first, -1)]), buckets[first]
 
 
-def repeated_spans(runs: Runs, splitters: np.ndarray) -> pa.Table:
+def repeated_spans(runs: Runs, splitters: Splitters) -> pa.Table:
     """The spans of a bucket's suffixes whose window an earlier document has in the same bucket.
 
     `splitters` are the bucket's own bounds. Only their windows can also be in other buckets, so
     the bucket's earliest holder of each is reported too, with the window as its `boundary`.
     """
     release_memory()
-    low, high = _repeated_offsets(runs)
+    low, high = _repeated_offsets(runs, splitters)
     found = low <= high
     tables = [_span_table(runs[found], low[found], high[found], None)]
-    for splitter in splitters:
+    for splitter in splitters.keys:
         lead, offset, window = split_key(splitter, runs.window)
         near = as_strings(runs.leads()) == as_strings(lead[None])
         holders = np.flatnonzero(near & (runs.low <= offset) & (offset <= runs.high))
@@ -131,17 +183,21 @@ def repeated_spans(runs: Runs, splitters: np.ndarray) -> pa.Table:
     return pa.concat_tables(tables)
 
 
-def _repeated_offsets(runs: Runs) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_offsets(runs: Runs, splitters: Splitters) -> tuple[np.ndarray, np.ndarray]:
     """Per run, the least and greatest offset of its repeated windows; an empty range if none.
 
     Whole runs are sorted first. That settles copies, and runs that are alone with their lead.
     Only the rest need to be sorted suffix by suffix.
     """
-    extent = [big_endian(runs.low, 4), big_endian(runs.high, 4)]
-    ranks = sort_ranks(np.hstack([runs.leads(), *extent, runs.text]))
+    contents = runs.contents()
+    ranks = sort_ranks(contents)
     is_copy = runs.doc > group_minimum(ranks, runs.doc)
     by_rank = np.full(len(runs), -1)
     by_rank[ranks[~is_copy]] = np.flatnonzero(~is_copy)
+    for bound in range(len(splitters.keys)):
+        is_copy |= splitters.vouches(bound, contents, runs.doc)
+    del contents
+
     distinct = by_rank[by_rank >= 0]
     lead = np.cumsum(starts_run(as_strings(runs.leads()[distinct]))) - 1
     shared = np.bincount(lead)[lead] > 1

@@ -132,6 +132,11 @@ class Runs:
             ]
         )
 
+    def contents(self) -> np.ndarray:
+        """A byte matrix that starts with the leads, and has equal rows for equal runs."""
+        text = self.text * _covered(self.window, self.low, self.high)
+        return np.hstack([self.leads(), big_endian(self.low, 4), big_endian(self.high, 4), text])
+
     def pack(self) -> tuple[bytes, bytes]:
         """The numbers and the text, compressed. Bytes outside a run's windows are left out."""
         numbers = np.stack([np.diff(self.doc, prepend=0), *self._arrays()[1:_FIELDS]], axis=1)

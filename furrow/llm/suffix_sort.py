@@ -4,13 +4,12 @@ import math
 from collections.abc import Callable, Iterator
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm import suffix_buckets
-from furrow.llm.suffix_buckets import PARCELS, SAMPLES_PER_BUCKET, SPANS
+from furrow.llm.suffix_buckets import PARCELS, SAMPLES, SAMPLES_PER_BUCKET, SPANS, Splitters
 from furrow.llm.suffix_runs import Runs, Window
 from furrow.operators.joins import lookup_join
 from furrow.workspace import store
@@ -34,7 +33,7 @@ def find_repeats(
     held_runs = 2 * bucket_bytes // (window.reach + 2)
     sample = store(_sample(texts, window, bucket_bytes, sweeps), "suffix-sample", "sweep")
 
-    def splitters(sweep: int) -> np.ndarray:
+    def splitters(sweep: int) -> Splitters:
         return _splitters(sample.where(F.col("sweep") == sweep), window)
 
     if sweeps == 1:
@@ -55,56 +54,56 @@ def find_repeats(
 
 
 def _sample(texts: DataFrame, window: Window, bucket_bytes: int, sweeps: int) -> DataFrame:
-    """The `sweep` and sort `key` of evenly drawn suffixes."""
+    """`SAMPLES` of evenly drawn suffixes, each with its `sweep`."""
     suffixes = F.length("data") - window.size + 1
     chance = F.pmod(F.xxhash64("doc", "data"), F.lit(2**32)) / 2**32
     draws = F.floor(suffixes * (SAMPLES_PER_BUCKET / bucket_bytes) + chance)
 
-    def drawn(draw: Column) -> Column:
-        start = F.pmod(F.xxhash64("doc", draw), suffixes).cast("int")
-        data = F.substring("data", start + 1, window.size)
-        return F.struct(start.alias("start"), data.alias("data"))
+    def excerpt(draw: Column) -> Column:
+        """Enough text for a drawn suffix's whole run. Its position tells the excerpts apart."""
+        position = F.pmod(F.xxhash64("doc", draw), suffixes)
+        start = F.greatest(position - window.reach, F.lit(0)).cast("int")
+        data = F.substring("data", start + 1, window.size + 2 * window.reach)
+        return F.struct(position.alias("variant"), start.alias("start"), data.alias("data"))
 
-    def keys(batches: Batches) -> Batches:
+    def describe(batches: Batches) -> Batches:
         for runs in suffix_buckets.read_texts(batches, window):
-            sweep = suffix_buckets.sweep_of(runs, sweeps)
-            yield pa.record_batch({"key": [key.tobytes() for key in runs.keys()], "sweep": sweep})
+            offsets = runs.anchor - runs.variant
+            drawn = (runs.low <= offsets) & (offsets <= runs.high)
+            samples = suffix_buckets.as_samples(runs[drawn], offsets[drawn])
+            yield samples.append_column("sweep", suffix_buckets.sweep_of(runs[drawn], sweeps))
 
-    windows = F.inline(F.when(draws > 0, F.transform(F.sequence(F.lit(1), draws), drawn)))
-    return texts.select("doc", "variant", windows).mapInArrow(keys, "key binary, sweep long")
+    excerpts = F.inline(F.when(draws > 0, F.transform(F.sequence(F.lit(1), draws), excerpt)))
+    return texts.select("doc", excerpts).mapInArrow(describe, f"{SAMPLES}, sweep long")
 
 
-def _splitters(sample: DataFrame, window: Window) -> np.ndarray:
-    """The sorted keys at which buckets start, as a byte matrix. The sample stays in Spark."""
+def _splitters(sample: DataFrame, window: Window) -> Splitters:
+    """Sort and thin the sample in Spark, and collect only what is left."""
 
     def thin(batches: Batches) -> Batches:
-        for batch in batches:
-            kept = suffix_buckets.thin_to_splitters(batch["key"].to_pylist(), window)
-            yield pa.record_batch({"key": kept})
+        return (suffix_buckets.thin_to_splitters(batch, window) for batch in batches)
 
-    thinned = sample.select("key").orderBy("key").mapInArrow(thin, "key binary")
-    chosen = sorted(set(thinned.toArrow()["key"].to_pylist()))
-    width = len(chosen[0]) if chosen else window.size
-    return np.frombuffer(b"".join(chosen), np.uint8).reshape(-1, width)
+    thinned = sample.drop("sweep").orderBy("key").mapInArrow(thin, SAMPLES)
+    return Splitters.of(thinned.toArrow(), window)
 
 
 def _sort(
     source: DataFrame,
     read: Callable[[Batches, Window], Iterator[Runs]],
     window: Window,
-    splitters: np.ndarray,
+    splitters: Splitters,
     held_runs: int,
 ) -> DataFrame:
     """Sort the suffixes that `read` finds in `source`, and return the spans of repeated ones."""
-    shared = source.sparkSession.sparkContext.broadcast(splitters)
+    shared = source.sparkSession.sparkContext.broadcast(tuple(splitters))
 
     def deal(batches: Batches) -> Batches:
-        return suffix_buckets.deal(read(batches, window), shared.value, held_runs)
+        return suffix_buckets.deal(read(batches, window), Splitters(*shared.value), held_runs)
 
     def sort_bucket(parcels: pa.Table) -> pa.Table:
         bucket = parcels["bucket"][0].as_py()
         runs = Runs.join(list(suffix_buckets.read_parcels(parcels.to_batches(), window)))
-        return suffix_buckets.repeated_spans(runs, shared.value[max(bucket - 1, 0) : bucket + 1])
+        return suffix_buckets.repeated_spans(runs, Splitters(*shared.value).around(bucket))
 
     buckets = source.mapInArrow(deal, PARCELS).groupBy("bucket")
     spans = store(buckets.applyInArrow(sort_bucket, SPANS), "repeated-spans")

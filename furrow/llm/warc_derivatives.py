@@ -45,7 +45,9 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     """
     lists = pa.list_(_DERIVED)
     derive = text_function(
-        lambda block: pa.array([list(_derive(data)) for data in block], lists), from_arrow_type(lists)
+        lambda block: pa.array(
+            [list(_derive(data)) for data in block], lists
+        ), from_arrow_type(lists)
     )
     derived = enclose(records).select("row", F.inline(derive("row.record")))
     return disclose(derived, **{name: F.col(name) for name in _DERIVED.names})
@@ -81,7 +83,10 @@ def _derive(data: bytes) -> Iterator[dict]:
     blocks = {"metadata": _describe(response, http, page, shared["source_digest"])}
     if page is not None:
         blocks["conversion"] = page.text.encode(errors="replace")
-    ids = {kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, kind + shared['refers_to']).urn}>" for kind in blocks}
+    ids = {
+        kind: f"<{uuid.uuid5(uuid.NAMESPACE_URL, kind + shared['refers_to']).urn}>"
+        for kind in blocks
+    }
     for kind, block in blocks.items():
         own = {"record_type": kind, "record_id": ids[kind], "block_digest": warc.digest(block)}
         headers = {

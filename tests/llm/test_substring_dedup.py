@@ -65,21 +65,17 @@ def test_packed_runs_hold_every_window_once(data, size):
     ]
 
 
-def test_a_passage_in_every_document_is_spread_over_buckets():
-    runs = Runs.of([Passage(doc, 0, 0, b"x" * 50) for doc in range(4000)], Window(50))
-    sample = [key.tobytes() for key in runs.keys()[::20]]
-    splitters = np.array(
-        [list(key) for key in suffix_buckets.thin_to_splitters(sample, runs.window)]
+def test_a_passage_in_every_document_is_spread_over_buckets_in_whole_runs():
+    passage = prose(1, 20).encode()
+    runs = Runs.of([Passage(doc, 0, 0, passage) for doc in range(4000)], Window(50))
+    run, offset = (values[::31] for values in runs.suffixes())
+    sample = suffix_buckets.as_samples(runs[run], offset).sort_by("key")
+    chosen = suffix_buckets.thin_to_splitters(sample, runs.window)
+    (parcels,) = suffix_buckets.deal(
+        [runs], suffix_buckets.Splitters.of(chosen, runs.window), 10**6
     )
-    (parcels,) = suffix_buckets.deal([runs], splitters.astype(np.uint8), 10_000)
-    assert sum(parcels["count"].to_pylist()) == 4000
-    assert max(parcels["count"].to_pylist()) <= 200
-
-
-def test_a_splitter_cuts_a_run_in_two_at_most():
-    runs = Runs.of([Passage(doc, 0, 0, prose(1, 99).encode()) for doc in range(9)], Window(50))
-    (parcels,) = suffix_buckets.deal([runs], runs[5:6].keys(), 10_000)
-    assert len(runs) <= sum(parcels["count"].to_pylist()) <= len(runs) + 9
+    assert len(runs) <= sum(parcels["count"].to_pylist()) < 1.1 * len(runs)
+    assert max(parcels["count"].to_pylist()) <= 300
 
 
 @pytest.mark.parametrize(
