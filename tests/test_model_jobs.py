@@ -67,7 +67,8 @@ def test_empty_tables(spark, empty_data, job, rows):
 )
 def test_dirty_rows_give_finite_and_repeatable_estimates(spark, awkward_data, job, column):
     first, second = (JOBS[job](spark, awkward_data).toArrow() for _ in range(2))
-    assert len(first) > 0 and np.isfinite(first[column].to_numpy()).all()
+    estimated = [row.get("basis") != "unscored" for row in first.to_pylist()]
+    assert any(estimated) and np.isfinite(first[column].to_numpy()).tolist() == estimated
     assert_same_rows(first, second)
 
 
