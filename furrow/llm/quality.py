@@ -1,7 +1,7 @@
 """A quality classifier learnt from trusted documents and the unlabelled corpus.
 
-Features describe the shape of a text rather than its vocabulary, so the model does not take the
-topics or languages of the trusted documents for quality.
+Most features describe the shape of a text, which gives junk away in any language. One more sums up
+the words that trusted documents clearly favour or avoid, for spam that is written like prose.
 """
 
 import string
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from furrow.llm import positive_unlabelled as learning
 from furrow.llm.arrays import GOLDEN, list_array, mix, starts_run
+from furrow.llm.cues import Cues, choose_cues
 from furrow.llm.rows import disclose, enclose, text_function
 from furrow.llm.words import Words
+from furrow.workspace import store
 
 # Kinds of bytes whose shares are features. The last is for all other ASCII symbols.
 _STOPS, _EMPHASIS, _MARKS = ".,", "!?", "'\"()-:;"
@@ -36,14 +38,17 @@ _KIND_OF_BYTE = bytes(
 )
 _REPEAT_SIZES = (2, 5)
 _SHORT_WORD = 3
-N_FEATURES = len(_BYTE_KINDS) + 2 + len(_REPEAT_SIZES)
+_N_FEATURES = len(_BYTE_KINDS) + len(_REPEAT_SIZES) + 3
+# Strict, since a word that is taken for a cue by chance would condemn every text that has it.
+_MIN_EVIDENCE = 14.0
 _DECAY = 1e-3
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A linear model on standardised `shape_features`."""
+    """A linear model on standardised features."""
 
+    cues: Cues
     centre: np.ndarray
     spread: np.ndarray
     linear: learning.LinearModel
@@ -52,7 +57,7 @@ class QualityModel:
         """The quality of a whole text, from 0 to 1."""
 
         def scores(texts: list[bytes]) -> pa.Array:
-            standard = (shape_features(texts) - self.centre) / self.spread
+            standard = (_features(texts, self.cues) - self.centre) / self.spread
             # The last digits of a matrix product depend on a row's place in the block.
             return pa.array(self.linear.scores(standard).round(9))
 
@@ -70,14 +75,15 @@ def train_quality(
     `prior` is the share of good texts among distinct ones, and is estimated from the same sample
     unless given. No bad example is needed. Without any trusted document, every score is 0.
     """
+    sample = store(learning.training_sample(docs, trusted, sample_rows), "quality-sample")
+    cues = choose_cues(sample, _MIN_EVIDENCE, also_rarer=True)
 
     def features(texts: list[bytes]) -> pa.Array:
-        return list_array(np.full(len(texts), N_FEATURES), shape_features(texts).ravel())
+        return list_array(np.full(len(texts), _N_FEATURES), _features(texts, cues).ravel())
 
     described = text_function(features, "array<double>")("text").alias("features")
-    sample = learning.training_sample(docs, trusted, sample_rows)
     table = sample.select("key", "positive", "unlabelled", described).toArrow().sort_by("key")
-    matrix = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
+    matrix = table["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
     # Each text counts once, so that a flood of copies does not decide what is usual.
     positive, unlabelled = (table[role].to_numpy() > 0 for role in ("positive", "unlabelled"))
 
@@ -88,7 +94,8 @@ def train_quality(
     standard = (matrix - centre) / spread
     if prior is None:
         prior = learning.estimate_prior(standard, positive, unlabelled, _DECAY)
-    return QualityModel(centre, spread, learning.fit(standard, positive, unlabelled, prior, _DECAY))
+    linear = learning.fit(standard, positive, unlabelled, prior, _DECAY)
+    return QualityModel(cues, centre, spread, linear)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -96,6 +103,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     return disclose(enclose(docs, score=model.score()), quality=F.col("score"))
 
 
+def _features(texts: list[bytes], cues: Cues) -> np.ndarray:
+    wording = np.tanh(cues.presence(texts) @ cues.log_lifts / 2)
+    return np.column_stack([shape_features(texts), wording])
+
+
 def shape_features(texts: list[bytes]) -> np.ndarray:
     """Per text, the square roots of these shares; all 0 for an empty text.
 

@@ -1,49 +1,41 @@
 """A toxicity classifier learnt from confirmed toxic documents and the unlabelled corpus.
 
 A feature is the presence of a word, so that one insult weighs as much in a long text as in a short
-one. Only words that are clearly more common in the confirmed documents become features. That keeps
-the model from memorising its few examples.
+one. Only words that are clearly more common in the confirmed documents become features.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furrow.llm import positive_unlabelled as learning
-from furrow.llm.arrays import expand, list_array, starts_run
-from furrow.llm.minhash import ngram_hashes
+from furrow.llm.arrays import expand, list_array
+from furrow.llm.cues import Cues, choose_cues
 from furrow.llm.rows import disclose, enclose, text_function
-from furrow.llm.words import Words
 from furrow.workspace import store
 
-MAX_CUES = 4096
-# A cue's excess in confirmed documents, as the log-likelihood ratio against mere chance.
 _MIN_EVIDENCE = 7.0
-_MIN_LIFT = 2.0
 # A cue's weight is pulled towards this multiple of the logarithm of its lift. A rare cue then keeps
 # its weight even if other cues suffice to explain the training examples.
 _EXPECTED_WEIGHT = 2.5
 _DECAY = 1e-4
-_FAMILY_WORDS = 5
-_WORD_BITS = 40
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A linear model on the presence of `cues`, which are hashed words."""
+    """A linear model on the presence of `cues`."""
 
-    cues: np.ndarray
+    cues: Cues
     linear: learning.LinearModel
 
     def score(self, text: Column | str = "text") -> Column:
         """The toxicity of a whole text, from 0 to 1."""
 
         def scores(texts: list[bytes]) -> pa.Array:
-            return pa.array(self.linear.scores(_presence(texts, self.cues)))
+            return pa.array(self.linear.scores(self.cues.presence(texts)))
 
         return text_function(scores, "double")(text)
 
@@ -57,10 +49,10 @@ def train_toxicity(
     example is needed. Without any confirmed document, every score is 0.
     """
     sample = store(learning.training_sample(docs, confirmed, sample_rows), "toxicity-sample")
-    cues, lifts = _choose_cues(sample)
+    cues = choose_cues(sample, _MIN_EVIDENCE)
 
     def present(texts: list[bytes]) -> pa.Array:
-        found = _presence(texts, cues)
+        found = cues.presence(texts)
         return list_array(
             np.bincount(found.rows, minlength=len(texts)), found.columns.astype(np.int16)
         )
@@ -69,9 +61,9 @@ def train_toxicity(
     table = sample.select("key", "positive", "unlabelled", described).toArrow().sort_by("key")
     lists = table["cues"].combine_chunks()
     rows = expand(lists.value_lengths().to_numpy())[0]
-    features = learning.Incidence(rows, lists.flatten().to_numpy(), (len(table), len(cues)))
+    features = learning.Incidence(rows, lists.flatten().to_numpy(), (len(table), len(cues.words)))
     roles = [table[role].to_numpy() for role in ("positive", "unlabelled")]
-    expected = _EXPECTED_WEIGHT * np.log(lifts)
+    expected = _EXPECTED_WEIGHT * cues.log_lifts
     return ToxicityModel(cues, learning.fit(features, *roles, prior, _DECAY, expected))
 
 
@@ -83,68 +75,3 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, unchanged, that score below `threshold`."""
     return docs.where(model.score() < threshold)
-
-
-def _hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(texts)
-    return words.owners(), (words.hashes() >> np.uint64(64 - _WORD_BITS)).view(np.int64)
-
-
-def _distinct(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owner << _WORD_BITS | values)
-    return np.divmod(pairs[starts_run(pairs)], 2**_WORD_BITS)
-
-
-def _presence(texts: list[bytes], cues: np.ndarray) -> learning.Incidence:
-    owner, words = _hashed_words(texts)
-    cue = pc.index_in(words, pa.array(cues)).fill_null(-1).to_numpy()
-    return learning.Incidence(*_distinct(owner[cue >= 0], cue[cue >= 0]), (len(texts), len(cues)))
-
-
-def _one_per_family(sample: DataFrame) -> DataFrame:
-    """Reduce texts with the same least n-gram hash to one, as near copies are no new evidence."""
-
-    def family(texts: list[bytes]) -> pa.Array:
-        ngrams, counts = ngram_hashes(texts, _FAMILY_WORDS)
-        least = np.full(len(texts), np.iinfo(np.int64).max)
-        np.minimum.at(least, expand(counts)[0], ngrams.view(np.int64))
-        return pa.array(least)
-
-    return (
-        sample.withColumn("family", text_function(family, "long")("text"))
-        .groupBy("family")
-        .agg(F.max(F.struct((F.col("positive") > 0).alias("positive"), "text")).alias("chosen"))
-        .select("chosen.*")
-    )
-
-
-def _choose_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The words most surely commoner in the positives, and by what factor, their lift."""
-
-    def vocabulary(texts: list[bytes]) -> pa.Array:
-        owner, words = _distinct(*_hashed_words(texts))
-        return list_array(np.bincount(owner, minlength=len(texts)), words)
-
-    families = store(_one_per_family(sample), "toxicity-families")
-    counts = [F.count_if("positive").alias("seen"), F.count_if(~F.col("positive")).alias("rest")]
-    positives, others = families.agg(*counts).first()
-    odds = (positives + 1) / (others + 1)
-
-    seen, rest = F.col("seen"), F.col("rest")
-    by_chance = (seen + rest) / (1 + odds)
-    evidence = seen * F.log(seen / (odds * by_chance))
-    evidence += F.zeroifnull(rest * F.log(rest / by_chance))
-    lift = (seen + 1) / (rest * odds + 1)
-    chosen = (
-        families.select(
-            "positive", F.explode(text_function(vocabulary, "array<long>")("text")).alias("word")
-        )
-        .groupBy("word")
-        .agg(*counts)
-        .where((lift >= _MIN_LIFT) & (evidence >= _MIN_EVIDENCE))
-        .orderBy(evidence.desc(), "word")
-        .limit(MAX_CUES)
-        .select("word", lift.alias("lift"))
-        .collect()
-    )
-    return np.array([row.word for row in chosen], np.int64), np.array([row.lift for row in chosen])

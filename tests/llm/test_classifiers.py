@@ -78,6 +78,15 @@ def test_quality_finds_junk_and_scores_odd_rows(spark):
     assert by_id[901] == by_id[902]
 
 
+def test_quality_learns_words_that_trusted_texts_avoid(spark):
+    # Made-up spam that is shaped like any other text.
+    rows = [(doc, prose(doc, 60) + " jackpot" * (doc % 4 == 0)) for doc in range(600)]
+    docs = documents(spark, rows)
+    model = train_quality(docs, ids(spark, [doc for doc in range(400) if doc % 4]))
+    scored = score_quality(docs, model).where("doc_id >= 400").collect()
+    assert all((row.quality >= 0.7) == bool(row.doc_id % 4) for row in scored)
+
+
 def test_toxicity_reads_whole_texts_and_keeps_odd_rows(spark):
     rows = [(doc, prose(doc, 30) if doc % 8 else insulting(doc)) for doc in range(600)]
     hidden = (700, f"{prose(700, 30_000)} {' '.join(INSULTS).upper()}!")
