@@ -90,7 +90,7 @@ def balanced_join(
     samples = samples or [key_sample(side.select(keys), tile_rows) for side in (left, right)]
     grid = _tile_grid(*samples, keys, tile_rows)
     if grid.isEmpty():
-        return left.join(right, keys, how)
+        return left.join(right.hint("merge"), keys, how)
 
     grid = broadcast_if_small(grid)
     cold_left, cold_right = (side.join(grid, keys, "left_anti") for side in (left, right))
@@ -101,7 +101,7 @@ def balanced_join(
         # A key that is hot on the right has partners, even if one band of them is empty.
         .where("_matched OR _right_bands = 1")
         .drop("_left_band", "_right_band", "_left_bands", "_right_bands", "_matched")
-        .unionByName(cold_left.join(cold_right, keys, how))
+        .unionByName(cold_left.join(cold_right.hint("merge"), keys, how))
     )
 
 

@@ -37,12 +37,13 @@ SUMS = {
 
 def acreage_yield(exports: Exports, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Every pair of an area and a yield figure with the same key. These decide the panel's keys."""
-
-    def sides(tables: Exports) -> list[DataFrame]:
-        return [cleaning.standardize_survey(tables, metric, scope) for metric in ("area", "yield")]
-
-    sampled = {name: joins.key_sample(rows) for name, rows in exports.items()}
-    return joins.balanced_join(*sides(exports), KEY, samples=sides(sampled))
+    metrics = "area", "yield"
+    sides = [cleaning.standardize_survey(exports, metric, scope) for metric in metrics]
+    # Only the keys of a sample are cleaned to find the hot ones.
+    sampled = cleaning.survey_rows({name: joins.key_sample(rows) for name, rows in exports.items()})
+    keys = cleaning.with_state(cleaning.with_year(sampled, scope))
+    samples = [keys.where(F.col("metric") == metric) for metric in metrics]
+    return joins.balanced_join(*sides, KEY, samples=samples)
 
 
 def pesticide_totals(pesticides: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def join_stages(
 
     Whatever has no match is null, never zero.
     """
-    rows = _with_adoption(joins.lookup_join(acreage, totals, KEY, "left"), adoption)
+    rows = _with_adoption(joins.lookup_join(acreage.hint("merge"), totals, KEY, "left"), adoption)
     surveyed = ["year", "state"]
     if joins.hot_keys(erosion, surveyed, joins.TILE_ROWS).isEmpty():
         rows = rows.join(erosion, surveyed, "left")
