@@ -8,7 +8,6 @@ delivery that is already in is recognised by its name and skipped. A table has o
 import logging
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote_plus, unquote_plus
 
