@@ -1,9 +1,12 @@
-"""Words whose presence sets the positive texts of a sample apart from the rest.
+"""Words and word stems whose presence sets the positive texts of a sample apart from the rest.
 
 A classifier with a weight for every word would memorise its few examples. Only words whose
-difference is both large and unlikely to be chance become features.
+difference is both large and unlikely to be chance become features. In an inflected language each
+form of a word may be too rare for that, so a *stem*, a word without its last few bytes, can stand
+for them all.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.llm.arrays import expand, list_array, starts_run
+from furrow.llm.arrays import expand, in_blocks, release_memory
 from furrow.llm.minhash import ngram_hashes
 from furrow.llm.positive_unlabelled import Incidence
-from furrow.llm.rows import text_function
+from furrow.llm.rows import BLOCK_BYTES, text_bytes, text_function
 from furrow.llm.words import Words
 from furrow.workspace import store
 
@@ -23,35 +26,42 @@ MAX_CUES = 4096
 _MIN_LIFT = 2.0
 _FAMILY_WORDS = 5
 _WORD_BITS = 40
+_SHORTEST_STEM = 4
+# Several forms of a stem in one text are more evidence than one, but no single text may decide.
+_FORMS_PER_TEXT = 3
+_NO_STEM = -1
 
 
 @dataclass(frozen=True)
 class Cues:
-    """Hashed `words`, each with the logarithm of its lift: how much commoner it is in positives."""
+    """Hashed words and stems, the surest first, with how much commoner each is in positives.
+
+    A stem matches a word that goes on for at most `longest_ending` more bytes.
+    """
 
     words: np.ndarray
     log_lifts: np.ndarray
+    longest_ending: int = 0
 
     def presence(self, texts: list[bytes]) -> Incidence:
-        """Which cues each text has."""
-        owner, words = _hashed_words(texts)
-        cue = pc.index_in(words, pa.array(self.words)).fill_null(-1).to_numpy()
-        return Incidence(*_distinct(owner[cue >= 0], cue[cue >= 0]), (len(texts), len(self.words)))
+        """How many different words of each text match each cue. A word counts for its surest."""
+        owner, forms = _words_and_stems(texts, self.longest_ending)
+        none = len(self.words)
+        matches = pc.index_in(forms.ravel(), pa.array(self.words)).fill_null(none).to_numpy()
+        cue = matches.reshape(forms.shape).min(axis=0)
+        return Incidence(owner[cue < none], cue[cue < none], (len(texts), none))
 
 
-def choose_cues(sample: DataFrame, min_evidence: float, also_rarer: bool = False) -> Cues:
+def choose_cues(
+    sample: DataFrame, min_evidence: float, also_rarer: bool = False, longest_ending: int = 0
+) -> Cues:
     """The words of a `training_sample` that are most surely commoner, or also rarer, in positives.
 
-    Evidence is the log-likelihood ratio of a word's counts against mere chance.
+    Evidence is the log-likelihood ratio of a word's counts against mere chance. With a
+    `longest_ending`, stems compete too.
     """
-
-    def vocabulary(texts: list[bytes]) -> pa.Array:
-        owner, words = _distinct(*_hashed_words(texts))
-        return list_array(np.bincount(owner, minlength=len(texts)), words)
-
     families = store(_one_per_family(sample), "text-families")
-    counts = [F.count_if("positive").alias("seen"), F.count_if(~F.col("positive")).alias("rest")]
-    positives, others = families.agg(*counts).first()
+    positives, others = families.agg(F.count_if("positive"), F.count_if(~F.col("positive"))).first()
     odds = (positives + 1) / (others + 1)
 
     seen, rest = F.col("seen"), F.col("rest")
@@ -60,28 +70,62 @@ def choose_cues(sample: DataFrame, min_evidence: float, also_rarer: bool = False
     evidence += F.zeroifnull(rest * F.log(rest / by_chance))
     lift = (seen + 1) / (rest * odds + 1)
     difference = F.greatest(lift, 1 / lift) if also_rarer else lift
-    words = F.explode(text_function(vocabulary, "array<long>")("text")).alias("word")
     chosen = (
-        families.select("positive", words)
-        .groupBy("word")
-        .agg(*counts)
+        _word_counts(families, longest_ending)
         .where((difference >= _MIN_LIFT) & (evidence >= min_evidence))
         .orderBy(evidence.desc(), "word")
         .limit(MAX_CUES)
         .select("word", lift.alias("lift"))
         .collect()
     )
-    return Cues(np.array([c.word for c in chosen], np.int64), np.log([c.lift for c in chosen]))
+    words = np.array([cue.word for cue in chosen], np.int64)
+    return Cues(words, np.log([cue.lift for cue in chosen]), longest_ending)
 
 
-def _hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(texts)
-    return words.owners(), (words.hashes() >> np.uint64(64 - _WORD_BITS)).view(np.int64)
+def _word_counts(texts: DataFrame, longest_ending: int) -> DataFrame:
+    """How often each hashed `word` or stem is `seen` in positive texts, and in the `rest`."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            release_memory()
+            for positive in (True, False):
+                cells = batch["data"].filter(pc.equal(batch["positive"], positive))
+                for block in in_blocks((cell.as_py() for cell in cells), BLOCK_BYTES):
+                    words, counts = _count_block(block, longest_ending)
+                    yield pa.record_batch(
+                        {"word": words, "seen": counts * positive, "rest": counts * (not positive)}
+                    )
+
+    return (
+        texts.select("positive", text_bytes().alias("data"))
+        .mapInArrow(count, "word long, seen long, rest long")
+        .groupBy("word")
+        .agg(F.sum("seen").alias("seen"), F.sum("rest").alias("rest"))
+    )
+
 
+def _count_block(texts: list[bytes], longest_ending: int) -> tuple[np.ndarray, np.ndarray]:
+    owner, forms = _words_and_stems(texts, longest_ending)
+    pairs, in_text = np.unique((owner << _WORD_BITS | forms)[forms != _NO_STEM], return_counts=True)
+    counted = np.repeat(pairs % 2**_WORD_BITS, np.minimum(in_text, _FORMS_PER_TEXT))
+    return np.unique(counted, return_counts=True)
 
-def _distinct(owner: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(owner << _WORD_BITS | values)
-    return np.divmod(pairs[starts_run(pairs)], 2**_WORD_BITS)
+
+def _words_and_stems(texts: list[bytes], longest_ending: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each different word of each text: that text, and a column of its hash and its stems'."""
+
+    def shortened(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - _WORD_BITS)).view(np.int64)
+
+    words = Words(texts)
+    owner, hashes = words.owners(), shortened(words.hashes())
+    distinct = np.unique(owner << _WORD_BITS | hashes, return_index=True)[1]
+    forms = np.full((longest_ending + 1, len(distinct)), _NO_STEM)
+    forms[0] = hashes[distinct]
+    for ending in range(1, longest_ending + 1):
+        has_stem = words.lengths[distinct] >= _SHORTEST_STEM + ending
+        forms[ending, has_stem] = shortened(words.stem_hashes(distinct[has_stem], ending))
+    return owner[distinct], forms
 
 
 def _one_per_family(sample: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ _LEARNING_RATE = 0.1
 
 @dataclass(frozen=True)
 class Incidence:
-    """A sparse matrix of ones at (rows, columns), which multiplies vectors on either side."""
+    """A sparse matrix that counts the pairs (rows, columns), and multiplies vectors either way."""
 
     rows: np.ndarray
     columns: np.ndarray
@@ -48,9 +48,9 @@ class LinearModel:
     bias: float
     prior: float
 
-    def scores(self, features: Features) -> np.ndarray:
+    def scores(self, features: Features, offsets: np.ndarray | float = 0.0) -> np.ndarray:
         """From 0 to 1, and higher where the positive class is likelier."""
-        return _sigmoid(features @ self.weights + self.bias)
+        return _sigmoid(features @ self.weights + self.bias + offsets)
 
 
 def training_sample(docs: DataFrame, positives: DataFrame, rows: int = SAMPLE_ROWS) -> DataFrame:
@@ -92,12 +92,14 @@ def fit(
     prior: float,
     decay: float,
     expected: np.ndarray | float = 0.0,
+    offsets: np.ndarray | float = 0.0,
 ) -> LinearModel:
     """Minimise the non-negative risk under the sigmoid loss.
 
     `positive` and `unlabelled` count each row's draws in these roles. While the estimated risk on
     negatives is below zero, a step raises it instead. A ridge penalty of strength `decay` pulls the
-    weights towards `expected`. With no positives, or a prior of 0, every score is 0.
+    weights towards `expected`. `offsets` are fixed terms of the rows' log odds, which scoring must
+    be given too. With no positives, or a prior of 0, every score is 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the class prior must be from 0 to 1")
@@ -108,7 +110,7 @@ def fit(
 
     parameters, momentum, scale = np.zeros((3, features.shape[1] + 1))
     for step in range(1, _STEPS + 1):
-        scores = _sigmoid(features @ parameters[1:] + parameters[0])
+        scores = _sigmoid(features @ parameters[1:] + parameters[0] + offsets)
         shares = on_negatives - on_positives if on_negatives @ scores >= 0 else -on_negatives
         slopes = shares * scores * (1 - scores)
         gradient = np.append(slopes.sum(), slopes @ features + decay * (parameters[1:] - expected))

@@ -1,7 +1,8 @@
 """A toxicity classifier learnt from confirmed toxic documents and the unlabelled corpus.
 
-A feature is the presence of a word, so that one insult weighs as much in a long text as in a short
-one. Only words that are clearly more common in the confirmed documents become features.
+The features are words and stems that are clearly more common in the confirmed documents. They are
+counts, not shares, so that a few insults cannot hide in a long text. But a text of twice the length
+is twice as likely to hold a cue by chance, and every doubling therefore lowers its log odds by 1.
 """
 
 from dataclasses import dataclass
@@ -18,9 +19,11 @@ from furrow.llm.rows import disclose, enclose, text_function
 from furrow.workspace import store
 
 _MIN_EVIDENCE = 7.0
+_LONGEST_ENDING = 5
+_USUAL_BYTES = 2048
 # A cue's weight is pulled towards this multiple of the logarithm of its lift. A rare cue then keeps
 # its weight even if other cues suffice to explain the training examples.
-_EXPECTED_WEIGHT = 2.5
+_EXPECTED_WEIGHT = 2.0
 _DECAY = 1e-4
 
 
@@ -35,7 +38,8 @@ class ToxicityModel:
         """The toxicity of a whole text, from 0 to 1."""
 
         def scores(texts: list[bytes]) -> pa.Array:
-            return pa.array(self.linear.scores(self.cues.presence(texts)))
+            offsets = _length_offsets(np.array([len(text) for text in texts]))
+            return pa.array(self.linear.scores(self.cues.presence(texts), offsets))
 
         return text_function(scores, "double")(text)
 
@@ -49,7 +53,7 @@ def train_toxicity(
     example is needed. Without any confirmed document, every score is 0.
     """
     sample = store(learning.training_sample(docs, confirmed, sample_rows), "toxicity-sample")
-    cues = choose_cues(sample, _MIN_EVIDENCE)
+    cues = choose_cues(sample, _MIN_EVIDENCE, longest_ending=_LONGEST_ENDING)
 
     def present(texts: list[bytes]) -> pa.Array:
         found = cues.presence(texts)
@@ -58,20 +62,25 @@ def train_toxicity(
         )
 
     described = text_function(present, "array<short>")("text").alias("cues")
-    table = sample.select("key", "positive", "unlabelled", described).toArrow().sort_by("key")
+    size = F.octet_length("text").alias("size")
+    table = sample.select("key", "positive", "unlabelled", size, described).toArrow().sort_by("key")
     lists = table["cues"].combine_chunks()
     rows = expand(lists.value_lengths().to_numpy())[0]
     features = learning.Incidence(rows, lists.flatten().to_numpy(), (len(table), len(cues.words)))
     roles = [table[role].to_numpy() for role in ("positive", "unlabelled")]
-    expected = _EXPECTED_WEIGHT * cues.log_lifts
-    return ToxicityModel(cues, learning.fit(features, *roles, prior, _DECAY, expected))
+    expected, offsets = _EXPECTED_WEIGHT * cues.log_lifts, _length_offsets(table["size"].to_numpy())
+    return ToxicityModel(cues, learning.fit(features, *roles, prior, _DECAY, expected, offsets))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each document's `toxicity`. A null or empty text scores as any text without cues."""
+    """Add each document's `toxicity`. A null or empty text scores as a short one without cues."""
     return disclose(enclose(docs, score=model.score()), toxicity=F.col("score"))
 
 
 def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows, unchanged, that score below `threshold`."""
     return docs.where(model.score() < threshold)
+
+
+def _length_offsets(sizes: np.ndarray) -> np.ndarray:
+    return -np.log2(1 + sizes / _USUAL_BYTES)

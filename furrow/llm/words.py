@@ -34,17 +34,19 @@ class Words:
         buffers = [None, *map(pa.py_buffer, parts)]
         return pa.Array.from_buffers(pa.large_binary(), len(self.lengths), buffers)
 
-    def prefixes(self, size: int) -> np.ndarray:
-        """The first `size` bytes of each word, at most eight, as an integer."""
-        masks = LOW_BYTES[np.minimum(self.lengths, size)]
-        return eight_bytes_at(self._folded)[self._starts] & masks
-
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each whole word."""
-        hashes = mix(self.prefixes(8))
-        word, chunk = expand((self.lengths - 1) // 8)
+        return self._hashes(self._starts, self.lengths)
+
+    def stem_hashes(self, which: np.ndarray, ending: int) -> np.ndarray:
+        """A hash of these words without their last `ending` bytes, unlike that of a whole word."""
+        return ~self._hashes(self._starts[which], self.lengths[which] - ending)
+
+    def _hashes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        chunks = eight_bytes_at(self._folded)
+        hashes = mix(chunks[starts] & LOW_BYTES[np.minimum(lengths, 8)])
+        word, chunk = expand((lengths - 1) // 8)
         skipped = 8 * (chunk + 1)
-        rest = eight_bytes_at(self._folded)[self._starts[word] + skipped]
-        rest &= LOW_BYTES[np.minimum(self.lengths[word] - skipped, 8)]
+        rest = chunks[starts[word] + skipped] & LOW_BYTES[np.minimum(lengths[word] - skipped, 8)]
         np.add.at(hashes, word, mix(mix(rest) + skipped.astype(np.uint64) * GOLDEN))
         return hashes

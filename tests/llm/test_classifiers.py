@@ -1,5 +1,6 @@
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import functions as F
 
 from furrow.llm import jobs
 from furrow.llm import positive_unlabelled as learning
+from furrow.llm.cues import Cues
 from furrow.llm.quality import score_quality, shape_features, train_quality
 from furrow.llm.toxicity import remove_toxic, score_toxicity, train_toxicity
+from furrow.llm.words import Words
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows
 
@@ -98,6 +101,28 @@ def test_toxicity_reads_whole_texts_and_keeps_odd_rows(spark):
     assert_same_rows(remove_toxic(docs, model), [(*row, *["mine"] * 4) for row in clean])
 
 
+def test_toxicity_knows_new_forms_of_an_insult_by_their_stem(spark):
+    # Made-up inflections, of which no two texts share one.
+    endings = map("".join, product("abcdefgh", repeat=3))
+
+    def inflected(seed):
+        return " ".join([prose(seed, 30), *[INSULTS[0] + next(endings) for _ in range(2)]])
+
+    rows = [(doc, prose(doc, 32) if doc % 8 else inflected(doc)) for doc in range(600)]
+    docs = documents(spark, rows)
+    model = train_toxicity(docs, ids(spark, range(0, 400, 8)), prior=1 / 8)
+    assert_same_rows(remove_toxic(docs, model), [row for row in rows if row[0] % 8])
+
+
+def test_a_word_counts_once_and_for_its_surest_cue():
+    known = Words([b"grobnaks muckling"])
+    hashes = np.append(known.hashes(), known.stem_hashes(np.array([0]), 1))
+    cues = Cues((hashes >> np.uint64(24)).view(np.int64), np.ones(3), longest_ending=2)
+    texts = [b"Grobnaks grobnaks", b"", b"grobnaki grobnakum grobnakiest", b"mucklings muckling"]
+    counts = np.stack([cues.presence(texts) @ unit for unit in np.eye(3)], axis=1)
+    assert counts.tolist() == [[1, 0, 0], [0, 0, 0], [0, 0, 2], [0, 1, 0]]
+
+
 def test_without_documents_or_positives(spark):
     none, one = documents(spark, []), documents(spark, [(1, "a text")])
     assert score_quality(none, train_quality(none, ids(spark, [1]))).count() == 0
