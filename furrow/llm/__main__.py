@@ -4,6 +4,7 @@ from furrow.cli import main
 from furrow.llm import jobs
 
 JOBS = [
+    jobs.archive_derivatives,
     jobs.quality_scores,
     jobs.toxicity_scores,
     jobs.stated_licences,

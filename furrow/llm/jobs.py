@@ -15,9 +15,12 @@ from furrow.llm import (
     sharding,
     substring_dedup,
     toxicity,
+    warc,
+    warc_derivatives,
 )
 from furrow.llm.rows import text_bytes
 from furrow.sources.parquet import table_path
+from furrow.workspace import store
 
 QUALITY_THRESHOLD = 0.7
 TOXICITY_THRESHOLD = 0.5
@@ -98,6 +101,23 @@ def stated_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     return licences.scan_licences(_texts(spark, data_dir)).drop("text")
 
 
+def archive_derivatives(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The metadata and plain-text records of a folder of web archives, and a row for each error.
+
+    With an `out_dir`, they are written there as two sets of archives, `metadata` and `conversion`,
+    and the rows only describe them.
+    """
+    derived = warc_derivatives.build_derivatives(warc.read_archives(spark, data_dir))
+    if out_dir is None:
+        return derived
+    derived = store(derived, "derivatives")
+    for kind in ("metadata", "conversion"):
+        warc.write_archives(derived.where(F.col("record_type") == kind), f"{out_dir}/{kind}")
+    return derived.drop("record")
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

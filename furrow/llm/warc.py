@@ -1,12 +1,11 @@
 """Reading and writing web archives (WARC, ISO 28500), with one record per row."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from typing import BinaryIO, NamedTuple, Self
 
 import pyarrow as pa
@@ -19,6 +18,9 @@ from furrow.llm.rows import BLOCK_BYTES
 RECORD_END = "\r\n\r\n"
 # What one cell of a table can hold. A damaged length may claim any amount.
 _LARGEST_BLOCK = 2**31 - 2**20
+_GZIP_START = b"\x1f\x8b\x08"
+_GZIP_WINDOW = zlib.MAX_WBITS + 16
+_VERSION_LINE = re.compile(rb"WARC/\d+\.\d+\r?\n")
 _HEAD_END = re.compile(rb"\n\r?\n")
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 
@@ -49,6 +51,8 @@ def parse_record(data: bytes) -> Message:
     """One WARC record, with exactly its block as the body. Raises ValueError if it is damaged."""
     record = Message.parse(data)
     length = _block_length(record)
+    if length is None:
+        raise ValueError("this is not a WARC record")
     if len(record.body) < length:
         raise ValueError("the record is cut short")
     return record._replace(body=record.body[:length])
@@ -80,7 +84,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Rows (file, offset, record) of the plain or gzipped archives at a path or pattern.
 
     Offsets count uncompressed bytes. Each file is read by one task and must be under 2 GB, which
-    the customary 1 GB is. Damage ends a file with a last row that `parse_record` rejects.
+    the customary 1 GB is. Damage gives a row that `parse_record` rejects, and reading goes on at
+    the next record or gzip member. Later offsets leave out what could not be inflated.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,32 +109,71 @@ def write_archives(records: DataFrame, path: str) -> None:
     lines.write.text(path, compression="gzip", lineSep=RECORD_END)
 
 
-def _block_length(record: Message) -> int:
+def _block_length(record: Message) -> int | None:
     length = record.by_name().get("content-length", "")
-    if not (record.start.startswith("WARC/") and length.isdecimal()):
-        raise ValueError("this is not a WARC record")
-    return int(length)
+    valid = record.start.startswith("WARC/") and re.fullmatch(r"[0-9]{1,20}", length)
+    return int(length) if valid else None
 
 
 def _records(content: bytes) -> Iterator[tuple[int, bytes]]:
-    stream: BinaryIO = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    offset, head = 0, bytearray()
+    if not content.startswith(_GZIP_START):
+        yield from _split(io.BytesIO(content), 0)
+        return
+    start = offset = 0
+    while start >= 0:
+        members = _GzipMembers(content, start)
+        offset = yield from _split(io.BufferedReader(members), offset)
+        start = content.find(_GZIP_START, members.start + 1)
+
+
+def _split(stream: BinaryIO, at: int) -> Generator[tuple[int, bytes], None, int]:
+    """The records of a stream that begins `at` an offset. Returns the offset where it gave out."""
+    head, in_damage = bytearray(), False
     try:
         for line in stream:
-            if line.strip():
+            starts_record, blank = _VERSION_LINE.fullmatch(line), not line.strip()
+            if head and (starts_record or blank):
+                offset, record = at - len(head), bytes(head)
+                length = _block_length(Message.parse(record)) if blank else None
+                if length is not None:
+                    block = stream.read(min(length, _LARGEST_BLOCK))
+                    end = RECORD_END.encode() if len(block) == length else b""
+                    record, at = b"".join([head, line, block, end]), at + len(block)
+                yield offset, record
+                head, in_damage = bytearray(), length is None
+            in_damage &= not starts_record
+            if not (in_damage or blank):
                 head += line
-                continue
-            if head:
-                length = _block_length(Message.parse(bytes(head)))
-                block = stream.read(min(length, _LARGEST_BLOCK))
-                end = RECORD_END.encode() if len(block) == length else b""
-                yield offset, b"".join([head, line, block, end])
-                head.clear()
-            offset = stream.tell()
-    except (ValueError, EOFError, OSError, zlib.error):
-        yield offset, bytes(head)
+            at += len(line)
+    except (EOFError, zlib.error):
+        yield at - len(head), bytes(head)
     else:
         if head:
-            yield offset, bytes(head)
+            yield at - len(head), bytes(head)
+    return at
+
+
+class _GzipMembers(io.RawIOBase):
+    """Inflates gzip members as they are read. Unlike `gzip`, it tells the current one's `start`."""
+
+    def __init__(self, content: bytes, start: int):
+        self._content, self.start, self._at = content, start, start
+        self._inflater = zlib.decompressobj(_GZIP_WINDOW)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        data = b""
+        while not data and self.start < len(self._content):
+            packed = self._content[self._at : self._at + io.DEFAULT_BUFFER_SIZE]
+            data = self._inflater.decompress(packed, len(buffer))
+            if self._inflater.eof:
+                self.start = self._at = self._at + len(packed) - len(self._inflater.unused_data)
+                self._inflater = zlib.decompressobj(_GZIP_WINDOW)
+            elif packed or data:
+                self._at += len(packed) - len(self._inflater.unconsumed_tail)
+            else:
+                raise EOFError("the last gzip member is cut short")
+        buffer[: len(data)] = data
+        return len(data)

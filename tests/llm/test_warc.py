@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from furrow.llm import warc, web_pages
+from furrow.llm import jobs, warc, web_pages
 from furrow.llm.warc_derivatives import build_derivatives
 from tests.llm.corpus import prose, with_clashing_columns
 
@@ -99,4 +99,27 @@ def test_archives_survive_a_round_trip(spark, tmp_path):
     found = warc.read_archives(spark, f"{tmp_path}/crawl").collect()
     assert sorted(bytes(row.record) for row in found if row.file.endswith(".gz")) == values
     plain = [(row.offset, bytes(row.record)) for row in found if row.file.endswith(".warc")]
-    assert plain == [(0, values[1]), (len(values[1]), b"damage\r\n")]
+    size = len(values[1])
+    assert plain == [(0, values[1]), (size, b"damage\r\n"), (size + 10, values[2])]
+
+
+def test_damage_costs_only_the_record_that_it_hits(spark, tmp_path):
+    texts = [prose(number, 3000) for number in range(5)]
+    plain = [response(number, text.encode()) for number, text in enumerate(texts)]
+    zipped = [gzip.compress(record, mtime=0) for record in plain]
+    # In each file, record 1 is corrupted on purpose and record 4 is cut short.
+    files = {
+        "header.warc": (plain, plain[1].replace(b"Content-Length", b"Content-Lemgth")),
+        "length.warc": (plain, plain[1].replace(b"Length: ", b"Length: " + b"9" * 5000)),
+        "zeroed.warc.gz": (zipped, zipped[1][:20] + bytes(200) + zipped[1][220:]),
+        "start.warc.gz": (zipped, zipped[1][2:]),
+    }
+    (tmp_path / "crawl").mkdir()
+    for name, (parts, damaged) in files.items():
+        (tmp_path / "crawl" / name).write_bytes(b"".join([parts[0], damaged, *parts[2:]])[:-500])
+
+    report = jobs.archive_derivatives(spark, f"{tmp_path}/crawl", f"{tmp_path}/derived")
+    assert report.where("error IS NOT NULL").count() == 2 * len(files)
+    written = warc.read_archives(spark, f"{tmp_path}/derived/conversion").collect()
+    found = [warc.parse_record(bytes(row.record)).body.decode() for row in written]
+    assert sorted(found) == sorted([texts[0], texts[2], texts[3]] * len(files))
