@@ -11,6 +11,7 @@ from furrow.sources.layouts import (
     ADOPTION_EXPORT,
     ADOPTION_RELEASE,
     EROSION_EXPORT,
+    PANEL_INPUTS,
     PESTICIDE_EXPORT,
     SURVEYS,
 )
@@ -146,16 +147,40 @@ def retract_delivery(
     return stored.last_change()
 
 
+def revise_shared_inputs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, revision: str | None = None
+) -> DataFrame:
+    """Take a new adoption release or erosion survey into a stored panel, and mark what it updates.
+
+    With a `revision` name, `data_dir` holds either or both for the panel in `out_dir`. Without one
+    it holds all history: the oldest release makes the stored panel, and the preferred one follows.
+    """
+    stored = IncrementalPanel(spark, out_dir or new_run_folder(spark, "incremental"))
+    if revision is None:
+        exports = read_exports(spark, data_dir, *PANEL_INPUTS)
+        releases, names = _releases(spark, data_dir)
+        oldest = releases.where(F.col("file_name") == names[0])
+        stored.apply(f"with {names[0]}", exports | {ADOPTION_RELEASE: oldest})
+        stored.revise("to the preferred release", {ADOPTION_RELEASE: exports[ADOPTION_RELEASE]})
+    else:
+        stored.revise(revision, _shared_inputs(spark, data_dir))
+    return stored.read()
+
+
+def _shared_inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The adoption release and the erosion export, as far as the folder has them."""
+    names = [
+        name for name in (ADOPTION_RELEASE, EROSION_EXPORT) if has_export(spark, data_dir, name)
+    ]
+    return read_exports(spark, data_dir, *names)
+
+
 def _apply_deliveries(
     stored: IncrementalPanel, data_dir: str, deliveries: dict[str, Column]
 ) -> None:
     """Apply a folder as these deliveries. The first takes any adoption and erosion data."""
-    spark = stored.spark
-    undated = [
-        name for name in (ADOPTION_RELEASE, EROSION_EXPORT) if has_export(spark, data_dir, name)
-    ]
-    whole = read_exports(spark, data_dir, *undated)
-    dated = _dated(spark, data_dir, PESTICIDE_EXPORT, *SURVEYS)
+    whole = _shared_inputs(stored.spark, data_dir)
+    dated = _dated(stored.spark, data_dir, PESTICIDE_EXPORT, *SURVEYS)
     for name, its_rows in deliveries.items():
         stored.apply(name, whole | {table: rows.where(its_rows) for table, rows in dated.items()})
         whole = {}

@@ -19,13 +19,14 @@ from furrow.sources.layouts import (
     Exports,
 )
 from furrow.sources.stages import ADOPTION_STAGE, COLLAPSED_PANEL, EROSION_STAGE, PESTICIDE_STAGE
-from furrow.study import DEFAULT_SCOPE, KEY, KEY_SCHEMA, MEASURES, Scope
+from furrow.study import DEFAULT_SCOPE, EROSION, KEY, KEY_SCHEMA, MEASURES, TRAITS, Scope
 from furrow.workspace import materialize
 
 FIGURES_SCHEMA = f"{KEY_SCHEMA}, metric STRING, estimate DOUBLE"
 _SUMS_SCHEMA = ", ".join([KEY_SCHEMA, *[f"{name} {kind}" for name, kind in panel.SUMS.items()]])
 # The stages that all keys share, each with the export that it comes from.
 _SHARED_STAGES = {ADOPTION_STAGE: ADOPTION_RELEASE, EROSION_STAGE: EROSION_EXPORT}
+_SHARED_RATES = [*[f"{trait}_pct" for trait in TRAITS], EROSION]
 
 
 class IncrementalPanel:
@@ -38,7 +39,11 @@ class IncrementalPanel:
 
     def __init__(self, spark: SparkSession, path: str, scope: Scope = DEFAULT_SCOPE) -> None:
         self.spark, self.path, self.scope = spark, path, scope
-        self.shared = stages.StageFolder(spark, path, "parquet")
+        # Each delivery to one of these is a whole version of the stage, and the last one holds.
+        self.shared = {
+            stage: AppendedTable(spark, f"{path}/{stage}", stages.SCHEMAS[stage])
+            for stage in _SHARED_STAGES
+        }
         self.figures = AppendedTable(spark, f"{path}/survey_figures", FIGURES_SCHEMA)
         self.pesticides = AppendedTable(
             spark, f"{path}/{PESTICIDE_STAGE}", stages.SCHEMAS[PESTICIDE_STAGE]
@@ -52,10 +57,10 @@ class IncrementalPanel:
         """Add a delivery's survey and pesticide rows, and recompute only the keys that they have.
 
         The first delivery must also hold the adoption release and the erosion export. A later one
-        may repeat them, but is refused if they differ, since that would change every key.
+        may repeat them, but is refused if they differ. That may change any key; use `revise`.
         """
         if delivery not in self.panel.deliveries():
-            self._store_shared(exports)
+            self._store_shared(delivery, exports)
             self._store_rows(delivery, exports)
             self._recompute(delivery, delivery, adding=True)
 
@@ -69,6 +74,30 @@ class IncrementalPanel:
             run_concurrently(self.spark, *[partial(table.retract, delivery) for table in tables])
             self._recompute(step, delivery, adding=False)
 
+    def revise(self, revision: str, exports: Exports) -> None:
+        """Replace the adoption release, the erosion export or both, whichever `exports` has.
+
+        This takes one scan of the panel and none of the rows behind it. Only the keys whose rates
+        move are stored anew. To undo a revision, make another with the former exports.
+        """
+        applied, step = self.panel.deliveries(), f"revision {revision}"
+        revised = [stage for stage, export in _SHARED_STAGES.items() if export in exports]
+        if not applied:
+            raise FileNotFoundError(f"there is no panel to revise in {self.path}")
+        if not revised:
+            raise FileNotFoundError("a revision needs an adoption release or an erosion export")
+        if step in applied:
+            return
+        for stage in revised:
+            self.shared[stage].append(step, build.stage_rows(stage, exports, self.scope))
+
+        rates = F.array(*[F.round(rate, 9) for rate in _SHARED_RATES])
+        estimates = [f"{trait}_hectares_est" for trait in TRAITS]
+        own = self.read().withColumn("before", rates).drop(*_SHARED_RATES, *estimates)
+        rows = panel.with_shared_measures(own, *map(self._current, _SHARED_STAGES), self.scope)
+        moved = rows.where(F.col("before") != rates).withColumn("change", F.lit("updated"))
+        self._store_step(step, self.read_totals().limit(0), moved)
+
     def read(self) -> DataFrame:
         """The panel, with what the last change did to each row as `change_type`."""
         return self._changes().where("change_type != 'deleted'")
@@ -102,15 +131,18 @@ class IncrementalPanel:
         latest = {column: f"max_by({column}, version)" for column in [*columns, "version"]}
         return MergedTable(self.spark, f"{self.path}/{name}", ", ".join(fields), KEY, latest)
 
-    def _store_shared(self, exports: Exports) -> None:
+    def _current(self, stage: str) -> DataFrame:
+        return self.shared[stage].read_delivery(self.shared[stage].deliveries()[-1])
+
+    def _store_shared(self, delivery: str, exports: Exports) -> None:
         def store(stage: str, export: str) -> None:
-            if not self.shared.is_complete(stage):
+            if not self.shared[stage].deliveries():
                 if export not in exports:
                     raise FileNotFoundError(f"the first delivery must hold the {export}")
-                self.shared.write(stage, build.stage_rows(stage, exports, self.scope))
+                self.shared[stage].append(delivery, build.stage_rows(stage, exports, self.scope))
             elif export in exports:
-                if _differ(self.shared.read(stage), build.stage_rows(stage, exports, self.scope)):
-                    raise ValueError(f"the {export} has changed; build a new panel to take it in")
+                if _differ(self._current(stage), build.stage_rows(stage, exports, self.scope)):
+                    raise ValueError(f"the {export} has changed; take it in as a revision first")
 
         run_concurrently(self.spark, *[partial(store, *pair) for pair in _SHARED_STAGES.items()])
 
@@ -129,8 +161,7 @@ class IncrementalPanel:
     def _recompute(self, step: str, delivery: str, adding: bool) -> None:
         """Store a new version of a delivery's keys, with its sums counted in or left out.
 
-        A key that drops out gets a version without values. The panel is written last, so a step
-        that it lists is complete.
+        A key that drops out gets a version without values.
         """
         own = self.sums.read_delivery(delivery).withColumn("other", F.lit(False))
         others = self.sums.read_matching(delivery).withColumn("other", F.lit(True))
@@ -145,14 +176,16 @@ class IncrementalPanel:
             stack([own, others]).groupBy(*KEY).agg(*aggregates(**totalled, **presence))
         )
 
-        shared = [self.shared.read(stage) for stage in _SHARED_STAGES]
+        shared = map(self._current, _SHARED_STAGES)
         present = panel.with_shared_measures(panel.collapse_sums(sums), *shared, self.scope)
         lost = sums.where("was_in AND NOT is_in").select(*KEY, *presence)
         change = "IF(is_in, IF(was_in, 'updated', 'inserted'), 'deleted') AS change"
-        for table, rows in [
-            (self.totals, sums.where("reported").selectExpr(*KEY, "kg AS stored_kg")),
-            (self.panel, stack([present, lost]).selectExpr("*", change)),
-        ]:
+        totals = sums.where("reported").selectExpr(*KEY, "kg AS stored_kg")
+        self._store_step(step, totals, stack([present, lost]).selectExpr("*", change))
+
+    def _store_step(self, step: str, totals: DataFrame, panel_rows: DataFrame) -> None:
+        """The panel is written last, so a step that it lists is complete."""
+        for table, rows in [(self.totals, totals), (self.panel, panel_rows)]:
             table.merge(step, rows.withColumn("version", F.lit(len(table.deliveries()) + 1)))
 
 

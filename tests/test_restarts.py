@@ -28,6 +28,7 @@ from furrow.sources.layouts import (
 from furrow.sources.stages import StageFolder
 from furrow.streaming import files, pesticides, surveys
 from furrow.streaming.runner import watch_folder
+from furrow.study import EROSION
 from tests.awkward_tables import write_tables
 from tests.plain_files import expected_results
 from tests.support import assert_same_rows, stated
@@ -120,6 +121,25 @@ def test_a_wrong_delivery_is_retracted_once_and_later_ones_stay(spark, awkward_d
         panel.retract("unknown")
 
 
+def test_a_revised_erosion_survey_updates_only_the_keys_it_moves(spark, awkward_data, tmp_path):
+    exports = read_exports(spark, awkward_data, *PANEL_INPUTS)
+    later = {PESTICIDE_EXPORT: exports.pop(PESTICIDE_EXPORT)}
+    panel = IncrementalPanel(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="no panel to revise"):
+        panel.revise("survey", exports)
+    panel.apply("first", exports | {EROSION_EXPORT: exports[EROSION_EXPORT].limit(0)})
+
+    report = revision_jobs.revise_shared_inputs(spark, awkward_data, str(tmp_path), "survey")
+    changes = report.select("change_type", F.col(EROSION).isNotNull()).distinct()
+    assert_same_rows(changes, [("updated", True), ("kept", False)])
+    stored = files_below(tmp_path)
+    panel.revise("survey", exports)
+    assert files_below(tmp_path) == stored
+
+    panel.apply("later", later | {EROSION_EXPORT: exports[EROSION_EXPORT]})
+    assert_same_rows(panel.read().drop("change_type"), stated(awkward_data, "collapse_panel"))
+
+
 def test_a_past_panel_has_the_latest_figures_of_its_time(spark, tmp_path):
     def figures(*versions):
         return [
