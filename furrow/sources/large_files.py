@@ -168,12 +168,17 @@ def _scan(spark: SparkSession, dialect: Dialect, paths: list[str]) -> DataFrame:
         rows = rows.hint("rebalance")
 
     # So the carriage return of a CRLF is still in a record's last cell, unless that is quoted.
-    records = with_computed(rows.toDF(*positions), raw=F.expr(f"array({', '.join(positions)})"))
-    is_last = "forall(slice(raw, at + 2, size(raw)), later -> later IS NULL)"
-    cell = rf"IF(endswith(cell, '\r') AND {is_last}, left(cell, length(cell) - 1), cell)"
-    records = records.where(r"array_compact(raw) != array('\r') OR raw[0] IS NULL")
-    records = with_computed(records, cells=F.expr(f"transform(raw, (cell, at) -> {cell})"))
+    filled = ", ".join(f"{cell} IS NOT NULL" for cell in reversed(positions))
+    last = F.expr(f"{len(positions)} - array_position(array({filled}), true)")
+    records = with_computed(rows.toDF(*positions), last_filled=last)
+    records = records.where(r"last_filled != 0 OR _0 != '\r'").selectExpr(
+        *[
+            rf"IF(last_filled = {at} AND endswith({cell}, '\r'), "
+            f"left({cell}, length({cell}) - 1), {cell}) AS {cell}"
+            for at, cell in enumerate(positions)
+        ]
+    )
     if dialect.late_header:
         # The source may have taken a blank line for the header, and the header for a record.
-        records = records.where(F.array_join("cells", "\n", "") != "\n".join(header))
-    return records.select(*[delimited.null_if_missing(f"cells[{at}]") for at in range(len(header))])
+        records = records.where(F.array_join(F.array(*positions), "\n", "") != "\n".join(header))
+    return records.select(*map(delimited.null_if_missing, positions))

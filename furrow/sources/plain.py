@@ -1,6 +1,6 @@
 """Tables in plain CSV, as other tools leave them: no schema, and no mark that they are complete."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.numbers import parse_number
@@ -13,7 +13,11 @@ _PROFILE_SCHEMA = (
     "n_rows BIGINT, n_null BIGINT, total DOUBLE, n_labels BIGINT"
 )
 # From the narrowest type to the widest. A column takes the widest that any of its cells needs.
-_INTEGER, _FLOAT, _STRING = range(3)
+# An irregular float, such as a padded one, takes more than a cast to read.
+_INTEGER, _FLOAT, _IRREGULAR_FLOAT, _STRING = range(4)
+_DIGITS = r"\A[+-]?\d++\z"
+# Too few digits to overflow, so it is known to be a number without being converted.
+_SHORT_FRACTION = r"\A[+-]?\d{1,30}+\.\d++(?:[eE][+-]?\d{1,2})?\z"
 _TYPE_NAMES = {"bigint": "integer", "double": "float", "string": "string"}
 
 
@@ -28,23 +32,30 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     if not cells.columns:
         return cells
 
-    typed = {
-        column: [
-            F.when(F.col(column).rlike(r"\A[+-]?\d++\z"), F.col(column).try_cast("long")),
-            parse_number(column, allow_commas=False),
-            F.col(column),
-        ]
-        for column in numbered.columns
-    }
-    needs = [
-        F.when(integer.isNotNull(), _INTEGER)
-        .when(text.isNull() | number.isNotNull(), _FLOAT)
+    needs = [F.coalesce(F.max(_type_needed(column)), F.lit(_STRING)) for column in numbered.columns]
+    widest = numbered.agg(*needs).first()
+    return numbered.select(*map(_converted, numbered.columns, widest)).toDF(*cells.columns)
+
+
+def _type_needed(column: str) -> Column:
+    """The narrowest type that holds a cell. The cheap tests come first and settle most cells."""
+    text = F.col(column)
+    return (
+        F.when(text.isNull(), _FLOAT)
+        # No number starts with a letter, or with any other character of this range.
+        .when(text.between(":", "~"), _STRING)
+        .when(text.rlike(_SHORT_FRACTION), _FLOAT)
+        .when(text.rlike(_DIGITS) & text.try_cast("long").isNotNull(), _INTEGER)
+        .when(parse_number(column, allow_commas=False).isNotNull(), _IRREGULAR_FLOAT)
         .otherwise(_STRING)
-        for integer, number, text in typed.values()
-    ]
-    widest = numbered.agg(*[F.coalesce(F.max(need), F.lit(_STRING)) for need in needs]).first()
-    chosen = [forms[kind] for forms, kind in zip(typed.values(), widest)]
-    return numbered.select(*chosen).toDF(*cells.columns)
+    )
+
+
+def _converted(column: str, kind: int) -> Column:
+    """A column as the type that all its cells were found to fit."""
+    if kind == _IRREGULAR_FLOAT:
+        return parse_number(column, allow_commas=False)
+    return F.col(column).try_cast({_INTEGER: "long", _FLOAT: "double", _STRING: "string"}[kind])
 
 
 def profile_columns(table: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from furrow.study import KEY_SCHEMA
 from furrow.workspace import materialize, new_run_folder, scratch_folder, shared_folder
 from tests.awkward_tables import COMPOUNDS, delimited_bytes, release_name, write_tables
 from tests.plain_files import expected_results
-from tests.support import assert_same_rows, rows_of, stated
+from tests.support import assert_same_rows, physical_plan, rows_of, stated
 
 COUNTS = "k STRING, n BIGINT"
 ENCODINGS = [
@@ -156,6 +156,25 @@ def test_a_plain_table_gets_the_narrowest_types_that_fit_all_cells(spark, tmp_pa
         load_table(spark, f"{tmp_path}/absent.csv")
 
 
+def test_regular_columns_are_loaded_by_compiled_casts_alone(spark, tmp_path):
+    (tmp_path / "plain.csv").write_bytes(b"year,state,kg\r\n2005,Iowa,1.5E7\r\n\r\n2006,Ohio\r\n")
+    table = load_table(spark, f"{tmp_path}/plain.csv")
+    assert rows_of(table) == [(2005, "Iowa", 1.5e7), (2006, "Ohio", None)]
+    plan = physical_plan(table)
+    assert "lambdafunction" not in plan and "RLIKE" not in plan and "regexp" not in plan
+
+
+def test_one_irregular_cell_decides_how_its_column_is_read(spark, tmp_path):
+    numbers = {"\N{NO-BREAK SPACE}2 ": 2.0, "-.5": -0.5, "5.": 5.0, "1.0e308": 1e308, "+7": 7.0}
+    labels = ["1.0e309", "1.5d", "0x1p4", "Infinity", "é", " "]
+    columns = [(f"c{at}", "1.5", cell) for at, cell in enumerate([*numbers, *labels])]
+    (tmp_path / "plain.csv").write_bytes("\n".join(map(",".join, zip(*columns))).encode())
+    assert rows_of(load_table(spark, f"{tmp_path}/plain.csv")) == [
+        (*[1.5] * len(numbers), *["1.5"] * len(labels)),
+        (*numbers.values(), *labels),
+    ]
+
+
 @pytest.mark.parametrize("years, chosen", [([2023, 2024, 2025], 2024), ([2022, 2023], 2023)])
 def test_one_release_is_chosen_from_files_and_from_a_table(spark, tmp_path, years, chosen):
     rows = [(release_name(year), "Bt corn", "US", "2005", str(year), None) for year in years]
