@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from furrow.plans import build, intake
 from furrow.sources.layouts import EROSION_LAYOUT, PESTICIDE_LAYOUT, SURVEY_LAYOUT, Exports, Layout
 from furrow.sources.small_files import read_files
-from furrow.sources.stages import StageFolder
+from furrow.sources.stages import COMPRESSED_CSV, StageFolder
 from furrow.workspace import materialize, new_run_folder, scratch_folder
 
 REJECTED_FILES = "rejected_files"
@@ -79,7 +79,7 @@ def build_panel_from_files(
     data_dir: str,
     out_dir: str | None = None,
     refresh: bool = False,
-    file_format: str = "csv",
+    file_format: str = COMPRESSED_CSV,
 ) -> DataFrame:
     """Build the stages and panels from all folders' valid files, and return the collapsed panel."""
     out_dir = out_dir or new_run_folder(spark, "panel")

@@ -9,7 +9,7 @@ from furrow.operators.keys import distinct_values
 from furrow.plans import build, cleaning, findings, panel, quality
 from furrow.sources.exports import AREA_REGISTER, read_exports, read_table
 from furrow.sources.layouts import ADOPTION_RELEASE, PANEL_INPUTS, PESTICIDE_EXPORT, SURVEYS
-from furrow.sources.stages import COLLAPSED_PANEL, PANEL, StageFolder
+from furrow.sources.stages import COLLAPSED_PANEL, COMPRESSED_CSV, PANEL, StageFolder
 from furrow.study import KEY, Scope
 from furrow.workspace import new_run_folder
 
@@ -19,7 +19,7 @@ def build_panel(
     data_dir: str,
     out_dir: str | None = None,
     refresh: bool = False,
-    file_format: str = "csv",
+    file_format: str = COMPRESSED_CSV,
 ) -> DataFrame:
     """Build the stages and both panels from the raw exports, and return the full panel.
 

@@ -20,6 +20,7 @@ from furrow.sources.stages import (
     ACREAGE_YIELD_STAGE,
     ADOPTION_STAGE,
     COLLAPSED_PANEL,
+    COMPRESSED_CSV,
     EROSION_STAGE,
     PANEL,
     PESTICIDE_STAGE,
@@ -96,13 +97,15 @@ def build_panels(
     path: str,
     scope: Scope = DEFAULT_SCOPE,
     refresh: bool = False,
-    file_format: str = "csv",
+    file_format: str = COMPRESSED_CSV,
 ) -> PanelBuild:
     """Store stages and full panel in `path/processed`, and the collapsed one in `path/analysis`.
 
     Four complete stages are reused, however old, and the exports are then not even opened. If any
     stage is absent or half written, if a rebuild was stopped, or on `refresh`, all four are rebuilt
     so that they stem from the same delivery. Widening the scope needs a refresh.
+
+    Both panels are rewritten on every run and are bulky as text, so CSV is gzipped by default.
     """
     processed = StageFolder(spark, f"{path}/processed", file_format)
     analysis = StageFolder(spark, f"{path}/analysis", file_format)

@@ -40,7 +40,7 @@ SCHEMAS = {
 
 # Their only text is standard names, which hold no line break, so a scan can split their files.
 _ONE_LINE_PER_ROW = {ADOPTION_STAGE, ACREAGE_YIELD_STAGE, PANEL, COLLAPSED_PANEL}
-# Bounds the work of the one task that must read a file whose cells may span lines.
+# Bounds the work of the one task that must read a compressed file, or one whose cells span lines.
 _MAX_ROWS_PER_FILE = 1_000_000
 
 _CSV_OPTIONS = {
@@ -50,7 +50,12 @@ _CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_FORMAT_OPTIONS = {"csv": _CSV_OPTIONS, "parquet": {}}
+COMPRESSED_CSV = "csv.gz"
+_FORMAT_OPTIONS = {
+    "csv": _CSV_OPTIONS,
+    COMPRESSED_CSV: _CSV_OPTIONS | {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"},
+    "parquet": {},
+}
 
 # A note in the folder that tells whether the last replacement of a set of tables ran to its end.
 _SET_NOTE = "_SET_STATUS"
@@ -59,7 +64,10 @@ _STARTED, _FINISHED = "started", "finished"
 
 @dataclass(frozen=True)
 class StageFolder:
-    """A folder with one subfolder per table, as headed CSV or as Parquet."""
+    """A folder with one subfolder per table, as headed CSV, gzipped headed CSV or Parquet.
+
+    The two kinds of CSV differ only in writing: either reads the tables of both.
+    """
 
     spark: SparkSession
     path: str
@@ -67,7 +75,13 @@ class StageFolder:
 
     def __post_init__(self) -> None:
         if self.file_format not in _FORMAT_OPTIONS:
-            raise ValueError(f"stages are stored as 'csv' or 'parquet', not {self.file_format!r}")
+            raise ValueError(
+                f"stages are stored as 'csv.gz', 'csv' or 'parquet', not {self.file_format!r}"
+            )
+
+    @property
+    def _source(self) -> str:
+        return self.file_format.removesuffix(".gz")
 
     @classmethod
     def at(cls, spark: SparkSession, path: str | None, file_format: str = "csv") -> "StageFolder":
@@ -105,7 +119,7 @@ class StageFolder:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table, and return it as read back from storage."""
         (
-            rows.write.format(self.file_format)
+            rows.write.format(self._source)
             .options(**_FORMAT_OPTIONS[self.file_format], maxRecordsPerFile=_MAX_ROWS_PER_FILE)
             .mode("overwrite")
             .save(self.location(name))
@@ -119,13 +133,13 @@ class StageFolder:
             raise FileNotFoundError(f"{self.location(name)} is absent or only partly written")
         if name in SCHEMAS:
             return self._scan(name, SCHEMAS[name])
-        if self.file_format == "csv":
+        if self._source == "csv":
             return load_table(self.spark, self.location(name))
         return self.spark.read.parquet(filesystem.escape_glob(self.location(name)))
 
     def _scan(self, name: str, schema: StructType | str) -> DataFrame:
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        if self.file_format == "csv":
+        reader = self.spark.read.format(self._source).schema(schema)
+        if self._source == "csv":
             spans_lines = name not in _ONE_LINE_PER_ROW
             reader = reader.options(**_CSV_OPTIONS, multiLine=spans_lines, mode="FAILFAST")
         return reader.load(filesystem.escape_glob(self.location(name)))

@@ -1,6 +1,7 @@
 """Builds, merges and streams that are stopped, repeated or fed in another order."""
 
 import dataclasses
+import gzip
 import os
 import shutil
 import time
@@ -60,6 +61,27 @@ def test_stages_are_reused_only_when_all_are_complete(spark, awkward_data, tmp_p
     assert build(corn_only, refresh=True) == (4, 1)
 
 
+def test_a_build_stores_the_same_headed_csv_in_under_half_the_bytes(spark, small_data, tmp_path):
+    exports = read_exports(spark, small_data, *PANEL_INPUTS)
+    plain = build_panels(spark, lambda: exports, f"{tmp_path}/plain", file_format="csv")
+    packed = build_panels(spark, lambda: exports, f"{tmp_path}/packed")
+    plain_bytes, packed_bytes = (
+        sum(part.stat().st_size for part in tmp_path.glob(f"{name}/*/*/part-*"))
+        for name in ("plain", "packed")
+    )
+    assert packed_bytes < plain_bytes / 2
+    assert_same_rows(packed.panel, plain.panel)
+    assert_same_rows(packed.collapsed, plain.collapsed)
+
+    parts = tmp_path.glob("packed/processed/panel/*.csv.gz")
+    headers = {gzip.decompress(part.read_bytes()).decode().split("\n")[0] for part in parts}
+    assert headers == {",".join(packed.panel.columns)}
+
+    resumed = build_panels(spark, lambda: exports, f"{tmp_path}/plain")
+    assert resumed.stages_rebuilt == 0
+    assert_same_rows(resumed.panel, packed.panel)
+
+
 def test_a_stopped_refresh_is_never_mixed_with_the_stages_before_it(spark, awkward_data, tmp_path):
     everything = read_exports(spark, awkward_data, *PANEL_INPUTS)
     earlier = everything | {"soy_area": everything["soy_area"].where("false")}
