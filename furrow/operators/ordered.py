@@ -39,7 +39,7 @@ class OrderedGroups:
         max_rows: int = MAX_GROUP_ROWS,
     ) -> "OrderedGroups":
         """Prepare `frame`, slicing the groups that have more than about `max_rows` rows."""
-        small, large = _split_by_size(materialize(frame), keys, max_rows)
+        small, large = split_by_size(materialize(frame), keys, max_rows)
         rows = small.withColumn("_slice", F.lit(_WHOLE))
         if large is not None:
             # Range bounds come from a sample, so slice numbers hold only once they are stored.
@@ -110,7 +110,7 @@ def with_row_number(frame: DataFrame, name: str, order: Sequence[str]) -> DataFr
     return ordered.row_number(name).rows().drop("_all")
 
 
-def _split_by_size(
+def split_by_size(
     frame: DataFrame, keys: Sequence[str], max_rows: int
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the small groups, and those of the large ones if there are any."""
@@ -131,7 +131,7 @@ def median_and_mad(
     """
     keys = list(keys)
     values = frame.select(*keys, F.col(column).alias("value")).where("value IS NOT NULL")
-    small, large = _split_by_size(values, keys, max_rows)
+    small, large = split_by_size(values, keys, max_rows)
 
     arrays = small.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("sorted"))
     arrays = with_computed(arrays, median=_middle("sorted"))

@@ -1,16 +1,19 @@
 """The jobs that SQL cannot state: against brute force, held-out rows and planted truths."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from furrow.cli import all_jobs
 from furrow.operators.columns import literal_table
-from furrow.plans import effects, predictions, relations
+from furrow.plans import effects, predictions, relations, suspects
 from furrow.plans.suspects import ERROR_FACTORS, score_reports
 from furrow.study import EROSION, INTENSITY, KEY, KEY_SCHEMA, YIELD
+from furrow.workspace import materialize
 from tests import dense
-from tests.support import assert_same_rows, rows_of, stated
+from tests.support import assert_same_rows, physical_plan, rows_of, stated
 
 JOBS = all_jobs()
 
@@ -309,6 +312,41 @@ def test_short_series_and_reports_without_an_area_are_scored_too(spark):
     )
 
 
+def uneven_reports(spark):
+    """Six states with their areas. One files many reports, some repeated and some unusable."""
+    draw = np.random.default_rng(9)
+    keys = [(year, f"s{n}", "corn") for n in range(6) for year in range(2000, 2006)]
+    reports = [(*key, "A", "kg", draw.uniform(90, 110)) for key in keys + keys[:4] * 10]
+    reports += [(*key, "B", "kg", draw.uniform(5, 6)) for key in keys[::6]]
+    reports += [(*keys[1], "A", units, 9000.0) for units in ("kg", "kg", "lb", None)]
+    reports += [(*keys[2], name, "kg", kg) for name in ("A", "C", None) for kg in (0.0, -1.0, None)]
+    reports += [(*keys[3], None, "kg", 7.0)]
+    schema = f"{KEY_SCHEMA}, compound STRING, units STRING, pesticide_kg DOUBLE"
+    areas = keyed_table(spark, [(*key, 50.0) for key in keys], "hectares")
+    return literal_table(spark, reports, schema), areas
+
+
+@pytest.mark.parametrize("max_rows", [1, 20])
+def test_spreading_a_crowded_series_changes_no_score(spark, max_rows):
+    tables = uneven_reports(spark)
+    assert_same_rows(score_reports(*tables, max_rows=max_rows), score_reports(*tables))
+
+
+def test_only_nationwide_levels_are_shuffled_by_compound(spark, monkeypatch):
+    plans = []
+
+    def recorded(frame):
+        plans.append(physical_plan(frame))
+        return materialize(frame)
+
+    monkeypatch.setattr(suspects, "materialize", recorded)
+    monkeypatch.setattr("furrow.operators.joins.materialize", recorded)
+    score_reports(*uneven_reports(spark))
+    steps = re.sub(r"#\d+", "", "".join(plans))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", steps)
+    assert [key for key in keys if "compound" in key] == ["year, crop, compound"]
+
+
 def test_causal_estimate_recovers_a_planted_effect_despite_selection_and_trend(spark):
     draw, rows = np.random.default_rng(8), []
     for area in range(240):
